@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.literals import constant, look_up
 from offerlens.functions.matching import contains_any, labels_found
-from offerlens.functions.parsing import CONTRACTS
+from offerlens.functions.parsing import CONTRACTS, extracted
 from offerlens.functions.text import WHITE_SPACE, or_empty
 from offerlens.schemas import DAY
 from offerlens.vocabulary import REGIONS, ROLE_RULES, SERVICE_FIRMS, Region, RoleRule
@@ -50,7 +50,7 @@ def company_type(service_firms: Iterable[str] = SERVICE_FIRMS) -> Column:
     """
     size = F.coalesce(F.col("taille_entreprise"), F.lit("0"))
     whole_number = rf"^[{WHITE_SPACE}]*+([+-]?[0-9]++)[{WHITE_SPACE}]*+\z"
-    head_count = F.regexp_extract(size, whole_number, 1).try_cast("DOUBLE")
+    head_count = extracted(size, whole_number, "DOUBLE")
     return (
         F.when(contains_any(F.lower("entreprise"), service_firms), "ESN")
         .when(head_count > LARGE_GROUP_ABOVE, "Grand groupe")

@@ -17,6 +17,6 @@ def string_list(values: Iterable[str]) -> Column:
     return constant(sorted(set(values)), "ARRAY<STRING>")
 
 
-def look_up(table: Mapping[str, str], key: Column) -> Column:
+def look_up(table: Mapping[str, object], key: Column, value_type: str = "STRING") -> Column:
     """The table's value for the key, or null."""
-    return F.try_element_at(constant(dict(table), "MAP<STRING, STRING>"), key)
+    return F.try_element_at(constant(dict(table), f"MAP<STRING, {value_type}>"), key)

@@ -6,7 +6,7 @@ the length of the text and hardly on the number of terms.
 
 import re
 from collections.abc import Iterable, Mapping
-from itertools import groupby
+from itertools import batched, groupby
 from os.path import commonprefix
 
 from pyspark.sql import Column
@@ -16,17 +16,26 @@ from offerlens.functions.literals import constant
 from offerlens.functions.text import WORD_CHARACTERS, or_empty
 
 _NEVER = "(?!)"
+_BRANCHES_PER_TEST = 5
 
 
 def longest_of(terms: Iterable[str]) -> str:
     """A regular expression that matches any of the literal terms, trying longer ones first."""
-    branches = []
-    for _, group in groupby(sorted(set(terms), reverse=True), key=lambda term: term[:1]):
+    branches = {}
+    for initial, group in groupby(sorted(set(terms), reverse=True), key=lambda term: term[:1]):
         alike = list(group)
         prefix = commonprefix(alike)
         endings = longest_of(term[len(prefix):] for term in alike) if len(alike) > 1 else ""
-        branches.append(re.escape(prefix) + endings)
-    return f"(?:{'|'.join(branches)})" if branches else _NEVER
+        branches[initial] = re.escape(prefix) + endings
+
+    choices = list(branches.values())
+    if len(branches) > 2 * _BRANCHES_PER_TEST and "" not in branches:
+        # Branches are tried one after another; a look at the next character skips several at once.
+        choices = [
+            f"(?=[{re.escape(''.join(initials))}])(?:{'|'.join(map(branches.get, initials))})"
+            for initials in batched(branches, _BRANCHES_PER_TEST)
+        ]
+    return f"(?:{'|'.join(choices)})" if choices else _NEVER
 
 
 def contains_any(text: Column, terms: Iterable[str]) -> Column:

@@ -28,14 +28,18 @@ _TWO_AMOUNTS = f"^[^0-9]*+({_AMOUNT})[^0-9]++({_AMOUNT})"
 _ISO_DAY = r"^\s*((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})(?:[T ]|\s*\z)"
 
 
+def extracted(text: Column, pattern: str, data_type: str, group: int = 1) -> Column:
+    """A group of the pattern's first match as a value of the type; null without a match or beyond its range."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0).try_cast(data_type)
+
+
 def salary_range(label: Column) -> tuple[Column, Column]:
     """The first two numbers of a salary label, both null if it has fewer.
 
     Plain spaces may group digits, and a comma is a decimal mark.
     """
     compact = F.replace(F.replace(label, F.lit(" ")), F.lit(","), F.lit("."))
-    first, second = (F.regexp_extract(compact, _TWO_AMOUNTS, group) for group in (1, 2))
-    return first.try_cast("DOUBLE"), second.try_cast("DOUBLE")
+    return extracted(compact, _TWO_AMOUNTS, "DOUBLE", 1), extracted(compact, _TWO_AMOUNTS, "DOUBLE", 2)
 
 
 def salary_period(label: Column) -> Column:
@@ -55,14 +59,13 @@ def salary_period(label: Column) -> Column:
 
 def annualize(amount: Column, period: Column, per_year: dict[str, int]) -> Column:
     """Pay per period as whole euros per year; a period that is not listed counts as a year."""
-    factor = F.coalesce(*(F.when(period == name, times) for name, times in per_year.items()), F.lit(1))
+    factor = F.coalesce(look_up(per_year, period, "INT"), F.lit(1))
     return (amount * factor).try_cast("INT")
 
 
 def parse_experience(label: Column) -> Column:
     """The years that an FT label asks for: 0 for beginners, else its first number, whatever the unit."""
-    first_number = F.regexp_extract(label, "[0-9]+", 0).try_cast("INT")
-    return F.when(F.lower(label).contains("débutant"), 0).otherwise(first_number)
+    return F.when(F.lower(label).contains("débutant"), 0).otherwise(extracted(label, "([0-9]+)", "INT"))
 
 
 def normalize_contract(code: Column, feed: Feed) -> Column:
@@ -81,9 +84,9 @@ def normalize_remote(code: Column) -> Column:
 
 def publication_date(timestamp_text: Column) -> Column:
     """The calendar day that an ISO timestamp starts with. Its offset and the session's zone play no part."""
-    return F.regexp_extract(timestamp_text, _ISO_DAY, 1).try_cast("DATE")
+    return extracted(timestamp_text, _ISO_DAY, "DATE")
 
 
-def first_nested(items: str, field: str) -> Column:
+def first_nested(items: Column, field: str) -> Column:
     """A field of the first struct in a list; null for a null or empty list."""
-    return F.get(F.col(f"{items}.{field}"), 0)
+    return F.get(items[field], 0)

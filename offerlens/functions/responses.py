@@ -42,9 +42,17 @@ def page_offers(feed: Feed) -> Column:
     return F.coalesce(F.when(~_says_no_content(feed), envelope[feed.offers_field]), F.array())
 
 
-def has_office_in(offices: Column, country: str) -> Column:
-    """True if any office lies in the country; never null."""
-    return F.coalesce(F.array_contains(offices["country_code"], country), F.lit(False))
+def parse_offer(text: Column, feed: Feed, *fields: str) -> Column:
+    """A struct of the given declared fields and of those that decide whether an offer is wanted."""
+    deciding = [feed.id_field, feed.place_field] if feed.country else [feed.id_field]
+    return F.from_json(text, feed.schema(*deciding, *fields))
+
+
+def in_country(offer: Column, feed: Feed) -> Column:
+    """True if a parsed offer has an office in its feed's country, or the feed has no such limit."""
+    if feed.country is None:
+        return F.lit(True)
+    return F.coalesce(F.array_contains(offer[feed.place_field]["country_code"], feed.country), F.lit(False))
 
 
 def with_json_field(json_object: Column, name: str, value: Column) -> Column:

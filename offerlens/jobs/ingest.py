@@ -42,15 +42,15 @@ def ingest_feed(
     """
     spark = pages.sparkSession
     pages, days = _pages_of_runs(pages, days)
-    bad = bad_pages(pages, feed).persist()
+    reports = failure_reports(spark, raw_root, feed)
+    failures = first_per_key(bad_pages(pages, feed), ["search_no", "run_date"], ["page_no"]).persist()
     try:
-        failures = first_per_key(bad, [*SEARCH, "run_date"], ["page_no"])
-        reports = failure_reports(spark, raw_root, feed)
         n_failed = reports.replace_days(failures, "json", days)
-        offers = dedup_by_id(drop_failed_searches(wanted_arrivals(pages, feed, hosts), bad))
+        # The failures are now cached and their size is known, so Spark broadcasts them unless they are many.
+        offers = dedup_by_id(drop_failed_searches(wanted_arrivals(pages, feed, hosts), failures))
         n_offers = raw.replace_raw_days(offers, raw_root, feed, days)
     finally:
-        bad.unpersist()
+        failures.unpersist()
 
     folders = raw.snapshots(spark, raw_root, feed)
     for day in days:

@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -22,6 +22,8 @@ log = logging.getLogger(__name__)
 
 # Few enough features for the normal equations, which take one pass over the data.
 VOCABULARY_SIZE = 500
+# Shared among the examples, so it steadies a small training set and fades on a large one.
+RIDGE_PENALTY = 0.7
 # Pay rises with each of these years of experience.
 EXPERIENCE_STEPS = (1, 2, 3, 4, 5, 6, 7, 8, 10, 15)
 
@@ -65,34 +67,27 @@ def pay_tokens() -> Column:
 
 
 def train_pay_model(examples: DataFrame, n_examples: int) -> PipelineModel:
-    """Fit a ridge regression of log pay on ``tokens``: each fact raises or lowers pay by some percentage.
-
-    Some stated salaries are misread labels, so the fit is repeated with less weight on those far off it.
-    """
-    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE).fit(examples)
-    points = vectorizer.transform(examples).select("features", F.log("actual").alias("label"))
-    regression = LinearRegression(solver="normal", weightCol="weight", regParam=RIDGE / n_examples, standardization=False)
-    model = regression.fit(points.withColumn("weight", F.lit(1.0)))
-    for _ in range(REFITS):
-        miss = F.abs(F.col("prediction") - F.col("label"))
-        model = regression.fit(model.transform(points).withColumn("weight", 1 / F.greatest(miss / TRUSTED_MISS, F.lit(1))).drop("prediction"))
-    return PipelineModel([vectorizer, model])
-
-RIDGE=0.5
-REFITS=1
-TRUSTED_MISS=0.1
+    """Fit a ridge regression of log pay on ``tokens``: each fact raises or lowers pay by some percentage."""
+    return Pipeline(stages=[
+        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE),
+        LinearRegression(solver="normal", regParam=RIDGE_PENALTY / n_examples, standardization=False),
+    ]).fit(examples.select("tokens", F.log("actual").alias("label")))
+
 
 def learn_salary_estimate(jobs: DataFrame) -> PayLearning:
     """Train on the train fold alone and estimate every posting's yearly pay."""
-    postings = latest_postings(jobs, *_INPUTS, "salaire_min", "dedup_key").withColumn("actual", labels.plausible_salary())
-    examples = postings.select(*POSTING, fold("actual", "unknown").alias("fold"), "actual", pay_tokens().alias("tokens"))
+    postings = latest_postings(jobs, *_INPUTS, "salaire_min", "dedup_key")
+    examples = postings.withColumn("actual", labels.plausible_salary()).select(
+        *POSTING, fold("actual", "unknown").alias("fold"), "actual", pay_tokens().alias("tokens")
+    )
     examples = materialize(examples, "pay-examples")
 
     train = examples.where(F.col("fold") == TRAIN)
     salaries = train.groupBy(F.col("actual").alias("salary")).agg(F.count("*").alias("n"))
     [(n_train, median)] = salaries.agg(F.sum("n"), quantile(0.5)).collect()
     if n_train:
-        estimate = F.least(F.greatest(F.rint(F.exp("prediction")), F.lit(labels.SALARY_FLOOR)), F.lit(labels.SALARY_CEILING))
+        euros = F.rint(F.exp("prediction"))
+        estimate = F.least(F.greatest(euros, F.lit(labels.SALARY_FLOOR)), F.lit(labels.SALARY_CEILING))
         estimates = train_pay_model(train, n_train).transform(examples).withColumn("estimate", estimate)
     else:
         estimates = examples.withColumn("estimate", F.lit(None).cast("DOUBLE"))

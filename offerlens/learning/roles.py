@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,9 @@ log = logging.getLogger(__name__)
 
 # Bounds the model, which every task receives, at this many weights per role.
 VOCABULARY_SIZE = 20_000
+# A title is short but says the most, so each of its words counts this many times.
+TITLE_WEIGHT = 3
+SMOOTHING = 0.3
 
 
 @dataclass(frozen=True)
@@ -35,18 +38,21 @@ def role_tokens() -> Column:
     """The words of the title and the whole description, and the skills. A constant keeps the list filled."""
     return F.concat(
         F.array(F.lit("*")),
-        marked("title", distinct_words(F.col("titre"))),
+        F.flatten(F.array_repeat(marked("title", distinct_words(F.col("titre"))), TITLE_WEIGHT)),
         marked("skill", skill_set()),
         distinct_words(F.col("description_full")),
     )
 
 
 def train_role_model(examples: DataFrame, model_folder: str) -> None:
-    """Fit a multinomial logistic regression to ``tokens`` and ``label``, and store it in a new folder."""
+    """Fit a naive Bayes model to ``tokens`` and ``label``, and store it in a new folder.
+
+    Fitting only counts tokens, so it takes no iterations and does not depend on the order of the rows.
+    """
     model = Pipeline(stages=[
         StringIndexer(inputCol="label", outputCol="label_no", stringOrderType="alphabetAsc"),
-        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True),
-        LogisticRegression(labelCol="label_no", family="multinomial", regParam=0.005, standardization=False, maxIter=30),
+        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE),
+        NaiveBayes(labelCol="label_no", smoothing=SMOOTHING),
     ]).fit(examples)
     indexer, *scoring = model.stages
     naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
@@ -62,8 +68,8 @@ def learn_role_classifier(jobs: DataFrame, role_labels: DataFrame, model_folder:
     """Train on the train fold alone, store the model, and score every posting with the stored copy."""
     postings = latest_postings(jobs, "titre", "description_full", "skills_nlp", "dedup_key")
     labelled = postings.join(role_labels.withColumnRenamed("role_class", "label"), ["job_id", "source"], "left")
-    examples = labelled.select(*POSTING, fold("label", "unlabelled").alias("fold"), "label", role_tokens().alias("tokens"))
-    examples = materialize(examples, "role-examples")
+    examples = labelled.withColumns({"fold": fold("label", "unlabelled"), "tokens": role_tokens()})
+    examples = materialize(examples.select(*POSTING, "fold", "label", "tokens"), "role-examples")
 
     train = examples.where(F.col("fold") == TRAIN)
     if train.isEmpty():

@@ -1,52 +1,78 @@
 """What the collectors fetched and what ingestion made of it.
 
-Every audit reduces a page to a few narrow values before anything is shuffled; bodies never leave the task
-that reads them. Pages that were stored twice count once.
+Every audit reduces a page to a few narrow values as it is read, so bodies are parsed in one scan and never
+shuffled. Pages that were stored twice count once.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens.feeds import Feed
 from offerlens.functions.literals import string_list
-from offerlens.functions.responses import page_fault, page_offers
+from offerlens.functions.responses import in_country, page_fault, page_offers, parse_offer
 from offerlens.functions.text import dedup_key, is_filled
 from offerlens.operators.curation import feed_rank, vacancy_fields
-from offerlens.operators.groups import join_hot_keys, stack, with_group_totals
-from offerlens.operators.ingestion import (
-    ARRIVAL,
-    DAILY_OFFER,
-    SEARCH,
-    bad_pages,
-    drop_failed_searches,
-    filter_country,
-    filter_identified,
-    flatten_pages,
-    sound_pages,
-)
+from offerlens.operators.groups import stack, with_group_totals
+from offerlens.operators.ingestion import ARRIVAL, DAILY_OFFER, SEARCH
 
 Pages = Mapping[Feed, DataFrame]
 
 ALL_REGIONS = "all"
+_RUN = ("source", "run_date")
 
 
-def page_outcomes(pages: Pages) -> DataFrame:
-    """Each stored page with its fault (``reason``) and ``n_offers`` in place of its body. Repeats stay."""
+def _summarize(pages: Pages, **summaries: Callable[[Feed, Column], Column]) -> DataFrame:
+    """Each stored page with its fault (``reason``) and, in place of its body, summaries of its offer texts."""
 
-    def outcomes(feed: Feed, rows: DataFrame) -> DataFrame:
+    def summarized(feed: Feed, rows: DataFrame) -> DataFrame:
         judged = rows.withColumns({"source": F.lit(feed.source), "reason": page_fault(feed)})
-        n_offers = F.when(F.col("reason").isNull(), F.size(page_offers(feed))).otherwise(0)
-        return judged.withColumn("n_offers", n_offers).drop("body")
+        offers = F.when(F.col("reason").isNull(), page_offers(feed)).otherwise(F.array())
+        return judged.withColumns({name: summary(feed, offers) for name, summary in summaries.items()}).drop("body")
+
+    return stack(summarized(feed, rows) for feed, rows in pages.items())
+
+
+def page_outcomes(pages: Pages) -> DataFrame:
+    """Each stored page with its fault (``reason``) and ``n_offers``. Repeats stay, so it works on streams."""
+    return _summarize(pages, n_offers=lambda _, offers: F.size(offers))
+
+
+def _each_offer(summaries: DataFrame) -> DataFrame:
+    """One row per element of ``offers``, as ``pos`` and ``offer``.
+
+    A plain explode would make Spark push a test for empty lists down to the scan, and parse bodies twice.
+    """
+    offers = summaries.select("*", F.posexplode_outer("offers").alias("pos", "offer"))
+    return offers.where(F.col("pos").isNotNull())
+
+
+def _arrivals(pages: Pages, keyed: bool = False) -> DataFrame:
+    """Each offer on a sound page with its ``rejection``, null if it may be landed, and if asked its key."""
+
+    def essentials(feed: Feed, offers: Column) -> Column:
+        def pick(offer: Column) -> Column:
+            key = [dedup_key(*vacancy_fields(feed, offer.getField)).alias("dedup_key")] if keyed else []
+            return F.struct(offer[feed.id_field].alias("job_id"), in_country(offer, feed).alias("in_country"), *key)
 
-    return stack(outcomes(feed, rows) for feed, rows in pages.items())
+        fields = [feed.title_field, feed.company_field, feed.place_field] if keyed else []
+        return F.transform(F.transform(offers, lambda text: parse_offer(text, feed, *fields)), pick)
+
+    distinct_pages = _summarize(pages, offers=essentials).distinct()
+    searches = with_group_totals(distinct_pages, SEARCH, {"n_bad": F.count("reason")}, spread_by=["page_no"])
+    rejection = (
+        F.when(F.col("n_bad") > 0, "failed_search")
+        .when(~F.col("offer.in_country"), "foreign")
+        .when(~is_filled(F.col("offer.job_id")), "no_id")
+    )
+    return _each_offer(searches).select(*_RUN, *ARRIVAL, "role", "offer.*", rejection.alias("rejection"))
 
 
 def failed_searches(pages: Pages) -> DataFrame:
     """Each discarded search with its first bad page and the offers lost on its other pages."""
     fault = F.struct(F.col("page_no").alias("first_bad_page"), "run_date", "role", "region_code", "reason")
-    searches = page_outcomes(pages).drop("fetched_at").distinct().groupBy(*SEARCH).agg(
+    searches = page_outcomes(pages).distinct().groupBy(*SEARCH).agg(
         F.min(F.when(F.col("reason").isNotNull(), fault)).alias("fault"),
         F.count("*").alias("n_pages"),
         F.sum("n_offers").alias("offers_lost"),
@@ -56,17 +82,17 @@ def failed_searches(pages: Pages) -> DataFrame:
 
 def search_yield(pages: Pages, roles: Mapping[Feed, Iterable[str]], region_codes: Sequence[str]) -> DataFrame:
     """Searches, failures and offers for each planned role and region of each run; zeros if it never ran."""
-    entry = ["source", "run_date", "role", "region_code"]
-    plan = stack(
-        rows.select(F.lit(feed.source).alias("source"), "run_date").distinct()
-        .withColumn("role", F.explode(string_list(roles[feed])))
-        .withColumn("region_code", F.explode(string_list(region_codes if feed.searched_by_region else [ALL_REGIONS])))
-        for feed, rows in pages.items()
-    )
 
+    def planned(feed: Feed, rows: DataFrame) -> DataFrame:
+        regions = region_codes if feed.searched_by_region else [ALL_REGIONS]
+        runs = rows.select(F.lit(feed.source).alias("source"), "run_date").distinct()
+        by_role = runs.withColumn("role", F.explode(string_list(roles[feed])))
+        return by_role.withColumn("region_code", F.explode(string_list(regions)))
+
+    entry = [*_RUN, "role", "region_code"]
     regional = F.col("source").isin([feed.source for feed in pages if feed.searched_by_region])
     searches = (
-        page_outcomes(pages).drop("fetched_at").distinct()
+        page_outcomes(pages).distinct()
         .withColumn("region_code", F.when(regional, F.col("region_code")).otherwise(ALL_REGIONS))
         .groupBy(*entry, "search_no")
         .agg(F.count("reason").alias("n_bad"), F.sum("n_offers").alias("n_offers"))
@@ -77,66 +103,39 @@ def search_yield(pages: Pages, roles: Mapping[Feed, Iterable[str]], region_codes
         F.count_if("failed").alias("n_failed"),
         F.sum(F.when(~F.col("failed"), F.col("n_offers"))).alias("n_offers"),
     )
-    return plan.join(totals, entry, "left").fillna(0)
+    return stack(planned(feed, rows) for feed, rows in pages.items()).join(totals, entry, "left").fillna(0)
 
 
 def audit_offer_arrivals(pages: Pages) -> DataFrame:
     """Every offer on a sound page with its ``fate``: failed_search, foreign, no_id, repeat or kept."""
-    arrivals = stack(flatten_pages(sound_pages(rows, feed), feed) for feed, rows in pages.items())
-    failed = stack(bad_pages(rows, feed) for feed, rows in pages.items()).select(*SEARCH).distinct()
-    rejection = (
-        F.when(F.col("failed"), "failed_search")
-        .when(~F.col("in_country"), "foreign")
-        .when(~is_filled(F.col("job_id")), "no_id")
-    )
-    judged = (
-        join_hot_keys(arrivals, failed.withColumn("failed", F.lit(True)), SEARCH, "left")
-        .select(*DAILY_OFFER, *ARRIVAL, rejection.alias("rejection"))
-        .distinct()
-    )
-    first = F.min(F.when(F.col("rejection").isNull(), F.struct(*ARRIVAL)))
-    compared = with_group_totals(judged, DAILY_OFFER, {"first": first}, spread_by=ARRIVAL)
-    fate = F.coalesce("rejection", F.when(F.struct(*ARRIVAL) == F.col("first"), "kept").otherwise("repeat"))
+    arrival = F.struct(*ARRIVAL)
+    first = F.min(F.when(F.col("rejection").isNull(), arrival))
+    compared = with_group_totals(_arrivals(pages), DAILY_OFFER, {"first": first}, spread_by=ARRIVAL)
+    fate = F.coalesce("rejection", F.when(arrival == F.col("first"), "kept").otherwise("repeat"))
     return compared.select("source", *ARRIVAL, "run_date", "job_id", fate.alias("fate"))
 
 
-def _collected(pages: DataFrame, feed: Feed, fields: Sequence[str] = ()) -> DataFrame:
-    """The offers in the feed's country from searches that did not fail."""
-    return filter_country(drop_failed_searches(flatten_pages(pages, feed, fields), bad_pages(pages, feed)))
-
-
 def stage_counts(pages: Pages) -> DataFrame:
     """Per run day, the offers collected, left by id, stacked and left by vacancy, with each feed's part."""
 
-    def keyed(feed: Feed, rows: DataFrame) -> DataFrame:
-        offers = _collected(rows, feed, [feed.title_field, feed.company_field, feed.place_field])
-        key = F.when(is_filled(F.col("job_id")), dedup_key(*vacancy_fields(feed)))
-        return offers.select(*DAILY_OFFER, *ARRIVAL, key.alias("dedup_key"))
+    def per_feed(stage: str, count: Column) -> dict[str, Column]:
+        return {f"{stage}_{feed.name}": F.when(F.col("source") == feed.source, count) for feed in pages}
 
-    def per_feed(stage: str, count: Column) -> list[Column]:
-        return [F.sum(F.when(F.col("source") == feed.source, count)).alias(f"{stage}_{feed.name}") for feed in pages]
+    def sums(counts: dict[str, Column | str]) -> list[Column]:
+        return [F.coalesce(F.sum(count), F.lit(0)).alias(name) for name, count in counts.items()]
 
-    def names(stage: str) -> list[str]:
-        return [f"{stage}_{feed.name}" for feed in pages]
-
-    # Offers without an id have no key: they count as collected and at no later stage.
-    has_key = F.col("dedup_key").isNotNull().cast("INT")
-    offers = stack(keyed(feed, rows) for feed, rows in pages.items()).distinct().groupBy(*DAILY_OFFER).agg(
-        F.count("*").alias("n_arrivals"), F.min_by("dedup_key", F.struct(*ARRIVAL)).alias("dedup_key")
-    )
-    vacancies = offers.groupBy("run_date", "dedup_key").agg(
-        *per_feed("collected", F.col("n_arrivals")),
-        *per_feed("unique", has_key),
-        F.sum(has_key).alias("stacked"),
-        F.min_by("source", feed_rank()).alias("source"),
+    # Rejected offers get no key, and so count at no stage after collection.
+    rejection, has_key = F.col("rejection"), F.col("dedup_key").isNotNull().cast("INT")
+    offers = _arrivals(pages, keyed=True).groupBy(*DAILY_OFFER).agg(
+        F.count_if(rejection.isNull() | (rejection == "no_id")).alias("n_collected"),
+        F.min_by("dedup_key", F.when(rejection.isNull(), F.struct(*ARRIVAL))).alias("dedup_key"),
     )
-    counts = vacancies.groupBy("run_date").agg(
-        *(F.sum(name).alias(name) for name in [*names("collected"), *names("unique"), "stacked"]),
-        F.sum(has_key).alias("deduplicated"),
-        *per_feed("kept", has_key),
-    )
-    days = stack(rows.select("run_date") for rows in pages.values()).distinct()
-    return days.join(counts, "run_date", "left").fillna(0)
+    early = {**per_feed("collected", F.col("n_collected")), **per_feed("unique", has_key), "stacked": has_key}
+    vacancies = offers.groupBy("dedup_key", "run_date").agg(*sums(early), F.min_by("source", feed_rank()).alias("source"))
+    late = {"deduplicated": has_key, **per_feed("kept", has_key)}
+    run_days = stack(rows.select("run_date") for rows in pages.values())
+    every_day = vacancies.unionByName(run_days, allowMissingColumns=True).groupBy("run_date")
+    return every_day.agg(*sums({name: name for name in early}), *sums(late))
 
 
 def search_overlap(pages: Pages) -> DataFrame:
@@ -144,60 +143,45 @@ def search_overlap(pages: Pages) -> DataFrame:
 
     Offers found by the same roles are counted first, so pairs are formed once per combination of roles.
     """
-    run = ["source", "run_date"]
-    finds = filter_identified(stack(_collected(rows, feed) for feed, rows in pages.items()))
-    offers = finds.groupBy(*DAILY_OFFER).agg(F.sort_array(F.collect_set("role")).alias("roles"))
+    roles = F.sort_array(F.collect_set(F.when(F.col("rejection").isNull(), F.col("role"))))
     pairs = (
-        offers.groupBy(*run, "roles").count()
+        _arrivals(pages).groupBy(*DAILY_OFFER).agg(roles.alias("roles"))
+        .groupBy(*_RUN, "roles").count()
         .withColumn("role", F.explode("roles"))
         .withColumn("other_role", F.explode("roles"))
-        .groupBy(*run, "role", "other_role")
+        .groupBy(*_RUN, "role", "other_role")
         .agg(F.sum("count").alias("n_shared"))
     )
     # A role shares all of its offers with itself, so its largest count is its size.
-    sized = pairs.withColumn("n_role", F.max("n_shared").over(Window.partitionBy(*run, "role")))
+    sized = pairs.withColumn("n_role", F.max("n_shared").over(Window.partitionBy(*_RUN, "role")))
     return sized.where(F.col("role") != F.col("other_role")).select(
-        *run, "role", "other_role", "n_role", "n_shared", (F.col("n_shared") / F.col("n_role")).alias("share")
+        *_RUN, "role", "other_role", "n_role", "n_shared", (F.col("n_shared") / F.col("n_role")).alias("share")
     )
 
 
 def feed_field_drift(pages: Pages) -> DataFrame:
     """Per feed, day and top-level offer field, how often it is present and null, and whether it came or went."""
-    run = ["source", "run_date"]
-    arrivals = stack(flatten_pages(sound_pages(rows, feed), feed) for feed, rows in pages.items())
-    null_values = F.map_entries("values")
-    shapes = (
-        arrivals.withColumn("values", F.from_json("offer", "MAP<STRING, STRING>"))
-        .select(
-            *run, *ARRIVAL,
-            F.array_distinct(F.map_keys("values")).alias("fields"),
-            F.filter(null_values, lambda entry: entry["value"].isNull())["key"].alias("null_fields"),
-        )
-        .distinct()
-        .groupBy(*run, "fields", "null_fields")
-        .count()
-    )
-    # Every offer also gets a nameless field, whose count is the number of offers.
-    counts = shapes.withColumn("field", F.explode(F.array_append(F.coalesce("fields", F.array()), None)))
-    counts = counts.groupBy(*run, "field").agg(
+
+    def shape(values: Column) -> Column:
+        nulls = F.filter(F.map_entries(values), lambda entry: entry["value"].isNull())["key"]
+        return F.struct(F.array_distinct(F.map_keys(values)).alias("fields"), nulls.alias("null_fields"))
+
+    def shapes(_: Feed, offers: Column) -> Column:
+        return F.transform(F.transform(offers, lambda text: F.from_json(text, "MAP<STRING, STRING>")), shape)
+
+    distinct_pages = _summarize(pages, offers=shapes).select(*SEARCH, "page_no", "run_date", "offers").distinct()
+    offers = _each_offer(distinct_pages).groupBy(*_RUN, "offer.fields", "offer.null_fields").count()
+    days = offers.groupBy(*_RUN).agg(F.sum("count").alias("n_offers"))
+    counts = offers.withColumn("field", F.explode_outer("fields")).groupBy(*_RUN, "field").agg(
         F.sum("count").alias("n_present"),
         F.sum(F.when(F.array_contains("null_fields", F.col("field")), F.col("count"))).alias("n_null"),
     )
+    # The calendar bounds a field's map of days.
+    by_day = F.map_from_entries(F.collect_list(F.struct("run_date", F.struct("n_present", "n_null"))))
+    fields = counts.where(F.col("field").isNotNull()).groupBy("source", "field").agg(by_day.alias("by_day"))
+    grid = fields.join(days, "source").withColumn("seen", F.try_element_at("by_day", F.col("run_date")))
+    grid = grid.select(*_RUN, "field", "n_offers", "seen.*").fillna(0)
 
-    day_total = F.when(F.col("field").isNull(), F.struct("run_date", F.col("n_present").alias("n_offers")))
-    fields = counts.groupBy("source", "field").agg(
-        F.map_from_entries(F.collect_list(F.struct("run_date", F.struct("n_present", "n_null")))).alias("by_day"),
-        F.collect_list(day_total).alias("days"),
-    )
-    feed_days = F.first("days").over(Window.partitionBy("source").orderBy(F.col("field").asc_nulls_first()))
-    grid = (
-        fields.withColumn("days", feed_days)
-        .where(F.col("field").isNotNull())
-        .select("source", "field", "by_day", F.inline("days"))
-        .select(*run, "field", "n_offers", F.try_element_at("by_day", F.col("run_date")).alias("seen"))
-        .select(*run, "field", "n_offers", "seen.*")
-        .fillna(0)
-    )
     present = F.col("n_present") > 0
     was_present = F.lag(present).over(Window.partitionBy("source", "field").orderBy("run_date"))
     drift = F.when(present & ~was_present, "appeared").when(~present & was_present, "vanished").otherwise("none")

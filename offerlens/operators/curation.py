@@ -1,6 +1,6 @@
 """From each feed's raw offers to the shared columns, one row per vacancy and day."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +17,15 @@ from offerlens.vocabulary import SKILL_TERMS
 Offers = Mapping[Feed, DataFrame]
 
 
-def vacancy_fields(feed: Feed) -> tuple[Column, Column, Column]:
-    """A raw offer's title, company and city, which together identify a vacancy."""
+def vacancy_fields(feed: Feed, field: Callable[[str], Column] = F.col) -> tuple[Column, Column, Column]:
+    """A raw offer's title, company and city, which together identify a vacancy.
+
+    ``field`` gets a top-level field of the offer; by default these are the columns.
+    """
+    title, company, place = field(feed.title_field), field(feed.company_field), field(feed.place_field)
     if feed == FT:
-        return F.col("intitule"), F.col("entreprise.nom"), F.col("lieuTravail.libelle")
-    return F.col("name"), F.col("organization.name"), first_nested("offices", "city")
+        return title, company["nom"], place["libelle"]
+    return title, company["name"], first_nested(place, "city")
 
 
 def _ft_columns() -> dict[str, Column]:
@@ -38,7 +42,7 @@ def _ft_columns() -> dict[str, Column]:
         "salaire_periode": F.when(amounts[0].isNotNull(), period),
         "secteur": F.col("secteurActiviteLibelle"),
         "taille_entreprise": F.col("trancheEffectifEtab"),
-        "niveau_etudes": first_nested("formations", "niveauLibelle"),
+        "niveau_etudes": first_nested(F.col("formations"), "niveauLibelle"),
         "description_full": F.col("description"),
         "date_publication": parsing.publication_date(F.col("dateCreation")),
     }
@@ -49,14 +53,14 @@ def _wttj_columns() -> dict[str, Column]:
     period = F.col("salary_period")
     per_year = {"daily": parsing.WORKING_DAYS_PER_YEAR, "monthly": parsing.MONTHS_PER_YEAR}
     return {
-        "region": first_nested("offices", "state"),
+        "region": first_nested(F.col("offices"), "state"),
         "type_contrat": parsing.normalize_contract(F.col("contract_type"), WTTJ),
         "remote": parsing.normalize_remote(F.col("remote")),
         "experience_annees": F.col("experience_level_minimum").try_cast("INT"),
         "salaire_min": annualize(F.col("salary_minimum"), period, per_year),
         "salaire_max": annualize(F.col("salary_maximum"), period, per_year),
         "salaire_periode": F.lit("annuel"),
-        "secteur": first_nested("sectors", "parent_name"),
+        "secteur": first_nested(F.col("sectors"), "parent_name"),
         "taille_entreprise": F.col("organization.nb_employees").try_cast("INT").cast("STRING"),
         "description_full": build_description(F.col("key_missions"), strip_html(F.col("profile"))),
         "date_publication": parsing.publication_date(F.col("published_at")),
@@ -120,10 +124,11 @@ def latest_vacancies(offers: Offers, terms: Iterable[str] = SKILL_TERMS) -> Data
 def trace_survivors(jobs: DataFrame) -> DataFrame:
     """Each distinct offer with the one that ``dedup_cross_source`` keeps in its place."""
     offers = jobs.select(DAY, *POSTING, "dedup_key").distinct()
-    totals = {"survivor": F.min(F.struct(feed_rank(), *POSTING)), "group_size": F.count("*")}
+    preference = F.struct(feed_rank(), *POSTING)
+    totals = {"survivor": F.min(preference), "group_size": F.count("*")}
     return with_group_totals(offers, ["dedup_key", DAY], totals, spread_by=POSTING).select(
         "source", DAY, "job_id", "dedup_key",
-        (F.struct(*POSTING) == F.struct("survivor.source", "survivor.job_id")).alias("kept"),
+        (preference == F.col("survivor")).alias("kept"),
         F.col("survivor.source").alias("kept_source"),
         F.col("survivor.job_id").alias("kept_job_id"),
         "group_size",

@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.feeds import Hosts
+from offerlens.functions.filters import Filters
 from offerlens.operators import metrics, salaries
 from offerlens.operators.groups import stack
 from offerlens.operators.listing import LISTED_COLUMNS, listing_view
 from offerlens.operators.postings import snapshot
-from offerlens.operators.search import Filters, apply_filters, paginate
+from offerlens.operators.search import apply_filters, paginate
 from offerlens.vocabulary import REGIONS, ROLE_RULES, Region, RoleRule
 
 _BENCHMARK_CELLS = {"n": "BIGINT", "pct": "INT", "median": "DOUBLE", "low": "INT", "high": "INT"}

@@ -13,6 +13,8 @@ from offerlens.session import shuffle_partitions
 
 Order = Sequence[Column | str]
 
+SALTS_PER_PARTITION = 4
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name."""
@@ -50,13 +52,13 @@ def with_group_totals(
     Rows are salted by the ``spread_by`` columns. A group's totals are copied to the salts that occur in it
     and to no others, so small groups cost nothing extra while a hot one is spread over all tasks.
     """
-    salts = 4 * shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumns({"_key": F.struct(*keys), "_salt": F.pmod(F.xxhash64(*spread_by), F.lit(salts))})
-    groups = salted.groupBy("_key").agg(
+    n_salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(n_salts)))
+    groups = salted.groupBy(*keys).agg(
         F.collect_set("_salt").alias("_salts"), *(total.alias(name) for name, total in totals.items())
     )
-    copies = groups.select("_key", F.explode("_salts").alias("_salt"), *totals)
-    return salted.join(copies, ["_key", "_salt"]).drop("_key", "_salt")
+    copies = groups.select(*keys, F.explode("_salts").alias("_salt"), *totals)
+    return join_hot_keys(salted, copies, [*keys, "_salt"]).drop("_salt")
 
 
 def join_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -64,10 +66,11 @@ def join_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
 
     Adaptive execution broadcasts the lookup if it measures small and otherwise splits oversized partitions,
     but it can split only if both sides are shuffled for this very join. Joining on a struct of the keys
-    keeps a side that was just grouped by them from reusing that shuffle.
+    keeps a side that was just grouped by them from reusing that shuffle, and lets null match null. Their
+    hash goes first because numbers sort much faster than structs.
     """
-    key = F.struct(*keys)
-    return rows.withColumn("_key", key).join(lookup.withColumn("_key", key).drop(*keys), "_key", how).drop("_key")
+    key = {"_hash": F.xxhash64(*keys), "_key": F.struct(*keys)}
+    return rows.withColumns(key).join(lookup.withColumns(key).drop(*keys), list(key), how).drop(*key)
 
 
 def row_count(rows: DataFrame) -> Column:

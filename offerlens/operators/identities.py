@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.text import fold_company_name
 from offerlens.operators.components import with_component
-from offerlens.operators.groups import join_hot_keys, with_group_totals
+from offerlens.operators.groups import join_hot_keys, top_per_group, with_group_totals
 from offerlens.schemas import DAY, POSTING
 from offerlens.sources.workspace import materialize
 
@@ -54,6 +54,16 @@ def resolve_company_names(jobs: DataFrame) -> DataFrame:
     return grouped.select("entreprise", "n_rows", *totals)
 
 
+def top_employers(jobs: DataFrame, k: int = 10) -> DataFrame:
+    """Each run day's ``k`` employers with the most rows, counting all spellings of a name together."""
+    spellings = jobs.groupBy("entreprise", DAY).count().join(resolve_company_names(jobs), "entreprise")
+    employers = spellings.groupBy(DAY, F.col("canonical").alias("employer")).agg(
+        F.sum("count").alias("n"), F.count("*").alias("n_spellings")
+    )
+    leaders = top_per_group(employers, [DAY], [-F.col("n"), "employer"], k)
+    return leaders.select(DAY, "position", "employer", "n", "n_spellings")
+
+
 def _digest(text: Column) -> Column:
     """A fixed-size stand-in for a text, so that the shuffle grows with a name's length and not its square."""
     return F.unhex(F.md5(text))

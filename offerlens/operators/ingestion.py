@@ -1,84 +1,62 @@
 """From landed search pages to each day's distinct offers."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.feeds import WTTJ, Feed, Hosts
 from offerlens.functions.display import public_url
-from offerlens.functions.responses import has_office_in, page_fault, page_offers, with_json_field
+from offerlens.functions.responses import in_country, page_fault, page_offers, parse_offer, with_json_field
 from offerlens.functions.text import is_filled
 from offerlens.operators.groups import first_per_key
 
 # Where an offer was found. Ascending values are the order in which the collector received offers.
 ARRIVAL = ("search_no", "page_no", "pos")
 SEARCH = ("source", "search_no")
-DAILY_OFFER = ("source", "run_date", "job_id")
-
-
-def sound_pages(pages: DataFrame, feed: Feed) -> DataFrame:
-    """The pages that have no fault themselves, whatever became of their search."""
-    return pages.where(page_fault(feed).isNull())
+DAILY_OFFER = ("job_id", "source", "run_date")
 
 
 def bad_pages(pages: DataFrame, feed: Feed) -> DataFrame:
-    """The other pages, once each, with the ``reason`` and without the body."""
+    """The pages that have a fault, with the ``reason`` and without the body."""
     faults = pages.withColumns({"source": F.lit(feed.source), "reason": page_fault(feed)})
-    return faults.where(F.col("reason").isNotNull()).drop("body").distinct()
+    return faults.where(F.col("reason").isNotNull()).drop("body")
 
 
-def drop_failed_searches(rows: DataFrame, bad: DataFrame) -> DataFrame:
-    """The rows of searches without a bad page. A search that broke off is discarded whole."""
-    return rows.join(bad.select(*SEARCH), list(SEARCH), "left_anti")
+def drop_failed_searches(rows: DataFrame, failures: DataFrame) -> DataFrame:
+    """The rows of searches that are not among the failures. A search that broke off is discarded whole."""
+    return rows.join(failures.select(*SEARCH), list(SEARCH), "left_anti")
 
 
-def flatten_pages(pages: DataFrame, feed: Feed, fields: Sequence[str] = ()) -> DataFrame:
-    """One row per offer on the pages, with the page's columns in place of its body.
+def flatten_pages(pages: DataFrame, feed: Feed, *fields: str) -> DataFrame:
+    """One row per offer on the pages, with the page's columns in place of its body. Repeats stay.
 
-    Adds ``source``, ``pos``, the whole ``offer`` as JSON text, ``job_id``, ``in_country`` and the declared
-    ``fields`` asked for. Repeated pages give repeated rows.
+    Adds ``source``, ``pos``, the whole ``offer`` as JSON text, and a ``parsed`` struct with the fields.
     """
     page = [name for name in pages.columns if name != "body"]
-    needed = dict.fromkeys([feed.id_field, *([feed.place_field] if feed.country else []), *fields])
-    offers = pages.select(*page, F.posexplode(page_offers(feed)).alias("pos", "offer"))
+    offers = pages.select(F.lit(feed.source).alias("source"), *page, F.posexplode(page_offers(feed)).alias("pos", "offer"))
     # Filters are not pushed below a generator, so each offer is parsed once however its fields are used.
-    parsed = offers.select("*", F.inline(F.array(F.from_json("offer", feed.schema(*needed)))))
-    return parsed.select(
-        F.lit(feed.source).alias("source"), *page, "pos", "offer",
-        F.col(feed.id_field).alias("job_id"), _in_country(feed).alias("in_country"), *fields,
-    )
+    return offers.withColumn("parsed", F.explode(F.array(parse_offer(F.col("offer"), feed, *fields))))
 
 
-def _in_country(feed: Feed) -> Column:
-    return has_office_in(F.col(feed.place_field), feed.country) if feed.country else F.lit(True)
-
-
-def filter_country(arrivals: DataFrame) -> DataFrame:
+def filter_country(offers: DataFrame, feed: Feed) -> DataFrame:
     """The flattened offers that lie in their feed's country."""
-    return arrivals.where("in_country")
-
-
-def filter_identified(arrivals: DataFrame) -> DataFrame:
-    """The flattened offers that have an id."""
-    return arrivals.where(is_filled(F.col("job_id")))
-
-
-def dedup_by_id(arrivals: DataFrame) -> DataFrame:
-    """The first arrival of each id per feed and day, whole. Offers without an id are dropped."""
-    return first_per_key(filter_identified(arrivals), DAILY_OFFER, ARRIVAL)
+    return offers.where(in_country(F.col("parsed"), feed))
 
 
 def wanted_arrivals(pages: DataFrame, feed: Feed, hosts: Hosts = Hosts()) -> DataFrame:
-    """Every arrival of an offer that may be landed: its id, ``title`` and the ``offer`` text to store.
+    """Every arrival of an offer in the feed's country: its ``job_id``, ``title`` and ``offer`` text to store.
 
     WTTJ gives no link, so its offers gain a ``url_publique`` built from their slugs.
     """
-    arrivals = flatten_pages(pages, feed, [feed.title_field, *(["organization", "slug"] if feed == WTTJ else [])])
-    offer = F.col("offer")
+    offer, parsed, link_fields = F.col("offer"), F.col("parsed"), []
     if feed == WTTJ:
-        link = public_url(F.col("organization.slug"), F.col("slug"), hosts.wttj)
-        offer = with_json_field(offer, "url_publique", link)
-    return filter_identified(filter_country(arrivals)).select(
-        *DAILY_OFFER, *ARRIVAL, F.col(feed.title_field).alias("title"), offer.alias("offer")
+        link_fields = ["organization", "slug"]
+        offer = with_json_field(offer, "url_publique", public_url(parsed.organization.slug, parsed.slug, hosts.wttj))
+    return filter_country(flatten_pages(pages, feed, feed.title_field, *link_fields), feed).select(
+        "source", "run_date", parsed[feed.id_field].alias("job_id"), *ARRIVAL,
+        parsed[feed.title_field].alias("title"), offer.alias("offer"),
     )
+
+
+def dedup_by_id(arrivals: DataFrame) -> DataFrame:
+    """The first arrival of each id per feed and day, whole. Offers without an id are dropped."""
+    return first_per_key(arrivals.where(is_filled(F.col("job_id"))), DAILY_OFFER, ARRIVAL)

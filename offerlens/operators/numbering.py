@@ -9,8 +9,9 @@ from pyspark.sql.types import ArrayType
 from offerlens.operators.groups import Order
 from offerlens.session import shuffle_partitions
 
-BLOCKS_PER_PARTITION = 8
-MAX_SPLIT_POINTS = 100_000
+# Blocks vary in size, so each task gets many and the sizes even out.
+BLOCKS_PER_PARTITION = 60
+MAX_SPLIT_POINTS = 65_535
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
@@ -20,9 +21,8 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Order) -> DataFram
     sizes of the blocks before it, which a second scan of the key columns counts. A row's block follows from
     its key alone, so a retried task gives the same numbers and nothing has to be stored in between.
     """
-    keyed = rows.withColumn("_key", F.struct(*group, *order))
-    blocked = keyed.withColumn("_block", _count_up_to(_split_points(keyed), F.col("_key")))
-    block = [*group, "_block"]
+    blocked = _with_block(rows.withColumn("_key", F.struct(*group, *order)))
+    block = ["_block", *group]
 
     earlier = Window.partitionBy(*group).orderBy("_block")
     sizes = blocked.groupBy(*block).count()
@@ -33,19 +33,15 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Order) -> DataFram
     return numbered.join(offsets, block).select(*rows.columns, position.alias("position"))
 
 
-def _split_points(keyed: DataFrame) -> Column:
-    """A uniform sample of the keys, of bounded size, as a sorted array literal."""
-    wanted = min(BLOCKS_PER_PARTITION * shuffle_partitions(keyed.sparkSession), MAX_SPLIT_POINTS)
-    sample = keyed.select("_key", F.xxhash64("_key").alias("_draw")).orderBy("_draw").limit(wanted)
-    [(encoded,)] = sample.agg(F.to_json(F.collect_list("_key"))).collect()
-    return F.sort_array(F.from_json(F.lit(encoded), ArrayType(keyed.schema["_key"].dataType)))
+def _with_block(keyed: DataFrame) -> DataFrame:
+    """Add the place of the last sampled key that is at most the row's own, found by binary search."""
+    n_splits = min(BLOCKS_PER_PARTITION * shuffle_partitions(keyed.sparkSession), MAX_SPLIT_POINTS)
+    sample = keyed.select("_key", F.xxhash64("_key").alias("_draw")).orderBy("_draw").limit(n_splits)
+    [(encoded,)] = sample.agg(F.to_json(F.sort_array(F.collect_list("_key")))).collect()
+    splits = F.from_json(F.lit(encoded), ArrayType(keyed.schema["_key"].dataType))
 
+    def advance(place: Column, step: Column) -> Column:
+        return F.when(F.get(splits, place + step) <= F.col("_key"), place + step).otherwise(place)
 
-def _count_up_to(sorted_values: Column, value: Column) -> Column:
-    """How many of the sorted values are at most the value, by binary search."""
-    steps = [1 << power for power in reversed(range(MAX_SPLIT_POINTS.bit_length()))]
-
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(sorted_values, count + step) <= value, count + step).otherwise(count)
-
-    return F.coalesce(F.aggregate(F.lit(steps), F.lit(0), advance), F.lit(0))
+    steps = F.lit([2**power for power in reversed(range(n_splits.bit_length()))])
+    return keyed.withColumn("_block", F.coalesce(F.aggregate(steps, F.lit(-1), advance), F.lit(-1)))

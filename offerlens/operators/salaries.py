@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from offerlens.functions import labels
 from offerlens.functions.display import format_euros
 from offerlens.operators.postings import latest_postings, postings_with_skills
-from offerlens.operators.search import filter_plausible_salary
 from offerlens.schemas import DAY, POSTING
 from offerlens.vocabulary import ROLE_RULES, RoleRule
 
@@ -21,6 +20,13 @@ from offerlens.vocabulary import ROLE_RULES, RoleRule
 ALL = "all"
 
 
+def filter_plausible_salary(
+    rows: DataFrame, low: int = labels.SALARY_FLOOR, high: int = labels.SALARY_CEILING
+) -> DataFrame:
+    """The rows whose minimum salary lies strictly between the bounds."""
+    return rows.where(labels.has_plausible_salary(low, high))
+
+
 def salary_counts(rows: DataFrame, *by: Column | str) -> DataFrame:
     """The number ``n`` of rows per group and plausible ``salary``."""
     grouped = filter_plausible_salary(rows).groupBy(*by, F.col("salaire_min").alias("salary"))

@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions import labels
+from offerlens.functions.literals import constant
 from offerlens.functions.matching import labels_found
 from offerlens.functions.text import is_filled
-from offerlens.operators.groups import first_per_key
-from offerlens.operators.metrics import figures, tally
+from offerlens.operators.metrics import figures
 from offerlens.operators.search import newest_first
-from offerlens.schemas import DAY
+from offerlens.schemas import DAY, POSTING
 from offerlens.sources.tables import collect_word_list
 from offerlens.vocabulary import REGIONS, Region
 
@@ -24,7 +24,7 @@ _FACETS = ("source", "type_contrat", "band", "phrases", "places")
 
 
 class SavedSearches:
-    """A table of filter sets. The searches stay distributed; only their distinct title phrases are fetched."""
+    """A table of filter sets. The searches stay distributed; only their phrases and periods are fetched."""
 
     def __init__(self, searches: DataFrame, regions: Sequence[Region] = REGIONS):
         self._ids = searches.select("search_id")
@@ -38,8 +38,10 @@ class SavedSearches:
             F.col("source").alias("wanted_source"),
             F.coalesce("max_age_days", F.lit(0)).alias("max_age_days"),
         )
-        phrases = filters.select(F.explode("wanted_phrases")).distinct()
-        self._phrases = [phrase for (phrase,) in collect_word_list(phrases, "The list of saved title phrases")]
+        terms = filters.select(F.explode_outer("wanted_phrases"), "max_age_days").distinct()
+        terms = collect_word_list(terms, "The list of saved title phrases and periods")
+        self._phrases = {phrase for phrase, _ in terms if phrase is not None}
+        self._periods = sorted({days for _, days in terms})
         self._index = _indexed_by(_indexed_by(filters, "phrase"), "place")
 
     def matches(self, jobs: DataFrame) -> DataFrame:
@@ -47,19 +49,26 @@ class SavedSearches:
         return self._join(self._with_facets(jobs)).select("search_id", *jobs.columns)
 
     def results(self, jobs: DataFrame) -> DataFrame:
-        """Headline figures and the newest match of every search on every run day, even without matches."""
-        rows, key = self._with_facets(jobs), ["search_id", DAY]
-        totals = tally(self._join(rows), key).groupBy(*key).agg(*figures("total", "new_postings", "median_salary"))
-
-        # Among rows with equal facets, the newest passes whenever any does; the others need no matching.
-        contenders = rows.select(DAY, *_FACETS, "date_publication", "job_id")
-        contenders = self._join(first_per_key(contenders, [DAY, *_FACETS], newest_first()))
-        newest = first_per_key(contenders.select(*key, "date_publication", "source", "job_id"), key, newest_first())
-        newest = newest.select(*key, F.col("source").alias("newest_source"), F.col("job_id").alias("newest_job_id"))
+        """Headline figures and the newest match of every search on every run day, even without matches.
+
+        Rows that no search can tell apart are counted together first, and matched through their newest.
+        """
+        within = F.size(F.filter(constant(self._periods, "ARRAY<INT>"), lambda days: labels.age_days() <= days))
+        cells = self._with_facets(jobs).groupBy(labels.plausible_salary().alias("salary"), DAY, *_FACETS, within).agg(
+            F.count("*").alias("n"),
+            F.count_if(labels.is_new()).alias("new_postings"),
+            F.max("date_publication").alias("date_publication"),
+            F.min(F.struct(*newest_first())).alias("newest"),
+        )
+        key, newest = ["search_id", DAY], F.min("newest").alias("newest")
+        tally = self._join(cells).groupBy(*key, "salary").agg(
+            F.sum("n").alias("n"), F.sum("new_postings").alias("new_postings"), newest
+        )
+        totals = tally.groupBy(*key).agg(*figures("total", "new_postings", "median_salary"), newest)
 
         run_days = jobs.select(DAY).distinct().agg(F.collect_list(DAY)).scalar()
-        grid = self._ids.withColumn(DAY, F.explode(run_days))
-        return grid.join(totals, key, "left").fillna(0).join(newest, key, "left")
+        results = self._ids.withColumn(DAY, F.explode(run_days)).join(totals, key, "left").fillna(0)
+        return results.withColumns({f"newest_{name}": F.col("newest")[name] for name in POSTING}).drop("newest")
 
     def _with_facets(self, jobs: DataFrame) -> DataFrame:
         return jobs.withColumns({

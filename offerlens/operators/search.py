@@ -1,92 +1,54 @@
-"""The dashboard's filters, order and paging. Filter values are data, never pieces of SQL or patterns."""
+"""Searching curated rows: filtering, ordering and paging."""
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
-from datetime import date, timedelta
+from collections.abc import Iterable
+from datetime import date
+from functools import reduce
+from itertools import accumulate
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.functions import labels
-from offerlens.functions.matching import contains_any
+from offerlens.functions.filters import Filters
 from offerlens.operators.groups import row_count, top_per_group
 from offerlens.operators.numbering import number_rows
 from offerlens.schemas import DAY, POSTING
 from offerlens.vocabulary import REGIONS, Region
 
 # Pages that end within this many rows are served by a top-k; later ones by numbering every row.
-MAX_TOP_K_ROWS = 10_000
-
-Choices = Sequence[str | None] | None
-
-
-@dataclass(frozen=True)
-class Filters:
-    """One filter set. A filter that is missing or empty, or 0 days, passes everything."""
-
-    roles: Choices = None
-    source: str | None = None
-    contracts: Choices = None
-    days: int | None = None
-    bands: Choices = None
-    regions: Choices = None
-
-
-def _chosen(choices: Choices) -> list[str]:
-    return [choice for choice in choices or () if choice is not None]
-
-
-def filter_role(jobs: DataFrame, roles: Choices) -> DataFrame:
-    """Rows whose title contains one of the roles. Case does not matter, accents do."""
-    phrases = [role.lower() for role in _chosen(roles)]
-    return jobs.where(contains_any(F.lower("titre"), phrases)) if phrases else jobs
-
-
-def filter_source(jobs: DataFrame, source: str | None) -> DataFrame:
-    """Rows of one feed."""
-    return jobs.where(F.col("source") == source) if source else jobs
-
-
-def filter_contract(jobs: DataFrame, contracts: Choices) -> DataFrame:
-    """Rows whose stored contract type is listed."""
-    return jobs.where(F.col("type_contrat").isin(listed)) if (listed := _chosen(contracts)) else jobs
-
-
-def filter_recent(jobs: DataFrame, days: int | None, as_of: date | None = None) -> DataFrame:
-    """Rows published at most so many days before ``as_of``, by default their own run day, or later."""
-    if not days:
-        return jobs
-    if as_of is None:
-        return jobs.where(labels.age_days() <= days)
-    return jobs.where(F.col("date_publication") >= as_of - timedelta(days=days))
-
-
-def filter_experience(jobs: DataFrame, bands: Choices) -> DataFrame:
-    """Rows whose experience band is listed. The unknown band can be chosen too."""
-    return jobs.where(labels.experience_band().isin(listed)) if (listed := _chosen(bands)) else jobs
-
-
-def filter_region(jobs: DataFrame, names: Choices, regions: Iterable[Region] = REGIONS) -> DataFrame:
-    """Rows whose place matches one of the named regions. An unknown name matches nothing."""
-    listed = _chosen(names)
-    keywords = [keyword for region in regions if region.name in listed for keyword in region.keywords]
-    return jobs.where(contains_any(labels.place_text(), keywords)) if listed else jobs
-
-
-def filter_plausible_salary(
-    jobs: DataFrame, low: int = labels.SALARY_FLOOR, high: int = labels.SALARY_CEILING
-) -> DataFrame:
-    """Rows whose minimum salary lies strictly between the bounds."""
-    return jobs.where(labels.has_plausible_salary(low, high))
+MAX_TOP_K_ROWS = 1_000
 
 
 def apply_filters(
     jobs: DataFrame, filters: Filters, regions: Iterable[Region] = REGIONS, as_of: date | None = None
 ) -> DataFrame:
-    """Rows that pass every filter. The cheap comparisons come first, so fewer texts are searched."""
-    jobs = filter_contract(filter_source(jobs, filters.source), filters.contracts)
-    jobs = filter_experience(filter_recent(jobs, filters.days, as_of), filters.bands)
-    return filter_region(filter_role(jobs, filters.roles), filters.regions, regions)
+    """The rows that pass every filter."""
+    return jobs.where(reduce(and_, filters.conditions(regions, as_of).values()))
+
+
+def filter_funnel(jobs: DataFrame, filters: Filters, regions: Iterable[Region] = REGIONS) -> DataFrame:
+    """Per run day and filter, the rows that pass it alone, with the earlier ones, and with it left out.
+
+    This shows in one pass which filter empties a search, and what loosening each would bring.
+    """
+    conditions = filters.conditions(regions)
+    outcomes = jobs.groupBy(DAY, *(condition.alias(name) for name, condition in conditions.items())).count()
+
+    def passing(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    steps = [
+        F.struct(
+            F.lit(step).alias("step"),
+            F.lit(name).alias("filter_name"),
+            F.sum("count").alias("n_rows"),
+            passing(F.col(name)).alias("n_alone"),
+            passing(so_far).alias("n_so_far"),
+            passing(reduce(and_, (F.col(other) for other in conditions if other != name))).alias("n_without"),
+        )
+        for step, (name, so_far) in enumerate(zip(conditions, accumulate(map(F.col, conditions), and_)), start=1)
+    ]
+    return outcomes.groupBy(DAY).agg(F.array(*steps).alias("steps")).select(DAY, F.inline("steps"))
 
 
 def newest_first() -> list[Column]:

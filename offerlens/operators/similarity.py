@@ -8,12 +8,14 @@ skill with k others therefore gets k suggestions, and their similarities are exa
 partners is approximate.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens.functions.skills import skill_set
 from offerlens.operators.groups import join_hot_keys, top_per_group
 from offerlens.schemas import POSTING
+from offerlens.session import shuffle_partitions
+from offerlens.sources.workspace import materialize
 
 MIN_HASH_ORDERS = 12
 MAX_PREFIX_LENGTH = 6
@@ -26,19 +28,27 @@ def similar_postings(jobs: DataFrame, k: int = 5, orders: int = MIN_HASH_ORDERS)
 
     # Postings with equal skills are interchangeable. One more than k are kept, as one may be the asker.
     stand_ins = top_per_group(postings, ["skills"], ["posting"], k + 1)
-    holders = stand_ins.withColumn("subset", F.explode(_subsets(F.col("skills"), orders)))
-    smallest_first = [F.size("skills"), F.xxhash64("subset", "posting")]
-    index = top_per_group(holders, ["subset"], smallest_first, k + 1).select(
-        "subset", F.col("posting").alias("other"), F.col("skills").alias("other_skills")
-    )
-
-    askers = holders.where(F.col("position") == 1).select("skills", "subset")
+    profiles = stand_ins.groupBy("skills").agg(F.collect_list("posting").alias("members"))
+    # Rows are about to multiply, which adaptive execution cannot foresee when it sizes tasks and joins.
+    profiles = profiles.repartition(shuffle_partitions(jobs.sparkSession), F.xxhash64("skills"))
+    profiles = materialize(profiles.withColumn("subsets", _subsets(F.col("skills"), orders)), "skill-subsets")
+    holders = profiles.select(F.explode("subsets").alias("subset"), "skills", "members")
+
+    smallest_first = [F.size("skills"), F.xxhash64("subset", "skills")]
+    index = top_per_group(holders, ["subset"], smallest_first, k + 1).withColumnRenamed("skills", "other_skills")
     n_shared = F.size(F.array_intersect("skills", "other_skills"))
     similarity = n_shared / (F.size("skills") + F.size("other_skills") - n_shared)
-    candidate = F.struct((-similarity).alias("negated_similarity"), "other")
-    # A skill set has k + 1 candidates for each of its subsets, whatever the size of the table.
-    nearest = join_hot_keys(askers, index, ["subset"]).groupBy("skills").agg(
-        F.slice(F.sort_array(F.collect_set(candidate)), 1, k + 1).alias("nearest")
+    candidates = join_hot_keys(holders.drop("members"), index.hint("shuffle_hash"), ["subset"]).select(
+        "skills", (-similarity).alias("negated_similarity"), F.xxhash64("other_skills").alias("draw"), "members"
+    )
+    # A dense rank gives a candidate found through several subsets one place, and is cut before the shuffle.
+    ranking = Window.partitionBy(F.xxhash64("skills"), "skills").orderBy("negated_similarity", "draw")
+    nearest = (
+        candidates.withColumn("place", F.dense_rank().over(ranking))
+        .where(F.col("place") <= k + 1)
+        .withColumn("other", F.explode("members"))
+        .groupBy("skills")
+        .agg(F.slice(F.sort_array(F.collect_set(F.struct("negated_similarity", "other"))), 1, k + 1).alias("nearest"))
     )
 
     others = F.slice(F.filter("nearest", lambda entry: entry["other"] != F.col("posting")), 1, k)

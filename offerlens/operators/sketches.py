@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from offerlens.functions.labels import UNKNOWN
 from offerlens.operators.groups import row_count
 from offerlens.operators.postings import latest_postings
-from offerlens.operators.search import filter_plausible_salary
+from offerlens.operators.salaries import filter_plausible_salary
 from offerlens.schemas import DAY
 from offerlens.session import shuffle_partitions
 

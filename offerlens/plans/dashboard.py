@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from offerlens.feeds import FT
 from offerlens.functions import labels
+from offerlens.functions.filters import Filters
 from offerlens.operators import listing, metrics, search
 from offerlens.operators.dashboard import Dashboard
 from offerlens.operators.saved_searches import SavedSearches
-from offerlens.operators.search import Filters
 from offerlens.schemas import DAY, POSTING
 from offerlens.sources.tables import DataFolder
 
@@ -33,6 +33,12 @@ def search_jobs(spark: SparkSession, data_dir: str, filters: Filters = EARLY_CAR
     )
 
 
+def filter_funnel(spark: SparkSession, data_dir: str, filters: Filters = EARLY_CAREER_SEARCH) -> DataFrame:
+    """How much each filter of a filter set narrows each day's postings."""
+    data = DataFolder(spark, data_dir)
+    return search.filter_funnel(data.jobs(), filters, data.regions())
+
+
 def dashboard_overview(spark: SparkSession, data_dir: str, filters: Filters = MAIN_CONTRACTS_LAST_QUARTER) -> DataFrame:
     """Headline figures, breakdowns, top employers and top skills of the current snapshot."""
     return Dashboard(DataFolder(spark, data_dir).jobs(), filters).overview()

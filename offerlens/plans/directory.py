@@ -16,11 +16,12 @@ from offerlens.plans import (
     matching,
     salaries,
     streams,
+    upkeep,
     workflows,
 )
 
 _MODULES = (
-    ingestion, curation, workflows, dashboard, salaries, demand, history, estimates, matching, learning, streams
+    ingestion, curation, workflows, dashboard, salaries, demand, history, upkeep, estimates, matching, learning, streams
 )
 
 

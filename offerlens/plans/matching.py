@@ -26,3 +26,8 @@ def link_posting_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings of each employer, grouped across case, accents, legal forms and typos."""
     return identities.resolve_company_names(DataFolder(spark, data_dir).jobs())
+
+
+def top_employers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's ten employers with the most postings, with the spellings of each counted together."""
+    return identities.top_employers(DataFolder(spark, data_dir).jobs())

@@ -57,3 +57,10 @@ SELECT own.entreprise, own.n_rows, first(other ORDER BY member.n_rows DESC, othe
 FROM names own JOIN reached USING (entreprise) JOIN names member ON member.entreprise = other
 GROUP BY own.entreprise, own.n_rows
 """
+
+TOP_EMPLOYERS = f"""
+SELECT date_partition, rank() OVER (PARTITION BY date_partition ORDER BY count(*) DESC, canonical)::INTEGER AS position,
+    canonical AS employer, count(*) AS n, count(DISTINCT entreprise) AS n_spellings
+FROM ({COMPANY_SPELLINGS}) JOIN curated_jobs USING (entreprise)
+GROUP BY date_partition, canonical QUALIFY position <= 10
+"""

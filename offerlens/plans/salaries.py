@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offerlens.functions.filters import Filters
 from offerlens.operators import salaries
 from offerlens.operators.dashboard import Dashboard
-from offerlens.operators.search import Filters
 from offerlens.sources.tables import DataFolder
 from offerlens.sources.workspace import store_side_output
 

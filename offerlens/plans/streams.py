@@ -1,11 +1,9 @@
 """The streaming jobs run over a replay of the stored tables. Each result is the table the job ends with."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlens.feeds import Feed
-from offerlens.operators.ingestion import ARRIVAL, DAILY_OFFER
+from offerlens.feeds import FEEDS, Feed
+from offerlens.operators.ingestion import ARRIVAL
 from offerlens.operators.saved_searches import SavedSearches
 from offerlens.plans.curation import with_skills_as_text
 from offerlens.session import side_by_side
@@ -17,46 +15,47 @@ from offerlens.streaming.inputs import replay
 from offerlens.streaming.monitoring import OnlineSpells, SearchAlerts, SkillDemand
 
 
-def _replay_feeds(spark: SparkSession, tables: Mapping[Feed, DataFrame]) -> dict[Feed, DataFrame]:
-    return dict(zip(tables, side_by_side(spark, replay, tables.values())))
+def _replay_feeds(data: DataFolder, kind: str) -> dict[Feed, DataFrame]:
+    """Each feed's table of 'pages' or 'offers' as a stream."""
+    return dict(zip(FEEDS, side_by_side(data.spark, lambda feed: replay(data, f"{feed.name}_{kind}"), FEEDS)))
 
 
 def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's distinct offers, kept current as pages land and searches fail."""
     job = PageIngestion(spark, new_folder(spark, "page-ingestion"))
-    offers = job.catch_up(_replay_feeds(spark, DataFolder(spark, data_dir).pages()))
-    return offers.select(*DAILY_OFFER, *ARRIVAL, "title")
+    offers = job.catch_up(_replay_feeds(DataFolder(spark, data_dir), "pages"))
+    return offers.select("source", "run_date", "job_id", *ARRIVAL, "title")
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages, failures and offers of each feed in ten-minute windows, with an alarm."""
     job = FeedHealth(spark, new_folder(spark, "feed-health"))
-    return job.catch_up(_replay_feeds(spark, DataFolder(spark, data_dir).pages()))
+    return job.catch_up(_replay_feeds(DataFolder(spark, data_dir), "pages"))
 
 
 def stream_curate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table, kept current as raw offers land."""
     data = DataFolder(spark, data_dir)
     job = Curation(spark, new_folder(spark, "curation"), data.skill_terms())
-    return with_skills_as_text(job.catch_up(_replay_feeds(spark, data.offers())))
+    return with_skills_as_text(job.catch_up(_replay_feeds(data, "offers")))
 
 
 def stream_cross_feed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offers of the two feeds that describe the same vacancy, paired as they land."""
     job = CrossFeedMatches(spark, new_folder(spark, "cross-feed-matches"))
-    return job.catch_up(_replay_feeds(spark, DataFolder(spark, data_dir).offers()))
+    return job.catch_up(_replay_feeds(DataFolder(spark, data_dir), "offers"))
 
 
 def stream_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """A rolling seven-day count of published postings per skill."""
     job = SkillDemand(spark, new_folder(spark, "skill-demand"))
-    return job.catch_up(replay(DataFolder(spark, data_dir).jobs().select(*job.input_columns)))
+    return job.catch_up(replay(DataFolder(spark, data_dir), "curated_jobs", job.input_columns))
 
 
 def stream_online_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken periods during which each vacancy is online."""
     job = OnlineSpells(spark, new_folder(spark, "online-spells"))
-    return job.catch_up(replay(DataFolder(spark, data_dir).jobs().select(*job.input_columns)))
+    return job.catch_up(replay(DataFolder(spark, data_dir), "curated_jobs", job.input_columns))
 
 
 def stream_search_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,4 +63,4 @@ def stream_search_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     searches = SavedSearches(data.table("saved_searches"), data.regions())
     job = SearchAlerts(spark, new_folder(spark, "search-alerts"), searches)
-    return job.catch_up(replay(data.jobs().select(*job.input_columns)))
+    return job.catch_up(replay(data, "curated_jobs", job.input_columns))

@@ -107,6 +107,15 @@ def register_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.join(after, group, "right").fillna(0)
 
 
+def scan_curated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and register the history, and show its latest day as a reader of the table gets it."""
+    folder, table = new_folder(spark, "curated"), _new_table_name()
+    write_curated(DataFolder(spark, data_dir).jobs(), folder)
+    catalog.register_table(spark, table, folder)
+    latest = catalog.read_table_day(spark, table)
+    return latest.withColumn("skills_nlp", F.array_join("skills_nlp", ","))
+
+
 def upsert_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the earlier days into a table of postings, merge the latest day into it, and show the table."""
     jobs, table = DataFolder(spark, data_dir).jobs(), PostingsTable(spark, new_folder(spark, "postings"))

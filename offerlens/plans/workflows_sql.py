@@ -67,6 +67,11 @@ SELECT date_partition, source,
 FROM curated_jobs GROUP BY date_partition, source
 """
 
+LATEST_STORED_DAY = """
+SELECT * REPLACE (coalesce(list_aggregate(skills_nlp, 'string_agg', ','), '') AS skills_nlp)
+FROM curated_jobs WHERE date_partition = (SELECT max(date_partition) FROM curated_jobs)
+"""
+
 MERGED_POSTINGS = """
 SELECT source, job_id, min(date_partition) OVER posting AS first_seen, date_partition AS last_seen,
     (count(*) OVER posting)::INTEGER AS days_seen, date_partition = max(date_partition) OVER () AS active,

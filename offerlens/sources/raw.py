@@ -72,10 +72,11 @@ def write_raw_arrays(
     """Replace the days that occur with files of one JSON array each, for tools that expect that layout.
 
     An array file cannot be split, so a day is cut into files of a bounded number of ``offer`` texts. Rows
-    are assigned by position and not by content, which bounds a file however often one offer repeats.
+    are assigned by position and not by content, which bounds a file however often one offer repeats;
+    sorting first makes a retried task assign them alike.
     """
     file_no = F.expr(f"monotonically_increasing_id() DIV {int(offers_per_file)}")
-    numbered = offers.select(F.col("run_date").alias("date"), file_no.alias("file_no"), "offer")
+    numbered = _lines(offers).sortWithinPartitions("date", "offer").withColumn("file_no", file_no)
     document = F.concat(F.lit("[\n"), F.concat_ws(",\n", F.collect_list("offer")), F.lit("\n]"))
     documents = numbered.groupBy("date", "file_no").agg(document.alias("document")).drop("file_no")
     writer = documents.write.mode("overwrite").options(partitionOverwriteMode="dynamic", maxRecordsPerFile=1)

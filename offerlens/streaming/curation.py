@@ -64,17 +64,21 @@ class CrossFeedMatches(StreamingJob):
     def store(self, batch: DataFrame, batch_no: int) -> None:
         gaps = range(-self._max_gap_days, self._max_gap_days + 1)
         nearby = {day + timedelta(days=gap) for day in self._sightings.record(batch, batch_no) for gap in gaps}
-        pairs = self._pair_up(self._sightings.read(nearby))
+        pairs = self._pair_up(self._sightings.read(nearby), batch_no)
         self._matches.write(pairs.join(self._matches.log(before=batch_no), pairs.columns, "left_anti"), batch_no)
 
     def read(self) -> DataFrame:
         return self._matches.log().drop(VERSION)
 
-    def _pair_up(self, sightings: DataFrame) -> DataFrame:
+    def _pair_up(self, sightings: DataFrame, batch_no: int) -> DataFrame:
+        """The matching pairs of which at least one offer was sighted in the batch."""
+
         def n_tiles(feed: Feed) -> Column:
             return F.ceil(F.count_if(F.col("source") == feed.source) / self._offers_per_tile)
 
-        offers = sightings.groupBy("dedup_key", *POSTING).agg(F.collect_set(DAY).alias("days"))
+        offers = sightings.groupBy("dedup_key", *POSTING).agg(
+            F.struct(F.collect_set(DAY).alias("days"), (F.max("batch") == batch_no).alias("in_batch")).alias("seen")
+        )
         tiling = {f"{feed.name}_tiles": n_tiles(feed) for feed in (FT, WTTJ)}
         offers = with_group_totals(offers, ["dedup_key"], tiling, spread_by=POSTING).where(F.least(*tiling) > 0)
 
@@ -83,13 +87,14 @@ class CrossFeedMatches(StreamingJob):
             return offers.where(F.col("source") == own.source).select(
                 "dedup_key",
                 F.col("job_id").alias(f"{own.name}_id"),
-                F.col("days").alias(f"{own.name}_days"),
+                F.col("seen").alias(own.name),
                 F.pmod(F.xxhash64("job_id"), F.greatest(f"{own.name}_tiles", F.lit(1))).alias(f"{own.name}_tile"),
                 F.explode(F.sequence(F.lit(0), F.col(f"{other.name}_tiles") - 1)).alias(f"{other.name}_tile"),
             )
 
         def near_a_wttj_day(day: Column) -> Column:
-            return F.exists("wttj_days", lambda other: F.abs(F.datediff(day, other)) <= self._max_gap_days)
+            return F.exists("wttj.days", lambda other: F.abs(F.datediff(day, other)) <= self._max_gap_days)
 
         pairs = side(FT, WTTJ).join(side(WTTJ, FT), ["dedup_key", "ft_tile", "wttj_tile"])
-        return pairs.where(F.exists("ft_days", near_a_wttj_day)).select("dedup_key", "ft_id", "wttj_id")
+        matches = (F.col("ft.in_batch") | F.col("wttj.in_batch")) & F.exists("ft.days", near_a_wttj_day)
+        return pairs.where(matches).select("dedup_key", "ft_id", "wttj_id")

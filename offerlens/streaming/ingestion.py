@@ -51,7 +51,7 @@ class PageIngestion(StreamingJob):
 
         searches = self._searches.log()
         days = distinct_days(searches.join(self._searches.latest(), list(SEARCH), "left_semi"), "run_date")
-        offers = dedup_by_id(drop_failed_searches(self._arrivals.read(days), searches.where("failed")))
+        offers = dedup_by_id(drop_failed_searches(self._arrivals.read(days).drop("batch"), searches.where("failed")))
         self._offers.replace_days(offers, "parquet", days)
 
     def read(self) -> DataFrame:

@@ -1,9 +1,12 @@
 """File streams with declared schemas."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from offerlens.sources.tables import SCHEMAS, DataFolder
 from offerlens.sources.workspace import new_folder
 
 REPLAY_BATCHES = 3
@@ -14,14 +17,17 @@ def watch_folder(spark: SparkSession, folder: str, schema, files_per_batch: int
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
 
 
-def replay(rows: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stored rows as a stream of several batches, to build a streaming job's table from history.
+def replay(data: DataFolder, name: str, columns: Sequence[str] = ("*",), batches: int = REPLAY_BATCHES) -> DataFrame:
+    """A stored table as a stream of several batches, to build a streaming job's table from history.
 
-    The rows are dealt out to files in the shared folder, in no particular order.
+    A stream advances by whole files. A table with enough files is streamed where it lies; only one with
+    fewer files than batches has the wanted columns dealt out to new files in the shared folder.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "replay")
-    dealt = rows.selectExpr("*", f"pmod(monotonically_increasing_id(), {int(batches)}) AS _hand")
-    dealt.write.partitionBy("_hand").parquet(folder)
-    n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return watch_folder(spark, folder, dealt.schema, max(1, math.ceil(n_files / batches))).drop("_hand")
+    spark, table = data.spark, data.table(name)
+    folder, schema, n_files = data.path(name), SCHEMAS[name], len(table.inputFiles())
+    if n_files < max(batches, 2):
+        dealt = table.select(*columns, F.pmod(F.monotonically_increasing_id(), F.lit(batches)).alias("hand"))
+        folder, schema = new_folder(spark, "replay"), dealt.schema
+        dealt.write.partitionBy("hand").parquet(folder)
+        n_files = len(spark.read.schema(schema).parquet(folder).inputFiles())
+    return watch_folder(spark, folder, schema, max(1, math.ceil(n_files / batches))).drop("hand").select(*columns)

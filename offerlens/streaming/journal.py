@@ -29,5 +29,5 @@ class Journal:
         return sorted(touched.get["days"])
 
     def read(self, days: Iterable[date]) -> DataFrame:
-        """Everything recorded for the days."""
-        return self._days.read("parquet", f"{self._schema}, batch BIGINT", days).drop("batch")
+        """Everything recorded for the days, with the number of its ``batch``."""
+        return self._days.read("parquet", f"{self._schema}, batch BIGINT", days)

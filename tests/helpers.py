@@ -32,12 +32,13 @@ def bag(rows) -> Counter:
     return Counter(tuple(map(_comparable, row)) for row in rows)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The result has the statement's columns and exactly its rows."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+    """The result has the statement's columns and exactly its rows. Returns their number."""
     cursor = connect(data_dir).execute(sql)
     assert result.columns == [name for name, *_ in cursor.description]
     actual, expected = bag(result), bag(cursor.fetchall())
     assert (list(actual - expected)[:3], list(expected - actual)[:3]) == ([], [])
+    return actual.total()
 
 
 def evaluate(spark, expression: Column, schema: str, rows: list) -> list:
