@@ -42,9 +42,12 @@ def curate_days(
     """Replace the curated rows of the days, in one scan of their raw files, one shuffle and one write.
 
     Other days are left alone, or dropped with ``keep_history=False``. Pass ``arrays=True`` for a raw zone
-    of JSON array files.
+    of JSON array files. One feed may lack a day, but a day that all lack is an error: it is more likely a
+    wrong path or date than a reason to empty stored rows.
     """
     days = sorted(set(days))
+    if missing := set(days).difference(raw.landed_days(spark, raw_root)):
+        raise FileNotFoundError(f"No feed has a snapshot of {min(missing)} in {raw_root}")
     counters: dict[tuple[str, ...], Observation] = {}
 
     def counted(rows: DataFrame, *stage: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from collections import Counter
 from datetime import datetime
+from itertools import count
+from unittest.mock import patch
 
 import duckdb
 from pyspark.sql import Column, DataFrame
@@ -50,3 +52,21 @@ def evaluate(spark, expression: Column, schema: str, rows: list) -> list:
 def physical_plan(result: DataFrame) -> str:
     """The plan as text; after an action, the one that ran."""
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+class Stopped(Exception):
+    """Stands for a crash."""
+
+
+def stop_at(owner, name: str, call: int = 1, after: bool = False):
+    """A context in which the given call of a function raises ``Stopped``, before or after doing its work."""
+    original, calls = getattr(owner, name), count(1)
+
+    def interrupted(*args, **kwargs):
+        if next(calls) != call:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise Stopped
+
+    return patch.object(owner, name, interrupted)
