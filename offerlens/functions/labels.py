@@ -59,19 +59,24 @@ def company_type(service_firms: Iterable[str] = SERVICE_FIRMS) -> Column:
     )
 
 
-def winning_rule(rules: Iterable[RoleRule] = ROLE_RULES) -> Column:
-    """A struct of ``role_class`` and ``rule_no`` for the lowest rule that fits the title, else other."""
-    rules = sorted(rules)
-    keywords = [(keyword, place) for place, rule in enumerate(rules) for keyword in rule.keywords]
-    outcomes = [{"role_class": rule.role_class, "rule_no": rule.rule_no} for rule in rules]
-    table = constant([*outcomes, {"role_class": OTHER}], "ARRAY<STRUCT<role_class: STRING, rule_no: BIGINT>>")
-    first_fit = F.array_min(labels_found(F.lower("titre"), keywords, "INT"))
-    return F.get(table, F.coalesce(first_fit, F.lit(len(rules))))
+def _of_first_fitting_rule(rules: Iterable[RoleRule], field: str, default: Column) -> Column:
+    """A field of the lowest rule with a keyword in the title, wherever the keyword stands."""
+    title = F.lower("titre")
+    outcome = F.when(title.isNull(), default)
+    for rule in sorted(rules):
+        for keyword in rule.keywords:
+            outcome = outcome.when(title.contains(keyword), getattr(rule, field))
+    return outcome.otherwise(default)
 
 
 def role_class(rules: Iterable[RoleRule] = ROLE_RULES) -> Column:
-    """The role that the title rules give; never null."""
-    return F.coalesce(winning_rule(rules)["role_class"], F.lit(OTHER))
+    """The role that the title rules give; other if none fits."""
+    return _of_first_fitting_rule(rules, "role_class", F.lit(OTHER))
+
+
+def role_rule_no(rules: Iterable[RoleRule] = ROLE_RULES) -> Column:
+    """The number of the rule behind ``role_class``; null if none fits."""
+    return _of_first_fitting_rule(rules, "rule_no", F.lit(None).cast("BIGINT"))
 
 
 def roles_in_title(roles: Iterable[str]) -> Column:

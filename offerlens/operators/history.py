@@ -127,26 +127,6 @@ def reposted_offers(jobs: DataFrame) -> DataFrame:
     )
 
 
-def online_spells(jobs: DataFrame, max_gap_days: int = 2) -> DataFrame:
-    """Each vacancy's runs of sightings at most ``max_gap_days`` apart, with their distinct days and postings.
-
-    A sighting is a posting's first in a spell if its previous one lies before the spell. Counting sightings
-    per day and previous day is thus enough, and a vacancy with any number of postings fits one window.
-    """
-    timeline = Window.partitionBy("dedup_key", *POSTING).orderBy(DAY)
-    counts = jobs.withColumn("seen_before", F.lag(DAY).over(timeline)).groupBy("dedup_key", DAY, "seen_before").count()
-
-    vacancy = Window.partitionBy("dedup_key").orderBy(DAY)
-    gaps = counts.withColumn("gap", F.coalesce(F.datediff(DAY, F.lag(DAY).over(vacancy)), F.lit(max_gap_days + 1)))
-    spells = gaps.withColumn("first_day", F.max(F.when(F.col("gap") > max_gap_days, F.col(DAY))).over(vacancy))
-    repeats = F.col("seen_before") >= F.col("first_day")
-    return spells.groupBy("dedup_key", "first_day").agg(
-        F.max(DAY).alias("last_day"),
-        F.count_if(F.col("gap") > 0).cast("INT").alias("days_seen"),
-        F.sum(F.when(repeats, 0).otherwise(F.col("count"))).alias("n_postings"),
-    )
-
-
 def tag_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The rows whose set of tags differs between two copies of the history, with what was added and removed."""
     row = [DAY, *POSTING]

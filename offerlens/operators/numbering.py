@@ -2,46 +2,31 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from offerlens.operators.groups import Order
-from offerlens.session import shuffle_partitions
-
-# Blocks vary in size, so each task gets many and the sizes even out.
-BLOCKS_PER_PARTITION = 60
-MAX_SPLIT_POINTS = 65_535
+from offerlens.sources.workspace import materialize
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     """Add ``position``, counted from 1 within each group. The order must tell a group's rows apart.
 
-    The sort order is cut into blocks at sampled keys. Each block is numbered on its own and shifted by the
-    sizes of the blocks before it, which a second scan of the key columns counts. A row's block follows from
-    its key alone, so a retried task gives the same numbers and nothing has to be stored in between.
+    A range partitioning cuts the sorted rows into blocks of about equal size, wherever groups begin. Each
+    task numbers its own block, and the numbers are then shifted by the sizes of the group's earlier blocks.
+    Spark samples new ranges whenever it runs the sort, so the blocks are stored once and read for both
+    steps. Select the wanted columns first: all are stored.
     """
-    blocked = _with_block(rows.withColumn("_key", F.struct(*group, *order)))
-    block = ["_block", *group]
-
-    earlier = Window.partitionBy(*group).orderBy("_block")
-    sizes = blocked.groupBy(*block).count()
-    offsets = sizes.select(*block, (F.sum("count").over(earlier) - F.col("count")).alias("_offset"))
-
-    numbered = blocked.withColumn("_place", F.row_number().over(Window.partitionBy(*block).orderBy("_key")))
-    position = F.col("_offset") + F.col("_place")
-    return numbered.join(offsets, block).select(*rows.columns, position.alias("position"))
-
-
-def _with_block(keyed: DataFrame) -> DataFrame:
-    """Add the place of the last sampled key that is at most the row's own, found by binary search."""
-    n_splits = min(BLOCKS_PER_PARTITION * shuffle_partitions(keyed.sparkSession), MAX_SPLIT_POINTS)
-    sample = keyed.select("_key", F.xxhash64("_key").alias("_draw")).orderBy("_draw").limit(n_splits)
-    [(encoded,)] = sample.agg(F.to_json(F.sort_array(F.collect_list("_key")))).collect()
-    splits = F.from_json(F.lit(encoded), ArrayType(keyed.schema["_key"].dataType))
-
-    def advance(place: Column, step: Column) -> Column:
-        return F.when(F.get(splits, place + step) <= F.col("_key"), place + step).otherwise(place)
-
-    steps = F.lit([2**power for power in reversed(range(n_splits.bit_length()))])
-    return keyed.withColumn("_block", F.coalesce(F.aggregate(steps, F.lit(-1), advance), F.lit(-1)))
+    in_order = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    serials = {"_block": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    blocks = materialize(in_order.withColumns(serials), "sorted-rows")
+    runs = blocks.withColumn("_run", F.struct("_block", *group))
+
+    sizes = runs.groupBy("_run").agg(F.count("*").alias("_size"), F.min("_serial").alias("_first_serial"))
+    so_far = Window.partitionBy(*(F.col("_run")[name] for name in group)).orderBy("_run._block")
+    rows_before = F.sum("_size").over(so_far) - F.col("_size")
+    shifts = sizes.select("_run", (rows_before + 1 - F.col("_first_serial")).alias("_shift"))
+
+    # Each run begins a block or a group, so there are no more of them than tasks plus groups.
+    position = F.col("_serial") + F.col("_shift")
+    return runs.join(shifts, "_run").select(*rows.columns, position.alias("position"))

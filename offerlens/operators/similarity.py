@@ -25,39 +25,56 @@ def similar_postings(jobs: DataFrame, k: int = 5, orders: int = MIN_HASH_ORDERS)
     """For each row of one day with a skill, up to ``k`` others by descending Jaccard ``similarity``."""
     codes = F.transform(skill_set(), lambda skill: F.xxhash64(skill))
     postings = jobs.select(F.struct(*POSTING).alias("posting"), codes.alias("skills")).where(F.size("skills") > 0)
+    profiles = _profiles(postings, k, orders)
+
+    itself = profiles.select("profile", F.col("profile").alias("other_profile"), F.lit(1.0).alias("similarity"))
+    members = profiles.select(F.col("profile").alias("other_profile"), F.explode("members").alias("other"))
+    suggestion = F.struct(-F.col("similarity"), "other", "similarity")
+    suggestions = (
+        join_hot_keys(_nearest_profiles(profiles, k).unionByName(itself), members, ["other_profile"])
+        .groupBy("profile")
+        .agg(F.slice(F.sort_array(F.collect_list(suggestion)), 1, k + 1).alias("suggestions"))
+        .join(profiles.select("profile", "skills"), "profile")
+    )
+
+    others = F.slice(F.filter("suggestions", lambda entry: entry["other"] != F.col("posting")), 1, k)
+    return join_hot_keys(postings, suggestions, ["skills"]).select("posting", F.posexplode(others)).select(
+        "posting.*",
+        *(F.col("col.other")[name].alias(f"other_{name}") for name in POSTING),
+        (F.col("pos") + 1).alias("position"),
+        "col.similarity",
+    )
+
+
+def _profiles(postings: DataFrame, k: int, orders: int) -> DataFrame:
+    """Each distinct set of skills with a ``profile`` number, a few ``members`` and its indexed ``subsets``.
 
-    # Postings with equal skills are interchangeable. One more than k are kept, as one may be the asker.
+    Postings with equal skills are interchangeable. One more than k are kept, as one may be the asker.
+    """
     stand_ins = top_per_group(postings, ["skills"], ["posting"], k + 1)
     profiles = stand_ins.groupBy("skills").agg(F.collect_list("posting").alias("members"))
-    # Rows are about to multiply, which adaptive execution cannot foresee when it sizes tasks and joins.
-    profiles = profiles.repartition(shuffle_partitions(jobs.sparkSession), F.xxhash64("skills"))
-    profiles = materialize(profiles.withColumn("subsets", _subsets(F.col("skills"), orders)), "skill-subsets")
-    holders = profiles.select(F.explode("subsets").alias("subset"), "skills", "members")
+    # Rows are about to multiply, which adaptive execution cannot foresee when it sizes tasks.
+    profiles = profiles.repartition(shuffle_partitions(postings.sparkSession), F.xxhash64("skills"))
+    added = {"profile": F.monotonically_increasing_id(), "subsets": _subsets(F.col("skills"), orders)}
+    return materialize(profiles.withColumns(added), "skill-subsets")
+
+
+def _nearest_profiles(profiles: DataFrame, k: int) -> DataFrame:
+    """For each profile, the ``k`` most similar among the smallest holders of its subsets."""
+    holders = profiles.select(F.explode("subsets").alias("subset"), "profile", "skills")
+    smallest = top_per_group(holders, ["subset"], [F.size("skills"), F.xxhash64("subset", "skills")], k + 1)
+    index = smallest.select("subset", F.col("profile").alias("other_profile"), F.col("skills").alias("other_skills"))
 
-    smallest_first = [F.size("skills"), F.xxhash64("subset", "skills")]
-    index = top_per_group(holders, ["subset"], smallest_first, k + 1).withColumnRenamed("skills", "other_skills")
     n_shared = F.size(F.array_intersect("skills", "other_skills"))
     similarity = n_shared / (F.size("skills") + F.size("other_skills") - n_shared)
-    candidates = join_hot_keys(holders.drop("members"), index.hint("shuffle_hash"), ["subset"]).select(
-        "skills", (-similarity).alias("negated_similarity"), F.xxhash64("other_skills").alias("draw"), "members"
+    candidates = (
+        join_hot_keys(holders, index.hint("shuffle_hash"), ["subset"])
+        .where(F.col("profile") != F.col("other_profile"))
+        .select("profile", "other_profile", similarity.alias("similarity"), F.xxhash64("other_skills").alias("draw"))
     )
     # A dense rank gives a candidate found through several subsets one place, and is cut before the shuffle.
-    ranking = Window.partitionBy(F.xxhash64("skills"), "skills").orderBy("negated_similarity", "draw")
-    nearest = (
-        candidates.withColumn("place", F.dense_rank().over(ranking))
-        .where(F.col("place") <= k + 1)
-        .withColumn("other", F.explode("members"))
-        .groupBy("skills")
-        .agg(F.slice(F.sort_array(F.collect_set(F.struct("negated_similarity", "other"))), 1, k + 1).alias("nearest"))
-    )
-
-    others = F.slice(F.filter("nearest", lambda entry: entry["other"] != F.col("posting")), 1, k)
-    return join_hot_keys(postings, nearest, ["skills"]).select("posting", F.posexplode(others)).select(
-        "posting.*",
-        *(F.col("col.other")[name].alias(f"other_{name}") for name in POSTING),
-        (F.col("pos") + 1).alias("position"),
-        (-F.col("col.negated_similarity")).alias("similarity"),
-    )
+    place = F.dense_rank().over(Window.partitionBy("profile").orderBy(F.desc("similarity"), "draw"))
+    return candidates.withColumn("place", place).where(F.col("place") <= k).drop("place", "draw").distinct()
 
 
 def _fingerprint(codes: Column) -> Column:

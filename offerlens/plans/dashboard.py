@@ -27,10 +27,9 @@ MAIN_CONTRACTS_LAST_QUARTER = Filters(contracts=("CDI", "CDD", "Freelance"), day
 def search_jobs(spark: SparkSession, data_dir: str, filters: Filters = EARLY_CAREER_SEARCH) -> DataFrame:
     """The postings that pass a filter set on each day, newest first."""
     data = DataFolder(spark, data_dir)
-    return search.search_jobs(data.jobs(), filters, data.regions()).select(
-        DAY, *POSTING, "position", "titre", "entreprise", "ville", "type_contrat", "experience_annees",
-        "salaire_min", "date_publication",
-    )
+    shown = "titre", "entreprise", "ville", "type_contrat", "experience_annees", "salaire_min", "date_publication"
+    found = search.apply_filters(data.jobs(), filters, data.regions()).select(DAY, *POSTING, *shown)
+    return search.sort_recent(found).select(DAY, *POSTING, "position", *shown)
 
 
 def filter_funnel(spark: SparkSession, data_dir: str, filters: Filters = EARLY_CAREER_SEARCH) -> DataFrame:
@@ -91,7 +90,10 @@ def match_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 def role_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting's role, and the title rule that gives it."""
     data = DataFolder(spark, data_dir)
-    return data.jobs().withColumn("rule", labels.winning_rule(data.role_rules())).select(DAY, *POSTING, "rule.*")
+    rules = data.role_rules()
+    return data.jobs().select(
+        DAY, *POSTING, labels.role_class(rules).alias("role_class"), labels.role_rule_no(rules).alias("rule_no")
+    )
 
 
 def company_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +103,8 @@ def company_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day's whole listing, numbered newest first and formatted for display."""
-    return listing.listing_view(search.sort_recent(DataFolder(spark, data_dir).jobs()), DAY, *POSTING, "position")
+    jobs = DataFolder(spark, data_dir).jobs().select(*listing.LISTED_COLUMNS)
+    return listing.listing_view(search.sort_recent(jobs), DAY, *POSTING, "position")
 
 
 def posting_link(spark: SparkSession, data_dir: str) -> DataFrame:

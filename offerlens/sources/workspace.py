@@ -6,7 +6,8 @@ import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from offerlens.sources import files
 
@@ -45,6 +46,13 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
+    """Like ``materialize``, with the number of rows, counted during the write."""
+    written = Observation()
+    table = materialize(rows.observe(written, F.count("*").alias("rows")), purpose)
+    return table, written.get["rows"]
+
+
 def store_side_output(rows: DataFrame, name: str) -> str:
     """Write a query's secondary result as Parquet, and log and return where."""
     folder = new_folder(rows.sparkSession, name)

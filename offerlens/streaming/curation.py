@@ -13,7 +13,7 @@ from offerlens.operators.groups import with_group_totals
 from offerlens.schemas import DAY, JOB, POSTING
 from offerlens.sources.curated import scan_history, write_curated
 from offerlens.sources.versions import VERSION
-from offerlens.streaming.journal import Journal
+from offerlens.streaming.journal import BATCH, Journal
 from offerlens.streaming.runner import StreamingJob
 from offerlens.vocabulary import SKILL_TERMS
 
@@ -40,10 +40,13 @@ class Curation(StreamingJob):
 
 
 class CrossFeedMatches(StreamingJob):
-    """Appends each pair of an FT and a WTTJ offer with equal keys on the same or neighbouring days, once.
+    """Finds each pair of an FT and a WTTJ offer with equal keys on the same or neighbouring days.
 
-    A batch reads only the journalled days next to its own. The pairs of a key are the result itself, so a
-    key with very many offers cannot be reduced; its offers are cut into tiles that are paired in parallel.
+    A batch reads only the journalled days next to its own, and logs the pairs that these days did not yield
+    before. Two offers that meet again after a pause are logged again, and merged on reading.
+
+    The pairs of a key are the result itself, so a key with very many offers cannot be reduced; its offers
+    are cut into tiles that are paired in parallel.
     """
 
     output_mode = "append"
@@ -64,27 +67,27 @@ class CrossFeedMatches(StreamingJob):
     def store(self, batch: DataFrame, batch_no: int) -> None:
         gaps = range(-self._max_gap_days, self._max_gap_days + 1)
         nearby = {day + timedelta(days=gap) for day in self._sightings.record(batch, batch_no) for gap in gaps}
-        pairs = self._pair_up(self._sightings.read(nearby), batch_no)
-        self._matches.write(pairs.join(self._matches.log(before=batch_no), pairs.columns, "left_anti"), batch_no)
+        days_before = F.collect_set(F.when(F.col(BATCH) < batch_no, F.col(DAY)))
+        seen = F.struct(F.collect_set(DAY).alias("days"), days_before.alias("days_before"))
+        offers = self._sightings.read(nearby).groupBy("dedup_key", *POSTING).agg(seen.alias("seen"))
+        new_pairs = self._pair_up(offers).where(self._are_close("days") & ~self._are_close("days_before"))
+        self._matches.write(new_pairs.select("dedup_key", "ft_id", "wttj_id"), batch_no)
 
     def read(self) -> DataFrame:
-        return self._matches.log().drop(VERSION)
+        return self._matches.log().drop(VERSION).distinct()
 
-    def _pair_up(self, sightings: DataFrame, batch_no: int) -> DataFrame:
-        """The matching pairs of which at least one offer was sighted in the batch."""
+    def _pair_up(self, offers: DataFrame) -> DataFrame:
+        """The FT and WTTJ offers with equal keys, with what was ``seen`` of each under its feed's name."""
 
         def n_tiles(feed: Feed) -> Column:
             return F.ceil(F.count_if(F.col("source") == feed.source) / self._offers_per_tile)
 
-        offers = sightings.groupBy("dedup_key", *POSTING).agg(
-            F.struct(F.collect_set(DAY).alias("days"), (F.max("batch") == batch_no).alias("in_batch")).alias("seen")
-        )
         tiling = {f"{feed.name}_tiles": n_tiles(feed) for feed in (FT, WTTJ)}
-        offers = with_group_totals(offers, ["dedup_key"], tiling, spread_by=POSTING).where(F.least(*tiling) > 0)
+        shared = with_group_totals(offers, ["dedup_key"], tiling, spread_by=POSTING).where(F.least(*tiling) > 0)
 
         def side(own: Feed, other: Feed) -> DataFrame:
             """An offer has one tile among its own feed's, and meets every tile of the other feed."""
-            return offers.where(F.col("source") == own.source).select(
+            return shared.where(F.col("source") == own.source).select(
                 "dedup_key",
                 F.col("job_id").alias(f"{own.name}_id"),
                 F.col("seen").alias(own.name),
@@ -92,9 +95,12 @@ class CrossFeedMatches(StreamingJob):
                 F.explode(F.sequence(F.lit(0), F.col(f"{other.name}_tiles") - 1)).alias(f"{other.name}_tile"),
             )
 
+        return side(FT, WTTJ).join(side(WTTJ, FT), ["dedup_key", "ft_tile", "wttj_tile"])
+
+    def _are_close(self, days: str) -> Column:
+        """True if one of the FT offer's days is near one of the WTTJ offer's."""
+
         def near_a_wttj_day(day: Column) -> Column:
-            return F.exists("wttj.days", lambda other: F.abs(F.datediff(day, other)) <= self._max_gap_days)
+            return F.exists(F.col(WTTJ.name)[days], lambda other: F.abs(F.datediff(day, other)) <= self._max_gap_days)
 
-        pairs = side(FT, WTTJ).join(side(WTTJ, FT), ["dedup_key", "ft_tile", "wttj_tile"])
-        matches = (F.col("ft.in_batch") | F.col("wttj.in_batch")) & F.exists("ft.days", near_a_wttj_day)
-        return pairs.where(matches).select("dedup_key", "ft_id", "wttj_id")
+        return F.exists(F.col(FT.name)[days], near_a_wttj_day)

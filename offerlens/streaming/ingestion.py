@@ -11,7 +11,7 @@ from offerlens.operators.collection_audit import page_outcomes
 from offerlens.operators.groups import stack
 from offerlens.operators.ingestion import SEARCH, dedup_by_id, drop_failed_searches, wanted_arrivals
 from offerlens.sources.days import DayFolders, distinct_days
-from offerlens.streaming.journal import Journal
+from offerlens.streaming.journal import BATCH, Journal
 from offerlens.streaming.runner import StreamingJob, add_to_totals, first_sightings
 
 TOO_MANY_REQUESTS = 429
@@ -51,7 +51,7 @@ class PageIngestion(StreamingJob):
 
         searches = self._searches.log()
         days = distinct_days(searches.join(self._searches.latest(), list(SEARCH), "left_semi"), "run_date")
-        offers = dedup_by_id(drop_failed_searches(self._arrivals.read(days).drop("batch"), searches.where("failed")))
+        offers = dedup_by_id(drop_failed_searches(self._arrivals.read(days).drop(BATCH), searches.where("failed")))
         self._offers.replace_days(offers, "parquet", days)
 
     def read(self) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from offerlens.sources.days import DayFolders
 
+BATCH = "batch"
+
 
 class Journal:
     """Parquet under ``<folder>/<day column>=<day>/batch=<n>/``.
@@ -23,11 +25,16 @@ class Journal:
     def record(self, rows: DataFrame, batch_no: int) -> list[date]:
         """Store a batch, in place of any earlier attempt at it, and return the days that it touches."""
         day, touched = self._days.column, Observation()
-        entries = rows.withColumn("batch", F.lit(batch_no)).observe(touched, F.collect_set(day).alias("days"))
+        entries = rows.withColumn(BATCH, F.lit(batch_no)).observe(touched, F.collect_set(day).alias("days"))
         writer = entries.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(day, "batch").parquet(self._days.root)
+        writer.partitionBy(day, BATCH).parquet(self._days.root)
         return sorted(touched.get["days"])
 
     def read(self, days: Iterable[date]) -> DataFrame:
         """Everything recorded for the days, with the number of its ``batch``."""
-        return self._days.read("parquet", f"{self._schema}, batch BIGINT", days)
+        return self._days.read("parquet", f"{self._schema}, {BATCH} BIGINT", days)
+
+    def read_since(self, first_day: date, before_batch: int) -> DataFrame:
+        """What earlier batches recorded for the day and all later ones."""
+        entries = self.read(day for day in self._days.days() if day >= first_day)
+        return entries.where(F.col(BATCH) < before_batch).drop(BATCH)

@@ -1,15 +1,17 @@
 """Tables kept current from a stream of curated rows: skill demand, online spells and search alerts."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.functions.labels import is_new
 from offerlens.functions.skills import skill_set
-from offerlens.operators.groups import join_hot_keys
-from offerlens.operators.history import online_spells
+from offerlens.operators import spells
 from offerlens.operators.saved_searches import SavedSearches
 from offerlens.schemas import DAY, POSTING
 from offerlens.sources.versions import VERSION
+from offerlens.streaming.journal import BATCH, Journal
 from offerlens.streaming.runner import StreamingJob, add_to_totals, first_sightings
 
 
@@ -58,36 +60,33 @@ class SkillDemand(StreamingJob):
 class OnlineSpells(StreamingJob):
     """Tracks the unbroken periods during which each vacancy is online.
 
-    A late sighting can extend a spell or join two, so each batch works out all spells of the vacancies it
-    touches and logs them as a revision; a vacancy's latest revision is its current state.
+    Stints are journalled under the last day of their spell. A sighting cannot change a spell that ended
+    well before it, so a punctual batch reads the open spells only, and a late one as far back as it needs.
     """
 
     input_columns = ("dedup_key", *POSTING, DAY)
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str, max_gap_days: int = 2):
+    def __init__(self, spark: SparkSession, folder: str, max_gap_days: int = spells.MAX_GAP_DAYS):
         super().__init__(spark, folder)
         self._max_gap_days = max_gap_days
-        self._sightings = self.versions("sightings", f"dedup_key STRING, source STRING, job_id STRING, {DAY} DATE")
-        self._revisions = self.versions(
-            "spells",
-            "dedup_key STRING, spells ARRAY<STRUCT<first_day: DATE, last_day: DATE, days_seen: INT, n_postings: BIGINT>>",
-        )
+        self._stints = Journal(spark, self.path("stints"), "last_day", spells.STINT)
+        self._revisions = self.versions("spells", spells.SPELL)
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return source.select(*self.input_columns)
+        return spells.as_stints(source)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self._sightings.write(batch, batch_no)
-        touched = self._sightings.latest().select("dedup_key").distinct()
-        history = join_hot_keys(self._sightings.log(), touched, ["dedup_key"], "left_semi")
-        spell = F.struct("first_day", "last_day", "days_seen", "n_postings")
-        spells = online_spells(history, self._max_gap_days).groupBy("dedup_key")
-        self._revisions.write(spells.agg(F.collect_list(spell).alias("spells")), batch_no)
+        [(earliest,)] = batch.agg(F.min("first_day")).collect()
+        if earliest is None:
+            return
+        in_reach = self._stints.read_since(earliest - timedelta(days=self._max_gap_days), before_batch=batch_no)
+        days = self._stints.record(spells.merge_stints(batch, in_reach, self._max_gap_days), batch_no)
+        merged = self._stints.read(days).where(F.col(BATCH) == batch_no)
+        self._revisions.write(spells.summarize_stints(merged), batch_no)
 
     def read(self) -> DataFrame:
-        current = self._revisions.log().groupBy("dedup_key").agg(F.max_by("spells", VERSION).alias("spells"))
-        return current.select("dedup_key", F.inline("spells"))
+        return spells.drop_outgrown(self._revisions.log().drop(VERSION))
 
 
 class SearchAlerts(StreamingJob):

@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from offerlens.learning.families import cluster_skill_profiles, skill_bundles
+from offerlens.learning.bundles import skill_bundles
+from offerlens.learning.families import cluster_skill_profiles
 from offerlens.learning.pay import learn_salary_estimate
 from offerlens.learning.roles import learn_role_classifier
 from offerlens.learning.terms import discover_skill_terms
