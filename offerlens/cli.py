@@ -201,6 +201,12 @@ def _query(spark: SparkSession, args: Arguments):
     return named_queries()[args.name](spark, args.data)
 
 
+def _list_queries() -> None:
+    """List the named queries and what each returns."""
+    for name, query in named_queries().items():
+        print(f"{name:28}{query.__doc__}")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="offerlens", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -228,16 +234,20 @@ def _parser() -> argparse.ArgumentParser:
     stream = add("stream", _stream, f"--data --folder --every --word-lists {_HOSTS} {_RESULT}")
     stream.add_argument("job", choices=list(_STREAMS))
     query = add("query", _query, f"--data {_RESULT}")
-    query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
+    query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="see 'offerlens queries'")
+    add("queries", _list_queries, "")
     return parser
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command. A table is shown or stored; a job's report is printed as one line of JSON."""
     args = _parser().parse_args(argv)
+    if args.run is _list_queries:
+        _list_queries()
+        return
+
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("offerlens").setLevel(logging.INFO)
-
     result = args.run(spark or build_session(), args)
     if not isinstance(result, DataFrame):
         print(json.dumps(result, default=_as_json))

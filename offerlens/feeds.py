@@ -16,6 +16,7 @@ class Feed:
     title_field: str
     company_field: str
     place_field: str
+    text_fields: tuple[str, ...]
     offer_fields: dict[str, str] = field(compare=False, repr=False)
     searched_by_region: bool = False
     # The status with which the feed says "no results" and sends no body.
@@ -36,6 +37,7 @@ FT = Feed(
     title_field="intitule",
     company_field="entreprise",
     place_field="lieuTravail",
+    text_fields=("description",),
     offer_fields=schemas.FT_OFFER_FIELDS,
     searched_by_region=True,
     no_content_status=204,
@@ -49,6 +51,7 @@ WTTJ = Feed(
     title_field="name",
     company_field="organization",
     place_field="offices",
+    text_fields=("key_missions", "profile"),
     offer_fields=schemas.WTTJ_OFFER_FIELDS,
     country="FR",
 )

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from offerlens.functions.literals import constant, look_up
+from offerlens.functions.literals import look_up
 from offerlens.functions.matching import contains_any, labels_found
 from offerlens.functions.parsing import CONTRACTS, extracted
 from offerlens.functions.text import WHITE_SPACE, or_empty
@@ -110,6 +110,11 @@ def age_days(as_of: date | None = None) -> Column:
     return F.datediff(F.col(DAY) if as_of is None else F.lit(as_of), "date_publication")
 
 
+def publication_week() -> Column:
+    """The Monday on or before the day of publication."""
+    return F.date_sub("date_publication", F.weekday("date_publication"))
+
+
 def is_new(as_of: date | None = None) -> Column:
     """True if published at most two days before ``as_of``, or later; never null."""
     return F.coalesce(age_days(as_of) <= NEW_FOR_DAYS, F.lit(False))

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from offerlens.feeds import FEEDS
 from offerlens.operators.curation import dedup_cross_source, map_offers, with_skills
 from offerlens.operators.groups import stack
+from offerlens.session import counted
 from offerlens.sources import files, raw
-from offerlens.sources.curated import replace_curated_days, write_curated
+from offerlens.sources.curated import replace_curated_days, replace_curated_table
 from offerlens.sources.days import DayFolders
 from offerlens.vocabulary import SKILL_TERMS
 
@@ -21,7 +22,10 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class CurationReport:
-    """Row counts of each stage, gathered during the write. ``read`` and ``normalized`` are per source."""
+    """Row counts of each stage. ``read`` and ``normalized`` are per source, and differ by damaged lines.
+
+    ``written`` is exact. The earlier counts include a task twice if a lost executor made Spark repeat it.
+    """
 
     days: list[date]
     read: dict[str, int]
@@ -48,34 +52,27 @@ def curate_days(
     days = sorted(set(days))
     if missing := set(days).difference(raw.landed_days(spark, raw_root)):
         raise FileNotFoundError(f"No feed has a snapshot of {min(missing)} in {raw_root}")
-    counters: dict[tuple[str, ...], Observation] = {}
-
-    def counted(rows: DataFrame, *stage: str) -> DataFrame:
-        return rows.observe(counters.setdefault(stage, Observation()), F.count("*").alias("rows"))
 
-    normalized = []
+    read, normalized = ({feed.source: Observation() for feed in FEEDS} for _ in range(2))
+    mapped = []
     for feed in FEEDS:
-        offers = counted(raw.scan_raw(spark, raw_root, feed, days, arrays), "read", feed.source)
-        normalized.append(counted(map_offers(offers, feed), "normalized", feed.source))
-    jobs = counted(with_skills(dedup_cross_source(counted(stack(normalized), "stacked")), terms), "written")
+        offers = counted(raw.scan_raw(spark, raw_root, feed, days, arrays), read[feed.source])
+        intact = offers.where(F.col(feed.id_field).isNotNull())
+        mapped.append(counted(map_offers(intact, feed), normalized[feed.source]))
+    # Tagging is the costly step, so only the survivors are tagged.
+    jobs = with_skills(dedup_cross_source(stack(mapped)), terms)
     if keep_history:
         written = sum(replace_curated_days(jobs, curated_folder, days).values())
     else:
-        write_curated(jobs, curated_folder, keep_history=False)
-        written = counters["written",].get["rows"]
-
-    def count(*stage: str) -> int:
-        # Spark drops the counters of a stage that yields no rows.
-        return counters[stage].get["rows"] if written else 0
-
-    report = CurationReport(
-        days=days,
-        read={feed.source: count("read", feed.source) for feed in FEEDS},
-        normalized={feed.source: count("normalized", feed.source) for feed in FEEDS},
-        stacked=count("stacked"),
-        written=written,
-    )
-    log.info("%s", report)
+        written = replace_curated_table(jobs, curated_folder)
+
+    def per_source(counters: dict[str, Observation]) -> dict[str, int]:
+        # Spark drops the counters of a plan that yields no rows.
+        return {source: counter.get["rows"] if written else 0 for source, counter in counters.items()}
+
+    n_read, n_normalized = per_source(read), per_source(normalized)
+    report = CurationReport(days, n_read, n_normalized, sum(n_normalized.values()), written)
+    log.log(logging.INFO if n_read == n_normalized else logging.WARNING, "%s", report)
     return report
 
 

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.feeds import Feed, Hosts
-from offerlens.operators.groups import first_per_key
-from offerlens.operators.ingestion import SEARCH, bad_pages, dedup_by_id, drop_failed_searches, wanted_arrivals
+from offerlens.operators import ingestion
 from offerlens.sources import files, raw
 from offerlens.sources.days import DayFolders
 
@@ -36,21 +35,20 @@ def failure_reports(spark: SparkSession, raw_root: str, feed: Feed) -> DayFolder
 def ingest_feed(
     pages: DataFrame, feed: Feed, raw_root: str, days: Iterable[date] | None = None, hosts: Hosts = Hosts()
 ) -> list[Snapshot]:
-    """Replace the feed's snapshots of the days, by default all that the pages hold, in one pass.
+    """Replace the feed's snapshots of the days, by default all that the pages hold.
 
     A search with a bad page is reported and left out; the others go on. Each offer is stored whole.
+    The pages are scanned once to judge them and once to take their offers, so no body is ever shuffled.
     """
     spark = pages.sparkSession
     pages, days = _pages_of_runs(pages, days)
-    reports = failure_reports(spark, raw_root, feed)
-    failures = first_per_key(bad_pages(pages, feed), ["search_no", "run_date"], ["page_no"]).persist()
-    try:
-        n_failed = reports.replace_days(failures, "json", days)
-        # The failures are now cached and their size is known, so Spark broadcasts them unless they are many.
-        offers = dedup_by_id(drop_failed_searches(wanted_arrivals(pages, feed, hosts), failures))
-        n_offers = raw.replace_raw_days(offers, raw_root, feed, days)
-    finally:
-        failures.unpersist()
+    judged, reports = ingestion.judge_pages(pages, feed), failure_reports(spark, raw_root, feed)
+    n_failed = reports.replace_days(ingestion.search_failures(judged), "json", days)
+
+    # Spark knows the size of the stored report, and broadcasts it only if it is small.
+    sound = ingestion.drop_failed_searches(judged, reports.read("json", "source STRING, search_no BIGINT", days))
+    offers = ingestion.dedup_by_id(ingestion.wanted_arrivals(sound, feed, hosts))
+    n_offers = raw.replace_raw_days(offers, raw_root, feed, days)
 
     folders = raw.snapshots(spark, raw_root, feed)
     for day in days:

@@ -11,13 +11,11 @@ from pyspark.sql import functions as F
 
 from offerlens.feeds import Feed
 from offerlens.functions.literals import string_list
-from offerlens.functions.responses import in_country, page_fault, page_offers, parse_offer
+from offerlens.functions.responses import in_country, page_offers, parse_offer
 from offerlens.functions.text import dedup_key, is_filled
 from offerlens.operators.curation import feed_rank, vacancy_fields
 from offerlens.operators.groups import stack, with_group_totals
-from offerlens.operators.ingestion import ARRIVAL, DAILY_OFFER, SEARCH
-
-Pages = Mapping[Feed, DataFrame]
+from offerlens.operators.ingestion import ARRIVAL, DAILY_OFFER, SEARCH, Pages, judge_pages
 
 ALL_REGIONS = "all"
 _RUN = ("source", "run_date")
@@ -27,7 +25,7 @@ def _summarize(pages: Pages, **summaries: Callable[[Feed, Column], Column]) -> D
     """Each stored page with its fault (``reason``) and, in place of its body, summaries of its offer texts."""
 
     def summarized(feed: Feed, rows: DataFrame) -> DataFrame:
-        judged = rows.withColumns({"source": F.lit(feed.source), "reason": page_fault(feed)})
+        judged = judge_pages(rows, feed)
         offers = F.when(F.col("reason").isNull(), page_offers(feed)).otherwise(F.array())
         return judged.withColumns({name: summary(feed, offers) for name, summary in summaries.items()}).drop("body")
 

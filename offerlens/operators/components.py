@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.sources.workspace import materialize
+from offerlens.sources.workspace import materialize, materialize_counted
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,14 +18,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and lets a lost executor cost no more than its own tasks.
     """
     merges = []
-    edges = materialize(_without_loops_or_repeats(edges), "edges")
-    while not edges.isEmpty():
-        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(_ranked("a"), _ranked("b")).alias("low"))
-        merged = materialize(ends.groupBy("node").agg(F.min("low")["node"].alias("component")), "merges")
+    edges, n_edges = materialize_counted(_without_loops_or_repeats(edges), "edges")
+    while n_edges:
+        neighbourhoods = edges.withColumn("node", F.explode(F.array("a", "b"))).groupBy("node")
+        lowest = F.min(F.least(_ranked("a"), _ranked("b")))["node"]
+        merged = materialize(neighbourhoods.agg(lowest.alias("component")), "merges")
         merges.append(merged)
         for end in ("a", "b"):
             edges = edges.join(merged.toDF(end, "merged"), end).withColumn(end, F.col("merged")).drop("merged")
-        edges = materialize(_without_loops_or_repeats(edges), "edges")
+        edges, n_edges = materialize_counted(_without_loops_or_repeats(edges), "edges")
 
     components = merges.pop() if merges else edges.toDF("node", "component")
     for merged in reversed(merges):

@@ -28,6 +28,13 @@ def vacancy_fields(feed: Feed, field: Callable[[str], Column] = F.col) -> tuple[
     return title, company["name"], first_nested(place, "city")
 
 
+def description(feed: Feed) -> Column:
+    """A raw offer's plain text, made from its feed's ``text_fields``."""
+    if feed == FT:
+        return F.col("description")
+    return build_description(F.col("key_missions"), strip_html(F.col("profile")))
+
+
 def _ft_columns() -> dict[str, Column]:
     """A salary label counts only if it holds at least two amounts."""
     label = F.col("salaire.libelle")
@@ -43,7 +50,6 @@ def _ft_columns() -> dict[str, Column]:
         "secteur": F.col("secteurActiviteLibelle"),
         "taille_entreprise": F.col("trancheEffectifEtab"),
         "niveau_etudes": first_nested(F.col("formations"), "niveauLibelle"),
-        "description_full": F.col("description"),
         "date_publication": parsing.publication_date(F.col("dateCreation")),
     }
 
@@ -62,7 +68,6 @@ def _wttj_columns() -> dict[str, Column]:
         "salaire_periode": F.lit("annuel"),
         "secteur": first_nested(F.col("sectors"), "parent_name"),
         "taille_entreprise": F.col("organization.nb_employees").try_cast("INT").cast("STRING"),
-        "description_full": build_description(F.col("key_missions"), strip_html(F.col("profile"))),
         "date_publication": parsing.publication_date(F.col("published_at")),
         "url_publique": F.col("url_publique"),
     }
@@ -77,6 +82,7 @@ def map_offers(raw: DataFrame, feed: Feed, **extra: Column) -> DataFrame:
         "titre": title,
         "entreprise": company,
         "ville": city,
+        "description_full": description(feed),
         DAY: F.col("run_date"),
         "dedup_key": dedup_key(title, company, city),
         **(_ft_columns() if feed == FT else _wttj_columns()),
@@ -109,16 +115,20 @@ def dedup_cross_source(jobs: DataFrame) -> DataFrame:
     return first_per_key(jobs, ["dedup_key", DAY], [feed_rank(), "job_id"])
 
 
-def curate(offers: Offers, terms: Iterable[str] = SKILL_TERMS) -> DataFrame:
-    """The curated rows of the offers' days. Tagging is the costly step, so only survivors are tagged."""
-    return with_skills(dedup_cross_source(union_sources(offers)), terms)
+def latest_vacancies(offers: Offers, terms: Iterable[str] = SKILL_TERMS) -> DataFrame:
+    """Each vacancy of all days once, as ``dedup_key`` and the ``skills_nlp`` of its latest preferred offer.
 
+    A vacancy is listed on many days, so texts travel raw and only the chosen ones are cleaned and tagged.
+    """
 
-def latest_vacancies(offers: Offers, terms: Iterable[str] = SKILL_TERMS) -> DataFrame:
-    """Each vacancy of all days once, as ``dedup_key`` and the ``skills_nlp`` of its latest preferred offer."""
-    texts = union_sources(offers).select("dedup_key", DAY, *POSTING, "description_full")
+    def keyed_texts(feed: Feed) -> DataFrame:
+        mapped = map_offers(offers[feed], feed, **{name: F.col(name) for name in feed.text_fields})
+        return mapped.select("dedup_key", DAY, *POSTING, *feed.text_fields)
+
+    texts = keyed_texts(FT).unionByName(keyed_texts(WTTJ), allowMissingColumns=True)
     latest = first_per_key(texts, ["dedup_key"], [-F.unix_date(DAY), feed_rank(), "job_id"])
-    return latest.select("dedup_key", tag_skills(F.col("description_full"), terms).alias("skills_nlp"))
+    text = F.when(F.col("source") == FT.source, description(FT)).otherwise(description(WTTJ))
+    return latest.select("dedup_key", tag_skills(text, terms).alias("skills_nlp"))
 
 
 def trace_survivors(jobs: DataFrame) -> DataFrame:

@@ -4,20 +4,19 @@ from collections.abc import Iterable
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.feeds import Hosts
 from offerlens.functions.filters import Filters
-from offerlens.operators import metrics, salaries
+from offerlens.operators import metrics
 from offerlens.operators.groups import stack
 from offerlens.operators.listing import LISTED_COLUMNS, listing_view
 from offerlens.operators.postings import snapshot
+from offerlens.operators.salaries import salary_by_experience
 from offerlens.operators.search import apply_filters, paginate
 from offerlens.vocabulary import REGIONS, ROLE_RULES, Region, RoleRule
 
-_BENCHMARK_CELLS = {"n": "BIGINT", "pct": "INT", "median": "DOUBLE", "low": "INT", "high": "INT"}
-
 
 class SalaryBenchmark(NamedTuple):
     """The salary section: its summary panels, and the points of its plot."""
@@ -64,24 +63,4 @@ class Dashboard:
 
     def salary_benchmark(self, rules: Iterable[RoleRule] = ROLE_RULES) -> SalaryBenchmark:
         """Salary coverage, and pay by role, company type and experience. Empty without a plausible salary."""
-        coverage = metrics.headline_kpis(self.rows).where(F.col("n_plausible") > 0)
-        roles = salaries.median_salary_by_role(self.rows, rules)
-        companies = salaries.salary_by_company_type(self.rows)
-        points = salaries.salary_by_experience(self.rows)
-        panels = [
-            _panel(coverage, "coverage", F.lit(salaries.ALL), n="n_plausible", pct="plausible_pct"),
-            _panel(roles, "role", F.col("role_class"), n="n", median="median_salary"),
-            _panel(companies, "company_type", F.col("company_type"),
-                   n="n", median="median_salary", low="min_salary", high="max_salary"),
-            _panel(points.groupBy("exp_cat").count(), "experience", F.col("exp_cat"), n="count"),
-        ]
-        return SalaryBenchmark(stack(panels), points)
-
-
-def _panel(rows: DataFrame, panel: str, label: Column, **cells: str) -> DataFrame:
-    """Rows in the benchmark's shared layout. ``cells`` names the column for each cell; others are null."""
-    values = [
-        (F.col(cells[name]) if name in cells else F.lit(None)).cast(data_type).alias(name)
-        for name, data_type in _BENCHMARK_CELLS.items()
-    ]
-    return rows.select(F.lit(panel).alias("panel"), label.alias("label"), *values)
+        return SalaryBenchmark(metrics.salary_panels(self.rows, rules), salary_by_experience(self.rows))

@@ -78,8 +78,7 @@ def skill_pairs(jobs: DataFrame) -> DataFrame:
 
 def skill_trend(jobs: DataFrame) -> DataFrame:
     """Each skill's share of the postings published in each week, zeros included, beside the week before."""
-    monday = F.date_sub("date_publication", F.weekday("date_publication"))
-    postings = postings_with_skills(jobs, "date_publication").select(monday.alias("week_start"), "skills")
+    postings = postings_with_skills(jobs, "date_publication").withColumn("week_start", labels.publication_week())
     postings = postings.where(F.col("week_start").isNotNull())
     weeks = postings.groupBy("week_start").agg(F.count("*").alias("n_week"))
     tags = postings.select("week_start", F.explode("skills").alias("skill"))

@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from offerlens.functions.labels import role_class
+from offerlens.functions.labels import age_days, role_class
 from offerlens.functions.skills import skill_set
 from offerlens.operators.postings import latest_postings
 from offerlens.schemas import DAY, POSTING
@@ -102,6 +102,21 @@ def posting_survival(jobs: DataFrame, rules: Iterable[RoleRule] = ROLE_RULES) ->
     return curve.withColumn("survival", F.product(staying).over(role.orderBy("days_online")))
 
 
+def collection_lag(jobs: DataFrame) -> DataFrame:
+    """Per feed, how many days after their publication postings were first collected.
+
+    ``share_within`` is the share collected at most that late; one collected after more than two days never
+    shows as new. Postings of the first run day, which may have waited for it, and undated ones are left out.
+    """
+    postings = jobs.groupBy("job_id", "source").agg(
+        F.min(DAY).alias("first_seen"), F.min_by(age_days(), DAY).alias("lag_days")
+    )
+    is_measurable = (F.col("first_seen") > jobs.agg(F.min(DAY)).scalar()) & F.col("lag_days").isNotNull()
+    lags = postings.where(is_measurable).groupBy("source", "lag_days").agg(F.count("*").alias("n_postings"))
+    feed, total = Window.partitionBy("source"), F.sum("n_postings")
+    return lags.withColumn("share_within", total.over(feed.orderBy("lag_days")) / total.over(feed))
+
+
 def reposted_offers(jobs: DataFrame) -> DataFrame:
     """Vacancies seen under several ids or in both feeds, with their first and last sighting and pay change."""
     order = [DAY, *POSTING]

@@ -1,5 +1,7 @@
 """From landed search pages to each day's distinct offers."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,16 +11,24 @@ from offerlens.functions.responses import in_country, page_fault, page_offers, p
 from offerlens.functions.text import is_filled
 from offerlens.operators.groups import first_per_key
 
+Pages = Mapping[Feed, DataFrame]
+
 # Where an offer was found. Ascending values are the order in which the collector received offers.
 ARRIVAL = ("search_no", "page_no", "pos")
 SEARCH = ("source", "search_no")
 DAILY_OFFER = ("job_id", "source", "run_date")
 
 
-def bad_pages(pages: DataFrame, feed: Feed) -> DataFrame:
-    """The pages that have a fault, with the ``reason`` and without the body."""
-    faults = pages.withColumns({"source": F.lit(feed.source), "reason": page_fault(feed)})
-    return faults.where(F.col("reason").isNotNull()).drop("body")
+def judge_pages(pages: DataFrame, feed: Feed) -> DataFrame:
+    """Add each page's ``source`` and the ``reason`` why it is bad, null for a sound page."""
+    return pages.withColumns({"source": F.lit(feed.source), "reason": page_fault(feed)})
+
+
+def search_failures(judged_pages: DataFrame) -> DataFrame:
+    """Each search with a bad page, described by the first one, once for every run day that it has pages on."""
+    fault = F.when(F.col("reason").isNotNull(), F.struct("page_no", "role", "region_code", "status", "reason"))
+    searches = judged_pages.groupBy(*SEARCH).agg(F.min(fault).alias("fault"), F.collect_set("run_date").alias("days"))
+    return searches.where(F.col("fault").isNotNull()).select(*SEARCH, "fault.*", F.explode("days").alias("run_date"))
 
 
 def drop_failed_searches(rows: DataFrame, failures: DataFrame) -> DataFrame:
@@ -27,14 +37,19 @@ def drop_failed_searches(rows: DataFrame, failures: DataFrame) -> DataFrame:
 
 
 def flatten_pages(pages: DataFrame, feed: Feed, *fields: str) -> DataFrame:
-    """One row per offer on the pages, with the page's columns in place of its body. Repeats stay.
+    """One row per offer on the pages, in whatever state. Repeats stay.
 
-    Adds ``source``, ``pos``, the whole ``offer`` as JSON text, and a ``parsed`` struct with the fields.
+    A row has the ``source``, ``run_date`` and place of arrival, the offer's ``job_id`` and ``title``, the
+    whole ``offer`` as JSON text, and a ``parsed`` struct that also holds the given fields.
     """
-    page = [name for name in pages.columns if name != "body"]
-    offers = pages.select(F.lit(feed.source).alias("source"), *page, F.posexplode(page_offers(feed)).alias("pos", "offer"))
+    offers = pages.select("run_date", "search_no", "page_no", F.posexplode(page_offers(feed)).alias("pos", "offer"))
     # Filters are not pushed below a generator, so each offer is parsed once however its fields are used.
-    return offers.withColumn("parsed", F.explode(F.array(parse_offer(F.col("offer"), feed, *fields))))
+    parsed = F.explode(F.array(parse_offer(F.col("offer"), feed, feed.title_field, *fields)))
+    return offers.withColumn("parsed", parsed).withColumns({
+        "source": F.lit(feed.source),
+        "job_id": F.col("parsed")[feed.id_field],
+        "title": F.col("parsed")[feed.title_field],
+    })
 
 
 def filter_country(offers: DataFrame, feed: Feed) -> DataFrame:
@@ -51,10 +66,8 @@ def wanted_arrivals(pages: DataFrame, feed: Feed, hosts: Hosts = Hosts()) -> Dat
     if feed == WTTJ:
         link_fields = ["organization", "slug"]
         offer = with_json_field(offer, "url_publique", public_url(parsed.organization.slug, parsed.slug, hosts.wttj))
-    return filter_country(flatten_pages(pages, feed, feed.title_field, *link_fields), feed).select(
-        "source", "run_date", parsed[feed.id_field].alias("job_id"), *ARRIVAL,
-        parsed[feed.title_field].alias("title"), offer.alias("offer"),
-    )
+    wanted = filter_country(flatten_pages(pages, feed, *link_fields), feed)
+    return wanted.select("source", "run_date", "job_id", *ARRIVAL, "title", offer.alias("offer"))
 
 
 def dedup_by_id(arrivals: DataFrame) -> DataFrame:

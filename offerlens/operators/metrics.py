@@ -3,7 +3,7 @@
 ``by`` names the columns to report per, such as the run day; without any, all rows form one group.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 from itertools import combinations
 
@@ -16,9 +16,11 @@ from offerlens.functions.skills import skill_set
 from offerlens.operators.groups import top_per_group
 from offerlens.operators.salaries import ALL, quantile
 from offerlens.schemas import DAY
+from offerlens.vocabulary import ROLE_RULES, RoleRule
 
 # The periods that the dashboard offers, in days.
 PERIOD_PRESETS = (1, 3, 7, 30, 90)
+DIMENSIONS = ("source", "contract", "remote", "experience")
 
 
 def whole_percent(part: Column, whole: Column) -> Column:
@@ -63,19 +65,57 @@ def headline_kpis(jobs: DataFrame, by: Sequence[str] = (), as_of: date | None =
     return tally(jobs, by, as_of).groupBy(*by).agg(*figures(*names))
 
 
-def _dimensions() -> dict[str, Column]:
-    return {
+def salary_panels(jobs: DataFrame, rules: Iterable[RoleRule] = ROLE_RULES) -> DataFrame:
+    """Salary coverage, and pay by role, company type and experience, from one pass.
+
+    There is a row per ``panel`` and ``label`` with a plausible salary. Cells that a panel lacks are null.
+    """
+    salary, panel, n = F.col("salary"), F.col("panel"), F.col("n_plausible")
+    has_salary = salary.isNotNull()
+    panels = {
+        "coverage": F.lit(ALL),
+        "role": F.when(has_salary, labels.role_class(rules)),
+        "company_type": F.when(has_salary, labels.company_type()),
+        "experience": F.when(F.col("experience_annees").isNotNull(), labels.experience_band()),
+    }
+    counts = (
+        jobs.withColumn("salary", labels.plausible_salary())
+        .withColumns(panels)
+        .unpivot(["salary"], list(panels), "panel", "label")
+        .groupBy("panel", "label", "salary")
+        .agg(F.count("*").alias("n"))
+    )
+    groups = counts.groupBy("panel", "label").agg(
+        *figures("n_plausible", "plausible_pct"),
+        quantile(0.5).alias("median"),
+        F.min(salary).alias("low"),
+        F.max(salary).alias("high"),
+    )
+    by_company = panel == "company_type"
+    return groups.where(F.col("label").isNotNull() & (n > 0)).select(
+        "panel",
+        "label",
+        n.alias("n"),
+        F.when(panel == "coverage", F.col("plausible_pct")).alias("pct"),
+        F.when(panel == "role", F.col("median")).when(by_company, F.floor("median")).alias("median"),
+        F.when(by_company, F.col("low")).alias("low"),
+        F.when(by_company, F.col("high")).alias("high"),
+    )
+
+
+def _with_labels(jobs: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    known = {
         "source": F.col("source"),
         "contract": labels.contract_group(),
         "remote": labels.remote_label(),
         "experience": labels.experience_band(),
     }
+    return jobs.withColumns({name: known[name] for name in dimensions})
 
 
-def posting_breakdowns(jobs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def posting_breakdowns(jobs: DataFrame, by: Sequence[str] = (), dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
     """Row counts by source, contract group, remote policy and experience band, from one pass."""
-    dimensions = _dimensions()
-    cells = jobs.groupBy(*by, *(label.alias(name) for name, label in dimensions.items())).count()
+    cells = _with_labels(jobs, dimensions).groupBy(*by, *dimensions).count()
     labelled = cells.unpivot([*by, "count"], list(dimensions), "dimension", "label")
     return labelled.groupBy(*by, "dimension", "label").agg(F.sum("count").alias("n"))
 
@@ -83,7 +123,7 @@ def posting_breakdowns(jobs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def filter_cube(jobs: DataFrame) -> DataFrame:
     """Each day's headline counts for every choice of source, contract and experience, 'all' included."""
     names = ("source", "contract", "experience")
-    cells = tally(jobs.withColumns({name: _dimensions()[name] for name in names}), [DAY, *names])
+    cells = tally(_with_labels(jobs, names), [DAY, *names])
     subsets = [[DAY, *subset] for size in range(len(names) + 1) for subset in combinations(names, size)]
     measures = "total", "n_with_salary", "n_full_remote", "new_postings", "median_salary"
     depth = (len(names) - F.bit_count(F.grouping_id())).alias("depth")

@@ -1,15 +1,20 @@
 """Data-quality checks on offers in the shared columns."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens.feeds import FT, WTTJ
 from offerlens.functions.labels import CONTRACT_LABELS, has_plausible_salary
 from offerlens.functions.text import bare_city, is_blank, is_filled, normalize_text
-from offerlens.operators.curation import Offers, map_offers
+from offerlens.operators.curation import Offers, feed_rank, map_offers
 from offerlens.operators.groups import stack
 from offerlens.schemas import DAY, JOB_FIELDS, POSTING
 
+# The columns that one feed often fills and the other does not.
+MERGEABLE_FIELDS = ("remote", "experience_annees", "salaire_min", "secteur", "niveau_etudes", "url_publique")
+
 
 def validate_raw_offers(offers: Offers) -> DataFrame:
     """One row per offer, day and broken ``rule``: what curation would silently lose or distort."""
@@ -83,3 +88,61 @@ def field_completeness(jobs: DataFrame) -> DataFrame:
     return groups.select("*", F.inline("gaps")).select(
         DAY, "source", "field", "n_rows", "n_null", "n_blank", filled_share.alias("filled_share")
     )
+
+
+def dedup_losses(jobs: DataFrame, fields: Sequence[str] = MERGEABLE_FIELDS) -> DataFrame:
+    """Per day and field, the vacancies whose kept offer lacks a value, and those where a dropped one has it.
+
+    Duplicate removal keeps one offer whole. ``n_recoverable`` shows what merging fields would add.
+    """
+    preference = F.struct(feed_rank(), "job_id")
+    is_stated = F.struct(*(F.col(name).isNotNull().alias(name) for name in fields))
+    vacancies = jobs.groupBy("dedup_key", DAY).agg(
+        F.min_by(is_stated, preference).alias("in_kept"),
+        F.struct(*(F.bool_or(is_stated[name]).alias(name) for name in fields)).alias("in_any"),
+    )
+
+    def losses(name: str) -> Column:
+        is_missing = ~F.col("in_kept")[name]
+        return F.struct(
+            F.lit(name).alias("field"),
+            F.count("*").alias("n_vacancies"),
+            F.count_if(is_missing).alias("n_missing"),
+            F.count_if(is_missing & F.col("in_any")[name]).alias("n_recoverable"),
+        )
+
+    days = vacancies.groupBy(DAY).agg(F.array(*map(losses, fields)).alias("losses"))
+    return days.select(F.col(DAY).alias("run_date"), F.inline("losses"))
+
+
+def run_volumes(jobs: DataFrame, tolerance: float = 0.25) -> DataFrame:
+    """Each feed's rows on every calendar day since its first run, beside its mean run of the week before.
+
+    ``status`` is 'missed' for a day without rows, 'low' or 'high' beyond the tolerance, else 'usual'.
+    """
+    counts = jobs.groupBy("source", DAY).agg(F.count("*").alias("n_rows"))
+    feeds = counts.groupBy("source").agg(F.min(DAY).alias("since")).withColumn("until", jobs.agg(F.max(DAY)).scalar())
+    calendar = feeds.select("source", F.explode(F.sequence("since", "until")).alias(DAY))
+
+    week_before = Window.partitionBy("source").orderBy(F.unix_date(DAY)).rangeBetween(-7, -1)
+    volumes = calendar.join(counts, ["source", DAY], "left").withColumn("usual_rows", F.avg("n_rows").over(week_before))
+    n_rows, usual = F.col("n_rows"), F.col("usual_rows")
+    status = (
+        F.when(n_rows.isNull(), "missed")
+        .when(n_rows < usual * (1 - tolerance), "low")
+        .when(n_rows > usual * (1 + tolerance), "high")
+        .otherwise("usual")
+    )
+    return volumes.withColumn("status", status).fillna({"n_rows": 0})
+
+
+def control_totals(jobs: DataFrame) -> DataFrame:
+    """A few figures per day and feed by which two copies of the curated table can be compared."""
+    return jobs.groupBy(DAY, "source").agg(
+        F.count("*").alias("n_rows"),
+        F.count("salaire_min").alias("n_with_salary"),
+        F.coalesce(F.sum("salaire_min"), F.lit(0)).alias("salary_sum"),
+        F.sum(F.size("skills_nlp")).alias("n_tags"),
+        F.min("dedup_key").alias("least_key"),
+        F.max("job_id").alias("greatest_job_id"),
+    )

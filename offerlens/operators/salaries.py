@@ -98,6 +98,17 @@ def salary_grid(jobs: DataFrame, rules: Iterable[RoleRule] = ROLE_RULES, contrac
     )
 
 
+def salary_trend(jobs: DataFrame, rules: Iterable[RoleRule] = ROLE_RULES, contract: str = "CDI") -> DataFrame:
+    """The median pay of each role's postings per week of publication, and its change from the week before."""
+    postings = latest_postings(jobs, "titre", "type_contrat", "date_publication", "salaire_min")
+    dated = postings.where((F.col("type_contrat") == contract) & F.col("date_publication").isNotNull())
+    group = {"week_start": labels.publication_week(), "role_class": labels.role_class(rules)}
+    counts = salary_counts(dated.withColumns(group), *group)
+    medians = counts.groupBy(*group).agg(F.sum("n").alias("n"), quantile(0.5).alias("median_salary"))
+    week_before = Window.partitionBy("role_class").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    return medians.withColumn("change", F.col("median_salary") - F.first("median_salary").over(week_before))
+
+
 def salary_outliers(jobs: DataFrame, min_peers: int = 8, reach: float = 1.5) -> DataFrame:
     """Postings paid outside Tukey's fences of their peers, those of the same contract and experience."""
     group = ["contract", "experience"]

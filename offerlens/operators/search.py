@@ -1,6 +1,6 @@
 """Searching curated rows: filtering, ordering and paging."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import reduce
 from itertools import accumulate
@@ -15,6 +15,8 @@ from offerlens.operators.numbering import number_rows
 from offerlens.schemas import DAY, POSTING
 from offerlens.vocabulary import REGIONS, Region
 
+RESULT_COLUMNS = ("titre", "entreprise", "ville", "type_contrat", "experience_annees", "salaire_min")
+
 # Pages that end within this many rows are served by a top-k; later ones by numbering every row.
 MAX_TOP_K_ROWS = 1_000
 
@@ -63,10 +65,15 @@ def sort_recent(jobs: DataFrame) -> DataFrame:
 
 
 def search_jobs(
-    jobs: DataFrame, filters: Filters, regions: Iterable[Region] = REGIONS, as_of: date | None = None
+    jobs: DataFrame,
+    filters: Filters,
+    regions: Iterable[Region] = REGIONS,
+    as_of: date | None = None,
+    shown: Sequence[str] = RESULT_COLUMNS,
 ) -> DataFrame:
-    """The rows that pass the filters, with their ``position`` among those of their run day."""
-    return sort_recent(apply_filters(jobs, filters, regions, as_of))
+    """The rows that pass the filters, with their ``position`` among those of their run day and their date."""
+    found = apply_filters(jobs, filters, regions, as_of).select(DAY, *POSTING, *shown, "date_publication")
+    return sort_recent(found).select(DAY, *POSTING, "position", *shown, "date_publication")
 
 
 def paginate(jobs: DataFrame, page: int, page_size: int = 25) -> DataFrame:

@@ -17,21 +17,23 @@ def with_skills_as_text(jobs: DataFrame) -> DataFrame:
     return jobs.withColumn("skills_nlp", F.array_join(F.sort_array("skills_nlp"), ","))
 
 
-def _distinct_offers(data: DataFolder, feed: Feed) -> DataFrame:
+def distinct_offers(data: DataFolder, feed: Feed) -> DataFrame:
+    """A feed's raw offers, once per id and day."""
     return data.offers([feed])[feed].dropDuplicates([feed.id_field, "run_date"])
 
 
-def _mapped(spark: SparkSession, data_dir: str, *columns: str, feeds: tuple[Feed, ...] = FEEDS) -> DataFrame:
+def mapped_columns(data: DataFolder, *columns: str, feeds: tuple[Feed, ...] = FEEDS) -> DataFrame:
     """A few shared columns. Only the raw fields behind them are read, and only their values are shuffled."""
-    jobs = curation.union_sources(DataFolder(spark, data_dir).offers(feeds))
+    jobs = curation.union_sources(data.offers(feeds))
     return jobs.select("source", F.col(DAY).alias("run_date"), "job_id", *columns).distinct()
 
 
 def build_description(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each WTTJ offer's profile without HTML, and the description made of it and the missions."""
-    offers = _distinct_offers(DataFolder(spark, data_dir), WTTJ).withColumn("profile_text", text.strip_html(F.col("profile")))
+    offers = distinct_offers(DataFolder(spark, data_dir), WTTJ).withColumnRenamed(WTTJ.id_field, "job_id")
+    cleaned = offers.withColumn("profile_text", text.strip_html(F.col("profile")))
     description = text.build_description(F.col("key_missions"), F.col("profile_text"))
-    return offers.select("run_date", F.col("objectID").alias("job_id"), "profile_text", description.alias("description_full"))
+    return cleaned.select("run_date", "job_id", "profile_text", description.alias("description_full"))
 
 
 def tag_skills(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,38 +46,38 @@ def tag_skills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     """FT's free-text salary labels as yearly bounds and the stated period."""
-    return _mapped(spark, data_dir, *_SALARY, feeds=(FT,)).drop("source")
+    return mapped_columns(DataFolder(spark, data_dir), *_SALARY, feeds=(FT,)).drop("source")
 
 
 def annualize_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     """WTTJ's daily and monthly salary bounds as yearly amounts."""
-    return _mapped(spark, data_dir, *_SALARY, feeds=(WTTJ,)).drop("source")
+    return mapped_columns(DataFolder(spark, data_dir), *_SALARY, feeds=(WTTJ,)).drop("source")
 
 
 def parse_experience(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole years of experience that each offer asks for."""
-    return _mapped(spark, data_dir, "experience_annees")
+    return mapped_columns(DataFolder(spark, data_dir), "experience_annees")
 
 
 def normalize_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each offer's contract and remote-work codes in the shared vocabulary."""
-    return _mapped(spark, data_dir, "type_contrat", "remote")
+    return mapped_columns(DataFolder(spark, data_dir), "type_contrat", "remote")
 
 
 def publication_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each offer's publication day and its age on the run day."""
-    dated = _mapped(spark, data_dir, "date_publication")
+    dated = mapped_columns(DataFolder(spark, data_dir), "date_publication")
     return dated.withColumn("age_days", F.datediff("run_date", "date_publication"))
 
 
 def dedup_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each offer's fingerprint of title, company and city."""
-    return _mapped(spark, data_dir, "dedup_key")
+    return mapped_columns(DataFolder(spark, data_dir), "dedup_key")
 
 
 def _normalized(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     data = DataFolder(spark, data_dir)
-    return curation.with_skills(curation.map_offers(_distinct_offers(data, feed), feed), data.skill_terms())
+    return curation.with_skills(curation.map_offers(distinct_offers(data, feed), feed), data.skill_terms())
 
 
 def normalize_ft(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,3 +104,8 @@ def validate_raw_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many vacancies both feeds carry, by the exact key and with place formats evened out."""
     return quality.feed_overlap(curation.union_sources(DataFolder(spark, data_dir).offers()))
+
+
+def dedup_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often duplicate removal drops a salary, link or other value that the kept offer lacks."""
+    return quality.dedup_losses(curation.union_sources(DataFolder(spark, data_dir).offers()))

@@ -182,3 +182,18 @@ SELECT run_date, matching, count(*) FILTER (NOT in_wttj) AS ft_only, count(*) FI
     count(*) FILTER (in_ft AND in_wttj) AS in_both, in_both / count(*) AS overlap
 FROM vacancies GROUP BY run_date, matching
 """
+
+LOST_VALUES = f"""
+WITH {MAPPED},
+vacancies AS (
+    SELECT date_partition AS run_date, field, first(value ORDER BY source, job_id) AS kept, max(value) AS any_other
+    FROM (SELECT COLUMNS(* EXCLUDE (date_partition))::VARCHAR, date_partition FROM mapped)
+    UNPIVOT INCLUDE NULLS (
+        value FOR field IN (remote, experience_annees, salaire_min, secteur, niveau_etudes, url_publique)
+    )
+    GROUP BY date_partition, field, dedup_key
+)
+SELECT run_date, field, count(*) AS n_vacancies, count(*) - count(kept) AS n_missing,
+    count(any_other) - count(kept) AS n_recoverable
+FROM vacancies GROUP BY ALL
+"""

@@ -27,9 +27,7 @@ MAIN_CONTRACTS_LAST_QUARTER = Filters(contracts=("CDI", "CDD", "Freelance"), day
 def search_jobs(spark: SparkSession, data_dir: str, filters: Filters = EARLY_CAREER_SEARCH) -> DataFrame:
     """The postings that pass a filter set on each day, newest first."""
     data = DataFolder(spark, data_dir)
-    shown = "titre", "entreprise", "ville", "type_contrat", "experience_annees", "salaire_min", "date_publication"
-    found = search.apply_filters(data.jobs(), filters, data.regions()).select(DAY, *POSTING, *shown)
-    return search.sort_recent(found).select(DAY, *POSTING, "position", *shown)
+    return search.search_jobs(data.jobs(), filters, data.regions())
 
 
 def filter_funnel(spark: SparkSession, data_dir: str, filters: Filters = EARLY_CAREER_SEARCH) -> DataFrame:

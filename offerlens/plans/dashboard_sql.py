@@ -57,7 +57,7 @@ def _top_skills(rows: str) -> str:
     return ranked_counts(f"(SELECT date_partition, unnest(skills) AS skill FROM {rows})", "date_partition", "skill", 15)
 
 
-_EARLY_CAREER = {
+EARLY_CAREER_FILTERS = {
     "source": "source = 'france-travail'",
     "contracts": "type_contrat IN ('CDI', 'CDD')",
     "days": "date_publication >= date_partition - 30",
@@ -69,16 +69,17 @@ _EARLY_CAREER = {
 EARLY_CAREER_POSTINGS = f"""
 WITH {LABELLED_JOBS}
 SELECT {_ROW}, {_POSITION}, titre, entreprise, ville, type_contrat, experience_annees, salaire_min, date_publication
-FROM {with_regions("jobs")} WHERE {" AND ".join(_EARLY_CAREER.values())}
+FROM {with_regions("jobs")} WHERE {" AND ".join(EARLY_CAREER_FILTERS.values())}
 """
 
 EARLY_CAREER_FUNNEL = f"""
 WITH {LABELLED_JOBS},
 judged AS (
-    SELECT date_partition, list_transform([{", ".join(_EARLY_CAREER.values())}], lambda passed: passed IS TRUE) AS passes
+    SELECT date_partition,
+        list_transform([{", ".join(EARLY_CAREER_FILTERS.values())}], lambda passed: passed IS TRUE) AS passes
     FROM {with_regions("jobs")}
 )
-SELECT date_partition, step::INTEGER AS step, {list(_EARLY_CAREER)}[step] AS filter_name, count(*) AS n_rows,
+SELECT date_partition, step::INTEGER AS step, {list(EARLY_CAREER_FILTERS)}[step] AS filter_name, count(*) AS n_rows,
     count(*) FILTER (passes[step]) AS n_alone, count(*) FILTER (list_bool_and(passes[:step])) AS n_so_far,
     count(*) FILTER (list_bool_and(passes[:step - 1] || passes[step + 1:])) AS n_without
 FROM judged, range(1, 7) AS steps (step) GROUP BY date_partition, step

@@ -15,13 +15,15 @@ from offerlens.plans import (
     learning,
     matching,
     salaries,
+    steps,
     streams,
     upkeep,
     workflows,
 )
 
 _MODULES = (
-    ingestion, curation, workflows, dashboard, salaries, demand, history, upkeep, estimates, matching, learning, streams
+    ingestion, curation, workflows, dashboard, salaries, demand, history, upkeep, estimates, matching, learning,
+    streams, steps,
 )
 
 

@@ -30,3 +30,13 @@ def reposted_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each feed fills the curated columns, day by day."""
     return quality.field_completeness(DataFolder(spark, data_dir).jobs())
+
+
+def run_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's daily volume beside its usual one, which shows missed and partial runs."""
+    return quality.run_volumes(DataFolder(spark, data_dir).jobs())
+
+
+def collection_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after their publication each feed's postings are first collected."""
+    return history.collection_lag(DataFolder(spark, data_dir).jobs())

@@ -87,3 +87,36 @@ SELECT date_partition, source, field, count(*) AS n_rows, count(*) - count(value
 FROM texts UNPIVOT INCLUDE NULLS (value FOR field IN (COLUMNS(* EXCLUDE (date_partition, source))))
 GROUP BY date_partition, source, field
 """
+
+RUN_VOLUMES = """
+WITH runs AS (SELECT source, date_partition, count(*) AS n FROM curated_jobs GROUP BY ALL),
+calendar AS (
+    SELECT source, unnest(generate_series(
+        min(date_partition), (SELECT max(date_partition) FROM runs), INTERVAL 1 DAY
+    ))::DATE AS date_partition
+    FROM runs GROUP BY source
+)
+SELECT *,
+    CASE
+        WHEN n_rows = 0 THEN 'missed' WHEN n_rows < usual_rows * 0.75 THEN 'low'
+        WHEN n_rows > usual_rows * 1.25 THEN 'high' ELSE 'usual'
+    END AS status
+FROM (
+    SELECT source, date_partition, coalesce(n, 0) AS n_rows, (
+        SELECT avg(n) FROM runs earlier
+        WHERE earlier.source = calendar.source AND calendar.date_partition - earlier.date_partition BETWEEN 1 AND 7
+    ) AS usual_rows
+    FROM calendar LEFT JOIN runs USING (source, date_partition)
+)
+"""
+
+COLLECTION_LAGS = """
+WITH firsts AS (
+    SELECT source, (date_partition - date_publication)::INTEGER AS lag_days FROM curated_jobs
+    QUALIFY date_partition = min(date_partition) OVER (PARTITION BY source, job_id)
+        AND date_partition > min(date_partition) OVER ()
+)
+SELECT DISTINCT source, lag_days, count(*) OVER (PARTITION BY source, lag_days) AS n_postings,
+    cume_dist() OVER (PARTITION BY source ORDER BY lag_days) AS share_within
+FROM firsts WHERE lag_days IS NOT NULL
+"""

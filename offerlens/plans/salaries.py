@@ -39,6 +39,12 @@ def salary_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return salaries.salary_grid(data.jobs(), data.role_rules())
 
 
+def salary_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The median pay of each role's permanent jobs, week by week."""
+    data = DataFolder(spark, data_dir)
+    return salaries.salary_trend(data.jobs(), data.role_rules())
+
+
 def salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings whose pay is far from that of their peers."""
     return salaries.salary_outliers(DataFolder(spark, data_dir).jobs())

@@ -74,3 +74,16 @@ FROM (
     WHERE salary IS NOT NULL
 ) GROUP BY role_class, skill HAVING least(n_with, n_without) >= 3
 """
+
+WEEKLY_MEDIANS = f"""
+WITH {LABELLED_JOBS},
+weeks AS (
+    SELECT date_trunc('week', date_publication)::DATE AS week_start, role_class, count(*) AS n,
+        median(salary) AS median_salary
+    FROM {with_role("postings")}
+    WHERE type_contrat = 'CDI' AND salary IS NOT NULL AND date_publication IS NOT NULL GROUP BY ALL
+)
+SELECT week.*, week.median_salary - earlier.median_salary AS change
+FROM weeks week
+LEFT JOIN weeks earlier ON earlier.role_class = week.role_class AND earlier.week_start = week.week_start - 7
+"""

@@ -10,13 +10,13 @@ from offerlens.jobs import curate, retag
 from offerlens.jobs.convert import convert_arrays_to_lines
 from offerlens.jobs.daily import run_days
 from offerlens.jobs.postings_table import PostingsTable
-from offerlens.operators.curation import vacancy_fields
+from offerlens.operators.curation import union_sources, vacancy_fields
 from offerlens.operators.groups import stack
+from offerlens.operators.quality import control_totals
 from offerlens.plans.curation import with_skills_as_text
 from offerlens.schemas import DAY
 from offerlens.session import side_by_side
-from offerlens.sources import catalog, raw
-from offerlens.sources.curated import scan_history, write_curated
+from offerlens.sources import catalog, curated, raw
 from offerlens.sources.days import distinct_days, latest_day
 from offerlens.sources.tables import DataFolder
 from offerlens.sources.workspace import materialize, new_folder
@@ -33,6 +33,15 @@ def _new_table_name() -> str:
     return f"jobs_{uuid.uuid4().hex}"
 
 
+def write_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the offers as a raw zone, and count the lines and distinct ids of each snapshot."""
+    root = _export_raw_zone(DataFolder(spark, data_dir))
+    stored = union_sources({feed: raw.scan_raw(spark, root, feed) for feed in FEEDS})
+    return stored.groupBy("source", F.col(DAY).alias("run_date")).agg(
+        F.count("*").alias("n_offers"), F.count_distinct("job_id").alias("n_ids")
+    )
+
+
 def scan_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the offers as indented JSON arrays, convert these to JSON lines, and show the copy."""
     offers = DataFolder(spark, data_dir).offers()
@@ -58,7 +67,7 @@ def curate_day(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_root, curated_folder = _export_raw_zone(data), new_folder(spark, "curated")
     for day in raw.landed_days(spark, raw_root)[-1:]:
         curate.curate_day(spark, raw_root, curated_folder, day, terms=data.skill_terms())
-    return with_skills_as_text(scan_history(spark, curated_folder))
+    return with_skills_as_text(curated.scan_history(spark, curated_folder))
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,19 +82,19 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate all raw days into a copy of the history, and show control totals of each day and feed."""
     data, curated_folder = DataFolder(spark, data_dir), new_folder(spark, "curated")
-    write_curated(data.jobs(), curated_folder)
+    curated.write_curated(data.jobs(), curated_folder)
     curate.backfill(
         spark, _export_raw_zone(data), curated_folder,
         terms=data.skill_terms(), progress_folder=new_folder(spark, "backfill-progress"),
     )
-    return scan_history(spark, curated_folder).groupBy(DAY, "source").agg(
-        F.count("*").alias("n_rows"),
-        F.count("salaire_min").alias("n_with_salary"),
-        F.coalesce(F.sum("salaire_min"), F.lit(0)).alias("salary_sum"),
-        F.sum(F.size("skills_nlp")).alias("n_tags"),
-        F.min("dedup_key").alias("least_key"),
-        F.max("job_id").alias("greatest_job_id"),
-    )
+    return control_totals(curated.scan_history(spark, curated_folder))
+
+
+def write_curated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history as a table partitioned by day, and show the control totals of what was stored."""
+    folder = new_folder(spark, "curated")
+    curated.write_curated(DataFolder(spark, data_dir).jobs(), folder)
+    return control_totals(curated.scan_history(spark, folder))
 
 
 def register_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,11 +102,11 @@ def register_table(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs, folder, table = DataFolder(spark, data_dir).jobs(), new_folder(spark, "curated"), _new_table_name()
     is_latest, group = F.col(DAY) == F.lit(latest_day(jobs, DAY)), [DAY, "source"]
 
-    write_curated(jobs.where(~is_latest), folder)
+    curated.write_curated(jobs.where(~is_latest), folder)
     catalog.register_table(spark, table, folder)
     before = materialize(spark.table(table).groupBy(*group).agg(F.count("*").alias("rows_before")), "row-counts")
 
-    write_curated(jobs.where(is_latest), folder)
+    curated.write_curated(jobs.where(is_latest), folder)
     catalog.register_table(spark, table, folder)
     after = spark.table(table).groupBy(*group).agg(
         F.count("*").alias("rows_after"),
@@ -110,7 +119,7 @@ def register_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and register the history, and show its latest day as a reader of the table gets it."""
     folder, table = new_folder(spark, "curated"), _new_table_name()
-    write_curated(DataFolder(spark, data_dir).jobs(), folder)
+    curated.write_curated(DataFolder(spark, data_dir).jobs(), folder)
     catalog.register_table(spark, table, folder)
     latest = catalog.read_table_day(spark, table)
     return latest.withColumn("skills_nlp", F.array_join("skills_nlp", ","))

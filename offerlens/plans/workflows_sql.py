@@ -20,6 +20,21 @@ _WTTJ_SHAPE = """{
     "profile": "VARCHAR"
 }"""
 
+
+def _control_totals(rows: str) -> str:
+    return f"""
+    SELECT date_partition, source, count(*) AS n_rows, count(salaire_min) AS n_with_salary,
+        coalesce(sum(salaire_min), 0)::BIGINT AS salary_sum, sum(len(skills_nlp))::BIGINT AS n_tags,
+        min(dedup_key) AS least_key, max(job_id) AS greatest_job_id
+    FROM {rows} GROUP BY ALL"""
+
+
+SNAPSHOT_SIZES = """
+SELECT 'france-travail' AS source, run_date, count(*) AS n_offers, count(DISTINCT id) AS n_ids
+FROM ft_offers GROUP BY run_date
+UNION ALL SELECT 'wttj', run_date, count(*), count(DISTINCT objectID) FROM wttj_offers GROUP BY run_date
+"""
+
 RAW_OFFER_FIELDS = """
 SELECT 'france-travail' AS source, run_date, id AS job_id, intitule AS title, entreprise.nom AS company,
     description AS body_text, len(formations)::INTEGER AS n_items
@@ -53,12 +68,11 @@ stored AS (
     UNION ALL BY NAME
     SELECT * FROM curated_jobs WHERE date_partition NOT IN (SELECT date_partition FROM mapped)
 )
-SELECT date_partition, source, count(*) AS n_rows, count(salaire_min) AS n_with_salary,
-    coalesce(sum(salaire_min), 0)::BIGINT AS salary_sum, sum(len(skills_nlp))::BIGINT AS n_tags,
-    min(dedup_key) AS least_key, max(job_id) AS greatest_job_id
-FROM stored GROUP BY ALL
+{_control_totals("stored")}
 """
 
+STORED_TOTALS = _control_totals("curated_jobs")
+
 REGISTERED_TOTALS = """
 SELECT date_partition, source,
     count(*) FILTER (date_partition < (SELECT max(date_partition) FROM curated_jobs)) AS rows_before,

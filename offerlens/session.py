@@ -4,7 +4,8 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -26,6 +27,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
 
 
+def counted(rows: DataFrame, counter: Observation) -> DataFrame:
+    """The same rows. The action that computes them also leaves their number in ``counter.get["rows"]``."""
+    return rows.observe(counter, F.count("*").alias("rows"))
+
+
 def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Submit independent Spark work for a few items at once. An error is raised after all have ended."""
     with ThreadPoolExecutor() as pool:

@@ -3,9 +3,10 @@
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from offerlens.schemas import DAY, JOB, JOB_FIELDS
+from offerlens.session import counted
 from offerlens.sources import files
 from offerlens.sources.days import DayFolders
 
@@ -15,17 +16,9 @@ def curated_days(spark: SparkSession, folder: str) -> DayFolders:
     return DayFolders(spark, folder, DAY)
 
 
-def write_curated(jobs: DataFrame, folder: str, keep_history: bool = True) -> None:
-    """Store the days that occur in the rows. With ``keep_history=False`` they replace the whole table."""
-    spark, rows = jobs.sparkSession, jobs.select(*JOB_FIELDS)
-    if keep_history:
-        curated_days(spark, folder).replace(rows, "parquet")
-        return
-    foreign = [name for name in files.children(spark, folder) if not name.startswith((f"{DAY}=", "_", "."))]
-    if foreign:
-        raise ValueError(f"{folder} is not a curated table: it holds {foreign[0]}")
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(DAY).parquet(str(folder))
+def write_curated(jobs: DataFrame, folder: str) -> None:
+    """Store the days that occur in the rows, in place of what they held. Other days are left alone."""
+    curated_days(jobs.sparkSession, folder).replace(jobs.select(*JOB_FIELDS), "parquet")
 
 
 def replace_curated_days(jobs: DataFrame, folder: str, days: Iterable[date]) -> dict[date, int]:
@@ -33,6 +26,17 @@ def replace_curated_days(jobs: DataFrame, folder: str, days: Iterable[date]) ->
     return curated_days(jobs.sparkSession, folder).replace_days(jobs.select(*JOB_FIELDS), "parquet", days)
 
 
+def replace_curated_table(jobs: DataFrame, folder: str) -> int:
+    """Make the rows the whole table and return their number. A folder that holds anything else is refused."""
+    foreign = [name for name in files.children(jobs.sparkSession, folder) if not name.startswith((f"{DAY}=", "_", "."))]
+    if foreign:
+        raise ValueError(f"{folder} is not a curated table: it holds {foreign[0]}")
+    written = Observation()
+    writer = counted(jobs.select(*JOB_FIELDS), written).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "static").partitionBy(DAY).parquet(str(folder))
+    return written.get["rows"]
+
+
 def scan_history(spark: SparkSession, folder: str, days: Iterable[date] | None = None) -> DataFrame:
     """The given days, by default all."""
     return curated_days(spark, folder).read("parquet", JOB, days).select(*JOB_FIELDS)

@@ -28,8 +28,8 @@ def scan_raw(
 ) -> DataFrame:
     """A feed's offers with their ``run_date``, from files of one offer per line or of one JSON array each.
 
-    A field of an unexpected type reads as null. An array file that is not valid JSON fails the read, as it
-    would otherwise lose all of its offers unnoticed.
+    In a line, a field of an unexpected type reads as null, and a damaged line as a row of nulls. An array
+    file with any such fault fails the read, as it could otherwise lose all of its offers unnoticed.
     """
     options = {"multiLine": "true", "encoding": "UTF-8", "mode": "FAILFAST"} if arrays else {}
     offers = snapshots(spark, root, feed).read("json", f"{feed.schema()}, date DATE", days, **options)

@@ -7,8 +7,8 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
+from offerlens.session import counted
 from offerlens.sources import files
 
 log = logging.getLogger(__name__)
@@ -49,7 +49,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 def materialize_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
     """Like ``materialize``, with the number of rows, counted during the write."""
     written = Observation()
-    table = materialize(rows.observe(written, F.count("*").alias("rows")), purpose)
+    table = materialize(counted(rows, written), purpose)
     return table, written.get["rows"]
 
 

@@ -1,15 +1,13 @@
 """Continuous ingestion of landed pages, and the health of the collectors."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.feeds import FEEDS, Feed, Hosts
-from offerlens.functions.responses import page_fault
+from offerlens.feeds import Hosts
+from offerlens.operators import ingestion
 from offerlens.operators.collection_audit import page_outcomes
 from offerlens.operators.groups import stack
-from offerlens.operators.ingestion import SEARCH, dedup_by_id, drop_failed_searches, wanted_arrivals
+from offerlens.operators.ingestion import SEARCH, Pages
 from offerlens.sources.days import DayFolders, distinct_days
 from offerlens.streaming.journal import BATCH, Journal
 from offerlens.streaming.runner import StreamingJob, add_to_totals, first_sightings
@@ -34,25 +32,27 @@ class PageIngestion(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, hosts: Hosts = Hosts()):
         super().__init__(spark, folder)
         self._hosts = hosts
-        self._arrivals = Journal(spark, self.path("arrivals"), "run_date", _ARRIVAL)
-        self._searches = self.versions("searches", "source STRING, search_no BIGINT, run_date DATE, failed BOOLEAN")
+        self._journal = Journal(spark, self.path("arrivals"), "run_date", f"{_ARRIVAL}, reason STRING")
+        self._searches = self.versions("searches", "source STRING, search_no BIGINT, run_date DATE, reason STRING")
         self._offers = DayFolders(spark, self.path("offers"), "run_date")
 
-    def transform(self, source: Mapping[Feed, DataFrame]) -> DataFrame:
-        return stack(
-            pages.withColumns({"source": F.lit(feed.source), "failed": page_fault(feed).isNotNull()})
-            for feed, pages in source.items()
-        )
+    def transform(self, source: Pages) -> DataFrame:
+        """A row for each arrival of an offer, and one with the ``reason`` for each bad page."""
+        arrivals = stack(ingestion.wanted_arrivals(pages, feed, self._hosts) for feed, pages in source.items())
+        judged = stack(ingestion.judge_pages(pages, feed) for feed, pages in source.items())
+        bad_pages = judged.where(F.col("reason").isNotNull()).select(*SEARCH, "run_date", "reason")
+        return arrivals.unionByName(bad_pages, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        pages = {feed: batch.where(F.col("source") == feed.source).drop("source") for feed in FEEDS}
-        self._arrivals.record(stack(wanted_arrivals(pages[feed], feed, self._hosts) for feed in FEEDS), batch_no)
-        self._searches.write(batch.select(*SEARCH, "run_date", "failed").distinct(), batch_no)
+        recorded = self._journal.read_batch(self._journal.record(batch, batch_no), batch_no)
+        self._searches.write(recorded.select(*SEARCH, "run_date", "reason").distinct(), batch_no)
 
+        # A search that ran past midnight also has offers on a day that this batch does not mention.
         searches = self._searches.log()
         days = distinct_days(searches.join(self._searches.latest(), list(SEARCH), "left_semi"), "run_date")
-        offers = dedup_by_id(drop_failed_searches(self._arrivals.read(days).drop(BATCH), searches.where("failed")))
-        self._offers.replace_days(offers, "parquet", days)
+        arrivals = self._journal.read(days).drop(BATCH, "reason")
+        sound = ingestion.drop_failed_searches(arrivals, searches.where(F.col("reason").isNotNull()))
+        self._offers.replace_days(ingestion.dedup_by_id(sound), "parquet", days)
 
     def read(self) -> DataFrame:
         return self._offers.read("parquet", _ARRIVAL)
@@ -69,7 +69,7 @@ class FeedHealth(StreamingJob):
             "source STRING, window_start TIMESTAMP, n_pages BIGINT, n_bad BIGINT, n_throttled BIGINT, n_offers BIGINT",
         )
 
-    def transform(self, source: Mapping[Feed, DataFrame]) -> DataFrame:
+    def transform(self, source: Pages) -> DataFrame:
         pages = page_outcomes(source).select(*SEARCH, "page_no", "fetched_at", "status", "reason", "n_offers")
         return first_sightings(pages, [*SEARCH, "page_no"]).select(
             "source",

@@ -34,6 +34,10 @@ class Journal:
         """Everything recorded for the days, with the number of its ``batch``."""
         return self._days.read("parquet", f"{self._schema}, {BATCH} BIGINT", days)
 
+    def read_batch(self, days: Iterable[date], batch_no: int) -> DataFrame:
+        """What one batch recorded for the days."""
+        return self.read(days).where(F.col(BATCH) == batch_no).drop(BATCH)
+
     def read_since(self, first_day: date, before_batch: int) -> DataFrame:
         """What earlier batches recorded for the day and all later ones."""
         entries = self.read(day for day in self._days.days() if day >= first_day)

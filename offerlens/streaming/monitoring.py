@@ -82,8 +82,7 @@ class OnlineSpells(StreamingJob):
             return
         in_reach = self._stints.read_since(earliest - timedelta(days=self._max_gap_days), before_batch=batch_no)
         days = self._stints.record(spells.merge_stints(batch, in_reach, self._max_gap_days), batch_no)
-        merged = self._stints.read(days).where(F.col(BATCH) == batch_no)
-        self._revisions.write(spells.summarize_stints(merged), batch_no)
+        self._revisions.write(spells.summarize_stints(self._stints.read_batch(days, batch_no)), batch_no)
 
     def read(self) -> DataFrame:
         return spells.drop_outgrown(self._revisions.log().drop(VERSION))

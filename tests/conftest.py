@@ -12,9 +12,11 @@ from tests import samples
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session("offerlens-tests", {
-        "spark.master": "local[*]",
+        # A failed task gets a second attempt, as on a cluster.
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.maxMetadataStringLength": "10000",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and not a whole hour from it, so that any reliance on the zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",

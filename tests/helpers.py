@@ -1,6 +1,7 @@
 """Ways to evaluate and compare results."""
 
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime
 from itertools import count
 from unittest.mock import patch
@@ -54,6 +55,18 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def settings(spark, values: dict[str, str]):
+    """A context with other values for settings that the session leaves at their defaults."""
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
+
 class Stopped(Exception):
     """Stands for a crash."""
 

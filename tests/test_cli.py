@@ -62,6 +62,12 @@ def test_a_named_query(sample_data, table):
     assert_matches_sql(table("query", "top_skills", "--data", sample_data), dashboard_sql.TOP_SKILLS, sample_data)
 
 
+def test_queries_are_listed_with_their_purpose(capsys):
+    main(["queries"])
+    listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert listed["top_skills"] == "Each day's fifteen skills most in demand."
+
+
 @pytest.mark.parametrize("job", ["feed-health", "curate", "search-alerts"])
 def test_a_stream_over_landing_folders(spark, awkward_data, tmp_path, table, job):
     data, landing = DataFolder(spark, awkward_data), DataFolder(spark, str(tmp_path / "landing"))

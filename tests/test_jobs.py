@@ -15,7 +15,7 @@ from offerlens.jobs.retag import retag_history
 from offerlens.plans.workflows_sql import MERGED_POSTINGS
 from offerlens.schemas import DAY
 from offerlens.sources import catalog, raw
-from offerlens.sources.curated import curated_days, scan_curated, scan_history, write_curated
+from offerlens.sources.curated import curated_days, replace_curated_table, scan_curated, scan_history, write_curated
 from offerlens.sources.tables import DataFolder
 from tests.helpers import Stopped, assert_matches_sql, bag, stop_at
 from tests.samples import day, frame, job, page
@@ -94,7 +94,7 @@ def test_ingesting_a_day_again_replaces_that_day_only(spark, zones):
 
     failure_after_midnight = page(FT, 1, 1, on=1, status=None)
     [snapshot] = ingest_feed(frame(spark, "ft_pages", [*pages, failure_after_midnight]), FT, zones[0], [day(0)])
-    assert snapshot.n_offers == 0
+    assert (snapshot.n_offers, snapshot.n_failed_searches) == (0, 1)
     assert [row.id for row in raw.scan_raw(spark, zones[0], FT).collect()] == ["b"]
     assert data_files(other_day) == untouched
 
@@ -109,6 +109,15 @@ def test_curation_reports_each_stage_and_prefers_ft(spark, zones):
     assert bag(scan_history(spark, zones[1]).select("job_id", "remote")) == bag([("b", None), ("c", None)])
 
 
+def test_a_damaged_raw_line_is_counted_and_not_curated(spark, zones):
+    land(spark, zones[0], (0, "a"))
+    # A cut-off line made up for the test.
+    Path(raw.snapshots(spark, zones[0], FT).folder(day(0)), "damaged.json").write_text('{"intitule": "Data\n')
+    report = curate.curate_day(spark, *zones, day(0))
+    assert (report.read[FT.source], report.normalized[FT.source]) == (2, 1)
+    assert ids_by_day(scan_history(spark, zones[1])) == [(day(0), "a")]
+
+
 def test_curating_a_day_again_replaces_it_and_can_drop_the_others(spark, zones):
     land(spark, zones[0], (0, "a"), (1, "b"))
     curate.curate_days(spark, *zones, [day(0), day(1)])
@@ -132,7 +141,7 @@ def test_a_day_without_any_raw_snapshot_is_refused(spark, zones):
 def test_only_a_curated_table_is_ever_replaced_whole(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(ValueError, match="not a curated table"):
-        write_curated(frame(spark, "curated_jobs", [job("a")]), str(tmp_path), keep_history=False)
+        replace_curated_table(frame(spark, "curated_jobs", [job("a")]), str(tmp_path))
     assert (tmp_path / "notes.txt").exists()
 
 

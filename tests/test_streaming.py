@@ -132,6 +132,24 @@ def test_a_late_sighting_joins_two_spells(spark, landing, folder):
     assert spells() == bag([("k", day(0), day(4), 3, 2)])
 
 
+def test_a_punctual_batch_extends_a_spell_without_reading_its_past(spark, landing, folder):
+    for run_day, job_id in ((0, "a"), (2, "b"), (4, "a")):
+        landing.drop("curated_jobs", job(job_id, run_day, dedup_key="k"))
+        for part in Path(folder, "stints", f"last_day={day(run_day - 4)}").rglob("part-*"):
+            part.write_text("made unreadable for the test")
+        spells = OnlineSpells(spark, folder).catch_up(landing.stream("curated_jobs"))
+    assert bag(spells) == bag([("k", day(0), day(4), 3, 2)])
+
+
+def test_offers_that_meet_again_after_a_pause_are_one_pair(spark, landing, folder):
+    for run_day in (day(0), day(9)):
+        landing.drop("ft_offers", {"id": "f", "intitule": "DevOps", "entreprise": {"nom": "X"}, "run_date": run_day})
+        wttj = {"objectID": "w", "name": "DevOps", "organization": {"name": "X"}, "run_date": run_day}
+        landing.drop("wttj_offers", wttj)
+        pairs = CrossFeedMatches(spark, folder).catch_up(landing.feeds("offers"))
+    assert bag(pairs.drop("dedup_key")) == bag([("f", "w")])
+
+
 def test_a_posting_whose_date_moves_counts_once_per_window(spark, landing, folder):
     for run_day, published in ((200, 0), (0, 3), (201, 0)):
         landing.drop("curated_jobs", job("a", run_day, date_publication=day(published), skills_nlp=["sql", "sql"]))
