@@ -15,30 +15,20 @@ from offerlens.jobs import convert, curate, daily, ingest, retag, summaries
 from offerlens.jobs.postings_table import PostingsTable
 from offerlens.operators.dashboard import Dashboard
 from offerlens.operators.saved_searches import SavedSearches
-from offerlens.operators.search import sort_recent
+from offerlens.operators.search import search_jobs
 from offerlens.plans.directory import named_queries
 from offerlens.session import build_session
 from offerlens.sources import catalog, curated
-from offerlens.sources.tables import SCHEMAS, DataFolder
+from offerlens.sources.tables import DataFolder
 from offerlens.streaming.curation import CrossFeedMatches, Curation
 from offerlens.streaming.ingestion import FeedHealth, PageIngestion
-from offerlens.streaming.inputs import watch_folder
+from offerlens.streaming.inputs import watch_curated, watch_pages, watch_raw_zone
 from offerlens.streaming.monitoring import OnlineSpells, SearchAlerts, SkillDemand
+from offerlens.streaming.runner import StreamingJob
 from offerlens.vocabulary import REGIONS, ROLE_RULES, SKILL_TERMS
 
 Arguments = argparse.Namespace
 
-# Each streaming job: what it watches, and how it is built from the session and the arguments.
-_STREAMS = {
-    "ingest-pages": ("pages", lambda spark, args: PageIngestion(spark, args.folder, _hosts(args))),
-    "feed-health": ("pages", lambda spark, args: FeedHealth(spark, args.folder)),
-    "curate": ("offers", lambda spark, args: Curation(spark, args.folder, _terms(spark, args))),
-    "cross-feed-matches": ("offers", lambda spark, args: CrossFeedMatches(spark, args.folder)),
-    "skill-demand": ("curated_jobs", lambda spark, args: SkillDemand(spark, args.folder)),
-    "online-spells": ("curated_jobs", lambda spark, args: OnlineSpells(spark, args.folder)),
-    "search-alerts": ("curated_jobs", lambda spark, args: SearchAlerts(spark, args.folder, _searches(spark, args))),
-}
-
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _OPTIONS = {
     "--data": {"required": True, "help": "data folder, with each input table as <table>.parquet"},
@@ -74,6 +64,7 @@ _OPTIONS = {
 }
 _HOSTS = "--search-host --wttj-host --ft-host"
 _RESULT = "--output --show"
+_STREAM = f"--folder --every {_RESULT}"
 _VIEW = f"--curated --day --roles --source --contracts --days --bands --regions --as-of --word-lists {_RESULT}"
 
 
@@ -93,14 +84,13 @@ def _regions(spark: SparkSession, args: Arguments) -> Sequence:
     return DataFolder(spark, args.word_lists).regions() if args.word_lists else REGIONS
 
 
-def _searches(spark: SparkSession, args: Arguments) -> SavedSearches:
-    return SavedSearches(DataFolder(spark, args.data).table("saved_searches"), _regions(spark, args))
+def _filters(args: Arguments) -> Filters:
+    return Filters(args.roles, args.source, args.contracts, args.days, args.bands, args.regions)
 
 
 def _dashboard(spark: SparkSession, args: Arguments) -> Dashboard:
-    filters = Filters(args.roles, args.source, args.contracts, args.days, args.bands, args.regions)
     jobs = curated.scan_curated(spark, args.curated, args.day)
-    return Dashboard(jobs, filters, args.day, _regions(spark, args), args.as_of)
+    return Dashboard(jobs, _filters(args), args.day, _regions(spark, args), args.as_of)
 
 
 def _ingest(spark: SparkSession, args: Arguments):
@@ -161,7 +151,8 @@ def _retag(spark: SparkSession, args: Arguments):
 
 def _search(spark: SparkSession, args: Arguments):
     """List a day's postings that pass the filters, newest first."""
-    return sort_recent(_dashboard(spark, args).rows).orderBy("position")
+    jobs = curated.scan_curated(spark, args.curated, args.day)
+    return search_jobs(jobs, _filters(args), _regions(spark, args), args.as_of).orderBy("position")
 
 
 def _overview(spark: SparkSession, args: Arguments):
@@ -183,19 +174,49 @@ def _benchmark(spark: SparkSession, args: Arguments):
     return benchmark.panels
 
 
-def _stream(spark: SparkSession, args: Arguments):
-    """Run a streaming job on the files that land in the data folder's tables."""
-    kind, build = _STREAMS[args.job]
-
-    def watch(table: str) -> DataFrame:
-        return watch_folder(spark, DataFolder(spark, args.data).path(table), SCHEMAS[table])
-
-    source = watch(kind) if kind in SCHEMAS else {feed: watch(f"{feed.name}_{kind}") for feed in FEEDS}
-    job = build(spark, args)
+def _keep_current(job: StreamingJob, source, args: Arguments) -> DataFrame:
     job.start(source, args.every).awaitTermination()
     return job.read()
 
 
+def _stream_ingest_pages(spark: SparkSession, args: Arguments):
+    """Keep each day's distinct offers current as pages land."""
+    pages = watch_pages(DataFolder(spark, args.data))
+    return _keep_current(PageIngestion(spark, args.folder, _hosts(args)), pages, args)
+
+
+def _stream_feed_health(spark: SparkSession, args: Arguments):
+    """Count pages, failures and offers per ten minutes as pages land."""
+    return _keep_current(FeedHealth(spark, args.folder), watch_pages(DataFolder(spark, args.data)), args)
+
+
+def _stream_curate(spark: SparkSession, args: Arguments):
+    """Keep a curated table current as raw offers land."""
+    return _keep_current(Curation(spark, args.folder, _terms(spark, args)), watch_raw_zone(spark, args.raw), args)
+
+
+def _stream_cross_feed_matches(spark: SparkSession, args: Arguments):
+    """Pair the two feeds' offers of one vacancy as they land."""
+    return _keep_current(CrossFeedMatches(spark, args.folder), watch_raw_zone(spark, args.raw), args)
+
+
+def _stream_skill_demand(spark: SparkSession, args: Arguments):
+    """Count postings per skill over a rolling week as days are curated."""
+    return _keep_current(SkillDemand(spark, args.folder), watch_curated(spark, args.curated), args)
+
+
+def _stream_online_spells(spark: SparkSession, args: Arguments):
+    """Track the periods during which each vacancy is online as days are curated."""
+    return _keep_current(OnlineSpells(spark, args.folder), watch_curated(spark, args.curated), args)
+
+
+def _stream_search_alerts(spark: SparkSession, args: Arguments):
+    """Alert the data folder's saved searches to new vacancies as days are curated."""
+    data = DataFolder(spark, args.data)
+    searches = SavedSearches(data.table("saved_searches"), data.regions())
+    return _keep_current(SearchAlerts(spark, args.folder, searches), watch_curated(spark, args.curated), args)
+
+
 def _query(spark: SparkSession, args: Arguments):
     """Run a named query on a data folder."""
     return named_queries()[args.name](spark, args.data)
@@ -231,8 +252,13 @@ def _parser() -> argparse.ArgumentParser:
     add("overview", _overview, _VIEW)
     add("listing", _listing, f"{_VIEW} --page --page-size {_HOSTS}")
     add("benchmark", _benchmark, f"{_VIEW} --points")
-    stream = add("stream", _stream, f"--data --folder --every --word-lists {_HOSTS} {_RESULT}")
-    stream.add_argument("job", choices=list(_STREAMS))
+    add("stream-ingest-pages", _stream_ingest_pages, f"--data {_STREAM} {_HOSTS}")
+    add("stream-feed-health", _stream_feed_health, f"--data {_STREAM}")
+    add("stream-curate", _stream_curate, f"--raw {_STREAM} --word-lists")
+    add("stream-cross-feed-matches", _stream_cross_feed_matches, f"--raw {_STREAM}")
+    add("stream-skill-demand", _stream_skill_demand, f"--curated {_STREAM}")
+    add("stream-online-spells", _stream_online_spells, f"--curated {_STREAM}")
+    add("stream-search-alerts", _stream_search_alerts, f"--curated --data {_STREAM}")
     query = add("query", _query, f"--data {_RESULT}")
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="see 'offerlens queries'")
     add("queries", _list_queries, "")

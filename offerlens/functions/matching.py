@@ -5,6 +5,7 @@ the length of the text and hardly on the number of terms.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from itertools import batched, groupby
 from os.path import commonprefix
@@ -12,7 +13,7 @@ from os.path import commonprefix
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from offerlens.functions.literals import constant
+from offerlens.functions.literals import look_up
 from offerlens.functions.text import WORD_CHARACTERS, or_empty
 
 _NEVER = "(?!)"
@@ -46,41 +47,37 @@ def contains_any(text: Column, terms: Iterable[str]) -> Column:
 def whole_words_found(text: Column, terms: Iterable[str]) -> Column:
     """The sorted terms that stand in the text with no letter, digit or underscore on either side.
 
-    Terms are judged independently: 'azure synapse' also yields 'azure' and 'synapse' if they are terms.
+    Terms are found independently: 'azure synapse' also yields 'azure' and 'synapse' if they are terms.
     """
     terms = set(terms)
+    # A lookahead consumes nothing, so a term that starts inside another is found too.
     pattern = f"[^{WORD_CHARACTERS}](?=({longest_of(terms)})(?![{WORD_CHARACTERS}]))"
     longest = F.regexp_extract_all(F.concat(F.lit(" "), or_empty(text)), F.lit(pattern), 1)
-    leading = {
-        term: [term[:end] for end, after in enumerate(term) if term[:end] in terms and re.match(r"\W", after)]
-        for term in terms
-    }
-    nested = {term: [*shorter, term] for term, shorter in leading.items() if shorter}
-    return _expand(longest, constant(nested, "MAP<STRING, ARRAY<STRING>>"), keep_unlisted=True)
+    word_ends = {term: [end.start() for end in re.finditer(r"\W|\Z", term)] for term in terms}
+    return _expand(longest, {term: terms.intersection(term[:end] for end in word_ends[term]) for term in terms})
 
 
-def labels_found(text: Column, keywords: Iterable[tuple[str, str | int]], label_type: str = "STRING") -> Column:
+def labels_found(text: Column, keywords: Iterable[tuple[str, str]]) -> Column:
     """The sorted labels of the (keyword, label) pairs whose keyword is in the text, even inside a word."""
-    labels: dict[str, set] = {}
+    labels = defaultdict(set)
     for keyword, label in keywords:
-        labels.setdefault(keyword, set()).add(label)
+        labels[keyword].add(label)
     longest = F.regexp_extract_all(text, F.lit(f"(?=({longest_of(labels)}))"), 1)
-    table = constant(_with_labels_of_prefixes(labels), f"MAP<STRING, ARRAY<{label_type}>>")
-    return F.coalesce(_expand(longest, table, keep_unlisted=False), F.array())
-
-
-def _with_labels_of_prefixes(labels: Mapping[str, set]) -> dict[str, list]:
-    return {
-        keyword: sorted({label for end in range(len(keyword) + 1) for label in labels.get(keyword[:end], ())})
+    with_prefixes = {
+        keyword: {label for end in range(len(keyword) + 1) for label in labels.get(keyword[:end], ())}
         for keyword in labels
     }
+    return F.coalesce(_expand(longest, with_prefixes), F.array())
 
 
-def _expand(longest: Column, table: Column, keep_unlisted: bool) -> Column:
-    """Only the longest term starting at a place is matched; the table adds what that match implies."""
+def _expand(matches: Column, meanings: Mapping[str, set[str]]) -> Column:
+    """The sorted union of what the matches mean.
+
+    Only the longest term starting at a place is matched, so a match also stands for the shorter ones there.
+    """
+    table = {term: sorted(meaning) for term, meaning in sorted(meanings.items()) if meaning != {term}}
 
-    def implied(term: Column) -> Column:
-        listed = F.try_element_at(table, term)
-        return F.coalesce(listed, F.array(term)) if keep_unlisted else listed
+    def meaning_of(term: Column) -> Column:
+        return F.coalesce(look_up(table, term, "ARRAY<STRING>"), F.array(term))
 
-    return F.sort_array(F.array_distinct(F.flatten(F.transform(F.array_distinct(longest), implied))))
+    return F.sort_array(F.array_distinct(F.flatten(F.transform(F.array_distinct(matches), meaning_of))))

@@ -5,8 +5,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Observation, SparkSession
 
 from offerlens.feeds import FEEDS
 from offerlens.operators.curation import dedup_cross_source, map_offers, with_skills
@@ -57,8 +56,7 @@ def curate_days(
     mapped = []
     for feed in FEEDS:
         offers = counted(raw.scan_raw(spark, raw_root, feed, days, arrays), read[feed.source])
-        intact = offers.where(F.col(feed.id_field).isNotNull())
-        mapped.append(counted(map_offers(intact, feed), normalized[feed.source]))
+        mapped.append(counted(map_offers(raw.drop_damaged(offers, feed), feed), normalized[feed.source]))
     # Tagging is the costly step, so only the survivors are tagged.
     jobs = with_skills(dedup_cross_source(stack(mapped)), terms)
     if keep_history:

@@ -38,15 +38,15 @@ def ingest_feed(
     """Replace the feed's snapshots of the days, by default all that the pages hold.
 
     A search with a bad page is reported and left out; the others go on. Each offer is stored whole.
-    The pages are scanned once to judge them and once to take their offers, so no body is ever shuffled.
+    The pages are scanned once to check them and once to take their offers, so no body is ever shuffled.
     """
     spark = pages.sparkSession
     pages, days = _pages_of_runs(pages, days)
-    judged, reports = ingestion.judge_pages(pages, feed), failure_reports(spark, raw_root, feed)
-    n_failed = reports.replace_days(ingestion.search_failures(judged), "json", days)
+    checked, reports = ingestion.check_pages(pages, feed), failure_reports(spark, raw_root, feed)
+    n_failed = reports.replace_days(ingestion.search_failures(checked), "json", days)
 
     # Spark knows the size of the stored report, and broadcasts it only if it is small.
-    sound = ingestion.drop_failed_searches(judged, reports.read("json", "source STRING, search_no BIGINT", days))
+    sound = ingestion.drop_failed_searches(checked, reports.read("json", "source STRING, search_no BIGINT", days))
     offers = ingestion.dedup_by_id(ingestion.wanted_arrivals(sound, feed, hosts))
     n_offers = raw.replace_raw_days(offers, raw_root, feed, days)
 

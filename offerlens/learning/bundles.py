@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from offerlens.operators.groups import stack
 from offerlens.operators.postings import postings_with_skills
-from offerlens.sources.workspace import materialize_counted
+from offerlens.sources.workspace import materialize, materialize_counted
 
 
 def skill_bundles(jobs: DataFrame, min_postings: int = 10, min_percent: float = 1) -> DataFrame:
     """Every set of two or more skills that enough postings ask for together, with their ``share``."""
-    baskets, n_postings = materialize_counted(postings_with_skills(jobs).select("skills"), "skill-baskets")
+    baskets = materialize(postings_with_skills(jobs).groupBy("skills").count(), "skill-baskets")
+    n_postings = baskets.agg(F.sum("count")).first()[0] or 0
     needed = max(min_postings, math.ceil(n_postings * min_percent / 100))
     return frequent_sets(baskets, needed).where(F.size("bundle") > 1).select(
         F.array_join("bundle", ",").alias("skills"),
@@ -23,20 +24,23 @@ def skill_bundles(jobs: DataFrame, min_postings: int = 10, min_percent: float =
 
 
 def frequent_sets(baskets: DataFrame, needed: int) -> DataFrame:
-    """Each ``bundle`` that at least ``needed`` of the sorted lists of ``skills`` contain, with ``n_postings``.
+    """Each ``bundle`` that at least ``needed`` postings ask for, with their number ``n_postings``.
 
-    Bundles grow by one skill per pass, and only frequent ones grow further. A pass is a scan and a count
-    with map-side aggregation. Unlike FP-growth, which builds a tree of all baskets with a given skill in one
+    A basket is a sorted list of ``skills`` with the ``count`` of the postings that have exactly these.
+
+    Bundles grow by one skill per pass, and only frequent ones grow further. A pass is a scan and a sum with
+    map-side aggregation. Unlike FP-growth, which builds a tree of all baskets with a given skill in one
     task, it needs no more memory when one skill is in most baskets.
     """
-    holders = baskets.select(F.array().cast("ARRAY<STRING>").alias("bundle"), F.col("skills").alias("later_skills"))
+    holders = baskets.withColumnRenamed("skills", "later_skills").withColumn("bundle", F.array().cast("ARRAY<STRING>"))
     by_size = []
     while True:
         grown = holders.select("*", F.posexplode("later_skills").alias("place", "skill")).select(
             F.concat("bundle", F.array("skill")).alias("bundle"),
             F.slice("later_skills", F.col("place") + 2, F.size("later_skills")).alias("later_skills"),
+            "count",
         )
-        counts = grown.groupBy("bundle").agg(F.count("*").alias("n_postings"))
+        counts = grown.groupBy("bundle").agg(F.sum("count").alias("n_postings"))
         frequent, n_found = materialize_counted(counts.where(F.col("n_postings") >= needed), "frequent-bundles")
         by_size.append(frequent)
         # A frequent bundle of k + 1 skills has k + 1 frequent parts of k skills.

@@ -29,22 +29,14 @@ def discover_skill_terms(
     known skill fills its contexts when the word itself does not, averaged over its mentions. Each distinct
     description counts once, and a word needs several contexts, so no template can promote one alone.
     """
-    terms = sorted(set(terms))
-    token = f"{longest_of(terms)}(?![{WORD_CHARACTERS}])|{_WORD}|[^{WHITE_SPACE}]"
-    texts = jobs.select("description_full").distinct()
-    tokens = F.regexp_extract_all(F.lower("description_full"), F.lit(token), 0)
-    masked = F.transform(tokens, lambda word: F.when(word.isin(terms), _KNOWN).otherwise(word))
-    slots = texts.select(F.explode(F.array(masked)).alias("tokens")).select("*", F.posexplode("tokens").alias("at", "term"))
-    before, after = (F.coalesce(F.get("tokens", F.col("at") + step), F.lit(_EDGE)) for step in (-1, 1))
-    uses = slots.groupBy(before.alias("before"), "term", after.alias("after")).agg(F.count("*").alias("n"))
-
+    uses = _uses_in_context(jobs.select("description_full").distinct(), sorted(set(terms)))
     totals = {"n_all": F.sum("n"), "n_known": F.sum(F.when(F.col("term") == _KNOWN, F.col("n")).otherwise(0))}
     # The added 1 keeps a context that was seen once or twice from counting as certain.
     skill_rate = F.col("n_known") / (F.col("n_all") - F.col("n") + 1)
     words = with_group_totals(uses, ["before", "after"], totals, spread_by=["term"]).groupBy("term").agg(
         F.sum("n").alias("n_mentions"),
         F.count_if(skill_rate >= min_score).alias("n_contexts"),
-        F.round(F.sum(F.col("n") * skill_rate) / F.sum("n"), 6).alias("score"),
+        F.round(F.try_divide(F.sum(F.col("n") * skill_rate), F.sum("n")), 6).alias("score"),
     )
     return words.where(
         F.col("term").rlike(r"^\p{L}.")
@@ -52,3 +44,14 @@ def discover_skill_terms(
         & (F.col("n_mentions") >= min_mentions)
         & (F.col("n_contexts") >= min_contexts)
     )
+
+
+def _uses_in_context(texts: DataFrame, terms: list[str]) -> DataFrame:
+    """How often (``n``) each ``term`` stands between two tokens. All known skills count as one token."""
+    token = f"{longest_of(terms)}(?![{WORD_CHARACTERS}])|{_WORD}|[^{WHITE_SPACE}]"
+    tokens = F.regexp_extract_all(F.lower("description_full"), F.lit(token), 0)
+    masked = F.transform(tokens, lambda word: F.when(word.isin(terms), _KNOWN).otherwise(word))
+    # A plain explode would make Spark test for empty lists first, and so split every text twice.
+    slots = texts.select(masked.alias("tokens")).select("tokens", F.posexplode_outer("tokens").alias("place", "term"))
+    before, after = (F.coalesce(F.get("tokens", F.col("place") + step), F.lit(_EDGE)) for step in (-1, 1))
+    return slots.groupBy(before.alias("before"), "term", after.alias("after")).agg(F.count("term").alias("n"))

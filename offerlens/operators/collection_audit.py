@@ -9,13 +9,13 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlens.feeds import Feed
+from offerlens.feeds import FT, Feed
 from offerlens.functions.literals import string_list
 from offerlens.functions.responses import in_country, page_offers, parse_offer
 from offerlens.functions.text import dedup_key, is_filled
-from offerlens.operators.curation import feed_rank, vacancy_fields
+from offerlens.operators.curation import vacancy_fields
 from offerlens.operators.groups import stack, with_group_totals
-from offerlens.operators.ingestion import ARRIVAL, DAILY_OFFER, SEARCH, Pages, judge_pages
+from offerlens.operators.ingestion import ARRIVAL, DAILY_OFFER, SEARCH, Pages, check_pages
 
 ALL_REGIONS = "all"
 _RUN = ("source", "run_date")
@@ -25,9 +25,9 @@ def _summarize(pages: Pages, **summaries: Callable[[Feed, Column], Column]) -> D
     """Each stored page with its fault (``reason``) and, in place of its body, summaries of its offer texts."""
 
     def summarized(feed: Feed, rows: DataFrame) -> DataFrame:
-        judged = judge_pages(rows, feed)
+        checked = check_pages(rows, feed)
         offers = F.when(F.col("reason").isNull(), page_offers(feed)).otherwise(F.array())
-        return judged.withColumns({name: summary(feed, offers) for name, summary in summaries.items()}).drop("body")
+        return checked.withColumns({name: summary(feed, offers) for name, summary in summaries.items()}).drop("body")
 
     return stack(summarized(feed, rows) for feed, rows in pages.items())
 
@@ -114,26 +114,35 @@ def audit_offer_arrivals(pages: Pages) -> DataFrame:
 
 
 def stage_counts(pages: Pages) -> DataFrame:
-    """Per run day, the offers collected, left by id, stacked and left by vacancy, with each feed's part."""
+    """Per run day, the offers collected, left by id, stacked and left by vacancy, with each feed's part.
 
-    def per_feed(stage: str, count: Column) -> dict[str, Column]:
-        return {f"{stage}_{feed.name}": F.when(F.col("source") == feed.source, count) for feed in pages}
-
-    def sums(counts: dict[str, Column | str]) -> list[Column]:
-        return [F.coalesce(F.sum(count), F.lit(0)).alias(name) for name, count in counts.items()]
-
-    # Rejected offers get no key, and so count at no stage after collection.
-    rejection, has_key = F.col("rejection"), F.col("dedup_key").isNotNull().cast("INT")
+    Arrivals are merged by id and then by vacancy, as in the daily run. Each merged row carries the counts of
+    the rows behind it, so one pass yields all stages.
+    """
+    is_wanted, is_collected = F.col("rejection").isNull(), F.coalesce(F.col("rejection") == "no_id", F.lit(True))
+    # An id whose arrivals were all rejected gets no key, and so counts at no stage after collection.
     offers = _arrivals(pages, keyed=True).groupBy(*DAILY_OFFER).agg(
-        F.count_if(rejection.isNull() | (rejection == "no_id")).alias("n_collected"),
-        F.min_by("dedup_key", F.when(rejection.isNull(), F.struct(*ARRIVAL))).alias("dedup_key"),
+        F.count_if(is_collected).alias("n_collected"),
+        F.min_by("dedup_key", F.when(is_wanted, F.struct(*ARRIVAL))).alias("dedup_key"),
+    )
+
+    is_ft, is_kept = F.col("source") == FT.source, F.col("dedup_key").isNotNull()
+    per_vacancy = {
+        "collected_ft": F.sum(F.when(is_ft, F.col("n_collected"))),
+        "collected_wttj": F.sum(F.when(~is_ft, F.col("n_collected"))),
+        "unique_ft": F.count_if(is_kept & is_ft),
+        "unique_wttj": F.count_if(is_kept & ~is_ft),
+        "stacked": F.count_if(is_kept),
+    }
+    vacancies = offers.groupBy("dedup_key", "run_date").agg(*(count.alias(name) for name, count in per_vacancy.items()))
+    counts = vacancies.groupBy("run_date").agg(
+        *(F.sum(name).alias(name) for name in per_vacancy),
+        F.count_if(is_kept).alias("deduplicated"),
+        F.count_if(F.col("unique_ft") > 0).alias("kept_ft"),
+        F.count_if(is_kept & (F.col("unique_ft") == 0)).alias("kept_wttj"),
     )
-    early = {**per_feed("collected", F.col("n_collected")), **per_feed("unique", has_key), "stacked": has_key}
-    vacancies = offers.groupBy("dedup_key", "run_date").agg(*sums(early), F.min_by("source", feed_rank()).alias("source"))
-    late = {"deduplicated": has_key, **per_feed("kept", has_key)}
-    run_days = stack(rows.select("run_date") for rows in pages.values())
-    every_day = vacancies.unionByName(run_days, allowMissingColumns=True).groupBy("run_date")
-    return every_day.agg(*sums({name: name for name in early}), *sums(late))
+    run_days = stack(rows.select("run_date") for rows in pages.values()).distinct()
+    return run_days.join(counts, "run_date", "left").fillna(0)
 
 
 def search_overlap(pages: Pages) -> DataFrame:

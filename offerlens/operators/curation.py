@@ -73,20 +73,28 @@ def _wttj_columns() -> dict[str, Column]:
     }
 
 
-def map_offers(raw: DataFrame, feed: Feed, **extra: Column) -> DataFrame:
-    """A feed's offers in the shared columns, untagged, plus any ``extra`` columns. What a feed lacks is null."""
+def _identity_columns(feed: Feed) -> dict[str, Column]:
     title, company, city = vacancy_fields(feed)
-    mapped = {
+    return {
         "job_id": F.col(feed.id_field),
         "source": F.lit(feed.source),
         "titre": title,
         "entreprise": company,
         "ville": city,
-        "description_full": description(feed),
         DAY: F.col("run_date"),
         "dedup_key": dedup_key(title, company, city),
-        **(_ft_columns() if feed == FT else _wttj_columns()),
     }
+
+
+def identify_offers(raw: DataFrame, feed: Feed, *kept: str) -> DataFrame:
+    """Just the shared columns that name each offer's posting, day and vacancy, plus the ``kept`` raw fields."""
+    return raw.select(*(column.alias(name) for name, column in _identity_columns(feed).items()), *kept)
+
+
+def map_offers(raw: DataFrame, feed: Feed, **extra: Column) -> DataFrame:
+    """A feed's offers in the shared columns, untagged, plus any ``extra`` columns. What a feed lacks is null."""
+    own_columns = _ft_columns() if feed == FT else _wttj_columns()
+    mapped = {**_identity_columns(feed), **own_columns, "description_full": description(feed)}
     shared = {
         name: mapped[name] if name in mapped else F.lit(None).cast(data_type)
         for name, data_type in JOB_FIELDS.items()
@@ -120,12 +128,8 @@ def latest_vacancies(offers: Offers, terms: Iterable[str] = SKILL_TERMS) -> Data
 
     A vacancy is listed on many days, so texts travel raw and only the chosen ones are cleaned and tagged.
     """
-
-    def keyed_texts(feed: Feed) -> DataFrame:
-        mapped = map_offers(offers[feed], feed, **{name: F.col(name) for name in feed.text_fields})
-        return mapped.select("dedup_key", DAY, *POSTING, *feed.text_fields)
-
-    texts = keyed_texts(FT).unionByName(keyed_texts(WTTJ), allowMissingColumns=True)
+    ft, wttj = (identify_offers(offers[feed], feed, *feed.text_fields) for feed in (FT, WTTJ))
+    texts = ft.unionByName(wttj, allowMissingColumns=True)
     latest = first_per_key(texts, ["dedup_key"], [-F.unix_date(DAY), feed_rank(), "job_id"])
     text = F.when(F.col("source") == FT.source, description(FT)).otherwise(description(WTTJ))
     return latest.select("dedup_key", tag_skills(text, terms).alias("skills_nlp"))

@@ -19,15 +19,15 @@ SEARCH = ("source", "search_no")
 DAILY_OFFER = ("job_id", "source", "run_date")
 
 
-def judge_pages(pages: DataFrame, feed: Feed) -> DataFrame:
+def check_pages(pages: DataFrame, feed: Feed) -> DataFrame:
     """Add each page's ``source`` and the ``reason`` why it is bad, null for a sound page."""
     return pages.withColumns({"source": F.lit(feed.source), "reason": page_fault(feed)})
 
 
-def search_failures(judged_pages: DataFrame) -> DataFrame:
+def search_failures(checked_pages: DataFrame) -> DataFrame:
     """Each search with a bad page, described by the first one, once for every run day that it has pages on."""
     fault = F.when(F.col("reason").isNotNull(), F.struct("page_no", "role", "region_code", "status", "reason"))
-    searches = judged_pages.groupBy(*SEARCH).agg(F.min(fault).alias("fault"), F.collect_set("run_date").alias("days"))
+    searches = checked_pages.groupBy(*SEARCH).agg(F.min(fault).alias("fault"), F.collect_set("run_date").alias("days"))
     return searches.where(F.col("fault").isNotNull()).select(*SEARCH, "fault.*", F.explode("days").alias("run_date"))
 
 

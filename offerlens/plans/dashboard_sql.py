@@ -74,7 +74,7 @@ FROM {with_regions("jobs")} WHERE {" AND ".join(EARLY_CAREER_FILTERS.values())}
 
 EARLY_CAREER_FUNNEL = f"""
 WITH {LABELLED_JOBS},
-judged AS (
+checked AS (
     SELECT date_partition,
         list_transform([{", ".join(EARLY_CAREER_FILTERS.values())}], lambda passed: passed IS TRUE) AS passes
     FROM {with_regions("jobs")}
@@ -82,7 +82,7 @@ judged AS (
 SELECT date_partition, step::INTEGER AS step, {list(EARLY_CAREER_FILTERS)}[step] AS filter_name, count(*) AS n_rows,
     count(*) FILTER (passes[step]) AS n_alone, count(*) FILTER (list_bool_and(passes[:step])) AS n_so_far,
     count(*) FILTER (list_bool_and(passes[:step - 1] || passes[step + 1:])) AS n_without
-FROM judged, range(1, 7) AS steps (step) GROUP BY date_partition, step
+FROM checked, range(1, 7) AS steps (step) GROUP BY date_partition, step
 """
 
 OVERVIEW = f"""

@@ -4,7 +4,7 @@ from offerlens.plans.shared_sql import normalized
 
 # ``landed``: each distinct page with its fault and offers. ``arrivals``: each offer with its fate.
 ARRIVALS = """
-judged AS (
+checked AS (
     SELECT *, source = 'france-travail' AND status = 204 AS no_content,
         CASE
             WHEN status IS NULL THEN 'no_response'
@@ -23,7 +23,7 @@ landed AS MATERIALIZED (
             WHEN source = 'wttj' THEN json_extract(body, '$.hits[*]')
             ELSE json_extract(body, '$.resultats[*]')
         END AS offers
-    FROM judged
+    FROM checked
 ),
 flattened AS (
     SELECT *, offer ->> if(source = 'wttj', 'objectID', 'id') AS job_id,

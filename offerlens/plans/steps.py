@@ -23,8 +23,8 @@ _ARRIVED_OFFER = ("source", "run_date", "job_id", *ingestion.ARRIVAL, "title")
 
 
 def _flattened(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    judged = ingestion.judge_pages(DataFolder(spark, data_dir).pages()[feed], feed)
-    return ingestion.flatten_pages(judged.where(F.col("reason").isNull()), feed)
+    checked = ingestion.check_pages(DataFolder(spark, data_dir).pages()[feed], feed)
+    return ingestion.flatten_pages(checked.where(F.col("reason").isNull()), feed)
 
 
 def flatten_ft_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +43,9 @@ def filter_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pages_of_sound_searches(spark: SparkSession, data_dir: str) -> ingestion.Pages:
-    judged = {feed: ingestion.judge_pages(pages, feed) for feed, pages in DataFolder(spark, data_dir).pages().items()}
+    checked = {feed: ingestion.check_pages(pages, feed) for feed, pages in DataFolder(spark, data_dir).pages().items()}
     return {
-        feed: ingestion.drop_failed_searches(pages, ingestion.search_failures(pages)) for feed, pages in judged.items()
+        feed: ingestion.drop_failed_searches(pages, ingestion.search_failures(pages)) for feed, pages in checked.items()
     }
 
 

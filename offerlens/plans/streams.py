@@ -1,5 +1,7 @@
 """The streaming jobs run over a replay of the stored tables. Each result is the table the job ends with."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlens.feeds import FEEDS, Feed
@@ -15,9 +17,12 @@ from offerlens.streaming.inputs import replay
 from offerlens.streaming.monitoring import OnlineSpells, SearchAlerts, SkillDemand
 
 
-def _replay_feeds(data: DataFolder, kind: str) -> dict[Feed, DataFrame]:
+def _replay_feeds(
+    data: DataFolder, kind: str, columns: Callable[[Feed], Sequence[str]] = lambda feed: ["*"]
+) -> dict[Feed, DataFrame]:
     """Each feed's table of 'pages' or 'offers' as a stream."""
-    return dict(zip(FEEDS, side_by_side(data.spark, lambda feed: replay(data, f"{feed.name}_{kind}"), FEEDS)))
+    streams = side_by_side(data.spark, lambda feed: replay(data, f"{feed.name}_{kind}", columns(feed)), FEEDS)
+    return dict(zip(FEEDS, streams))
 
 
 def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +48,7 @@ def stream_curate(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_cross_feed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offers of the two feeds that describe the same vacancy, paired as they land."""
     job = CrossFeedMatches(spark, new_folder(spark, "cross-feed-matches"))
-    return job.catch_up(_replay_feeds(DataFolder(spark, data_dir), "offers"))
+    return job.catch_up(_replay_feeds(DataFolder(spark, data_dir), "offers", job.input_columns))
 
 
 def stream_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ FROM mapped JOIN labelled USING (source, job_id, date_partition) WHERE label <>
 
 ROLE_RULE_ACCURACY = f"""
 WITH {LABELLED_JOBS},
-judged AS (
+checked AS (
     SELECT role_labels.role_class AS label, posting.role_class AS ruled
     FROM {with_role("postings")} posting JOIN role_labels USING (source, job_id)
 )
@@ -25,7 +25,7 @@ SELECT role_class, count(*) FILTER (label = role_class) AS n_labelled,
     count(*) FILTER (ruled = role_class) AS n_ruled,
     count(*) FILTER (label = role_class AND ruled = role_class) AS n_agreed,
     n_agreed / nullif(n_ruled, 0) AS precision, n_agreed / nullif(n_labelled, 0) AS recall
-FROM (SELECT DISTINCT unnest([label, ruled]) AS role_class FROM judged), judged GROUP BY role_class
+FROM (SELECT DISTINCT unnest([label, ruled]) AS role_class FROM checked), checked GROUP BY role_class
 """
 
 UNRESOLVED_PLACES = f"""

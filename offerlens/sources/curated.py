@@ -43,5 +43,7 @@ def scan_history(spark: SparkSession, folder: str, days: Iterable[date] | None =
 
 
 def scan_curated(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
-    """One day, by default the latest."""
+    """One day, by default the latest. A missing folder is an error, so a wrong path does not read as empty."""
+    if not files.exists(spark, folder):
+        raise FileNotFoundError(f"There is no curated table in {folder}")
     return scan_history(spark, folder, [day] if day else curated_days(spark, folder).days()[-1:])

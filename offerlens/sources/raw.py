@@ -10,7 +10,8 @@ from offerlens.feeds import FEEDS, Feed
 from offerlens.sources import files
 from offerlens.sources.days import DayFolders
 
-OFFERS_PER_ARRAY_FILE = 5_000
+# An array file is built in memory, and a task builds many at a time.
+OFFERS_PER_ARRAY_FILE = 1_000
 
 
 def snapshots(spark: SparkSession, root: str, feed: Feed) -> DayFolders:
@@ -36,6 +37,11 @@ def scan_raw(
     return offers.withColumnRenamed("date", "run_date")
 
 
+def drop_damaged(offers: DataFrame, feed: Feed) -> DataFrame:
+    """The rows that were read from intact lines. Every landed offer has an id, so one without is damaged."""
+    return offers.where(F.col(feed.id_field).isNotNull())
+
+
 def scan_whole_offers(
     spark: SparkSession, root: str, feed: Feed, days: Iterable[date] | None = None
 ) -> DataFrame:

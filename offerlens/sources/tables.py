@@ -1,14 +1,17 @@
 """A data folder: the input tables, each a Parquet file or folder named ``<table>.parquet``."""
 
-from collections.abc import Iterable
+import logging
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from offerlens import schemas
+from offerlens import schemas, vocabulary
 from offerlens.feeds import FEEDS, FT, WTTJ, Feed
 from offerlens.sources import files
-from offerlens.vocabulary import Region, RoleRule
+from offerlens.vocabulary import Region, RoleRule, SearchRole
+
+log = logging.getLogger(__name__)
 
 SCHEMAS = {
     "ft_pages": schemas.PAGE,
@@ -38,8 +41,8 @@ def collect_word_list(rows: DataFrame, name: str) -> list[Row]:
     return fetched
 
 
-def _present(keywords: list[str | None] | None) -> tuple[str, ...]:
-    return tuple(keyword for keyword in keywords or () if keyword is not None)
+def _keywords(row: Row) -> tuple[str, ...]:
+    return tuple(keyword for keyword in row.keywords or () if keyword is not None)
 
 
 @dataclass(frozen=True)
@@ -69,28 +72,34 @@ class DataFolder:
         """The curated history: one row per posting and run day."""
         return self.table("curated_jobs")
 
-    def skill_terms(self) -> list[str]:
+    def skill_terms(self) -> Sequence[str]:
         """The skills to look for."""
-        return [row.term for row in self._word_list("skill_terms")]
+        return self._word_list("skill_terms", lambda row: row.term, vocabulary.SKILL_TERMS)
 
-    def role_rules(self) -> list[RoleRule]:
+    def role_rules(self) -> Sequence[RoleRule]:
         """The title rules."""
-        rows = self._word_list("role_rules")
-        return [RoleRule(row.rule_no, row.role_class, _present(row.keywords)) for row in rows]
+        return self._word_list(
+            "role_rules", lambda row: RoleRule(row.rule_no, row.role_class, _keywords(row)), vocabulary.ROLE_RULES
+        )
 
-    def regions(self) -> list[Region]:
+    def regions(self) -> Sequence[Region]:
         """The regions that are searched and filtered by."""
-        rows = self._word_list("search_regions")
-        return [Region(row.region_code, row.region_name, _present(row.keywords)) for row in rows]
+        return self._word_list(
+            "search_regions", lambda row: Region(row.region_code, row.region_name, _keywords(row)), vocabulary.REGIONS
+        )
 
     def search_roles(self) -> dict[Feed, list[str]]:
         """The roles collected, as each feed's searches spell them."""
-        rows = self._word_list("search_roles")
-        return {FT: [row.ft_role for row in rows], WTTJ: [row.role for row in rows]}
+        roles = self._word_list("search_roles", lambda row: SearchRole(*row), vocabulary.SEARCH_ROLES)
+        return {FT: [role.ft_role for role in roles], WTTJ: [role.role for role in roles]}
 
     def tracked_roles(self) -> list[str]:
         """The roles collected, as reports spell them."""
         return self.search_roles()[WTTJ]
 
-    def _word_list(self, name: str) -> list[Row]:
-        return collect_word_list(self.table(name), name)
+    def _word_list(self, name: str, entry: Callable[[Row], object], built_in: Sequence) -> Sequence:
+        """The folder's own list, or the built-in one if it has none. A missing folder is an error."""
+        if not files.exists(self.spark, self.path(name)) and files.exists(self.spark, self.root):
+            log.info("%s has no %s; using the built-in list", self.root, name)
+            return built_in
+        return [entry(row) for row in collect_word_list(self.table(name), name)]

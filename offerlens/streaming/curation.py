@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from offerlens.feeds import FT, WTTJ, Feed
 from offerlens.functions.text import is_blank
-from offerlens.operators.curation import Offers, dedup_cross_source, union_sources, with_skills
-from offerlens.operators.groups import with_group_totals
+from offerlens.operators.curation import Offers, dedup_cross_source, identify_offers, union_sources, with_skills
+from offerlens.operators.groups import stack, with_group_totals
 from offerlens.schemas import DAY, JOB, POSTING
 from offerlens.sources.curated import scan_history, write_curated
 from offerlens.sources.versions import VERSION
@@ -60,8 +60,14 @@ class CrossFeedMatches(StreamingJob):
         )
         self._matches = self.versions("matches", "dedup_key STRING, ft_id STRING, wttj_id STRING")
 
+    @staticmethod
+    def input_columns(feed: Feed) -> tuple[str, ...]:
+        """The fields of a feed's offers that the job reads."""
+        return "run_date", feed.id_field, feed.title_field, feed.company_field, feed.place_field
+
     def transform(self, source: Offers) -> DataFrame:
-        named = union_sources(source).where(~is_blank(F.col("titre")) & ~is_blank(F.col("entreprise")))
+        offers = stack(identify_offers(raw, feed) for feed, raw in source.items())
+        named = offers.where(~is_blank(F.col("titre")) & ~is_blank(F.col("entreprise")))
         return named.select("dedup_key", *POSTING, DAY)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:

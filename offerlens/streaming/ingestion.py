@@ -10,7 +10,8 @@ from offerlens.operators.groups import stack
 from offerlens.operators.ingestion import SEARCH, Pages
 from offerlens.sources.days import DayFolders, distinct_days
 from offerlens.streaming.journal import BATCH, Journal
-from offerlens.streaming.runner import StreamingJob, add_to_totals, first_sightings
+from offerlens.streaming.runner import StreamingJob, add_to_totals
+from offerlens.streaming.state import first_sightings
 
 TOO_MANY_REQUESTS = 429
 
@@ -39,8 +40,8 @@ class PageIngestion(StreamingJob):
     def transform(self, source: Pages) -> DataFrame:
         """A row for each arrival of an offer, and one with the ``reason`` for each bad page."""
         arrivals = stack(ingestion.wanted_arrivals(pages, feed, self._hosts) for feed, pages in source.items())
-        judged = stack(ingestion.judge_pages(pages, feed) for feed, pages in source.items())
-        bad_pages = judged.where(F.col("reason").isNotNull()).select(*SEARCH, "run_date", "reason")
+        checked = stack(ingestion.check_pages(pages, feed) for feed, pages in source.items())
+        bad_pages = checked.where(F.col("reason").isNotNull()).select(*SEARCH, "run_date", "reason")
         return arrivals.unionByName(bad_pages, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:

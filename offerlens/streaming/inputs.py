@@ -6,15 +6,45 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerlens.feeds import FEEDS, Feed
+from offerlens.schemas import DAY, JOB_FIELDS, PAGE, ddl
+from offerlens.sources import raw
 from offerlens.sources.tables import SCHEMAS, DataFolder
 from offerlens.sources.workspace import new_folder
 
 REPLAY_BATCHES = 3
 
+# A rerun replaces a day's files. One that a stream had listed but not read is then gone, and its rows come
+# again in the new files.
+_REPLACEABLE = {"ignoreMissingFiles": "true"}
 
-def watch_folder(spark: SparkSession, folder: str, schema, files_per_batch: int = 1_000) -> DataFrame:
-    """The rows of the Parquet files that are in a folder or land there later."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
+
+def watch_folder(spark: SparkSession, folder: str, schema, files_per_batch: int = 1_000, **options: str) -> DataFrame:
+    """The rows of the files, by default Parquet, that are in a folder or land there later."""
+    reader = spark.readStream.format("parquet").schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.load(str(folder), **options)
+
+
+def watch_pages(data: DataFolder) -> dict[Feed, DataFrame]:
+    """Each feed's pages, as collectors add files to its table."""
+    return {feed: watch_folder(data.spark, data.path(f"{feed.name}_pages"), PAGE) for feed in FEEDS}
+
+
+def watch_raw_zone(spark: SparkSession, root: str) -> dict[Feed, DataFrame]:
+    """Each feed's offers with their ``run_date``, as ingestion lands snapshots."""
+
+    def offers(feed: Feed) -> DataFrame:
+        folder, schema = raw.snapshots(spark, root, feed).root, f"{feed.schema()}, date DATE"
+        return watch_folder(spark, folder, schema, format="json", **_REPLACEABLE).withColumnRenamed("date", "run_date")
+
+    return {feed: raw.drop_damaged(offers(feed), feed) for feed in FEEDS}
+
+
+def watch_curated(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of a curated table, as days are added to it."""
+    # Spark puts the partition column last, also if the first day folder appears after the start.
+    stored = {name: data_type for name, data_type in JOB_FIELDS.items() if name != DAY}
+    return watch_folder(spark, folder, f"{ddl(stored)}, {DAY} DATE", **_REPLACEABLE).select(*JOB_FIELDS)
 
 
 def replay(data: DataFolder, name: str, columns: Sequence[str] = ("*",), batches: int = REPLAY_BATCHES) -> DataFrame:

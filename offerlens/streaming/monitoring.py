@@ -11,8 +11,9 @@ from offerlens.operators import spells
 from offerlens.operators.saved_searches import SavedSearches
 from offerlens.schemas import DAY, POSTING
 from offerlens.sources.versions import VERSION
-from offerlens.streaming.journal import BATCH, Journal
-from offerlens.streaming.runner import StreamingJob, add_to_totals, first_sightings
+from offerlens.streaming.journal import Journal
+from offerlens.streaming.runner import StreamingJob, add_to_totals
+from offerlens.streaming.state import first_sightings, new_editions
 
 
 class SkillDemand(StreamingJob):
@@ -31,24 +32,22 @@ class SkillDemand(StreamingJob):
 
     def transform(self, source: DataFrame) -> DataFrame:
         dated = source.where(F.col("date_publication").isNotNull())
-        editions = dated.select(*POSTING, "date_publication", skill_set().alias("skills")).dropDuplicates()
-        editions = editions.withColumn("batch_time", F.current_timestamp())
-        edition = F.struct("date_publication", "skills", "batch_time")
-        changed = editions.groupBy("job_id", "source").agg(F.collect_list(edition).alias("editions"))
-        changed = changed.withColumn("this_batch_time", F.current_timestamp())
-        skills = changed.withColumn("skill", F.explode(F.array_distinct(F.flatten("editions.skills"))))
-        gained = F.array_except(self._window_ends(this_batch=True), self._window_ends(this_batch=False))
-        return skills.select(F.explode(gained).alias("window_end"), "skill", F.lit(1).alias("n_postings"))
-
-    def _window_ends(self, this_batch: bool) -> Column:
-        """The windows in which the skill is counted through the editions of this batch, or of earlier ones."""
-
-        def counts(edition: Column) -> Column:
-            is_current = edition["batch_time"] == F.col("this_batch_time")
-            return (is_current == this_batch) & F.array_contains(edition["skills"], F.col("skill"))
-
-        published = F.filter("editions", counts)["date_publication"]
-        return F.flatten(F.transform(published, lambda day: F.sequence(day, F.date_add(day, self._window_days - 1))))
+        postings = new_editions(dated.select(*POSTING, "date_publication", skill_set().alias("skills")), POSTING)
+        skills = postings.withColumn("skill", F.explode(F.array_distinct(F.flatten("new.skills"))))
+        gained = F.array_except(self._window_ends("new"), self._window_ends("earlier"))
+        return skills.withColumn("day_no", F.explode(gained)).select(
+            F.date_from_unix_date("day_no").alias("window_end"), "skill", F.lit(1).alias("n_postings")
+        )
+
+    def _window_ends(self, editions: str) -> Column:
+        """The last days, as day numbers, of the windows in which these editions count for the ``skill``."""
+
+        def ends(edition: Column) -> Column:
+            published = F.unix_date(edition["date_publication"])
+            return F.sequence(published, published + self._window_days - 1)
+
+        with_skill = F.filter(editions, lambda edition: F.array_contains(edition["skills"], F.col("skill")))
+        return F.flatten(F.transform(with_skill, ends))
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         add_to_totals(self._totals, batch, ["window_end", "skill"], batch_no)

@@ -1,4 +1,4 @@
-"""What the streaming jobs share: how they start, and how they recognise rows they have not seen before.
+"""What the streaming jobs share: how they start, store their batches and resume.
 
 No job has a watermark, because collectors deliver days or months late and no row may be dropped. State
 therefore grows with history; it is kept in RocksDB or in Parquet tables, never on the heap.
@@ -37,7 +37,7 @@ class StreamingJob(ABC):
 
     @abstractmethod
     def transform(self, source) -> DataFrame:
-        """The streaming part of the job."""
+        """The streaming part of the job. ``source`` is a stream, or for pages and offers one per feed."""
 
     @abstractmethod
     def store(self, batch: DataFrame, batch_no: int) -> None:
@@ -81,20 +81,6 @@ def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row for each key, in the batch in which the key first occurs. For update mode.
-
-    Unlike a streaming ``dropDuplicates``, an aggregate combines rows before the shuffle, so a key with very
-    many copies does not flood one task. A key is new if all its rows carry the time of the same batch.
-    """
-    others = [name for name in stream.columns if name not in keys]
-    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys).agg(
-        (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"),
-        *([F.min(F.struct(*others)).alias("_row")] if others else []),
-    )
-    return seen.where("_is_new").select(*(name if name in keys else f"_row.{name}" for name in stream.columns))
-
-
 def add_to_totals(totals: Versions, increments: DataFrame, keys: Sequence[str], batch_no: int) -> None:
     """Store the sums of the previous batch's totals and this batch's increments."""
     sums = [F.sum(name).alias(name) for name in increments.columns if name not in keys]

@@ -19,6 +19,23 @@ class Region(NamedTuple):
     keywords: tuple[str, ...]
 
 
+class SearchRole(NamedTuple):
+    """A role that is collected, as WTTJ and the reports spell it and as FT's searches do."""
+
+    role: str
+    ft_role: str
+
+
+# The roles collected. FT is searched without accents.
+SEARCH_ROLES = tuple(
+    SearchRole(role, role.replace("é", "e"))
+    for role in (
+        "Data Engineer", "Analytics Engineer", "Data Analyst", "Data Scientist", "Machine Learning Engineer", "MLOps",
+        "Business Analyst", "Product Owner", "Chef de projet IT", "Développeur Full Stack", "Développeur Backend",
+        "Cloud Engineer", "DevOps", "Consultant Data", "QA Engineer", "Security Engineer",
+    )
+)
+
 # The skills looked for in descriptions, in alphabetical order.
 SKILL_TERMS = (
     "agile", "airflow", "ansible", "api", "athena", "aws", "azure", "azure synapse", "bash", "bigquery",

@@ -192,7 +192,7 @@ def _awkward_jobs(rng: random.Random) -> list[dict]:
             "salaire_max": pick(salaries), "salaire_periode": pick([None, "annuel"]),
             "secteur": pick([None, "", "Non renseigné", "Tech"]), "description_full": pick(TEXTS[:-1]),
             "taille_entreprise": pick([None, "", "199", "200", " +5001\t", "5000", "-3", "1e4", "9" * 30, "1 à 9"]),
-            "date_publication": pick([None, date(1969, 12, 28), *(day(on) for on in (-84, -83, -24, -9, -2, 4, 5, 30))]),
+            "date_publication": pick([None, date(1969, 12, 28), *map(day, (-84, -83, -24, -9, -2, 4, 5, 30))]),
             "url_publique": pick([None, "", 'https://wttj.example/?a=1&b="2"']),
             "skills_nlp": pick([["python", "sql", "spark"], rng.choices(TAGS, k=rng.randint(0, 7))]),
             "dedup_key": key(pick([0, rng.randrange(400), rng.randrange(400)])),

@@ -4,11 +4,13 @@ import json
 from itertools import count
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from offerlens.cli import main
-from offerlens.plans import dashboard_sql, ingestion
-from offerlens.sources.tables import SCHEMAS, DataFolder
-from tests.helpers import assert_matches_sql
+from offerlens.plans import dashboard_sql, ingestion, streams_sql
+from offerlens.sources.days import distinct_days
+from offerlens.sources.tables import DataFolder
+from tests.helpers import assert_matches_sql, bag
 
 
 @pytest.fixture
@@ -68,9 +70,37 @@ def test_queries_are_listed_with_their_purpose(capsys):
     assert listed["top_skills"] == "Each day's fifteen skills most in demand."
 
 
-@pytest.mark.parametrize("job", ["feed-health", "curate", "search-alerts"])
-def test_a_stream_over_landing_folders(spark, awkward_data, tmp_path, table, job):
-    data, landing = DataFolder(spark, awkward_data), DataFolder(spark, str(tmp_path / "landing"))
-    for name in SCHEMAS:
-        data.table(name).write.parquet(landing.path(name))
-    assert not table("stream", job, "--data", landing.root, "--folder", tmp_path / "job").isEmpty()
+def test_streams_follow_what_the_batch_jobs_write(spark, sample_data, tmp_path, report, table):
+    given, lake = DataFolder(spark, sample_data), DataFolder(spark, str(tmp_path / "lake"))
+    for name in ("ft_pages", "wttj_pages", "saved_searches"):
+        given.table(name).write.parquet(lake.path(name))
+    data, raw, curated = ("--data", lake.root), ("--raw", tmp_path / "raw"), ("--curated", lake.path("curated_jobs"))
+
+    def stream(job: str, *inputs):
+        return table(f"stream-{job}", *inputs, "--folder", tmp_path / job)
+
+    for run_day in distinct_days(lake.table("ft_pages"), "run_date"):
+        report("daily-run", *data, *raw, *curated, "--run-day", run_day, "--table", "lake_jobs")
+        streamed, spells = stream("curate", *raw), stream("online-spells", *curated)
+    jobs = lake.jobs()
+    assert bag(streamed) == bag(jobs.select(streamed.columns))
+    assert bag(spells.select("dedup_key", "days_seen")) == bag(jobs.groupBy("dedup_key").count())
+    assert_matches_sql(stream("feed-health", *data), streams_sql.FEED_HEALTH, sample_data)
+    assert not stream("search-alerts", *curated, *data).isEmpty()
+
+
+def test_a_folder_without_word_lists_gets_the_built_in_ones(spark, sample_data, tmp_path):
+    given, bare = DataFolder(spark, sample_data), DataFolder(spark, str(tmp_path))
+    assert sorted(bare.skill_terms()) == sorted(given.skill_terms())
+    assert sorted(zip(*bare.search_roles().values())) == sorted(zip(*given.search_roles().values()))
+    for word_list in (DataFolder.role_rules, DataFolder.regions):
+        assert {entry[:2]: set(entry.keywords) for entry in word_list(bare)} == {
+            entry[:2]: set(entry.keywords) for entry in word_list(given)
+        }
+
+
+def test_a_wrong_path_is_an_error_and_not_an_empty_report(tmp_path, table):
+    with pytest.raises(FileNotFoundError):
+        table("overview", "--curated", tmp_path / "missing")
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        table("overview", "--curated", tmp_path, "--word-lists", tmp_path / "missing")

@@ -204,7 +204,8 @@ def test_a_place_can_match_several_regions(spark):
 
 
 def test_plausible_salaries_exclude_the_bounds(spark):
-    check(spark, labels.plausible_salary(), "salaire_min INT", {15000: None, 15001: 15001, 199999: 199999, 200000: None})
+    cases = {15000: None, 15001: 15001, 199999: 199999, 200000: None}
+    check(spark, labels.plausible_salary(), "salaire_min INT", cases)
 
 
 def test_new_postings_include_future_dates(spark):

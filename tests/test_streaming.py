@@ -158,7 +158,8 @@ def test_a_posting_whose_date_moves_counts_once_per_window(spark, landing, folde
 
 
 def test_a_table_of_many_files_is_replayed_in_place(spark, awkward_data, tmp_path, folder):
-    DataFolder(spark, awkward_data).jobs().write.partitionBy("date_partition").parquet(f"{tmp_path}/curated_jobs.parquet")
+    jobs = DataFolder(spark, awkward_data).jobs()
+    jobs.write.partitionBy("date_partition").parquet(f"{tmp_path}/curated_jobs.parquet")
     settings = spark.conf.getAll
     spells = OnlineSpells(spark, folder)
     query = spells.start(replay(DataFolder(spark, str(tmp_path)), "curated_jobs"))
