@@ -13,10 +13,12 @@ from offerlens.feeds import FEEDS, Feed, Hosts
 from offerlens.functions.filters import Filters
 from offerlens.jobs import convert, curate, daily, ingest, retag, summaries
 from offerlens.jobs.postings_table import PostingsTable
+from offerlens.learning import roles
 from offerlens.operators.dashboard import Dashboard
 from offerlens.operators.saved_searches import SavedSearches
 from offerlens.operators.search import search_jobs
 from offerlens.plans.directory import named_queries
+from offerlens.schemas import DAY, POSTING
 from offerlens.session import build_session
 from offerlens.sources import catalog, curated
 from offerlens.sources.tables import DataFolder
@@ -29,17 +31,18 @@ from offerlens.vocabulary import REGIONS, ROLE_RULES, SKILL_TERMS
 
 Arguments = argparse.Namespace
 
-_DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+_DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _OPTIONS = {
     "--data": {"required": True, "help": "data folder, with each input table as <table>.parquet"},
     "--raw": {"required": True, "help": "root of the raw zone"},
     "--curated": {"required": True, "help": "folder of the curated table"},
     "--table": {"required": True, "help": "name of the curated table in the catalog"},
     "--folder": {"required": True, "help": "folder in which this job keeps its result"},
-    "--run-day": {**_DAY, "help": "by default today in UTC"},
-    "--day": {**_DAY, "help": "a stored run day, by default the latest"},
-    "--first-day": {**_DAY, "default": date.min},
-    "--last-day": {**_DAY, "default": date.max},
+    "--model": {"required": True, "help": "folder of the role model"},
+    "--run-day": {**_DATE, "help": "by default today in UTC"},
+    "--day": {**_DATE, "help": "a stored run day, by default the latest"},
+    "--first-day": {**_DATE, "default": date.min},
+    "--last-day": {**_DATE, "default": date.max},
     "--word-lists": {"help": "data folder whose word lists replace the built-in ones"},
     "--arrays": {"action": "store_true", "help": "the raw files are JSON arrays, not JSON lines"},
     "--keep-run-day-only": {"action": "store_true", "help": "drop all other days from the curated table"},
@@ -51,7 +54,7 @@ _OPTIONS = {
     "--days": {"type": int, "help": "greatest age in days"},
     "--bands": {"nargs": "+", "help": "experience bands, such as 'Junior (0-2 ans)'"},
     "--regions": {"nargs": "+", "help": "region names"},
-    "--as-of": {**_DAY, "help": "the day from which ages count, by default the run day"},
+    "--as-of": {**_DATE, "help": "the day from which ages count, by default the run day"},
     "--page": {"type": int, "default": 1},
     "--page-size": {"type": int, "default": 25},
     "--points": {"help": "new folder for the points of the pay-against-experience plot"},
@@ -95,8 +98,7 @@ def _dashboard(spark: SparkSession, args: Arguments) -> Dashboard:
 
 def _ingest(spark: SparkSession, args: Arguments):
     """Land one day's raw snapshots from the landed pages."""
-    pages = DataFolder(spark, args.data).pages()
-    return [ingest.ingest_feed(pages[feed], feed, args.raw, [_run_day(args)], _hosts(args))[0] for feed in FEEDS]
+    return ingest.ingest_feeds(spark, DataFolder(spark, args.data).pages(), args.raw, [_run_day(args)], _hosts(args))
 
 
 def _curate(spark: SparkSession, args: Arguments):
@@ -149,6 +151,19 @@ def _retag(spark: SparkSession, args: Arguments):
     return retag.retag_history(curated.scan_history(spark, args.curated), args.folder, _terms(spark, args))
 
 
+def _train_roles(spark: SparkSession, args: Arguments):
+    """Learn roles from the data folder's labelled postings, and store the model in a new folder."""
+    data = DataFolder(spark, args.data)
+    learnt = roles.learn_role_classifier(data.jobs(), data.table("role_labels"), args.model)
+    return {"n_test": learnt.n_test, "accuracy": learnt.accuracy}
+
+
+def _predict_roles(spark: SparkSession, args: Arguments):
+    """Classify one curated day with a stored role model."""
+    jobs = curated.scan_curated(spark, args.curated, args.day)
+    return roles.predict_roles(jobs, args.model).select(DAY, *POSTING, "titre", "predicted")
+
+
 def _search(spark: SparkSession, args: Arguments):
     """List a day's postings that pass the filters, newest first."""
     jobs = curated.scan_curated(spark, args.curated, args.day)
@@ -248,6 +263,8 @@ def _parser() -> argparse.ArgumentParser:
     add("merge-postings", _merge_postings, "--curated --folder --day")
     add("summarize", _summarize, f"--curated --folder --day {_RESULT}")
     add("retag", _retag, f"--curated --folder --word-lists {_RESULT}")
+    add("train-roles", _train_roles, "--data --model")
+    add("predict-roles", _predict_roles, f"--curated --model --day {_RESULT}")
     add("search", _search, _VIEW)
     add("overview", _overview, _VIEW)
     add("listing", _listing, f"{_VIEW} --page --page-size {_HOSTS}")

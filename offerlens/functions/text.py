@@ -12,7 +12,7 @@ WORD_CHARACTERS = r"\p{L}\p{N}_"
 
 # A tag is '<', anything but '>', then '>'. The pattern also takes the text since the previous tag, which
 # anchors it: a text full of unclosed '<' is scanned once instead of once per '<'.
-_TEXT_THEN_TAG = r"\G((?:[^<]++|<>)*+)<[^>]++>"
+_TEXT_THEN_TAG = r"\G((?:(?>[^<]+)|<>)*+)<(?>[^>]+)>"
 _NAMED_ENTITY = r"&[a-zA-Z]++;"
 _ACCENTED_LATIN = range(0x00C0, 0x1F00)
 _LEGAL_FORM = r" (?:sa|sas|sasu|sarl)\z"

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import Observation, SparkSession
 
@@ -52,7 +53,8 @@ def curate_days(
     if missing := set(days).difference(raw.landed_days(spark, raw_root)):
         raise FileNotFoundError(f"No feed has a snapshot of {min(missing)} in {raw_root}")
 
-    read, normalized = ({feed.source: Observation() for feed in FEEDS} for _ in range(2))
+    read = {feed.source: Observation() for feed in FEEDS}
+    normalized = {feed.source: Observation() for feed in FEEDS}
     mapped = []
     for feed in FEEDS:
         offers = counted(raw.scan_raw(spark, raw_root, feed, days, arrays), read[feed.source])
@@ -100,8 +102,7 @@ def backfill(
     waiting = [day for day in raw.landed_days(spark, raw_root) if first_day <= day <= last_day and day not in done]
 
     reports = []
-    for start in range(0, len(waiting), days_per_commit):
-        days = waiting[start:start + days_per_commit]
+    for days in batched(waiting, days_per_commit):
         reports.append(curate_days(spark, raw_root, curated_folder, days, terms, arrays=arrays))
         if progress:
             for day in days:

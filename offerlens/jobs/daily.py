@@ -1,15 +1,15 @@
 """The daily workflow: ingest both feeds, curate, publish."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from offerlens.feeds import Feed, Hosts
+from offerlens.feeds import Hosts
 from offerlens.jobs.curate import CurationReport, curate_days
-from offerlens.jobs.ingest import Snapshot, ingest_feed
-from offerlens.session import side_by_side
+from offerlens.jobs.ingest import Snapshot, ingest_feeds
+from offerlens.operators.ingestion import Pages
 from offerlens.sources.catalog import register_table
 from offerlens.vocabulary import SKILL_TERMS
 
@@ -25,7 +25,7 @@ class RunReport:
 
 def run_days(
     spark: SparkSession,
-    pages: Mapping[Feed, DataFrame],
+    pages: Pages,
     days: Iterable[date],
     raw_root: str,
     curated_folder: str,
@@ -39,7 +39,7 @@ def run_days(
     whole days, so after a stop at any point the same call ends in the same rows.
     """
     days = sorted(set(days))
-    landed = side_by_side(spark, lambda feed: ingest_feed(pages[feed], feed, raw_root, days, hosts), pages)
+    snapshots = ingest_feeds(spark, pages, raw_root, days, hosts)
     curation = curate_days(spark, raw_root, curated_folder, days, terms)
     register_table(spark, table, curated_folder, new_days=days)
-    return RunReport([snapshot for snapshots in landed for snapshot in snapshots], curation, table)
+    return RunReport(snapshots, curation, table)

@@ -1,7 +1,7 @@
 """Daily ingestion: landed search pages become one raw snapshot per feed and day."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from offerlens.feeds import Feed, Hosts
 from offerlens.operators import ingestion
+from offerlens.session import side_by_side
 from offerlens.sources import files, raw
 from offerlens.sources.days import DayFolders
 
@@ -18,13 +19,13 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Snapshot:
-    """What ingestion landed for one feed and day."""
+    """What ingestion landed for one feed and day. ``folder`` is None if the day had no pages."""
 
     source: str
     day: date
     n_offers: int
     n_failed_searches: int
-    folder: str
+    folder: str | None
 
 
 def failure_reports(spark: SparkSession, raw_root: str, feed: Feed) -> DayFolders:
@@ -32,6 +33,14 @@ def failure_reports(spark: SparkSession, raw_root: str, feed: Feed) -> DayFolder
     return DayFolders(spark, files.join(raw_root, "failed-searches", feed.source), "run_date")
 
 
+def ingest_feeds(
+    spark: SparkSession, pages: ingestion.Pages, raw_root: str, days: Sequence[date], hosts: Hosts = Hosts()
+) -> list[Snapshot]:
+    """Run ``ingest_feed`` for all feeds at once."""
+    landed = side_by_side(spark, lambda feed: ingest_feed(pages[feed], feed, raw_root, days, hosts), pages)
+    return [snapshot for snapshots in landed for snapshot in snapshots]
+
+
 def ingest_feed(
     pages: DataFrame, feed: Feed, raw_root: str, days: Iterable[date] | None = None, hosts: Hosts = Hosts()
 ) -> list[Snapshot]:
@@ -39,33 +48,38 @@ def ingest_feed(
 
     A search with a bad page is reported and left out; the others go on. Each offer is stored whole.
     The pages are scanned once to check them and once to take their offers, so no body is ever shuffled.
+
+    A day without any page is skipped. Its pages may have expired, which is no reason to empty its snapshot.
     """
-    spark = pages.sparkSession
-    pages, days = _pages_of_runs(pages, days)
+    spark, wanted = pages.sparkSession, None if days is None else sorted(set(days))
+    pages, found = _pages_of_runs(pages, wanted)
     checked, reports = ingestion.check_pages(pages, feed), failure_reports(spark, raw_root, feed)
-    n_failed = reports.replace_days(ingestion.search_failures(checked), "json", days)
+    n_failed = reports.replace_days(ingestion.search_failures(checked), "json", found)
 
     # Spark knows the size of the stored report, and broadcasts it only if it is small.
-    sound = ingestion.drop_failed_searches(checked, reports.read("json", "source STRING, search_no BIGINT", days))
+    sound = ingestion.drop_failed_searches(checked, reports.read("json", "source STRING, search_no BIGINT", found))
     offers = ingestion.dedup_by_id(ingestion.wanted_arrivals(sound, feed, hosts))
-    n_offers = raw.replace_raw_days(offers, raw_root, feed, days)
-
-    folders = raw.snapshots(spark, raw_root, feed)
-    for day in days:
-        log.info("%s %s: %d offers in %s", feed.source, day, n_offers[day], folders.folder(day))
+    n_offers = raw.replace_raw_days(offers, raw_root, feed, found)
+
+    def report(day: date) -> Snapshot:
+        if day not in found:
+            log.warning("%s %s: no pages", feed.source, day)
+            return Snapshot(feed.source, day, 0, 0, None)
+        folder = raw.snapshots(spark, raw_root, feed).folder(day)
+        log.info("%s %s: %d offers in %s", feed.source, day, n_offers[day], folder)
         if n_failed[day]:
             log.warning("%s %s: %d failed searches, listed in %s", feed.source, day, n_failed[day], reports.folder(day))
-    return [Snapshot(feed.source, day, n_offers[day], n_failed[day], folders.folder(day)) for day in days]
+        return Snapshot(feed.source, day, n_offers[day], n_failed[day], folder)
+
+    return [report(day) for day in wanted or found]
 
 
-def _pages_of_runs(pages: DataFrame, days: Iterable[date] | None) -> tuple[DataFrame, list[date]]:
-    """The days to land, and the pages that decide them.
+def _pages_of_runs(pages: DataFrame, days: list[date] | None) -> tuple[DataFrame, list[date]]:
+    """The pages that decide the days, and those of the days that have any.
 
     A search that runs past midnight can fail on the next day. So pages are chosen by the range of search
     numbers that the days use, which Parquet statistics prune as well as they do a date.
     """
-    wanted = None if days is None else sorted(set(days))
-    runs = pages if wanted is None else pages.where(F.col("run_date").isin(wanted))
+    runs = pages if days is None else pages.where(F.col("run_date").isin(days))
     [(found, first, last)] = runs.agg(F.collect_set("run_date"), F.min("search_no"), F.max("search_no")).collect()
-    in_range = F.col("search_no").between(F.lit(first), F.lit(last))
-    return pages.where(in_range), sorted(found) if wanted is None else wanted
+    return pages.where(F.col("search_no").between(F.lit(first), F.lit(last))), sorted(found)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.functions.literals import constant
-from offerlens.schemas import DAY, POSTING
+from offerlens.schemas import BY_POSTING, DAY, POSTING
 from offerlens.sources import files
 from offerlens.sources.days import distinct_days
 from offerlens.sources.versions import Versions
@@ -46,7 +46,7 @@ class PostingsTable:
             *POSTING, *_LATEST_VALUES,
             F.col(DAY).alias("first_seen"), F.col(DAY).alias("last_seen"), F.lit(1).alias("days_seen"),
         )
-        merged = self.read().drop("active").unionByName(sightings).groupBy("job_id", "source").agg(
+        merged = self.read().drop("active").unionByName(sightings).groupBy(*BY_POSTING).agg(
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
             F.sum("days_seen").cast("INT").alias("days_seen"),

@@ -13,7 +13,7 @@ from offerlens.functions.skills import skill_set
 from offerlens.functions.text import distinct_words
 from offerlens.learning.folds import TEST, TRAIN, fold, marked
 from offerlens.operators.postings import latest_postings
-from offerlens.schemas import POSTING
+from offerlens.schemas import BY_POSTING, POSTING
 from offerlens.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -59,15 +59,19 @@ def train_role_model(examples: DataFrame, model_folder: str) -> None:
     PipelineModel([*scoring, naming]).save(str(model_folder))
 
 
-def predict_roles(rows: DataFrame, model_folder: str) -> DataFrame:
-    """Add the ``predicted`` role to rows with ``tokens``, using a stored model."""
-    return PipelineModel.load(str(model_folder)).transform(rows).select(*rows.columns, "predicted")
+def predict_roles(jobs: DataFrame, model_folder: str) -> DataFrame:
+    """Add the ``predicted`` role to curated rows, using a stored model."""
+    return _score(jobs.withColumn("tokens", role_tokens()), model_folder).drop("tokens")
+
+
+def _score(examples: DataFrame, model_folder: str) -> DataFrame:
+    return PipelineModel.load(str(model_folder)).transform(examples).select(*examples.columns, "predicted")
 
 
 def learn_role_classifier(jobs: DataFrame, role_labels: DataFrame, model_folder: str) -> RoleLearning:
     """Train on the train fold alone, store the model, and score every posting with the stored copy."""
     postings = latest_postings(jobs, "titre", "description_full", "skills_nlp", "dedup_key")
-    labelled = postings.join(role_labels.withColumnRenamed("role_class", "label"), ["job_id", "source"], "left")
+    labelled = postings.join(role_labels.withColumnRenamed("role_class", "label"), list(BY_POSTING), "left")
     examples = labelled.withColumns({"fold": fold("label", "unlabelled"), "tokens": role_tokens()})
     examples = materialize(examples.select(*POSTING, "fold", "label", "tokens"), "role-examples")
 
@@ -76,7 +80,7 @@ def learn_role_classifier(jobs: DataFrame, role_labels: DataFrame, model_folder:
         predictions = examples.withColumn("predicted", F.lit(None).cast("STRING"))
     else:
         train_role_model(train, model_folder)
-        predictions = predict_roles(examples, model_folder)
+        predictions = _score(examples, model_folder)
 
     is_right = (F.col("predicted") == F.col("label")).cast("INT")
     [(n_test, accuracy)] = predictions.where(F.col("fold") == TEST).agg(F.count("*"), F.avg(is_right)).collect()

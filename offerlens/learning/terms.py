@@ -37,6 +37,7 @@ def discover_skill_terms(
         F.sum("n").alias("n_mentions"),
         F.count_if(skill_rate >= min_score).alias("n_contexts"),
         F.round(F.try_divide(F.sum(F.col("n") * skill_rate), F.sum("n")), 6).alias("score"),
+        F.max(F.struct("n", F.concat_ws(" ", "before", "term", "after").alias("use")))["use"].alias("commonest_use"),
     )
     return words.where(
         F.col("term").rlike(r"^\p{L}.")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from offerlens.functions.labels import age_days, role_class
 from offerlens.functions.skills import skill_set
 from offerlens.operators.postings import latest_postings
-from offerlens.schemas import DAY, POSTING
+from offerlens.schemas import BY_POSTING, DAY, POSTING
 from offerlens.vocabulary import ROLE_RULES, RoleRule
 
 # A change in one of these columns is an edit.
@@ -19,7 +19,7 @@ TRACKED = ("titre", "entreprise", "ville", "type_contrat", "remote", "salaire_mi
 
 
 def _timeline() -> WindowSpec:
-    return Window.partitionBy("job_id", "source").orderBy(DAY)
+    return Window.partitionBy(*BY_POSTING).orderBy(DAY)
 
 
 def posting_versions(jobs: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def collection_lag(jobs: DataFrame) -> DataFrame:
     ``share_within`` is the share collected at most that late; one collected after more than two days never
     shows as new. Postings of the first run day, which may have waited for it, and undated ones are left out.
     """
-    postings = jobs.groupBy("job_id", "source").agg(
+    postings = jobs.groupBy(*BY_POSTING).agg(
         F.min(DAY).alias("first_seen"), F.min_by(age_days(), DAY).alias("lag_days")
     )
     is_measurable = (F.col("first_seen") > jobs.agg(F.min(DAY)).scalar()) & F.col("lag_days").isNotNull()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from offerlens.functions.text import fold_company_name
 from offerlens.operators.components import with_component
 from offerlens.operators.groups import join_hot_keys, top_per_group, with_group_totals
-from offerlens.schemas import DAY, POSTING
+from offerlens.schemas import BY_POSTING, DAY, POSTING
 from offerlens.sources.workspace import materialize
 
 # Shorter names that differ by one character are more often two companies than one misspelt.
@@ -19,7 +19,7 @@ def link_posting_identities(jobs: DataFrame) -> DataFrame:
     The graph is one of vacancy keys, linked by the postings that have had several. Most postings keep one
     key and add no edge, however many of them share it.
     """
-    postings = jobs.groupBy(*POSTING).agg(F.collect_set("dedup_key").alias("keys"), F.min(DAY).alias("since"))
+    postings = jobs.groupBy(*BY_POSTING).agg(F.collect_set("dedup_key").alias("keys"), F.min(DAY).alias("since"))
     postings = materialize(postings.withColumn("key", F.array_min("keys")), "posting-keys")
     edges = postings.select(F.col("key").alias("a"), F.explode("keys").alias("b"))
     members = with_component(postings, "key", edges)

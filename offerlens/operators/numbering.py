@@ -15,7 +15,10 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Order) -> DataFram
     A range partitioning cuts the sorted rows into blocks of about equal size, wherever groups begin. Each
     task numbers its own block, and the numbers are then shifted by the sizes of the group's earlier blocks.
     Spark samples new ranges whenever it runs the sort, so the blocks are stored once and read for both
-    steps. Select the wanted columns first: all are stored.
+    steps.
+
+    Select the wanted columns first, as all are stored. The groups must be few, like run days; for many
+    small ones use a window.
     """
     in_order = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
     serials = {"_block": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
@@ -27,6 +30,6 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Order) -> DataFram
     rows_before = F.sum("_size").over(so_far) - F.col("_size")
     shifts = sizes.select("_run", (rows_before + 1 - F.col("_first_serial")).alias("_shift"))
 
-    # Each run begins a block or a group, so there are no more of them than tasks plus groups.
+    # Each run begins a block or a group, so no more rows are broadcast than there are tasks plus groups.
     position = F.col("_serial") + F.col("_shift")
-    return runs.join(shifts, "_run").select(*rows.columns, position.alias("position"))
+    return runs.join(F.broadcast(shifts), "_run").select(*rows.columns, position.alias("position"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions.skills import skill_set
-from offerlens.schemas import DAY, POSTING
+from offerlens.schemas import BY_POSTING, DAY, POSTING
 from offerlens.sources.days import latest_day
 
 
@@ -20,7 +20,7 @@ def latest_postings(jobs: DataFrame, *columns: str, **totals: Column) -> DataFra
 
     The columns travel as one struct, so several reports drawn from the result share one scan and shuffle.
     """
-    postings = jobs.groupBy("job_id", "source").agg(
+    postings = jobs.groupBy(*BY_POSTING).agg(
         F.max_by(F.struct(*columns), DAY).alias("_latest"), *(total.alias(name) for name, total in totals.items())
     )
     return postings.select(*POSTING, "_latest.*", *totals)

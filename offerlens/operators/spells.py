@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens.operators.groups import with_group_totals
-from offerlens.schemas import DAY, POSTING
+from offerlens.schemas import BY_POSTING, DAY, POSTING
 
 # Sightings this many days apart still belong to one spell, so one missed run does not end it.
 MAX_GAP_DAYS = 2
@@ -51,7 +51,7 @@ def merge_stints(new: DataFrame, known: DataFrame, max_gap_days: int = MAX_GAP_D
         with_group_totals(stints, ["dedup_key"], vacancy, spread_by=POSTING)
         .where("is_touched")
         .withColumns({"first_day": F.date_from_unix_date(opening), "last_day": F.date_from_unix_date(closing)})
-        .groupBy("job_id", "source", *_SPELL_KEY)
+        .groupBy(*BY_POSTING, *_SPELL_KEY)
         .agg(F.array_distinct(F.flatten(F.collect_set("days"))).alias("days"))
     )
 

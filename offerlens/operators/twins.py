@@ -71,7 +71,9 @@ def _matches_by_core(wttj_titles: DataFrame, ft_titles: DataFrame) -> DataFrame:
     """A match may understate its similarity, but not that of the best pair, whose shared words are a core."""
     key = (*_PLACE, "core")
     holders = _with_cores(ft_titles).select(*key, F.size("words").alias("ft_size"), "ft_id")
-    found = join_hot_keys(_with_cores(wttj_titles), first_per_key(holders, key, ["ft_size", "ft_id"]), key)
+    # Spark's size estimates overlook that titles multiply into cores, so it must not choose to broadcast.
+    shortest = first_per_key(holders, key, ["ft_size", "ft_id"]).hint("merge")
+    found = join_hot_keys(_with_cores(wttj_titles), shortest, key)
     return found.select(*_TITLE, "ft_id", _similarity(F.size("core"), F.col("ft_size")))
 
 
@@ -90,5 +92,5 @@ def _matches_by_rare_word(wttj_titles: DataFrame, ft_titles: DataFrame) -> DataF
     partners = F.array_distinct(F.array(F.lit(True), ~F.col("is_long")))
     wttj_side = filed.where(F.col("ft_id").isNull()).drop("ft_id").withColumn("is_long", F.explode(partners))
     n_shared = F.size(F.array_intersect("words", "ft_words"))
-    pairs = wttj_side.join(ft_side, [*key, "is_long"])
+    pairs = wttj_side.join(ft_side.hint("merge"), [*key, "is_long"])
     return pairs.select(*_TITLE, "ft_id", _similarity(n_shared, F.size("ft_words")))

@@ -10,6 +10,7 @@ from offerlens.functions import labels
 from offerlens.functions.text import collapse_white_space
 from offerlens.operators.curation import map_offers
 from offerlens.operators.postings import latest_postings
+from offerlens.schemas import BY_POSTING
 from offerlens.vocabulary import REGIONS, ROLE_RULES, Region, RoleRule
 
 
@@ -32,7 +33,7 @@ def salary_label_patterns(ft_offers: DataFrame) -> DataFrame:
 
 def role_rule_accuracy(jobs: DataFrame, role_labels: DataFrame, rules: Iterable[RoleRule] = ROLE_RULES) -> DataFrame:
     """Per role, the precision and recall of the title rules on the labelled postings."""
-    postings = latest_postings(jobs, "titre").join(role_labels, ["job_id", "source"])
+    postings = latest_postings(jobs, "titre").join(role_labels, list(BY_POSTING))
     confusion = postings.groupBy(F.col("role_class").alias("label"), labels.role_class(rules).alias("ruled")).count()
     is_labelled, is_ruled = F.col("label") == F.col("role_class"), F.col("ruled") == F.col("role_class")
     counted = {"n_labelled": is_labelled, "n_ruled": is_ruled, "n_agreed": is_labelled & is_ruled}

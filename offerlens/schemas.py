@@ -67,6 +67,8 @@ JOB_FIELDS = {
 # The run day of a curated row, and the columns that name one posting across days.
 DAY = "date_partition"
 POSTING = ("source", "job_id")
+# The same columns as a shuffle key. Spark sorts faster when the first one tells rows apart.
+BY_POSTING = ("job_id", "source")
 
 
 def ddl(fields: dict[str, str]) -> str:

@@ -21,6 +21,11 @@ def build_session(app_name: str = "offerlens", settings: dict[str, str] | None =
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs without a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle is spread over; hot groups are split to match."""
     setting = spark.conf.get("spark.sql.shuffle.partitions")

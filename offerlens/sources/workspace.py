@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from offerlens.session import counted
+from offerlens.session import counted, is_single_machine
 from offerlens.sources import files
 
 log = logging.getLogger(__name__)
@@ -22,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not is_single_machine(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     temporary = tempfile.mkdtemp(prefix="offerlens-")
     atexit.register(shutil.rmtree, temporary, ignore_errors=True)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from offerlens.feeds import FT, WTTJ, Feed
 from offerlens.functions.text import is_blank
 from offerlens.operators.curation import Offers, dedup_cross_source, identify_offers, union_sources, with_skills
-from offerlens.operators.groups import stack, with_group_totals
-from offerlens.schemas import DAY, JOB, POSTING
+from offerlens.operators.groups import join_hot_keys, stack
+from offerlens.schemas import BY_POSTING, DAY, JOB, POSTING
+from offerlens.session import shuffle_partitions
 from offerlens.sources.curated import scan_history, write_curated
 from offerlens.sources.versions import VERSION
 from offerlens.streaming.journal import BATCH, Journal
@@ -73,27 +74,32 @@ class CrossFeedMatches(StreamingJob):
     def store(self, batch: DataFrame, batch_no: int) -> None:
         gaps = range(-self._max_gap_days, self._max_gap_days + 1)
         nearby = {day + timedelta(days=gap) for day in self._sightings.record(batch, batch_no) for gap in gaps}
-        days_before = F.collect_set(F.when(F.col(BATCH) < batch_no, F.col(DAY)))
-        seen = F.struct(F.collect_set(DAY).alias("days"), days_before.alias("days_before"))
-        offers = self._sightings.read(nearby).groupBy("dedup_key", *POSTING).agg(seen.alias("seen"))
-        new_pairs = self._pair_up(offers).where(self._are_close("days") & ~self._are_close("days_before"))
+        pairs = self._pair_up(self._sightings.read(nearby), batch_no)
+        new_pairs = pairs.where(self._are_close("days") & ~self._are_close("days_before"))
         self._matches.write(new_pairs.select("dedup_key", "ft_id", "wttj_id"), batch_no)
 
     def read(self) -> DataFrame:
         return self._matches.log().drop(VERSION).distinct()
 
-    def _pair_up(self, offers: DataFrame) -> DataFrame:
-        """The FT and WTTJ offers with equal keys, with what was ``seen`` of each under its feed's name."""
-
-        def n_tiles(feed: Feed) -> Column:
-            return F.ceil(F.count_if(F.col("source") == feed.source) / self._offers_per_tile)
+    def _pair_up(self, sightings: DataFrame, batch_no: int) -> DataFrame:
+        """The FT and WTTJ offers that share a key of the batch, with the days of each under its feed's name."""
+        tiling = {
+            f"{feed.name}_tiles": F.ceil(F.count_if(F.col("source") == feed.source) / self._offers_per_tile)
+            for feed in (FT, WTTJ)
+        }
+        keys = sightings.groupBy("dedup_key").agg(
+            F.max(BATCH).alias("last_batch"), *(n_tiles.alias(name) for name, n_tiles in tiling.items())
+        )
+        shared_keys = keys.where((F.col("last_batch") == batch_no) & (F.least(*tiling) > 0))
 
-        tiling = {f"{feed.name}_tiles": n_tiles(feed) for feed in (FT, WTTJ)}
-        shared = with_group_totals(offers, ["dedup_key"], tiling, spread_by=POSTING).where(F.least(*tiling) > 0)
+        days_before = F.collect_set(F.when(F.col(BATCH) < batch_no, F.col(DAY)))
+        offers = join_hot_keys(sightings, shared_keys, ["dedup_key"]).groupBy(*BY_POSTING, "dedup_key", *tiling).agg(
+            F.struct(F.collect_set(DAY).alias("days"), days_before.alias("days_before")).alias("seen")
+        )
 
         def side(own: Feed, other: Feed) -> DataFrame:
             """An offer has one tile among its own feed's, and meets every tile of the other feed."""
-            return shared.where(F.col("source") == own.source).select(
+            return offers.where(F.col("source") == own.source).select(
                 "dedup_key",
                 F.col("job_id").alias(f"{own.name}_id"),
                 F.col("seen").alias(own.name),
@@ -101,7 +107,10 @@ class CrossFeedMatches(StreamingJob):
                 F.explode(F.sequence(F.lit(0), F.col(f"{other.name}_tiles") - 1)).alias(f"{other.name}_tile"),
             )
 
-        return side(FT, WTTJ).join(side(WTTJ, FT), ["dedup_key", "ft_tile", "wttj_tile"])
+        # Few offers can make many pairs, so adaptive execution must not merge these tasks for their small input.
+        tile = ["dedup_key", "ft_tile", "wttj_tile"]
+        ft_tiles = side(FT, WTTJ).repartition(shuffle_partitions(self.spark), *tile)
+        return ft_tiles.join(side(WTTJ, FT).hint("merge"), tile)
 
     def _are_close(self, days: str) -> Column:
         """True if one of the FT offer's days is near one of the WTTJ offer's."""

@@ -8,7 +8,7 @@ from offerlens.operators import ingestion
 from offerlens.operators.collection_audit import page_outcomes
 from offerlens.operators.groups import stack
 from offerlens.operators.ingestion import SEARCH, Pages
-from offerlens.sources.days import DayFolders, distinct_days
+from offerlens.sources.days import DayFolders
 from offerlens.streaming.journal import BATCH, Journal
 from offerlens.streaming.runner import StreamingJob, add_to_totals
 from offerlens.streaming.state import first_sightings
@@ -24,36 +24,33 @@ _ARRIVAL = """
 class PageIngestion(StreamingJob):
     """Keeps each day's distinct offers, whole, as the daily ingestion would land them.
 
-    A bad page may come after its search's offers were published. All arrivals are therefore journalled: the
-    search's days are rebuilt without it, and an offer that a sound search also found takes that copy.
+    A bad page may come after its search's offers were published. All arrivals are therefore journalled, and
+    the stream's state remembers each search's days. A failure is journalled under each of them, the days are
+    rebuilt without the search, and an offer that a sound search also found takes that copy.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str, hosts: Hosts = Hosts()):
         super().__init__(spark, folder)
         self._hosts = hosts
         self._journal = Journal(spark, self.path("arrivals"), "run_date", f"{_ARRIVAL}, reason STRING")
-        self._searches = self.versions("searches", "source STRING, search_no BIGINT, run_date DATE, reason STRING")
+        self._failures = Journal(spark, self.path("failures"), "run_date", "source STRING, search_no BIGINT")
         self._offers = DayFolders(spark, self.path("offers"), "run_date")
 
     def transform(self, source: Pages) -> DataFrame:
-        """A row for each arrival of an offer, and one with the ``reason`` for each bad page."""
+        """A row for each arrival of an offer, and one with the ``reason`` for each day of a failed search."""
         arrivals = stack(ingestion.wanted_arrivals(pages, feed, self._hosts) for feed, pages in source.items())
         checked = stack(ingestion.check_pages(pages, feed) for feed, pages in source.items())
-        bad_pages = checked.where(F.col("reason").isNotNull()).select(*SEARCH, "run_date", "reason")
-        return arrivals.unionByName(bad_pages, allowMissingColumns=True)
+        failures = ingestion.search_failures(checked).select(*SEARCH, "run_date", "reason")
+        return arrivals.unionByName(failures, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        recorded = self._journal.read_batch(self._journal.record(batch, batch_no), batch_no)
-        self._searches.write(recorded.select(*SEARCH, "run_date", "reason").distinct(), batch_no)
-
-        # A search that ran past midnight also has offers on a day that this batch does not mention.
-        searches = self._searches.log()
-        days = distinct_days(searches.join(self._searches.latest(), list(SEARCH), "left_semi"), "run_date")
-        arrivals = self._journal.read(days).drop(BATCH, "reason")
-        sound = ingestion.drop_failed_searches(arrivals, searches.where(F.col("reason").isNotNull()))
-        self._offers.replace_days(ingestion.dedup_by_id(sound), "parquet", days)
+        days = self._journal.record(batch, batch_no)
+        # With a journal of their own the failures have a known size, and Spark broadcasts them if they are few.
+        failures = self._journal.read_batch(days, batch_no).where(F.col("reason").isNotNull())
+        self._failures.record(failures.select(*SEARCH, "run_date"), batch_no)
+
+        sound = ingestion.drop_failed_searches(self._journal.read(days), self._failures.read(days))
+        self._offers.replace_days(ingestion.dedup_by_id(sound.drop(BATCH, "reason")), "parquet", days)
 
     def read(self) -> DataFrame:
         return self._offers.read("parquet", _ARRIVAL)

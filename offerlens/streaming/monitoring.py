@@ -9,7 +9,7 @@ from offerlens.functions.labels import is_new
 from offerlens.functions.skills import skill_set
 from offerlens.operators import spells
 from offerlens.operators.saved_searches import SavedSearches
-from offerlens.schemas import DAY, POSTING
+from offerlens.schemas import BY_POSTING, DAY, POSTING
 from offerlens.sources.versions import VERSION
 from offerlens.streaming.journal import Journal
 from offerlens.streaming.runner import StreamingJob, add_to_totals
@@ -32,7 +32,7 @@ class SkillDemand(StreamingJob):
 
     def transform(self, source: DataFrame) -> DataFrame:
         dated = source.where(F.col("date_publication").isNotNull())
-        postings = new_editions(dated.select(*POSTING, "date_publication", skill_set().alias("skills")), POSTING)
+        postings = new_editions(dated.select(*POSTING, "date_publication", skill_set().alias("skills")), BY_POSTING)
         skills = postings.withColumn("skill", F.explode(F.array_distinct(F.flatten("new.skills"))))
         gained = F.array_except(self._window_ends("new"), self._window_ends("earlier"))
         return skills.withColumn("day_no", F.explode(gained)).select(

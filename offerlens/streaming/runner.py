@@ -12,15 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from offerlens.session import is_single_machine
 from offerlens.sources import files
 from offerlens.sources.versions import Versions
 
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 class StreamingJob(ABC):
     """A table kept current from a stream, with its checkpoint and data under one ``folder``.
@@ -51,7 +46,7 @@ class StreamingJob(ABC):
         """Run a batch at an interval such as '1 minute', or without one until the input so far is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.transform(source).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        with _defaults(self.spark, _STATE_SETTINGS):
+        with _state_defaults(self.spark):
             return writer.foreachBatch(self.store).option("checkpointLocation", self.path("checkpoint")).start()
 
     def catch_up(self, source) -> DataFrame:
@@ -69,8 +64,16 @@ class StreamingJob(ABC):
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query copies them as it starts."""
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Choose how state is kept, where the session leaves that open. A query copies the settings as it starts."""
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if is_single_machine(spark):
+        # Each partition has a store of its own to commit; Spark's 200 take a minute per batch on one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])

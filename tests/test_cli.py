@@ -8,9 +8,11 @@ from pyspark.errors import AnalysisException
 
 from offerlens.cli import main
 from offerlens.plans import dashboard_sql, ingestion, streams_sql
+from offerlens.sources.curated import write_curated
 from offerlens.sources.days import distinct_days
 from offerlens.sources.tables import DataFolder
 from tests.helpers import assert_matches_sql, bag
+from tests.samples import frame, job
 
 
 @pytest.fixture
@@ -64,6 +66,14 @@ def test_a_named_query(sample_data, table):
     assert_matches_sql(table("query", "top_skills", "--data", sample_data), dashboard_sql.TOP_SKILLS, sample_data)
 
 
+def test_a_stored_role_model_classifies_a_new_day(spark, sample_data, tmp_path, report, table):
+    data, model, curated = ("--data", sample_data), ("--model", tmp_path / "model"), ("--curated", tmp_path / "curated")
+    assert report("train-roles", *data, *model)["accuracy"] >= 0.85
+    posting = job("a", titre="Data Engineer", skills_nlp=["spark", "airflow"])
+    write_curated(frame(spark, "curated_jobs", [posting]), str(tmp_path / "curated"))
+    assert table("predict-roles", *curated, *model).first().predicted == "Data Engineer"
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     main(["queries"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

@@ -153,7 +153,7 @@ def test_a_failed_write_leaves_the_stored_day(spark, zones):
     assert ids_by_day(scan_history(spark, zones[1])) == [(day(0), "a")]
 
 
-@pytest.mark.parametrize("stage", ["ingest_feed", "curate_days", "register_table"])
+@pytest.mark.parametrize("stage", ["ingest_feeds", "curate_days", "register_table"])
 def test_a_stopped_daily_run_publishes_nothing_and_restarts_cleanly(spark, zones, stage):
     table = f"jobs_stopped_at_{stage}"
     pages = {
@@ -177,6 +177,25 @@ def test_a_run_without_any_usable_offer_publishes_an_empty_day(spark, zones):
     assert spark.table("jobs_of_an_outage").isEmpty()
 
 
+def test_a_day_without_any_page_is_neither_emptied_nor_published(spark, zones):
+    def run(run_day, *ft_pages: dict):
+        pages = {FT: frame(spark, "ft_pages", list(ft_pages)), WTTJ: frame(spark, "wttj_pages", [])}
+        return daily.run_days(spark, pages, [run_day], *zones, "jobs_of_expired_pages")
+
+    run(day(0), page(FT, 1, 0, [{"id": "a"}]))
+    assert run(day(0)).snapshots == []
+    with pytest.raises(FileNotFoundError):
+        run(day(1))
+    assert ids_by_day(catalog.read_table_day(spark, "jobs_of_expired_pages")) == [(day(0), "a")]
+
+
+def test_one_failed_feed_stops_the_run_before_curation(spark, zones):
+    pages = {feed: frame(spark, f"{feed.name}_pages", [page(feed, 1, 0, [{"id": "a"}])]) for feed in FEEDS}
+    with stop_at(raw, "replace_raw_days", call=2), pytest.raises(Stopped):
+        daily.run_days(spark, pages, [day(0)], *zones, "jobs_of_one_feed")
+    assert raw.landed_days(spark, zones[0]) == [day(0)] and not Path(zones[1]).exists()
+
+
 def test_a_backfill_resumes_with_the_days_still_waiting(spark, zones, tmp_path):
     write_curated(frame(spark, "curated_jobs", [job("old", 0), job("stale", 2, source="wttj")]), zones[1])
     land(spark, zones[0], (0, "too early"), (1, "a"), (2, "b"), (4, "c"), (9, "too late"))

@@ -10,13 +10,14 @@ from offerlens.feeds import FEEDS, FT
 from offerlens.operators.saved_searches import SavedSearches
 from offerlens.plans import streams, streams_sql
 from offerlens.plans.curation import with_skills_as_text
+from offerlens.sources.curated import write_curated
 from offerlens.sources.tables import SCHEMAS, DataFolder
 from offerlens.streaming.curation import CrossFeedMatches, Curation
 from offerlens.streaming.ingestion import FeedHealth, PageIngestion
-from offerlens.streaming.inputs import replay, watch_folder
+from offerlens.streaming.inputs import replay, watch_curated, watch_folder
 from offerlens.streaming.monitoring import OnlineSpells, SearchAlerts, SkillDemand
 from tests.helpers import assert_matches_sql, bag, connect, stop_at
-from tests.samples import arrow_table, day, job, page
+from tests.samples import arrow_table, day, frame, job, page
 
 
 class Landing:
@@ -108,7 +109,7 @@ def test_a_late_bad_page_withdraws_its_search(spark, landing, folder):
     assert offers() == [("a", 1), ("b", 1)]
     landing.drop("ft_pages", page(FT, 1, 1, on=1, status=429))
     assert offers() == [("a", 2)]
-    landing.drop("ft_pages", page(FT, 2, 1, body=""))
+    landing.drop("ft_pages", page(FT, 2, 1, body=""), page(FT, 1, 2, [{"id": "after the failure"}], on=2))
     assert offers() == []
 
 
@@ -157,6 +158,21 @@ def test_a_posting_whose_date_moves_counts_once_per_window(spark, landing, folde
     assert bag(demand) == bag((day(end), "sql", 1) for end in range(10))
 
 
+def test_a_running_job_picks_up_the_first_day_of_an_empty_table(spark, tmp_path, folder):
+    curated = tmp_path / "curated"
+    curated.mkdir()
+    spells = OnlineSpells(spark, folder)
+    query = spells.start(watch_curated(spark, curated), every="1 second")
+    try:
+        write_curated(frame(spark, "curated_jobs", [job("a", dedup_key="k")]), str(curated))
+        # The first wait may end with a listing that began before the write.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert bag(spells.read()) == bag([("k", day(0), day(0), 1, 1)])
+
+
 def test_a_table_of_many_files_is_replayed_in_place(spark, awkward_data, tmp_path, folder):
     jobs = DataFolder(spark, awkward_data).jobs()
     jobs.write.partitionBy("date_partition").parquet(f"{tmp_path}/curated_jobs.parquet")
