@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from offerlens.functions.matching import longest_of
 from offerlens.functions.text import WHITE_SPACE, WORD_CHARACTERS
 from offerlens.operators.groups import with_group_totals
+from offerlens.sources.workspace import materialize
 from offerlens.vocabulary import SKILL_TERMS
 
 _KNOWN = "<skill>"
@@ -29,7 +30,8 @@ def discover_skill_terms(
     known skill fills its contexts when the word itself does not, averaged over its mentions. Each distinct
     description counts once, and a word needs several contexts, so no template can promote one alone.
     """
-    uses = _uses_in_context(jobs.select("description_full").distinct(), sorted(set(terms)))
+    texts = jobs.select("description_full").distinct()
+    uses = materialize(_uses_in_context(texts, sorted(set(terms))), "word-contexts")
     totals = {"n_all": F.sum("n"), "n_known": F.sum(F.when(F.col("term") == _KNOWN, F.col("n")).otherwise(0))}
     # The added 1 keeps a context that was seen once or twice from counting as certain.
     skill_rate = F.col("n_known") / (F.col("n_all") - F.col("n") + 1)

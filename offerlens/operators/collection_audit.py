@@ -16,6 +16,7 @@ from offerlens.functions.text import dedup_key, is_filled
 from offerlens.operators.curation import vacancy_fields
 from offerlens.operators.groups import stack, with_group_totals
 from offerlens.operators.ingestion import ARRIVAL, DAILY_OFFER, SEARCH, Pages, check_pages
+from offerlens.sources.workspace import materialize
 
 ALL_REGIONS = "all"
 _RUN = ("source", "run_date")
@@ -57,7 +58,7 @@ def _arrivals(pages: Pages, keyed: bool = False) -> DataFrame:
         fields = [feed.title_field, feed.company_field, feed.place_field] if keyed else []
         return F.transform(F.transform(offers, lambda text: parse_offer(text, feed, *fields)), pick)
 
-    distinct_pages = _summarize(pages, offers=essentials).distinct()
+    distinct_pages = materialize(_summarize(pages, offers=essentials).distinct(), "page-summaries")
     searches = with_group_totals(distinct_pages, SEARCH, {"n_bad": F.count("reason")}, spread_by=["page_no"])
     rejection = (
         F.when(F.col("n_bad") > 0, "failed_search")

@@ -51,6 +51,8 @@ def with_group_totals(
 
     Rows are salted by the ``spread_by`` columns. A group's totals are copied to the salts that occur in it
     and to no others, so small groups cost nothing extra while a hot one is spread over all tasks.
+
+    The rows are read twice, so store them first if they are costly to compute.
     """
     n_salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(n_salts)))

@@ -183,7 +183,7 @@ def test_a_day_without_any_page_is_neither_emptied_nor_published(spark, zones):
         return daily.run_days(spark, pages, [run_day], *zones, "jobs_of_expired_pages")
 
     run(day(0), page(FT, 1, 0, [{"id": "a"}]))
-    assert run(day(0)).snapshots == []
+    assert [(snapshot.n_offers, snapshot.folder) for snapshot in run(day(0)).snapshots] == [(0, None)] * 2
     with pytest.raises(FileNotFoundError):
         run(day(1))
     assert ids_by_day(catalog.read_table_day(spark, "jobs_of_expired_pages")) == [(day(0), "a")]

@@ -1,5 +1,9 @@
 """Models: held-out accuracy, no leakage from the test fold, and odd inputs."""
 
+import random
+from collections import Counter
+from itertools import combinations
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -13,11 +17,38 @@ from offerlens.operators.postings import postings_with_skills
 from offerlens.plans import learning, matching
 from offerlens.sources.tables import DataFolder
 from tests.helpers import bag
-from tests.samples import frame, job
+from tests.samples import PLACES, TAGS, TEXTS, TITLES, frame, job
 
 TRAIN_KEY, TEST_KEY = "f" * 32, "0" * 32
 
 
+def odd_posting(rng: random.Random, number: int, **values) -> dict:
+    """A posting whose title, place and tags are noise, often null or malformed."""
+    noise = {"titre": rng.choice(TITLES), "ville": rng.choice(PLACES), "skills_nlp": rng.choices(TAGS, k=2)}
+    return job(number, **noise | values)
+
+
+def test_a_role_is_learnt_from_the_very_end_of_a_description(spark, tmp_path):
+    rng, duties = random.Random(1), {"DevOps": "déployer superviser automatiser", "QA Engineer": "vérifier recetter"}
+    roles = rng.choices(list(duties), k=400)
+    rows = [odd_posting(rng, n, description_full=f"{rng.choice(TEXTS)} {duties[role]}") for n, role in enumerate(roles)]
+    labels = [{"job_id": str(n), "source": "france-travail", "role_class": role} for n, role in enumerate(roles)]
+    jobs = frame(spark, "curated_jobs", [*rows, job("wordless")])
+    learnt = learn_role_classifier(jobs, frame(spark, "role_labels", labels), tmp_path / "model")
+    assert learnt.n_test > 50 and learnt.accuracy >= 0.95
+
+
+def test_pay_follows_experience_and_contract_through_noise(spark):
+    rng, rows = random.Random(2), []
+    for number in range(600):
+        years, contract = rng.randrange(8), rng.choice(["CDI", "Freelance", None])
+        pay = int(35_000 * 1.08**years * (1.5 if contract == "Freelance" else 1))
+        stated = rng.choice([pay, pay, pay, None, 12, 2**31 - 1])
+        rows.append(odd_posting(rng, number, experience_annees=years, type_contrat=contract, salaire_min=stated))
+    learnt = learn_salary_estimate(frame(spark, "curated_jobs", rows))
+    assert learnt.test_error <= 0.2 * learnt.train_median_error
+
+
 def test_roles_are_learnt_without_the_test_labels(spark, sample_data, tmp_path):
     data = DataFolder(spark, sample_data)
     learnt = learn_role_classifier(data.jobs(), data.table("role_labels"), tmp_path / "model")
@@ -85,6 +116,9 @@ def test_clusters_are_tight_and_distances_exact(spark, request, tables):
     assert np.mean(reported <= distances.min(axis=1) + 1e-9) >= 0.95
     assert reported.sum() <= 0.75 * ((points - points.mean(axis=0)) ** 2).sum()
     assert bag(families.clusters.drop("leading_skills")) == bag(zip(numbers, sizes))
+    for cluster in families.clusters.collect():
+        counts = Counter(skill for row in members if row.cluster_no == cluster.cluster_no for skill in skills[row[:2]])
+        assert cluster.leading_skills == ",".join(sorted(counts, key=lambda skill: (-counts[skill], skill))[:5])
 
 
 def test_fewer_skill_sets_than_clusters(spark):
@@ -102,6 +136,24 @@ def test_a_bundle_needs_ten_postings_and_one_percent(spark, n_holders, n_posting
     assert [row.skills for row in skill_bundles(frame(spark, "curated_jobs", rows)).collect()] == ["a,b"] * frequent
 
 
+def test_a_long_stack_that_a_third_of_the_postings_share_yields_all_its_parts(spark):
+    stack = list("abcdefg")
+    rows = [job(number, skills_nlp=stack if number % 3 == 0 else [f"own{number}"]) for number in range(300)]
+    bundles = skill_bundles(frame(spark, "curated_jobs", rows))
+    parts = [(",".join(part), size, 100, 1 / 3) for size in range(2, 8) for part in combinations(stack, size)]
+    assert bag(bundles) == bag(parts)
+
+
+def test_only_a_word_that_stands_where_skills_stand_in_several_ways_is_suggested(spark):
+    templates = ("Vous maîtrisez {} au quotidien.", "Avec {} et du café", "Outils : {}, souvent")
+    texts = [template.format(name) for template in templates for name in ("SQL", "Power BI", "kafka", "Fictiva.js")]
+    texts += [f"Avec plaisir et {number} collègues" for number in range(5)] + ["Outils : copié, souvent"] * 20 + TEXTS
+    jobs = frame(spark, "curated_jobs", [job(number, description_full=text) for number, text in enumerate(texts)])
+    [found] = discover_skill_terms(jobs).collect()
+    assert found[:3] == ("fictiva.js", 3, 2)
+    assert found.score == pytest.approx((3 / 4 + 3 / 9 + 3 / 5) / 3, abs=1e-6)
+
+
 def test_skills_withheld_from_the_vocabulary_are_rediscovered(spark, sample_data):
     data, withheld = DataFolder(spark, sample_data), {"kafka", "docker", "jira", "snowflake", "pytorch", "k8s"}
     always = {row.term for row in learning.discover_skill_terms(spark, sample_data).collect()}
