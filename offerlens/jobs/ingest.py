@@ -47,7 +47,7 @@ def ingest_feed(
     """Replace the feed's snapshots of the days, by default all that the pages hold.
 
     A search with a bad page is reported and left out; the others go on. Each offer is stored whole.
-    The pages are scanned once to check them and once to take their offers, so no body is ever shuffled.
+    The pages are scanned once to check them and once to take their offers, which spares shuffling their bodies.
 
     A day without any page is skipped. Its pages may have expired, which is no reason to empty its snapshot.
     """

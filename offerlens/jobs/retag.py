@@ -13,7 +13,7 @@ from offerlens.vocabulary import SKILL_TERMS
 def retag_history(jobs: DataFrame, new_folder: str, terms: Iterable[str] = SKILL_TERMS) -> DataFrame:
     """Write a copy of the history with fresh tags, and return the rows whose tags changed.
 
-    Descriptions are read and tagged once and never shuffled; the report compares the tag columns alone.
+    Descriptions are tagged on their way from scan to write; the report compares the tag columns alone.
     The copy goes to an empty folder, so the table in use stays whole until the copy is registered.
     """
     spark = jobs.sparkSession

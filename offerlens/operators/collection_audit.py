@@ -1,7 +1,7 @@
 """What the collectors fetched and what ingestion made of it.
 
-Every audit reduces a page to a few narrow values as it is read, so bodies are parsed in one scan and never
-shuffled. Pages that were stored twice count once.
+Every audit reduces a page to a few narrow values as it is read, so bodies are parsed in one scan and only
+those values are shuffled. Pages that were stored twice count once.
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence

@@ -13,7 +13,7 @@ from offerlens.sources.workspace import new_folder
 
 def _ingested(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     raw_root = new_folder(spark, "raw")
-    ingest_feed(DataFolder(spark, data_dir).table(f"{feed.name}_pages"), feed, raw_root)
+    ingest_feed(DataFolder(spark, data_dir).pages([feed])[feed], feed, raw_root)
     return raw.scan_raw(spark, raw_root, feed)
 
 

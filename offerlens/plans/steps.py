@@ -23,7 +23,7 @@ _ARRIVED_OFFER = ("source", "run_date", "job_id", *ingestion.ARRIVAL, "title")
 
 
 def _flattened(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    checked = ingestion.check_pages(DataFolder(spark, data_dir).pages()[feed], feed)
+    checked = ingestion.check_pages(DataFolder(spark, data_dir).pages([feed])[feed], feed)
     return ingestion.flatten_pages(checked.where(F.col("reason").isNull()), feed)
 
 

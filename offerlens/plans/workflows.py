@@ -137,4 +137,4 @@ def upsert_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 def retag_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history tagged with today's vocabulary, and show the rows whose tags changed."""
     data = DataFolder(spark, data_dir)
-    return retag.retag_history(data.jobs(), new_folder(spark, "retagged"), data.skill_terms())
+    return retag.retag_history(data.spread("curated_jobs"), new_folder(spark, "retagged"), data.skill_terms())
