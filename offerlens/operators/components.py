@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.sources.workspace import materialize, materialize_counted
+from offerlens.operators.groups import join_hot_keys
+from offerlens.sources.workspace import keeps_only_result, materialize, materialize_counted
 
 
+@keeps_only_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``component`` for each ``node`` that the undirected edges (a, b) link to another node.
 
@@ -14,23 +16,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each pass merges every node into the member of its neighbourhood with the lowest hash, and continues on
     the graph of merged nodes. Hashes order the nodes at random, so even a chain about halves in each pass:
     passes are logarithmic in number, and their total work is linear. A pass is one aggregate and two
-    joins, so no node's neighbours ever meet in one task. Each result is stored, which keeps plans short
-    and lets a lost executor cost no more than its own tasks.
+    joins in which hubs are salted, so no node's neighbours ever meet in one task. Each result is stored, which
+    keeps plans short and lets a lost executor cost no more than its own tasks.
     """
     merges = []
     edges, n_edges = materialize_counted(_without_loops_or_repeats(edges), "edges")
     while n_edges:
         neighbourhoods = edges.withColumn("node", F.explode(F.array("a", "b"))).groupBy("node")
         lowest = F.min(F.least(_ranked("a"), _ranked("b")))["node"]
-        merged = materialize(neighbourhoods.agg(lowest.alias("component")), "merges")
-        merges.append(merged)
+        merged = materialize(neighbourhoods.agg(lowest.alias("component"), F.count("*").alias("count")), "merges")
+        merges.append(merged.drop("count"))
         for end in ("a", "b"):
-            edges = edges.join(merged.toDF(end, "merged"), end).withColumn(end, F.col("merged")).drop("merged")
+            nodes = merged.withColumnRenamed("node", end)
+            edges = join_hot_keys(edges, nodes.drop("count"), [end], counts=nodes)
+            edges = edges.withColumn(end, F.col("component")).drop("component")
         edges, n_edges = materialize_counted(_without_loops_or_repeats(edges), "edges")
 
     components = merges.pop() if merges else edges.toDF("node", "component")
     for merged in reversed(merges):
-        followed = merged.join(components.toDF("component", "final"), "component", "left")
+        followed = join_hot_keys(merged, components.toDF("component", "final"), ["component"], "left")
         components = followed.select("node", F.coalesce("final", "component").alias("component"))
     return components
 

@@ -14,6 +14,7 @@ from offerlens.session import shuffle_partitions
 Order = Sequence[Column | str]
 
 SALTS_PER_PARTITION = 4
+MIN_SALT_ROWS = 32
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -60,19 +61,45 @@ def with_group_totals(
         F.collect_set("_salt").alias("_salts"), *(total.alias(name) for name, total in totals.items())
     )
     copies = groups.select(*keys, F.explode("_salts").alias("_salt"), *totals)
-    return join_hot_keys(salted, copies, [*keys, "_salt"]).drop("_salt")
+    return join_null_safe(salted, copies, [*keys, "_salt"]).drop("_salt")
 
 
-def join_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows, of which one key may hold very many, to a ``lookup`` with few rows per key.
+def join_null_safe(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join on columns of the same name, in which null matches null."""
+    renamed = {name: f"_lookup_{name}" for name in keys}
+    equal = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+    return rows.join(lookup.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
-    Adaptive execution broadcasts the lookup if it measures small and otherwise splits oversized partitions,
-    but it can split only if both sides are shuffled for this very join. Joining on a struct of the keys
-    keeps a side that was just grouped by them from reusing that shuffle, and lets null match null. Their
-    hash goes first because numbers sort much faster than structs.
+
+def join_hot_keys(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] | None = None,
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """Join rows, of which one key may hold very many, to a ``lookup`` with few rows per key. Null matches null.
+
+    A key with more than a quarter of a task's even share of the rows is cut into salts of that size, by the
+    ``spread_by`` columns or else by all, and its lookup rows are copied to each salt. There cannot be more such
+    keys than four per task, which bounds both the broadcast list of them and the copies.
+
+    Finding them reads the keys of the rows again, so store costly rows first, or pass the rows per key as
+    ``counts`` (the keys and ``count``).
     """
-    key = {"_hash": F.xxhash64(*keys), "_key": F.struct(*keys)}
-    return rows.withColumns(key).join(lookup.withColumns(key).drop(*keys), list(key), how).drop(*key)
+    counts = rows.groupBy(*keys).count() if counts is None else counts
+    n_salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    salt_size = counts.agg(F.greatest(F.sum("count") / n_salts, F.lit(MIN_SALT_ROWS))).scalar()
+    hot = counts.select(*keys, F.ceil(F.col("count") / salt_size).alias("_n_salts")).where("_n_salts > 1")
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return join_null_safe(side, F.broadcast(hot), keys, "left").withColumn("_salt", salt).drop("_n_salts")
+
+    own_salts = F.coalesce("_n_salts", F.lit(1))
+    dealt = salted(rows, F.pmod(F.xxhash64(*(spread_by or rows.columns)), own_salts))
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), own_salts - 1)))
+    return join_null_safe(dealt, copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def row_count(rows: DataFrame) -> Column:

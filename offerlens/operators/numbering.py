@@ -1,11 +1,11 @@
-"""Row numbers within groups too large for one task, such as all postings of a day."""
+"""Row numbers and running totals within groups too large for one task, such as all postings of a day."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlens.operators.groups import Order
+from offerlens.operators.groups import Order, join_null_safe
 from offerlens.sources.workspace import materialize
 
 
@@ -33,3 +33,17 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Order) -> DataFram
     # Each run begins a block or a group, so no more rows are broadcast than there are tasks plus groups.
     position = F.col("_serial") + F.col("_shift")
     return runs.join(F.broadcast(shifts), "_run").select(*rows.columns, position.alias("position"))
+
+
+def with_offsets(rows: DataFrame, group: Sequence[str], block: Column, order: Order, size: Column) -> DataFrame:
+    """Add ``offset``: the total ``size`` of the group's earlier rows, ordered by ``block`` and then ``order``.
+
+    The blocks, such as ranges of a hash, must cut a large group into a bounded number of even parts. Sums run
+    within each block, and over the blocks' totals. The rows are read twice.
+    """
+    keys, blocks = [*group, "_block"], rows.withColumn("_block", block)
+    totals = blocks.groupBy(*keys).agg(F.sum(size).alias("_total"))
+    before = F.sum("_total").over(Window.partitionBy(*group).orderBy("_block")) - F.col("_total")
+    shifted = join_null_safe(blocks, totals.select(*keys, before.alias("_before")), keys)
+    in_block = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return shifted.select(*rows.columns, (F.col("_before") + F.sum(size).over(in_block) - size).alias("offset"))

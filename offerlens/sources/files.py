@@ -8,26 +8,27 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for a path or URI."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as an absolute URI."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, none if it is missing."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
@@ -41,5 +42,15 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create the folder and its parents unless they are there."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     system.mkdirs(location)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. It is an error if it exists."""
+    system, location = locate(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()

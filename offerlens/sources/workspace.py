@@ -5,6 +5,10 @@ import logging
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache, wraps
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -15,19 +19,24 @@ log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope_tables: ContextVar[list[str] | None] = ContextVar("scope_tables", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared folder. Only a single-machine session may fall back on a temporary one."""
-    context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
     if not is_single_machine(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    temporary = tempfile.mkdtemp(prefix="offerlens-")
-    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-    context.setCheckpointDir(temporary)
-    return context.getCheckpointDir()
+    return _temporary_folder()
+
+
+@cache
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="offerlens-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -35,15 +44,39 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return files.join(shared_folder(spark), "offerlens", f"{purpose}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def scope(spark: SparkSession) -> Iterator[None]:
+    """A context that owns the tables materialized inside it, and removes them when it ends or fails."""
+    tables: list[str] = []
+    outer = _scope_tables.set(tables)
+    try:
+        yield
+    finally:
+        _scope_tables.reset(outer)
+        for folder in tables:
+            system, location = files.locate(spark, folder)
+            system.delete(location, True)
+
+
+def _new_table(spark: SparkSession, purpose: str) -> str:
+    folder = new_folder(spark, purpose)
+    if (tables := _scope_tables.get()) is not None:
+        tables.append(folder)
+    return folder
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once, into a Parquet table in the shared folder, and return that table.
 
-    This cuts the lineage like a checkpoint, and later steps also get column pruning and true sizes.
+    This cuts the lineage like a checkpoint, and later steps also get column pruning and true sizes. The table
+    lasts until the enclosing ``scope`` ends.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _store(rows, _new_table(rows.sparkSession, purpose))
 
 
 def materialize_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
@@ -53,6 +86,24 @@ def materialize_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
     return table, written.get["rows"]
 
 
+def keeps_only_result[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Run an operator on DataFrames in a ``scope`` of its own, so that only its materialized result remains."""
+
+    @wraps(operator)
+    def scoped(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        spark = next(given for given in (*args, *kwargs.values()) if isinstance(given, DataFrame)).sparkSession
+        folder = _new_table(spark, operator.__name__.strip("_"))
+        with scope(spark):
+            return _store(operator(*args, **kwargs), folder)
+
+    return scoped
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark drop the shuffle files of finished steps now, rather than at its half-hourly collection."""
+    spark._jvm.System.gc()
+
+
 def store_side_output(rows: DataFrame, name: str) -> str:
     """Write a query's secondary result as Parquet, and log and return where."""
     folder = new_folder(rows.sparkSession, name)

@@ -12,11 +12,11 @@ from offerlens.feeds import FT
 from offerlens.jobs.ingest import ingest_feed
 from offerlens.operators import curation, demand, history, metrics, quality, salaries, spells
 from offerlens.operators.groups import join_hot_keys, with_group_totals
-from offerlens.operators.numbering import number_rows
+from offerlens.operators.numbering import number_rows, with_offsets
 from offerlens.schemas import DAY
-from offerlens.sources import raw
+from offerlens.sources import files, raw
 from offerlens.sources.tables import DataFolder
-from offerlens.sources.workspace import materialize, shared_folder
+from offerlens.sources.workspace import keeps_only_result, materialize, scope, shared_folder
 from tests.helpers import bag, physical_plan, settings
 from tests.samples import day, frame
 
@@ -70,21 +70,20 @@ def test_a_hot_key_overloads_no_task(spark, hot_jobs, operator):
     with settings(spark, NO_BROADCAST):
         result = operator(hot_jobs)
         result.toArrow()
+    assert_even(result)
+
+
+def assert_even(result: DataFrame) -> None:
     large = [sizes for sizes in shuffle_sizes(result._jdf.queryExecution().executedPlan()) if sum(sizes) > 5 * N_ROWS]
     # An even share is an eighth; the hot key's partition would hold over a third.
     assert large and all(max(sizes) < sum(sizes) / 5 for sizes in large)
 
 
-def test_a_hot_key_of_a_join_is_split_once_it_is_large(spark, hot_jobs):
-    small_tasks = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with settings(spark, NO_BROADCAST | small_tasks):
+def test_a_hot_key_of_a_join_is_salted(spark, hot_jobs):
+    with settings(spark, NO_BROADCAST):
         joined = join_hot_keys(hot_jobs, hot_jobs.groupBy("dedup_key").count(), ["dedup_key"])
         assert joined.toArrow().num_rows == N_ROWS
-    assert "skew=true" in physical_plan(joined)
+    assert_even(joined)
 
 
 def test_group_totals_reach_every_row_even_with_a_null_key(spark):
@@ -133,3 +132,26 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_scope_removes_its_own_tables_and_no_others(spark):
+    made = {"before": materialize(spark.range(1, numPartitions=1), "probe")}
+
+    @keeps_only_result
+    def operator(rows):
+        made["step"] = materialize(rows, "probe")
+        return made["step"]
+
+    def remaining():
+        return {name for name, table in made.items() if files.exists(spark, table.inputFiles()[0])}
+
+    with scope(spark):
+        made["result"] = operator(made["before"])
+        assert remaining() == {"before", "result"}
+    assert remaining() == {"before"}
+
+
+def test_offsets_run_through_the_blocks_of_each_group(spark):
+    rows = spark.createDataFrame([(None, 1, 5), (None, 12, 0), (None, 13, 2), ("a", 2, 3)], "team STRING, n INT, w INT")
+    offsets = with_offsets(rows, ["team"], F.floor(F.col("n") / 10), ["n"], F.col("w"))
+    assert bag(offsets.select("n", "offset")) == bag([(1, 0), (12, 5), (13, 5), (2, 0)])
