@@ -13,7 +13,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.llm.words import WORD
+from offerlens.llm.words import WORD, one_per_id
 from offerlens.operators.groups import join_hot_keys
 from offerlens.operators.numbering import number_rows, with_offsets
 from offerlens.session import shuffle_partitions
@@ -39,12 +39,10 @@ def mix_sources(
     rounded target, so at most one of its documents is taken in part.
 
     A null or empty text has size 0 and is not taken; a long one spans slots. Null is a source like any other. Rows
-    with the same ``doc_id`` count once, as the largest of them; rows without one are left out. Other columns are
+    with the same ``doc_id`` count once, and rows without one are left out. Other columns are
     ignored, and no rows give no rows. The plan depends on the rows and the seed, not on their partitioning.
     """
-    sized = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "source", word_count().alias("size"))
-    once = sized.groupBy("doc_id").agg(F.max(F.struct("size", "source")).alias("row")).select("doc_id", "row.*")
-    sized = materialize(once, "document-sizes")
+    sized = materialize(one_per_id(docs).select("doc_id", "source", _word_count().alias("size")), "document-sizes")
     sources = _targets(_weighed_sources(sized, weights), budget, max_epochs)
     sources = sources.withColumn("n_slots", F.ceil(F.round("target") / block_words))
 
@@ -72,17 +70,12 @@ def mixed_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """
     n_copies = F.round(F.try_divide("taken", "size")).cast("INT")
     taken = plan.select("doc_id", n_copies.alias("n_copies")).where("n_copies > 0")
-    whole_rows = docs.select("doc_id", F.struct("*").alias("row"))
-    repeated = docs.groupBy("doc_id").agg((F.count("*") > 1).alias("repeated"))
-    rows = whole_rows.join(taken.join(repeated, "doc_id"), "doc_id")
-    largest = F.struct(F.when(F.col("repeated"), word_count("row.text")), "row.source", "row.text")
-    once = rows.groupBy("doc_id").agg(F.max_by("row", largest).alias("row"), F.max("n_copies").alias("n_copies"))
-    return once.select("row", F.explode(F.sequence(F.lit(1), "n_copies"))).select("row.*")
+    rows = one_per_id(docs).select("doc_id", F.struct("*").alias("row")).join(taken, "doc_id")
+    return rows.select("row", F.explode(F.sequence(F.lit(1), "n_copies"))).select("row.*")
 
 
-def word_count(text: str = "text") -> Column:
-    """The number of words of a text, 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("BIGINT")
+def _word_count() -> Column:
+    return F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("BIGINT")
 
 
 def _weighed_sources(sized: DataFrame, weights: Weights) -> DataFrame:

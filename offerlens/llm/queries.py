@@ -2,10 +2,17 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from offerlens.llm import neighbours, quality, sanitizing
+from offerlens.llm.chosen_path import chosen_path_join
+from offerlens.llm.collisions import link_near_duplicates
+from offerlens.llm.identifiers import KINDS
+from offerlens.llm.main_text import extract_main_text
 from offerlens.llm.mixing import mix_sources
 from offerlens.llm.packing import pack_by_retrieval
+from offerlens.llm.passages import find_passages
 from offerlens.llm.tokens import Vocabulary
 from offerlens.llm.training_order import write_training_order
 from offerlens.sources import files
@@ -15,6 +22,8 @@ log = logging.getLogger(__name__)
 
 TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 1
 SOURCE_WEIGHTS = (5, 2, 1)
+QUERY_ID_STEP = 20
+MIN_QUALITY = 0.3
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,6 +31,22 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(files.join(data_dir, f"{name}.parquet"))
 
 
+def is_held_out() -> Column:
+    """Whether a ``doc_id`` is in the fifth whose labels no model may see."""
+    return F.crc32(F.col("doc_id").cast("STRING").cast("BINARY")) % 5 == 0
+
+
+def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every document's ``score``, from a model fitted on the labels that are not held out."""
+    statistics = quality.document_statistics(docs)
+    return quality.fit_quality_model(statistics, labels.where(~is_held_out())).score(statistics)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passages of 50 words or more that a document shares, exactly or with edits, with an earlier one."""
+    return find_passages(table(spark, data_dir, "documents"))
+
+
 def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as shuffled token shards in the shared folder, and list where each sequence lies."""
     folder = new_folder(spark, "token-shards")
@@ -29,6 +54,46 @@ def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_training_order(table(spark, data_dir, "documents"), folder, Vocabulary.load(TOKENIZER_FILE, END_ID))
 
 
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without its menus, adverts and markup."""
+    return extract_main_text(table(spark, data_dir, "pages"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 others of greatest inner product."""
+    embeddings = table(spark, data_dir, "embeddings")
+    return neighbours.search(neighbours.build_index(embeddings), embeddings.where(F.col("vec_id") % QUERY_ID_STEP == 0))
+
+
+def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and links, at a Jaccard similarity of 0.8 on five-word shingles."""
+    return chosen_path_join(table(spark, data_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's component and links within its label, at a cosine of 0.98."""
+    return link_near_duplicates(table(spark, data_dir, "embeddings"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's identifiers by kind, a digest of their places, and all spans to mask, revealing terms included."""
+    docs = table(spark, data_dir, "documents")
+    kinds = [kind.name for kind in KINDS]
+
+    def of_kinds(*names: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*names))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return sanitizing.with_spans(docs, sanitizing.find_spans(docs)).select(
+        "doc_id",
+        *(F.size(of_kinds(name)).cast("BIGINT").alias(f"n_{name}") for name in kinds),
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def retrieval_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces of all documents in sequences of 2,048 tokens, each document beside its lexical neighbours."""
     vocabulary = Vocabulary.load(TOKENIZER_FILE, END_ID)
@@ -38,3 +103,10 @@ def retrieval_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of the corpus's size takes from each document, with sources weighing 5, 2, 1 in turn."""
     return mix_sources(table(spark, data_dir, "documents"), SOURCE_WEIGHTS).drop("pieces")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good text, and whether it passes."""
+    scores = score_quality(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+    passes = (F.col("score") >= MIN_QUALITY).cast("INT")
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", passes.alias("predicted"))

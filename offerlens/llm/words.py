@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.llm.arrays import GOLDEN_GAMMA, bounds_of, from_binary, list_sums, mix, ranges
+from offerlens.operators.groups import first_per_key
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -31,6 +32,15 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return named.select(F.col("doc_id").cast("BIGINT"), F.coalesce("text", F.lit("")).alias("text"))
 
 
+def one_per_id(docs: DataFrame) -> DataFrame:
+    """One whole row per non-null ``doc_id``, that of the lowest hash. Texts are shuffled only if an id does repeat."""
+    named = docs.where(F.col("doc_id").isNotNull())
+    if named.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return named
+    rows = named.select("doc_id", F.struct("*").alias("row"))
+    return first_per_key(rows, ["doc_id"], [F.xxhash64("row.text"), F.xxhash64(F.to_json("row"))]).select("row.*")
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of a batch of texts, end to end. Text ``i`` has those from ``bounds[i]`` to ``bounds[i + 1]``."""
@@ -80,14 +90,13 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return hashes
 
 
-def gram_hashes(words: Words, n: int) -> np.ndarray:
+def gram_hashes(hashes: np.ndarray, bounds: np.ndarray, n: int) -> np.ndarray:
     """For each word, a hash of the ``n`` words that start there, or of as many as its text still has."""
-    hashes = words.hashes()
     grams = hashes.copy()
     for shift in range(1, n):
         following = np.roll(hashes, -shift)
-        n_past_end = np.minimum(np.diff(words.bounds), shift)
-        following[ranges(words.bounds[1:] - n_past_end, n_past_end)] = 0
+        n_past_end = np.minimum(np.diff(bounds), shift)
+        following[ranges(bounds[1:] - n_past_end, n_past_end)] = 0
         grams *= GOLDEN_GAMMA
         grams += following
     return mix(grams)
@@ -98,4 +107,4 @@ def shingles(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     words = Words.of(texts)
     n_words = np.diff(words.bounds)
     n_shingles = np.maximum(n_words - n + 1, np.minimum(n_words, 1))
-    return gram_hashes(words, n)[ranges(words.bounds[:-1], n_shingles)], bounds_of(n_shingles)
+    return gram_hashes(words.hashes(), words.bounds, n)[ranges(words.bounds[:-1], n_shingles)], bounds_of(n_shingles)
