@@ -30,8 +30,8 @@ N_STATISTICS = len(_BYTE_CLASSES) + 13
 def text_statistics(texts: pa.Array) -> np.ndarray:
     """A row of ``N_STATISTICS`` for each text, all 0 for an empty one. Shares are rooted to spread the small ones."""
     data, text_bounds = from_binary(texts)
-    byte_counts = np.array([np.bincount(text, minlength=256) for text in np.split(data, text_bounds[1:-1])], np.float32)
-    byte_shares = byte_counts / np.maximum(byte_counts.sum(axis=1, keepdims=True), 1)
+    byte_counts = np.array([np.bincount(text, minlength=256) for text in np.split(data, text_bounds[1:-1])])
+    n_bytes = np.maximum(np.diff(text_bounds), 1)
 
     words = Words.of(texts)
     hashes, text_of_word, lengths = words.hashes(), owners(words.bounds), words.ends - words.starts
@@ -45,7 +45,7 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     ends_sentence = np.isin(words.data[words.ends - 1], _SENTENCE_ENDS)
     n_closed_lines = np.bincount(text_of_line, ends_sentence[line_bounds[1:] - 1], len(texts))
     shares = [
-        *(byte_shares[:, list(members)].sum(axis=1) for members in _BYTE_CLASSES),
+        *(byte_counts[:, list(members)].sum(axis=1) / n_bytes for members in _BYTE_CLASSES),
         word_mean(pc.is_in(hashes, _stop_word_hashes()).to_numpy(zero_copy_only=False)),
         word_mean(lengths <= 3),
         word_mean(ends_sentence),
@@ -56,6 +56,7 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     ]
     mean_length = word_mean(lengths)
     sizes = [n_words, n_words / np.maximum(n_lines, 1), mean_length, np.abs(word_mean(lengths**2) - mean_length**2)]
+    byte_shares = byte_counts / n_bytes[:, None]
     entropy = -(byte_shares * np.log(np.maximum(byte_shares, 1e-12))).sum(axis=1)
     return np.column_stack([*np.sqrt(shares), *np.log1p(sizes), entropy])
 
