@@ -5,9 +5,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.operators.groups import stack
+from offerlens.operators.groups import join_hot_keys, stack
 from offerlens.operators.postings import postings_with_skills
-from offerlens.sources.workspace import materialize, materialize_counted
+from offerlens.sources.workspace import keeps_only_result, materialize, materialize_counted
 
 
 def skill_bundles(jobs: DataFrame, min_postings: int = 10, min_percent: float = 1) -> DataFrame:
@@ -23,27 +23,31 @@ def skill_bundles(jobs: DataFrame, min_postings: int = 10, min_percent: float =
     )
 
 
+@keeps_only_result
 def frequent_sets(baskets: DataFrame, needed: int) -> DataFrame:
     """Each ``bundle`` that at least ``needed`` postings ask for, with their number ``n_postings``.
 
     A basket is a sorted list of ``skills`` with the ``count`` of the postings that have exactly these.
 
-    Bundles grow by one skill per pass, and only frequent ones grow further. A pass is a scan and a sum with
-    map-side aggregation. Unlike FP-growth, which builds a tree of all baskets with a given skill in one
-    task, it needs no more memory when one skill is in most baskets.
+    Bundles grow by one skill per pass, and only frequent ones grow further, by the skills that were frequent
+    beside their parent. A pass reads only the stored holders of the pass before, and sums with map-side
+    aggregation. Unlike FP-growth, which builds a tree of all baskets with a given skill in one task, it needs
+    no more memory when one skill is in most baskets.
     """
     holders = baskets.withColumnRenamed("skills", "later_skills").withColumn("bundle", F.array().cast("ARRAY<STRING>"))
     by_size = []
     while True:
-        grown = holders.select("*", F.posexplode("later_skills").alias("place", "skill")).select(
-            F.concat("bundle", F.array("skill")).alias("bundle"),
-            F.slice("later_skills", F.col("place") + 2, F.size("later_skills")).alias("later_skills"),
-            "count",
-        )
-        counts = grown.groupBy("bundle").agg(F.sum("count").alias("n_postings"))
+        grown = holders.withColumn("skill", F.explode("later_skills"))
+        counts = grown.groupBy("bundle", "skill").agg(F.sum("count").alias("n_postings"), F.count("*").alias("count"))
         frequent, n_found = materialize_counted(counts.where(F.col("n_postings") >= needed), "frequent-bundles")
-        by_size.append(frequent)
+        longer = F.array_append("bundle", F.col("skill")).alias("bundle")
+        by_size.append(frequent.select(longer, "n_postings"))
         # A frequent bundle of k + 1 skills has k + 1 frequent parts of k skills.
         if n_found <= len(by_size):
             return stack(by_size)
-        holders = grown.join(frequent, "bundle", "left_semi")
+
+        kept = join_hot_keys(grown, frequent.select("bundle", "skill"), ["bundle", "skill"], counts=frequent)
+        pruned = kept.groupBy("bundle", "later_skills", "count").agg(F.sort_array(F.collect_list("skill")).alias("kept"))
+        later = F.slice("kept", F.col("place") + 2, F.size("kept")).alias("later_skills")
+        children = pruned.select("*", F.posexplode("kept").alias("place", "skill")).where(F.size(later) > 0)
+        holders = materialize(children.groupBy(longer, later).agg(F.sum("count").alias("count")), "bundle-holders")

@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +20,11 @@ from offerlens.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-# Few enough features for the normal equations, which take one pass over the data.
-VOCABULARY_SIZE = 500
+# Every token is hashed into the features of its kind, so a rare title word never disturbs the weight of a fact.
+# Together they are few enough for the normal equations, which take one pass over the data.
+N_FEATURES = {"facts": 512, "title_words": 256, "skills": 256}
 # Shared among the examples, so it steadies a small training set and fades on a large one.
-RIDGE_PENALTY = 0.7
+RIDGE_PENALTY = 1.4
 # Pay rises with each of these years of experience.
 EXPERIENCE_STEPS = (1, 2, 3, 4, 5, 6, 7, 8, 10, 15)
 
@@ -42,8 +43,11 @@ class PayLearning:
     train_median_error: float | None
 
 
-def pay_tokens() -> Column:
-    """What a posting says about its job, place and employer, apart from the pay."""
+def pay_tokens() -> dict[str, Column]:
+    """What a posting says about its job, place and employer, apart from the pay, by kind of token.
+
+    A token is listed under two names. Two tokens that share one feature are then told apart by the other.
+    """
     size = F.col("taille_entreprise")
     facts = {
         "source": F.col("source"),
@@ -57,29 +61,36 @@ def pay_tokens() -> Column:
         "size": F.when(size.rlike(r"^[0-9]+\z"), F.length(size).cast("STRING")).otherwise(size),
     }
     years = F.filter(F.lit(list(EXPERIENCE_STEPS)), lambda step: step <= F.col("experience_annees"))
-    return F.concat(
-        F.array(*(F.concat_ws(":", F.lit(name), value) for name, value in facts.items())),
-        marked("years", years.cast("ARRAY<STRING>")),
-        marked("region", labels.matched_regions()),
-        marked("title", distinct_words(F.col("titre"))),
-        marked("skill", skill_set()),
-    )
+    tokens = {
+        "facts": F.concat(
+            F.array(*(F.concat_ws(":", F.lit(name), value) for name, value in facts.items())),
+            marked("years", years.cast("ARRAY<STRING>")),
+            marked("region", labels.matched_regions()),
+        ),
+        "title_words": distinct_words(F.col("titre")),
+        "skills": skill_set(),
+    }
+    return {
+        kind: F.flatten(F.transform(listed, lambda token: F.array(token, F.concat(F.lit("again:"), token))))
+        for kind, listed in tokens.items()
+    }
 
 
 def train_pay_model(examples: DataFrame, n_examples: int) -> PipelineModel:
-    """Fit a ridge regression of log pay on ``tokens``: each fact raises or lowers pay by some percentage."""
+    """Fit a ridge regression of log pay on the tokens: each fact raises or lowers pay by some percentage."""
+    hashers = [HashingTF(inputCol=kind, outputCol=f"hashed_{kind}", numFeatures=n) for kind, n in N_FEATURES.items()]
     return Pipeline(stages=[
-        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE),
+        *hashers,
+        VectorAssembler(inputCols=[hasher.getOutputCol() for hasher in hashers], outputCol="features"),
         LinearRegression(solver="normal", regParam=RIDGE_PENALTY / n_examples, standardization=False),
-    ]).fit(examples.select("tokens", F.log("actual").alias("label")))
+    ]).fit(examples.select(*N_FEATURES, F.log("actual").alias("label")))
 
 
 def learn_salary_estimate(jobs: DataFrame) -> PayLearning:
     """Train on the train fold alone and estimate every posting's yearly pay."""
     postings = latest_postings(jobs, *_INPUTS, "salaire_min", "dedup_key")
-    examples = postings.withColumn("actual", labels.plausible_salary()).select(
-        *POSTING, fold("actual", "unknown").alias("fold"), "actual", pay_tokens().alias("tokens")
-    )
+    examples = postings.withColumns({"actual": labels.plausible_salary(), **pay_tokens()})
+    examples = examples.select(*POSTING, fold("actual", "unknown").alias("fold"), "actual", *N_FEATURES)
     examples = materialize(examples, "pay-examples")
 
     train = examples.where(F.col("fold") == TRAIN)

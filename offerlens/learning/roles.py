@@ -1,25 +1,26 @@
 """A role classifier learnt from labelled postings, as a successor to the ordered title rules."""
 
 import logging
+import math
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions.skills import skill_set
 from offerlens.functions.text import distinct_words
 from offerlens.learning.folds import TEST, TRAIN, fold, marked
+from offerlens.operators.groups import join_hot_keys
 from offerlens.operators.postings import latest_postings
-from offerlens.schemas import BY_POSTING, POSTING
+from offerlens.schemas import BY_POSTING, DAY, POSTING
+from offerlens.sources import files
+from offerlens.sources.tables import collect_word_list
 from offerlens.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-# Bounds the model, which every task receives, at this many weights per role.
-VOCABULARY_SIZE = 20_000
+# Log-probabilities are stored in millionths, so that their sums do not depend on the order of the rows.
+LOG_UNITS = 1_000_000
 # A title is short but says the most, so each of its words counts this many times.
 TITLE_WEIGHT = 3
 SMOOTHING = 0.3
@@ -45,27 +46,40 @@ def role_tokens() -> Column:
 
 
 def train_role_model(examples: DataFrame, model_folder: str) -> None:
-    """Fit a naive Bayes model to ``tokens`` and ``label``, and store it in a new folder.
+    """Fit a naive Bayes model to ``tokens`` and ``label``, and store it as two tables in a new folder.
 
-    Fitting only counts tokens, so it takes no iterations and does not depend on the order of the rows.
+    ``tokens`` has each token's evidence for each role and ``roles`` their sizes. Fitting only counts, and the
+    vocabulary stays a table, so every token takes part however many there are.
     """
-    model = Pipeline(stages=[
-        StringIndexer(inputCol="label", outputCol="label_no", stringOrderType="alphabetAsc"),
-        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE),
-        NaiveBayes(labelCol="label_no", smoothing=SMOOTHING),
-    ]).fit(examples)
-    indexer, *scoring = model.stages
-    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
-    PipelineModel([*scoring, naming]).save(str(model_folder))
+    uses = examples.select("label", F.explode("tokens").alias("token")).groupBy("token", "label").count()
+    evidence = F.rint(F.log1p(F.col("count") / SMOOTHING) * LOG_UNITS).cast("BIGINT")
+    tokens = uses.groupBy("token").agg(F.map_from_entries(F.collect_list(F.struct("label", evidence))).alias("evidence"))
+    tokens.write.parquet(files.join(model_folder, "tokens"))
+    roles = examples.groupBy("label").agg(F.count("*").alias("n_examples"), F.sum(F.size("tokens")).alias("n_uses"))
+    roles.write.parquet(files.join(model_folder, "roles"))
 
 
 def predict_roles(jobs: DataFrame, model_folder: str) -> DataFrame:
     """Add the ``predicted`` role to curated rows, using a stored model."""
-    return _score(jobs.withColumn("tokens", role_tokens()), model_folder).drop("tokens")
+    key = [*BY_POSTING, DAY]
+    examples = materialize(jobs.select(*key, role_tokens().alias("tokens")), "role-tokens")
+    return jobs.join(_score(examples, key, model_folder), key)
 
 
-def _score(examples: DataFrame, model_folder: str) -> DataFrame:
-    return PipelineModel.load(str(model_folder)).transform(examples).select(*examples.columns, "predicted")
+def _score(examples: DataFrame, key: list[str], model_folder: str) -> DataFrame:
+    """The ``predicted`` role for each key. Tokens that training never saw say nothing; ties go by name."""
+    tokens, roles = (examples.sparkSession.read.parquet(files.join(model_folder, name)) for name in ("tokens", "roles"))
+    vocabulary_size = tokens.count()
+
+    def surprise(label: str, n_examples: int, n_uses: int) -> Column:
+        per_token = round(math.log(n_uses / SMOOTHING + vocabulary_size) * LOG_UNITS)
+        evidence = F.sum(F.coalesce(F.try_element_at("evidence", F.lit(label)), F.lit(0)))
+        total = F.count("*") * per_token - evidence - round(math.log(n_examples) * LOG_UNITS)
+        return F.struct(total.alias("surprise"), F.lit(label).alias("label"))
+
+    candidates = F.array(*(surprise(*role) for role in collect_word_list(roles, "The list of role classes")))
+    known = join_hot_keys(examples.select(*key, F.explode("tokens").alias("token")), tokens, ["token"])
+    return known.groupBy(*key).agg(F.array_min(candidates)["label"].alias("predicted"))
 
 
 def learn_role_classifier(jobs: DataFrame, role_labels: DataFrame, model_folder: str) -> RoleLearning:
@@ -80,7 +94,8 @@ def learn_role_classifier(jobs: DataFrame, role_labels: DataFrame, model_folder:
         predictions = examples.withColumn("predicted", F.lit(None).cast("STRING"))
     else:
         train_role_model(train, model_folder)
-        predictions = _score(examples, model_folder)
+        predictions = examples.join(_score(examples, list(POSTING), model_folder), list(POSTING))
+        predictions = materialize(predictions.drop("tokens"), "role-predictions")
 
     is_right = (F.col("predicted") == F.col("label")).cast("INT")
     [(n_test, accuracy)] = predictions.where(F.col("fold") == TEST).agg(F.count("*"), F.avg(is_right)).collect()
