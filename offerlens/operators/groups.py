@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens.session import shuffle_partitions
+from offerlens.sources.workspace import materialize
 
 Order = Sequence[Column | str]
 
@@ -102,6 +103,28 @@ def join_hot_keys(
     return join_null_safe(dealt, copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_tile: int = 1_000) -> DataFrame:
+    """An inner join in which one key may have very many rows on both sides. Both are read several times.
+
+    Each side's rows of a key are dealt into blocks of about ``rows_per_tile``, and each two blocks are one tile.
+    """
+    sides = {"_left": left, "_right": right}
+    tagged = stack(rows.select(*keys, F.lit(name).alias("_side")) for name, rows in sides.items())
+    n_blocks = {f"{name}s": F.ceil(F.count_if(F.col("_side") == name) / rows_per_tile) for name in sides}
+    sizes = tagged.groupBy(*keys).agg(F.count("*").alias("count"), *(n.alias(name) for name, n in n_blocks.items()))
+    shared = materialize(sizes.where(F.least(*n_blocks) > 0), "shared-keys")
+
+    def tiled(own: str, other: str) -> DataFrame:
+        rows = join_hot_keys(sides[own], shared.drop("count"), keys, counts=shared)
+        rows = rows.withColumn(own, F.pmod(F.xxhash64(F.lit(own), *sides[own].columns), F.col(f"{own}s")))
+        return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))).drop(*n_blocks)
+
+    # Few rows can make many pairs, so adaptive execution must not merge these tasks for their small input.
+    tile = [*keys, *sides]
+    left_tiles = tiled("_left", "_right").repartition(shuffle_partitions(left.sparkSession), *tile)
+    return left_tiles.join(tiled("_right", "_left").hint("merge"), tile).drop(*sides)
+
+
 def row_count(rows: DataFrame) -> Column:
     """The number of rows, as a scalar subquery for use in another frame."""
     return rows.agg(F.count("*")).scalar()

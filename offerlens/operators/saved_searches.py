@@ -1,7 +1,8 @@
 """Match curated rows against many saved filter sets at once, without trying every search on every row.
 
-Searches are indexed by title phrase and region, with null for "any". A row looks up the few phrases and
-regions that it has, so it only meets searches that already agree with it on both.
+Equal searches are one filter set. Sets are indexed by title phrase and region, with null for "any", and phrases by
+their rarest few characters. A title looks up its substrings to find its phrases, and a row then looks up those and its
+regions, so it only meets sets that already agree with it on both. Every index is a table, and every join is salted.
 """
 
 from collections.abc import Sequence
@@ -10,27 +11,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions import labels
-from offerlens.functions.literals import constant
-from offerlens.functions.matching import labels_found
 from offerlens.functions.text import is_filled
+from offerlens.operators.groups import SALTS_PER_PARTITION, first_per_key, join_hot_keys, join_in_tiles, join_null_safe
 from offerlens.operators.metrics import figures
 from offerlens.operators.search import newest_first
 from offerlens.schemas import DAY, POSTING
-from offerlens.sources.tables import collect_word_list
+from offerlens.session import shuffle_partitions
+from offerlens.sources.workspace import materialize
 from offerlens.vocabulary import REGIONS, Region
 
+GRAM_LENGTH = 4
+# A stream's hot keys cannot be counted beforehand, so an index is copied to as many salts as fill tasks of this size.
+INDEX_ROWS_PER_TASK = 100_000
+
 # All that a search asks of a row, apart from its age.
 _FACETS = ("source", "type_contrat", "band", "phrases", "places")
 
 
 class SavedSearches:
-    """A table of filter sets. The searches stay distributed; only their phrases and periods are fetched."""
+    """A table of searches, of any size. Nothing of it is fetched."""
 
     def __init__(self, searches: DataFrame, regions: Sequence[Region] = REGIONS):
-        self._ids = searches.select("search_id")
         self._regions = regions
-        filters = searches.select(
-            "search_id",
+        wanted = F.struct(
             _listed(F.transform("roles", lambda role: F.lower(role))).alias("wanted_phrases"),
             _listed(F.col("regions")).alias("wanted_places"),
             _listed(F.col("contracts")).alias("wanted_contracts"),
@@ -38,71 +41,119 @@ class SavedSearches:
             F.col("source").alias("wanted_source"),
             F.coalesce("max_age_days", F.lit(0)).alias("max_age_days"),
         )
-        terms = filters.select(F.explode_outer("wanted_phrases"), "max_age_days").distinct()
-        terms = collect_word_list(terms, "The list of saved title phrases and periods")
-        self._phrases = {phrase for phrase, _ in terms if phrase is not None}
-        self._periods = sorted({days for _, days in terms})
-        self._index = _indexed_by(_indexed_by(filters, "phrase"), "place")
-
-    def matches(self, jobs: DataFrame) -> DataFrame:
-        """Each row once for every search that it passes, with the ``search_id``. Works on streams too."""
-        return self._join(self._with_facets(jobs)).select("search_id", *jobs.columns)
+        named = searches.select("search_id", F.sha2(F.to_json(wanted), 256).alias("set_id"), wanted.alias("wanted"))
+        self._members = named.drop("wanted")
+        sets = named.select("set_id", "wanted.*").distinct()
+        self._index = materialize(_indexed_by(_indexed_by(sets, "phrase"), "place"), "search-index")
+        self._phrases = materialize(_by_rarest_gram(self._index.select("phrase").distinct()), "phrase-index")
+
+    def matching_sets(self, jobs: DataFrame) -> DataFrame:
+        """Each row once for every filter set that it passes, with the ``set_id``. Works on streams too."""
+        rows = self._each_phrase(self._with_facets(jobs))
+        is_first = ~F.exists("earlier_phrases", lambda phrase: F.col("title").contains(phrase))
+        return self._each_set(rows).where(is_first).select("set_id", *jobs.columns)
+
+    def each_search(self, matches: DataFrame) -> DataFrame:
+        """Stored rows with a ``set_id``, once for each search of that set, with its ``search_id`` instead."""
+        return join_in_tiles(self._members, matches, ["set_id"]).drop("set_id")
 
     def results(self, jobs: DataFrame) -> DataFrame:
         """Headline figures and the newest match of every search on every run day, even without matches.
 
-        Rows that no search can tell apart are counted together first, and matched through their newest.
+        Each distinct title is searched once. Rows that no search can tell apart are then counted together, and
+        matched through their newest.
         """
-        within = F.size(F.filter(constant(self._periods, "ARRAY<INT>"), lambda days: labels.age_days() <= days))
-        cells = self._with_facets(jobs).groupBy(labels.plausible_salary().alias("salary"), DAY, *_FACETS, within).agg(
+        rows = self._with_facets(jobs)
+        titles = materialize(rows.groupBy("title").count(), "titles")
+        found = self._each_phrase(titles.select("title")).groupBy("title")
+        found = found.agg(F.sort_array(F.collect_list("phrase")).alias("phrases"))
+        rows = join_hot_keys(rows, found, ["title"], spread_by=[*POSTING, DAY], counts=titles)
+
+        longest_period = self._index.agg(F.max("max_age_days")).first()[0]
+        age = F.when(labels.age_days() <= F.lit(longest_period), labels.age_days())
+        cells = rows.groupBy(labels.plausible_salary().alias("salary"), DAY, *_FACETS, age.alias("age")).agg(
             F.count("*").alias("n"),
             F.count_if(labels.is_new()).alias("new_postings"),
             F.max("date_publication").alias("date_publication"),
             F.min(F.struct(*newest_first())).alias("newest"),
         )
-        key, newest = ["search_id", DAY], F.min("newest").alias("newest")
-        tally = self._join(cells).groupBy(*key, "salary").agg(
+        probes = materialize(cells, "search-cells").withColumn("phrase", F.explode(F.array_append("phrases", None)))
+        matches = self._each_set(probes).where(~F.arrays_overlap("phrases", "earlier_phrases"))
+        key, newest = ["set_id", DAY], F.min("newest").alias("newest")
+        tally = matches.groupBy(*key, "salary").agg(
             F.sum("n").alias("n"), F.sum("new_postings").alias("new_postings"), newest
         )
         totals = tally.groupBy(*key).agg(*figures("total", "new_postings", "median_salary"), newest)
 
         run_days = jobs.select(DAY).distinct().agg(F.collect_list(DAY)).scalar()
-        results = self._ids.withColumn(DAY, F.explode(run_days)).join(totals, key, "left").fillna(0)
-        return results.withColumns({f"newest_{name}": F.col("newest")[name] for name in POSTING}).drop("newest")
+        results = join_hot_keys(self._members.withColumn(DAY, F.explode(run_days)), totals, key, "left").fillna(0)
+        named = results.withColumns({f"newest_{name}": F.col("newest")[name] for name in POSTING})
+        return named.drop("set_id", "newest")
 
     def _with_facets(self, jobs: DataFrame) -> DataFrame:
-        return jobs.withColumns({
-            "band": labels.experience_band(),
-            "phrases": labels_found(F.lower("titre"), [(phrase, phrase) for phrase in self._phrases]),
-            "places": labels.matched_regions(self._regions),
-        })
-
-    def _join(self, rows: DataFrame) -> DataFrame:
-        passes = (
-            (~is_filled(F.col("wanted_source")) | (F.col("wanted_source") == F.col("source")))
+        places = labels.matched_regions(self._regions)
+        return jobs.withColumns({"title": F.lower("titre"), "band": labels.experience_band(), "places": places})
+
+    def _each_phrase(self, rows: DataFrame) -> DataFrame:
+        """Each row once per saved ``phrase`` in its title, and once with null if any search leaves the title open."""
+        title = F.col("title")
+        grams = F.concat(*(_grams(title, F.lit(length)) for length in range(GRAM_LENGTH + 1)))
+        probes = F.array_append(F.array_distinct(F.coalesce(grams, F.array())), None)
+        found = _look_up(rows.withColumn("gram", F.explode(probes)), self._phrases, ["gram"])
+        return found.where(F.isnull("phrase") | title.contains(F.col("phrase")))
+
+    def _each_set(self, rows: DataFrame) -> DataFrame:
+        """Each row with the sets of its ``phrase`` that it passes; of several wanted regions, through the first."""
+        probes = rows.withColumn("place", F.explode(F.array_append("places", None)))
+        return _look_up(probes, self._index, ["phrase", "place"]).where(
+            ~F.arrays_overlap("places", "earlier_places")
+            & (~is_filled(F.col("wanted_source")) | (F.col("wanted_source") == F.col("source")))
             & ((F.col("max_age_days") == 0) | (labels.age_days() <= F.col("max_age_days")))
             & _allows("wanted_contracts", "type_contrat")
             & _allows("wanted_bands", "band")
         )
-        for facet in ("phrase", "place"):
-            rows = rows.withColumn(facet, F.explode(F.array_append(f"{facet}s", None)))
-            # A row with several of a search's values matches through the first of them only.
-            is_first = ~F.arrays_overlap(f"{facet}s", f"earlier_{facet}s")
-            passes &= F.col(facet).eqNullSafe(F.col(f"wanted_{facet}")) & is_first
-        return rows.join(self._index, passes)
+
+
+def _look_up(rows: DataFrame, index: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join rows to a stored index. For a stream, the entries that any title meets are copied to all salts."""
+    if not rows.isStreaming:
+        return join_hot_keys(rows, index, keys)
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    all_salts = SALTS_PER_PARTITION * n_tasks
+    affordable = min(all_salts, 1 + INDEX_ROWS_PER_TASK * n_tasks // (index.count() + 1))
+    n_salts = F.when(F.isnull(keys[0]), all_salts).otherwise(affordable)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*POSTING), n_salts))
+    copies = materialize(index.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))), "salted-index")
+    if copies.count() > INDEX_ROWS_PER_TASK:
+        # Copies compress so well that their stored size would tempt Spark to broadcast them.
+        copies = copies.hint("merge")
+    return join_null_safe(salted, copies, [*keys, "_salt"]).drop("_salt")
 
 
 def _listed(values: Column) -> Column:
-    return F.array_except(F.coalesce(values, F.array()), F.array(F.lit(None)))
+    return F.sort_array(F.array_except(F.coalesce(values, F.array()), F.array(F.lit(None))))
 
 
 def _allows(wanted: str, value: str) -> Column:
     return (F.size(wanted) == 0) | F.array_contains(wanted, F.col(value))
 
 
-def _indexed_by(filters: DataFrame, facet: str) -> DataFrame:
+def _indexed_by(sets: DataFrame, facet: str) -> DataFrame:
     """One row per wanted value, or one with null if there is none, beside the values listed before it."""
     wanted = f"wanted_{facet}s"
-    entries = filters.select("*", F.posexplode_outer(wanted).alias("_place", f"wanted_{facet}"))
+    entries = sets.select("*", F.posexplode_outer(wanted).alias("_place", facet))
     earlier = F.slice(wanted, 1, F.coalesce("_place", F.lit(0)))
     return entries.withColumn(f"earlier_{facet}s", earlier).drop("_place", wanted)
+
+
+def _grams(text: Column, length: Column) -> Column:
+    """The substrings of a length, or the whole text if it is shorter; null for null."""
+    n_starts = F.when(F.length(text) < length, 1).otherwise(F.length(text) - length + 1)
+    return F.transform(F.sequence(F.lit(1), n_starts), lambda start: text.substr(start, length))
+
+
+def _by_rarest_gram(phrases: DataFrame) -> DataFrame:
+    """Each ``phrase`` with the ``gram`` of it that the fewest others have. That of the null phrase is null."""
+    grams = phrases.withColumn("gram", F.explode_outer(F.array_distinct(_grams(F.col("phrase"), F.lit(GRAM_LENGTH)))))
+    counted = join_hot_keys(grams, grams.groupBy("gram").count(), ["gram"])
+    return first_per_key(counted, ["phrase"], ["count", "gram"]).drop("count")

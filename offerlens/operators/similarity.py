@@ -15,12 +15,13 @@ from offerlens.functions.skills import skill_set
 from offerlens.operators.groups import join_hot_keys, top_per_group
 from offerlens.schemas import POSTING
 from offerlens.session import shuffle_partitions
-from offerlens.sources.workspace import materialize
+from offerlens.sources.workspace import keeps_only_result, materialize
 
 MIN_HASH_ORDERS = 12
 MAX_PREFIX_LENGTH = 6
 
 
+@keeps_only_result
 def similar_postings(jobs: DataFrame, k: int = 5, orders: int = MIN_HASH_ORDERS) -> DataFrame:
     """For each row of one day with a skill, up to ``k`` others by descending Jaccard ``similarity``."""
     codes = F.transform(skill_set(), lambda skill: F.xxhash64(skill))
@@ -30,8 +31,9 @@ def similar_postings(jobs: DataFrame, k: int = 5, orders: int = MIN_HASH_ORDERS)
     itself = profiles.select("profile", F.col("profile").alias("other_profile"), F.lit(1.0).alias("similarity"))
     members = profiles.select(F.col("profile").alias("other_profile"), F.explode("members").alias("other"))
     suggestion = F.struct(-F.col("similarity"), "other", "similarity")
+    nearest = materialize(_nearest_profiles(profiles, k), "nearest-profiles")
     suggestions = (
-        join_hot_keys(_nearest_profiles(profiles, k).unionByName(itself), members, ["other_profile"])
+        join_hot_keys(nearest.unionByName(itself), members, ["other_profile"])
         .groupBy("profile")
         .agg(F.slice(F.sort_array(F.collect_list(suggestion)), 1, k + 1).alias("suggestions"))
         .join(profiles.select("profile", "skills"), "profile")
@@ -68,7 +70,7 @@ def _nearest_profiles(profiles: DataFrame, k: int) -> DataFrame:
     n_shared = F.size(F.array_intersect("skills", "other_skills"))
     similarity = n_shared / (F.size("skills") + F.size("other_skills") - n_shared)
     candidates = (
-        join_hot_keys(holders, index.hint("shuffle_hash"), ["subset"])
+        join_hot_keys(holders, index, ["subset"], spread_by=["profile"])
         .where(F.col("profile") != F.col("other_profile"))
         .select("profile", "other_profile", similarity.alias("similarity"), F.xxhash64("other_skills").alias("draw"))
     )

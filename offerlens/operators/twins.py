@@ -1,33 +1,26 @@
 """Find each WTTJ offer's FT twin by the Jaccard similarity of their title words, exactly.
 
-Comparing all titles of one company and city would be quadratic for a large employer. But the words that two
-similar titles share are what is left of either after dropping at most a quarter of its words: a core.
-Among the FT titles that contain a given core, the shortest is the most similar, so each core needs one FT
-offer, found by an aggregate, and each WTTJ title looks up its own cores. No pairs are listed at all.
-
-A very long title has too many cores. The few pairs that involve one are found by prefix filtering instead.
+Comparing all titles of one company and city would be quadratic for a large employer. But two similar titles of given
+lengths differ in at most d words. If a hash deals all words into d + 1 parts, the titles have exactly the same words
+in one of them. Only titles that share such a signature are compared, in tiles where many do.
 """
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.feeds import FT, WTTJ
-from offerlens.functions.literals import constant
 from offerlens.functions.text import bare_city, distinct_words, normalize_text
-from offerlens.operators.groups import first_per_key, join_hot_keys, with_group_totals
+from offerlens.operators.groups import first_per_key, join_hot_keys, join_in_tiles
 from offerlens.operators.postings import latest_postings
-from offerlens.sources.workspace import materialize
+from offerlens.sources.workspace import keeps_only_result, materialize
 
 MIN_SIMILARITY = 0.75
-# A title of eleven words has 67 cores; one of twelve has 299.
-MAX_WORDS_FOR_CORES = 11
 
 _PLACE = ("company", "city")
 _TITLE = (*_PLACE, "words")
 
 
+@keeps_only_result
 def fuzzy_cross_feed_matches(jobs: DataFrame) -> DataFrame:
     """Each WTTJ offer's most similar FT offer at the same company and city; ties go to the lowest id."""
     offers = latest_postings(jobs, "titre", "entreprise", "ville").select(
@@ -42,55 +35,34 @@ def fuzzy_cross_feed_matches(jobs: DataFrame) -> DataFrame:
     ft_titles = ft_offers.groupBy(*_TITLE).agg(F.min("job_id").alias("ft_id"))
     wttj_titles = wttj_offers.select(*_TITLE).distinct()
 
-    matches = _matches_by_core(wttj_titles, ft_titles)
-    if not offers.where(_is_long()).isEmpty():
-        matches = matches.unionByName(_matches_by_rare_word(wttj_titles, ft_titles))
+    n_shared = F.size(F.array_intersect("words", "ft_words"))
+    similarity = (n_shared / (F.size("words") + F.size("ft_words") - n_shared)).alias("similarity")
+    matches = candidate_pairs(wttj_titles, ft_titles).select(*_TITLE, "ft_id", similarity)
     best = first_per_key(matches.where(F.col("similarity") >= MIN_SIMILARITY), _TITLE, [-F.col("similarity"), "ft_id"])
     return join_hot_keys(wttj_offers, best, _TITLE).select(F.col("job_id").alias("wttj_id"), "ft_id", "similarity")
 
 
-def _is_long() -> Column:
-    return F.size("words") > MAX_WORDS_FOR_CORES
-
+def candidate_pairs(wttj_titles: DataFrame, ft_titles: DataFrame) -> DataFrame:
+    """The titles of one place and of compatible lengths, once for each signature that they share."""
+    size = F.size("words")
+    partner_sizes = F.sequence(F.ceil(size * MIN_SIMILARITY), F.floor(size / MIN_SIMILARITY))
+    ft_cuts = F.array_distinct(F.transform(partner_sizes, lambda wttj_size: _n_parts(size, wttj_size)))
+    ft = ft_titles.withColumn("ft_size", size.cast("BIGINT")).withColumn("n_parts", F.explode(ft_cuts))
+    wttj = wttj_titles.withColumn("ft_size", F.explode(partner_sizes))
+    wttj = wttj.withColumn("n_parts", _n_parts(size, F.col("ft_size")))
+    return join_in_tiles(_signed(wttj), _signed(ft).withColumnRenamed("words", "ft_words"), ["signature", *_PLACE])
 
-def _similarity(n_shared: Column, ft_size: Column) -> Column:
-    return (n_shared / (F.size("words") + ft_size - n_shared)).alias("similarity")
 
+def _n_parts(size: Column, other_size: Column) -> Column:
+    """One more than the words in which similar titles of these sizes can differ."""
+    least_shared = F.ceil((size + other_size) * MIN_SIMILARITY / (1 + MIN_SIMILARITY))
+    return size + other_size - 2 * least_shared + 1
 
-def _with_cores(titles: DataFrame) -> DataFrame:
-    droppable = [
-        [places for count in range(int(size * (1 - MIN_SIMILARITY)) + 1) for places in combinations(range(size), count)]
-        for size in range(MAX_WORDS_FOR_CORES + 1)
-    ]
-    choices = F.get(constant(droppable, "ARRAY<ARRAY<ARRAY<INT>>>"), F.size("words"))
-    core = F.filter("words", lambda _, place: ~F.array_contains("dropped", place))
-    return titles.withColumn("dropped", F.explode(choices)).withColumn("core", core).drop("dropped")
 
+def _signed(titles: DataFrame) -> DataFrame:
+    def signature(part: Column) -> Column:
+        own_words = F.filter("words", lambda word: F.pmod(F.xxhash64(word), F.col("n_parts")) == part)
+        return F.xxhash64("ft_size", "n_parts", part, own_words)
 
-def _matches_by_core(wttj_titles: DataFrame, ft_titles: DataFrame) -> DataFrame:
-    """A match may understate its similarity, but not that of the best pair, whose shared words are a core."""
-    key = (*_PLACE, "core")
-    holders = _with_cores(ft_titles).select(*key, F.size("words").alias("ft_size"), "ft_id")
-    # Spark's size estimates overlook that titles multiply into cores, so it must not choose to broadcast.
-    shortest = first_per_key(holders, key, ["ft_size", "ft_id"]).hint("merge")
-    found = join_hot_keys(_with_cores(wttj_titles), shortest, key)
-    return found.select(*_TITLE, "ft_id", _similarity(F.size("core"), F.col("ft_size")))
-
-
-def _matches_by_rare_word(wttj_titles: DataFrame, ft_titles: DataFrame) -> DataFrame:
-    """The pairs with a long title. Two similar titles share a word among the rarest quarter of each."""
-    titles = ft_titles.unionByName(wttj_titles, allowMissingColumns=True)
-    titles = titles.where(F.size("words") >= (MAX_WORDS_FOR_CORES + 1) * MIN_SIMILARITY)
-    key = [*_PLACE, "word"]
-    uses = with_group_totals(titles.withColumn("word", F.explode("words")), key, {"uses": F.count("*")}, ["words"])
-    ordered = uses.groupBy(*_TITLE, "ft_id").agg(F.sort_array(F.collect_list(F.struct("uses", "word"))).alias("rarest"))
-    prefix = F.slice("rarest.word", 1, F.floor(F.size("words") * (1 - MIN_SIMILARITY)).cast("INT") + 1)
-    filed = ordered.select(*_TITLE, "ft_id", _is_long().alias("is_long"), F.explode(prefix).alias("word"))
-
-    ft_side = filed.where(F.col("ft_id").isNotNull()).withColumnRenamed("words", "ft_words")
-    # A long WTTJ title meets FT titles of any length, a short one only long ones.
-    partners = F.array_distinct(F.array(F.lit(True), ~F.col("is_long")))
-    wttj_side = filed.where(F.col("ft_id").isNull()).drop("ft_id").withColumn("is_long", F.explode(partners))
-    n_shared = F.size(F.array_intersect("words", "ft_words"))
-    pairs = wttj_side.join(ft_side.hint("merge"), [*key, "is_long"])
-    return pairs.select(*_TITLE, "ft_id", _similarity(n_shared, F.size("ft_words")))
+    signatures = F.explode(F.transform(F.sequence(F.lit(0), F.col("n_parts") - 1), signature))
+    return materialize(titles.withColumn("signature", signatures).drop("ft_size", "n_parts"), "title-signatures")

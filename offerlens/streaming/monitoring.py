@@ -11,6 +11,7 @@ from offerlens.operators import spells
 from offerlens.operators.saved_searches import SavedSearches
 from offerlens.schemas import BY_POSTING, DAY, POSTING
 from offerlens.sources.versions import VERSION
+from offerlens.sources.workspace import materialize
 from offerlens.streaming.journal import Journal
 from offerlens.streaming.runner import StreamingJob, add_to_totals
 from offerlens.streaming.state import first_sightings, new_editions
@@ -102,11 +103,12 @@ class SearchAlerts(StreamingJob):
         )
 
     def transform(self, source: DataFrame) -> DataFrame:
-        alert = ["search_id", "dedup_key"]
-        return first_sightings(self._searches.matches(source.where(is_new())).select(*alert, *POSTING, DAY), alert)
+        alert = ["set_id", "dedup_key"]
+        matches = self._searches.matching_sets(source.where(is_new()))
+        return first_sightings(matches.select(*alert, *POSTING, DAY), alert)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self._alerts.write(batch, batch_no)
+        self._alerts.write(self._searches.each_search(materialize(batch, "alerted-sets")), batch_no)
 
     def read(self) -> DataFrame:
         return self._alerts.log().drop(VERSION)

@@ -92,7 +92,8 @@ def test_the_dashboard_shows_any_stored_day(spark):
 def test_saved_searches_match_what_each_search_finds_alone(spark, awkward_data):
     data = DataFolder(spark, awkward_data)
     jobs, regions, searches = data.jobs(), data.regions(), data.table("saved_searches")
-    found = dict(SavedSearches(searches, regions).matches(jobs).groupBy("search_id").count().collect())
+    index = SavedSearches(searches, regions)
+    found = dict(index.each_search(index.matching_sets(jobs).checkpoint()).groupBy("search_id").count().collect())
     for saved in searches.collect():
         filters = Filters(saved.roles, saved.source, saved.contracts, saved.max_age_days, saved.bands, saved.regions)
         assert found.get(saved.search_id, 0) == search.apply_filters(jobs, filters, regions).count()
