@@ -8,25 +8,29 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offerlens.feeds import FEEDS, Feed, Hosts
 from offerlens.functions.filters import Filters
-from offerlens.jobs import convert, curate, daily, ingest, retag, summaries
+from offerlens.jobs import convert, curate, daily, ingest, merge, retag, summaries
 from offerlens.jobs.postings_table import PostingsTable
 from offerlens.learning import roles
 from offerlens.operators.dashboard import Dashboard
+from offerlens.operators.relevance import keyword_search
 from offerlens.operators.saved_searches import SavedSearches
 from offerlens.operators.search import search_jobs
 from offerlens.plans.directory import named_queries
 from offerlens.schemas import DAY, POSTING
 from offerlens.session import build_session
-from offerlens.sources import catalog, curated
+from offerlens.sources import catalog, curated, raw
 from offerlens.sources.tables import DataFolder
+from offerlens.sources.workspace import scope
 from offerlens.streaming.curation import CrossFeedMatches, Curation
 from offerlens.streaming.ingestion import FeedHealth, PageIngestion
-from offerlens.streaming.inputs import watch_curated, watch_pages, watch_raw_zone
+from offerlens.streaming.inputs import watch_curated, watch_offers, watch_pages
 from offerlens.streaming.monitoring import OnlineSpells, SearchAlerts, SkillDemand
 from offerlens.streaming.runner import StreamingJob
+from offerlens.streaming.snapshots import OnLandedOffers, SnapshotCuration, watch_raw_zone
 from offerlens.vocabulary import REGIONS, ROLE_RULES, SKILL_TERMS
 
 Arguments = argparse.Namespace
@@ -44,7 +48,9 @@ _OPTIONS = {
     "--first-day": {**_DATE, "default": date.min},
     "--last-day": {**_DATE, "default": date.max},
     "--word-lists": {"help": "data folder whose word lists replace the built-in ones"},
-    "--arrays": {"action": "store_true", "help": "the raw files are JSON arrays, not JSON lines"},
+    "--skip-unreadable": {"action": "store_true", "help": "report an unreadable day and go on, instead of stopping"},
+    "--queries": {"required": True, "help": "text file or folder with one query per line"},
+    "--results": {"type": int, "default": 25, "help": "postings to list for each query"},
     "--keep-run-day-only": {"action": "store_true", "help": "drop all other days from the curated table"},
     "--keep-undeclared": {"action": "store_true", "help": "also copy fields outside the declared schemas"},
     "--progress": {"help": "folder in which finished days are noted, so that a restart skips them"},
@@ -103,7 +109,7 @@ def _ingest(spark: SparkSession, args: Arguments):
 
 def _curate(spark: SparkSession, args: Arguments):
     """Curate one day's raw snapshots."""
-    options = {"terms": _terms(spark, args), "keep_history": not args.keep_run_day_only, "arrays": args.arrays}
+    options = {"terms": _terms(spark, args), "keep_history": not args.keep_run_day_only}
     return curate.curate_day(spark, args.raw, args.curated, _run_day(args), **options)
 
 
@@ -115,10 +121,21 @@ def _daily_run(spark: SparkSession, args: Arguments):
 
 def _backfill(spark: SparkSession, args: Arguments):
     """Curate every raw day in a range."""
-    options = {"terms": _terms(spark, args), "progress_folder": args.progress, "arrays": args.arrays}
+    options = {"terms": _terms(spark, args), "progress_folder": args.progress, "skip_unreadable": args.skip_unreadable}
     return curate.backfill(spark, args.raw, args.curated, args.first_day, args.last_day, **options)
 
 
+def _curate_raw_zone(spark: SparkSession, args: Arguments):
+    """Curate a whole raw zone as it is, setting damage aside and refusing unreadable days."""
+    return curate.curate_raw_zone(spark, args.raw, args.curated, _terms(spark, args))
+
+
+def _merge_duplicates(spark: SparkSession, args: Arguments):
+    """Store one day's vacancies with their gaps filled from duplicate offers."""
+    offers = {feed: raw.scan_raw(spark, args.raw, feed, [_run_day(args)]) for feed in FEEDS}
+    return merge.store_merged(offers, args.folder, _terms(spark, args)).where(F.col(DAY) == _run_day(args))
+
+
 def _register(spark: SparkSession, args: Arguments):
     """Make the curated folder queryable by name, or pick up its new days."""
     catalog.register_table(spark, args.table, args.curated)
@@ -170,6 +187,12 @@ def _search(spark: SparkSession, args: Arguments):
     return search_jobs(jobs, _filters(args), _regions(spark, args), args.as_of).orderBy("position")
 
 
+def _keyword_search(spark: SparkSession, args: Arguments):
+    """Rank all stored postings by their relevance to each of many keyword queries."""
+    queries = spark.read.text(args.queries).toDF("query")
+    return keyword_search(curated.scan_history(spark, args.curated), queries, args.results).orderBy("query", "position")
+
+
 def _overview(spark: SparkSession, args: Arguments):
     """Compute the dashboard's headline figures, breakdowns and rankings."""
     return _dashboard(spark, args).overview()
@@ -206,13 +229,21 @@ def _stream_feed_health(spark: SparkSession, args: Arguments):
 
 
 def _stream_curate(spark: SparkSession, args: Arguments):
-    """Keep a curated table current as raw offers land."""
-    return _keep_current(Curation(spark, args.folder, _terms(spark, args)), watch_raw_zone(spark, args.raw), args)
+    """Keep a curated table equal to the raw zone's current snapshots."""
+    job = SnapshotCuration(spark, args.raw, args.folder, _terms(spark, args))
+    return _keep_current(job, watch_raw_zone(spark, args.raw), args)
+
+
+def _stream_upsert_offers(spark: SparkSession, args: Arguments):
+    """Curate offers one batch at a time, as they are appended to the data folder's offer tables."""
+    data = DataFolder(spark, args.data)
+    return _keep_current(Curation(spark, args.folder, data.skill_terms()), watch_offers(data), args)
 
 
 def _stream_cross_feed_matches(spark: SparkSession, args: Arguments):
     """Pair the two feeds' offers of one vacancy as they land."""
-    return _keep_current(CrossFeedMatches(spark, args.folder), watch_raw_zone(spark, args.raw), args)
+    job = OnLandedOffers(CrossFeedMatches(spark, args.folder), args.raw)
+    return _keep_current(job, watch_raw_zone(spark, args.raw), args)
 
 
 def _stream_skill_demand(spark: SparkSession, args: Arguments):
@@ -256,9 +287,11 @@ def _parser() -> argparse.ArgumentParser:
 
     add("daily-run", _daily_run, f"--data --raw --curated --table --run-day --word-lists {_HOSTS}")
     add("ingest", _ingest, f"--data --raw --run-day {_HOSTS}")
-    add("curate", _curate, "--raw --curated --run-day --word-lists --arrays --keep-run-day-only")
+    add("curate", _curate, "--raw --curated --run-day --word-lists --keep-run-day-only")
     add("register", _register, "--curated --table")
-    add("backfill", _backfill, "--raw --curated --first-day --last-day --progress --word-lists --arrays")
+    add("backfill", _backfill, "--raw --curated --first-day --last-day --progress --word-lists --skip-unreadable")
+    add("curate-raw-zone", _curate_raw_zone, "--raw --curated --word-lists")
+    add("merge-duplicates", _merge_duplicates, f"--raw --folder --run-day --word-lists {_RESULT}")
     add("convert-raw", _convert_raw, "--raw --folder --keep-undeclared")
     add("merge-postings", _merge_postings, "--curated --folder --day")
     add("summarize", _summarize, f"--curated --folder --day {_RESULT}")
@@ -266,12 +299,14 @@ def _parser() -> argparse.ArgumentParser:
     add("train-roles", _train_roles, "--data --model")
     add("predict-roles", _predict_roles, f"--curated --model --day {_RESULT}")
     add("search", _search, _VIEW)
+    add("keyword-search", _keyword_search, f"--curated --queries --results {_RESULT}")
     add("overview", _overview, _VIEW)
     add("listing", _listing, f"{_VIEW} --page --page-size {_HOSTS}")
     add("benchmark", _benchmark, f"{_VIEW} --points")
     add("stream-ingest-pages", _stream_ingest_pages, f"--data {_STREAM} {_HOSTS}")
     add("stream-feed-health", _stream_feed_health, f"--data {_STREAM}")
     add("stream-curate", _stream_curate, f"--raw {_STREAM} --word-lists")
+    add("stream-upsert-offers", _stream_upsert_offers, f"--data {_STREAM}")
     add("stream-cross-feed-matches", _stream_cross_feed_matches, f"--raw {_STREAM}")
     add("stream-skill-demand", _stream_skill_demand, f"--curated {_STREAM}")
     add("stream-online-spells", _stream_online_spells, f"--curated {_STREAM}")
@@ -291,13 +326,15 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("offerlens").setLevel(logging.INFO)
-    result = args.run(spark or build_session(), args)
-    if not isinstance(result, DataFrame):
-        print(json.dumps(result, default=_as_json))
-    elif args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.show, truncate=60)
+    spark = spark or build_session()
+    with scope(spark):
+        result = args.run(spark, args)
+        if not isinstance(result, DataFrame):
+            print(json.dumps(result, default=_as_json))
+        elif args.output:
+            result.write.parquet(args.output)
+        else:
+            result.show(args.show, truncate=60)
 
 
 def _as_json(value):

@@ -23,6 +23,9 @@ class Feed:
     no_content_status: int | None = None
     # Only offers with an office in this country are wanted.
     country: str | None = None
+    # How the feed says that more pages follow: by a page of this many offers, or by a count in this field.
+    full_page_size: int | None = None
+    page_count_field: str | None = None
 
     def schema(self, *names: str) -> str:
         """The declared schema of an offer, or of the named fields only."""
@@ -41,6 +44,7 @@ FT = Feed(
     offer_fields=schemas.FT_OFFER_FIELDS,
     searched_by_region=True,
     no_content_status=204,
+    full_page_size=150,
 )
 
 WTTJ = Feed(
@@ -54,6 +58,7 @@ WTTJ = Feed(
     text_fields=("key_missions", "profile"),
     offer_fields=schemas.WTTJ_OFFER_FIELDS,
     country="FR",
+    page_count_field="nbPages",
 )
 
 # In order of preference: when both carry a vacancy, FT's offer has the fuller record.

@@ -1,5 +1,7 @@
 """Reading a landed page: the ``status`` and JSON ``body`` of one response of a feed."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,18 +10,30 @@ from offerlens.feeds import Feed
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def is_json_object(text: Column) -> Column:
+def is_json_object(text: Column, strict: bool = True) -> Column:
     """True if the text is exactly one complete JSON object; never null.
 
     Spark's parser stops after the first value and ignores what follows. So the text is parsed as the head
     of a two-element array, and the marker after it must be the other element. No field is materialised.
     """
     wrapped = F.concat(F.lit("["), text, F.lit(',{"_end_of_body":true}]'))
-    elements = F.from_json(wrapped, "ARRAY<STRUCT<_end_of_body: BOOLEAN>>", _STRICT_JSON)
+    elements = F.from_json(wrapped, "ARRAY<STRUCT<_end_of_body: BOOLEAN>>", _STRICT_JSON if strict else {})
     expected = F.array(*(F.struct(F.lit(end).cast("BOOLEAN").alias("_end_of_body")) for end in (None, True)))
     return elements.eqNullSafe(expected)
 
 
+def json_elements(text: Column) -> Column:
+    """The texts of the elements if the text is exactly one complete JSON array, else null. See ``is_json_object``."""
+    arrays = F.from_json(F.concat(F.lit("["), text, F.lit(',["_end_of_file"]]')), "ARRAY<ARRAY<STRING>>")
+    marker = F.array(F.array(F.lit("_end_of_file")))
+    return _with_value(arrays, lambda parsed: F.when(F.slice(parsed, 2, 2) == marker, F.get(parsed, 0)))
+
+
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a costly value once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _says_no_content(feed: Feed) -> Column:
     if feed.no_content_status is None:
         return F.lit(False)
@@ -37,9 +51,31 @@ def page_fault(feed: Feed) -> Column:
 
 
 def page_offers(feed: Feed) -> Column:
-    """The offers of a sound page, each as its own JSON text so that undeclared fields survive."""
-    envelope = F.from_json("body", f"{feed.offers_field} ARRAY<STRING>", _STRICT_JSON)
-    return F.coalesce(F.when(~_says_no_content(feed), envelope[feed.offers_field]), F.array())
+    """The offers of a sound page, each as its own JSON text so that undeclared fields survive.
+
+    An element that is no object keeps its place but is null. A string that holds an object's text reads just like
+    the object, so the rare body that may have one is parsed again with the opening braces of its strings blanked.
+    """
+
+    def elements(body: Column) -> Column:
+        return F.from_json(body, f"{feed.offers_field} ARRAY<STRING>", _STRICT_JSON)[feed.offers_field]
+
+    def objects(texts: Column) -> Column:
+        may_quote_one = body.contains('"{') | body.contains(r'"\u007')
+        kinds = F.when(may_quote_one, elements(F.regexp_replace(body, r'"(\{|\\u007[bB])', '" '))).otherwise(texts)
+        return F.zip_with(texts, kinds, lambda text, kind: F.when(kind.startswith("{"), text))
+
+    body = F.col("body")
+    return F.coalesce(F.when(~_says_no_content(feed), _with_value(elements(body), objects)), F.array())
+
+
+def announced_last_page(feed: Feed, n_offers: Column) -> Column:
+    """The highest ``page_no`` of its search that a sound page proves to exist."""
+    page_no = F.col("page_no")
+    if feed.page_count_field is None:
+        return page_no + (n_offers >= feed.full_page_size).cast("INT")
+    n_pages = F.from_json("body", f"{feed.page_count_field} INT", _STRICT_JSON)[feed.page_count_field]
+    return F.greatest(page_no, F.coalesce(n_pages.cast("BIGINT"), F.lit(0)) - 1)
 
 
 def parse_offer(text: Column, feed: Feed, *fields: str) -> Column:
@@ -48,14 +84,23 @@ def parse_offer(text: Column, feed: Feed, *fields: str) -> Column:
     return F.from_json(text, feed.schema(*deciding, *fields))
 
 
-def in_country(offer: Column, feed: Feed) -> Column:
-    """True if a parsed offer has an office in its feed's country, or the feed has no such limit."""
+def in_country(offer: Column, text: Column, feed: Feed) -> Column:
+    """True if an offer, given parsed and as text, has an office in its feed's country, or the feed has no such limit.
+
+    One malformed entry makes the parsed list null, and the entries are then read one by one.
+    """
     if feed.country is None:
         return F.lit(True)
-    return F.coalesce(F.array_contains(offer[feed.place_field]["country_code"], feed.country), F.lit(False))
+    entries = F.from_json(text, f"{feed.place_field} ARRAY<STRING>")[feed.place_field]
+    one_by_one = F.transform(entries, lambda entry: F.get_json_object(entry, "$.country_code"))
+    countries = F.coalesce(offer[feed.place_field]["country_code"], one_by_one)
+    return F.coalesce(F.array_contains(countries, feed.country), F.lit(False))
 
 
 def with_json_field(json_object: Column, name: str, value: Column) -> Column:
-    """A compact, non-empty JSON object with one more field at its end."""
-    addition = F.to_json(F.struct(value.alias(name)), {"ignoreNullFields": "false"})
-    return F.concat(F.left(json_object, F.length(json_object) - 1), F.lit(","), F.substr(addition, F.lit(2)))
+    """A compact JSON object with other fields, and with this one at its end in place of any that it had."""
+    options = {"ignoreNullFields": "false"}
+    others = F.map_filter(F.from_json(json_object, "MAP<STRING, VARIANT>"), lambda key, _: key != name)
+    rest = F.coalesce(F.when(json_object.contains(f'"{name}":'), F.to_json(others, options)), json_object)
+    addition = F.substr(F.to_json(F.struct(value.alias(name)), options), F.lit(2))
+    return _with_value(rest, lambda text: F.concat(F.left(text, F.length(text) - 1), F.lit(","), addition))

@@ -4,6 +4,7 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from offerlens.feeds import Feed
 from offerlens.sources import files, raw
@@ -21,14 +22,16 @@ def convert_arrays_to_lines(
 
     Offers are checked against the feed's declared schema and keep all of its fields. With
     ``keep_undeclared`` they are copied as they are, other fields included. Days that ``array_root`` lacks
-    are left alone.
+    are left alone. A damaged item fails the job, as the copy would lack it.
     """
     if files.qualified(spark, array_root) == files.qualified(spark, raw_root):
         raise ValueError("The copy needs a folder of its own")
     stored = set(raw.snapshots(spark, array_root, feed).days())
     days = stored if days is None else stored.intersection(days)
+    complaint = F.concat(F.lit("MALFORMED item in "), "file")
+    items = raw.scan_items(spark, array_root, feed, days).where(F.isnull(F.assert_true(~F.col("damaged"), complaint)))
     if keep_undeclared:
-        offers = raw.scan_whole_offers(spark, array_root, feed, days)
+        offers = items.select("run_date", F.col("text").alias("offer"))
     else:
-        offers = raw.as_json(raw.scan_raw(spark, array_root, feed, days, arrays=True))
+        offers = raw.as_json(items.select("offer.*", "run_date"))
     return raw.replace_raw_days(offers, raw_root, feed, days)

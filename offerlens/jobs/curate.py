@@ -6,32 +6,56 @@ from dataclasses import dataclass
 from datetime import date
 from itertools import batched
 
-from pyspark.sql import Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from offerlens.feeds import FEEDS
+from offerlens.feeds import FEEDS, Feed
 from offerlens.operators.curation import dedup_cross_source, map_offers, with_skills
 from offerlens.operators.groups import stack
-from offerlens.session import counted
+from offerlens.schemas import DAY
+from offerlens.session import side_by_side
 from offerlens.sources import files, raw
 from offerlens.sources.curated import replace_curated_days, replace_curated_table
 from offerlens.sources.days import DayFolders
+from offerlens.sources.workspace import materialize, scope
 from offerlens.vocabulary import SKILL_TERMS
 
 log = logging.getLogger(__name__)
 
+DAYS_PER_COMMIT = 7
+QUARANTINED_ITEM = "source STRING, file STRING, text STRING, run_date DATE"
+
+
+class UnreadableSnapshot(ValueError):
+    """A feed's snapshot has damage and not one readable offer, so curating it would erase that feed's day."""
+
 
 @dataclass(frozen=True)
-class CurationReport:
-    """Row counts of each stage. ``read`` and ``normalized`` are per source, and differ by damaged lines.
+class SnapshotCount:
+    """The readable offers, repeats included, and the damaged items of one feed and day."""
 
-    ``written`` is exact. The earlier counts include a task twice if a lost executor made Spark repeat it.
-    """
+    day: date
+    source: str
+    n_read: int
+    n_damaged: int
+
+
+@dataclass(frozen=True)
+class CurationReport:
+    """Exact row counts of each stage. ``read`` and ``normalized`` are per source, and differ by damaged items."""
 
     days: list[date]
     read: dict[str, int]
     normalized: dict[str, int]
     stacked: int
     written: int
+    snapshots: list[SnapshotCount]
+    refused: list[date]
+
+
+def quarantine(spark: SparkSession, curated_folder: str) -> DayFolders:
+    """Where each day's damaged items are kept, as Parquet that readers of the curated table do not see."""
+    return DayFolders(spark, files.join(curated_folder, "_quarantine"), "run_date")
 
 
 def curate_days(
@@ -41,41 +65,61 @@ def curate_days(
     days: Iterable[date],
     terms: Sequence[str] = SKILL_TERMS,
     keep_history: bool = True,
-    arrays: bool = False,
+    skip_unreadable: bool = False,
 ) -> CurationReport:
-    """Replace the curated rows of the days, in one scan of their raw files, one shuffle and one write.
+    """Replace the curated rows of the days, with one scan of their raw files and one shuffle.
+
+    Other days are left alone, or dropped with ``keep_history=False``. Damaged items go to the ``quarantine``.
 
-    Other days are left alone, or dropped with ``keep_history=False``. Pass ``arrays=True`` for a raw zone
-    of JSON array files. One feed may lack a day, but a day that all lack is an error: it is more likely a
-    wrong path or date than a reason to empty stored rows.
+    A day with an unreadable snapshot raises before any curated row is written; with ``skip_unreadable`` it is
+    reported as refused, keeps its stored rows, and the others go on. One feed may lack a day, but a day that all
+    lack is an error: it is more likely a wrong path or date than a reason to empty stored rows.
     """
     days = sorted(set(days))
     if missing := set(days).difference(raw.landed_days(spark, raw_root)):
         raise FileNotFoundError(f"No feed has a snapshot of {min(missing)} in {raw_root}")
 
-    read = {feed.source: Observation() for feed in FEEDS}
-    normalized = {feed.source: Observation() for feed in FEEDS}
-    mapped = []
-    for feed in FEEDS:
-        offers = counted(raw.scan_raw(spark, raw_root, feed, days, arrays), read[feed.source])
-        mapped.append(counted(map_offers(raw.drop_damaged(offers, feed), feed), normalized[feed.source]))
-    # Tagging is the costly step, so only the survivors are tagged.
-    jobs = with_skills(dedup_cross_source(stack(mapped)), terms)
-    if keep_history:
-        written = sum(replace_curated_days(jobs, curated_folder, days).values())
-    else:
-        written = replace_curated_table(jobs, curated_folder)
-
-    def per_source(counters: dict[str, Observation]) -> dict[str, int]:
-        # Spark drops the counters of a plan that yields no rows.
-        return {source: counter.get["rows"] if written else 0 for source, counter in counters.items()}
-
-    n_read, n_normalized = per_source(read), per_source(normalized)
-    report = CurationReport(days, n_read, n_normalized, sum(n_normalized.values()), written)
+    def mapped(feed: Feed) -> DataFrame:
+        items = raw.scan_items(spark, raw_root, feed, days).select("*", "offer.*")
+        return map_offers(items, feed, damage=F.when(F.col("damaged"), F.struct("file", "text", "run_date")))
+
+    with scope(spark):
+        items = materialize(stack(side_by_side(spark, mapped, FEEDS)), "raw-items")
+        counts = _count_items(items, days)
+        refused = sorted({count.day for count in counts if count.n_damaged and not count.n_read})
+        try:
+            if refused and not (skip_unreadable and keep_history):
+                raise UnreadableSnapshot(f"A snapshot of {refused[0]} in {raw_root} has no readable offer: {counts}")
+            # Tagging is the costly step, so only the survivors are tagged.
+            jobs = with_skills(dedup_cross_source(items.where(F.isnull("damage")).drop("damage")), terms)
+            if keep_history:
+                written = sum(replace_curated_days(jobs, curated_folder, set(days).difference(refused)).values())
+            else:
+                written = replace_curated_table(jobs, curated_folder)
+        finally:
+            _set_aside(items, counts, quarantine(spark, curated_folder))
+
+    by_source = {feed.source: [count for count in counts if count.source == feed.source] for feed in FEEDS}
+    n_normalized = {source: sum(count.n_read for count in own) for source, own in by_source.items()}
+    n_read = {source: sum(count.n_read + count.n_damaged for count in own) for source, own in by_source.items()}
+    report = CurationReport(days, n_read, n_normalized, sum(n_normalized.values()), written, counts, refused)
     log.log(logging.INFO if n_read == n_normalized else logging.WARNING, "%s", report)
     return report
 
 
+def _count_items(items: DataFrame, days: list[date]) -> list[SnapshotCount]:
+    tallies = items.groupBy(DAY, "source").agg(F.count("job_id"), F.count_if(F.isnull("job_id"))).collect()
+    found = {(day, source): numbers for day, source, *numbers in tallies}
+    return [SnapshotCount(day, feed.source, *found.get((day, feed.source), (0, 0))) for day in days for feed in FEEDS]
+
+
+def _set_aside(items: DataFrame, counts: list[SnapshotCount], folders: DayFolders) -> None:
+    """Replace the quarantined items of the days that have damage now or had some before."""
+    earlier = folders.days()
+    days = [count.day for count in counts if count.n_damaged or count.day in earlier]
+    folders.replace_days(items.where(F.isnotnull("damage")).select("source", "damage.*"), "parquet", days)
+
+
 def curate_day(spark: SparkSession, raw_root: str, curated_folder: str, day: date, **options) -> CurationReport:
     """The daily transform: ``curate_days`` for one run day."""
     return curate_days(spark, raw_root, curated_folder, [day], **options)
@@ -89,8 +133,8 @@ def backfill(
     last_day: date = date.max,
     terms: Sequence[str] = SKILL_TERMS,
     progress_folder: str | None = None,
-    days_per_commit: int = 7,
-    arrays: bool = False,
+    days_per_commit: int = DAYS_PER_COMMIT,
+    skip_unreadable: bool = False,
 ) -> list[CurationReport]:
     """Curate every raw day in the range into the stored history, a few days per commit.
 
@@ -103,8 +147,15 @@ def backfill(
 
     reports = []
     for days in batched(waiting, days_per_commit):
-        reports.append(curate_days(spark, raw_root, curated_folder, days, terms, arrays=arrays))
+        reports.append(curate_days(spark, raw_root, curated_folder, days, terms, skip_unreadable=skip_unreadable))
         if progress:
-            for day in days:
+            for day in set(days).difference(reports[-1].refused):
                 files.make_folder(spark, progress.folder(day))
     return reports
+
+
+def curate_raw_zone(
+    spark: SparkSession, raw_root: str, curated_folder: str, terms: Sequence[str] = SKILL_TERMS
+) -> list[CurationReport]:
+    """Curate an existing raw zone as it is: a ``backfill`` of all its days that refuses the unreadable ones."""
+    return backfill(spark, raw_root, curated_folder, terms=terms, skip_unreadable=True)

@@ -26,20 +26,20 @@ class RunReport:
 def run_days(
     spark: SparkSession,
     pages: Pages,
-    days: Iterable[date],
+    days: Iterable[date] | None,
     raw_root: str,
     curated_folder: str,
     table: str,
     terms: Sequence[str] = SKILL_TERMS,
     hosts: Hosts = Hosts(),
 ) -> RunReport:
-    """Take one or more run days from landed pages to a table that can be queried by name.
+    """Take run days, or with None all that have pages, from landed pages to a table that can be queried by name.
 
     A stage starts when the one before it has committed, and an error stops the run. Every stage replaces
     whole days, so after a stop at any point the same call ends in the same rows.
     """
-    days = sorted(set(days))
-    snapshots = ingest_feeds(spark, pages, raw_root, days, hosts)
+    snapshots = ingest_feeds(spark, pages, raw_root, None if days is None else list(days), hosts)
+    days = sorted({snapshot.day for snapshot in snapshots})
     curation = curate_days(spark, raw_root, curated_folder, days, terms)
     register_table(spark, table, curated_folder, new_days=days)
     return RunReport(snapshots, curation, table)

@@ -13,6 +13,7 @@ from offerlens.operators import ingestion
 from offerlens.session import side_by_side
 from offerlens.sources import files, raw
 from offerlens.sources.days import DayFolders
+from offerlens.sources.workspace import materialize, scope
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +35,7 @@ def failure_reports(spark: SparkSession, raw_root: str, feed: Feed) -> DayFolder
 
 
 def ingest_feeds(
-    spark: SparkSession, pages: ingestion.Pages, raw_root: str, days: Sequence[date], hosts: Hosts = Hosts()
+    spark: SparkSession, pages: ingestion.Pages, raw_root: str, days: Sequence[date] | None, hosts: Hosts = Hosts()
 ) -> list[Snapshot]:
     """Run ``ingest_feed`` for all feeds at once."""
     landed = side_by_side(spark, lambda feed: ingest_feed(pages[feed], feed, raw_root, days, hosts), pages)
@@ -47,19 +48,21 @@ def ingest_feed(
     """Replace the feed's snapshots of the days, by default all that the pages hold.
 
     A search with a bad page is reported and left out; the others go on. Each offer is stored whole.
-    The pages are scanned once to check them and once to take their offers, which spares shuffling their bodies.
+    Bodies are read once and never shuffled: one pass checks each page and splits it into its offers.
 
     A day without any page is skipped. Its pages may have expired, which is no reason to empty its snapshot.
     """
     spark, wanted = pages.sparkSession, None if days is None else sorted(set(days))
     pages, found = _pages_of_runs(pages, wanted)
-    checked, reports = ingestion.check_pages(pages, feed), failure_reports(spark, raw_root, feed)
-    n_failed = reports.replace_days(ingestion.search_failures(checked), "json", found)
-
-    # Spark knows the size of the stored report, and broadcasts it only if it is small.
-    sound = ingestion.drop_failed_searches(checked, reports.read("json", "source STRING, search_no BIGINT", found))
-    offers = ingestion.dedup_by_id(ingestion.wanted_arrivals(sound, feed, hosts))
-    n_offers = raw.replace_raw_days(offers, raw_root, feed, found)
+    reports = failure_reports(spark, raw_root, feed)
+    with scope(spark):
+        checked = materialize(ingestion.check_pages(pages, feed).drop("body"), "split-pages")
+        n_failed = reports.replace_days(ingestion.search_failures(checked), "json", found)
+
+        # Spark knows the size of the stored report, and broadcasts it only if it is small.
+        sound = ingestion.drop_failed_searches(checked, reports.read("json", "source STRING, search_no BIGINT", found))
+        offers = ingestion.dedup_by_id(ingestion.wanted_arrivals(sound, feed, hosts))
+        n_offers = raw.replace_raw_days(offers, raw_root, feed, found)
 
     def report(day: date) -> Snapshot:
         if day not in found:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from offerlens.functions.literals import constant
 from offerlens.schemas import BY_POSTING, DAY, POSTING
 from offerlens.sources import files
-from offerlens.sources.days import distinct_days
 from offerlens.sources.versions import Versions
 
 _LATEST_VALUES = ("titre", "entreprise", "salaire_min", "dedup_key")
@@ -24,29 +23,37 @@ class PostingsTable:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._postings = Versions(spark, files.join(folder, "postings"), _SCHEMA)
-        self._covered = Versions(spark, files.join(folder, "merged-days"), f"{DAY} DATE")
+        self._covered = Versions(spark, files.join(folder, "merged-days"), f"{DAY} DATE, fingerprint STRING")
 
     def read(self) -> DataFrame:
         """Every posting with its first and last sighting, its latest values and whether it is online."""
         return self._postings.latest()
 
     def merge(self, snapshots: DataFrame) -> list[date]:
-        """Merge whole run days of curated rows, in any order, and return those that were new.
+        """Merge whole run days of curated rows, in any order, and return those that were new or corrected.
 
-        Only the stored table and the new days are read. Days merged before are skipped.
+        Only the stored table and the given days are read. A day merged before is skipped if its rows are the same.
+        If they changed, the last merge is done again from the version before it, so the day must belong to that
+        merge and come with the others that did; anything else is an error.
         """
         version = max(self._postings.complete(), default=0) + 1
-        covered = distinct_days(self._covered.latest(before=version), DAY)
-        new_days = sorted(set(distinct_days(snapshots, DAY)).difference(covered))
-        if not new_days:
+        given, covered = _fingerprints(snapshots), dict(self._covered.latest(before=version).collect())
+        changed = sorted(day for day in given if covered.get(day) != given[day])
+        if not changed:
             return []
-        covered += new_days
+        base, in_base = version, covered
+        while in_base.keys() == covered.keys() and not in_base.keys().isdisjoint(changed):
+            base -= 1
+            in_base = dict(self._covered.latest(before=base).collect())
+        if not in_base.keys().isdisjoint(changed) or covered.keys() - in_base.keys() - given.keys():
+            raise ValueError(f"{changed[0]} changed after later or other days were merged: build a new table")
+        new_days, covered = sorted(given.keys() - in_base.keys()), in_base | given
 
         sightings = snapshots.where(F.col(DAY).isin(new_days)).select(
             *POSTING, *_LATEST_VALUES,
             F.col(DAY).alias("first_seen"), F.col(DAY).alias("last_seen"), F.lit(1).alias("days_seen"),
         )
-        merged = self.read().drop("active").unionByName(sightings).groupBy(*BY_POSTING).agg(
+        merged = self._postings.latest(before=base).drop("active").unionByName(sightings).groupBy(*BY_POSTING).agg(
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
             F.sum("days_seen").cast("INT").alias("days_seen"),
@@ -54,6 +61,14 @@ class PostingsTable:
             F.max_by(F.struct(*_LATEST_VALUES), "last_seen").alias("latest"),
         )
         # The version counts once its postings are complete, so they are written last.
-        self._covered.write(self._spark.tvf.explode(constant(covered, "ARRAY<DATE>")).toDF(DAY), version)
+        days = constant({str(day): fingerprint for day, fingerprint in covered.items()}, "MAP<STRING, STRING>")
+        days = self._spark.tvf.explode(days.cast("MAP<DATE, STRING>")).toDF(DAY, "fingerprint")
+        self._covered.write(days, version)
         self._postings.write(merged.select("*", "latest.*").drop("latest"), version)
-        return new_days
+        return changed
+
+
+def _fingerprints(snapshots: DataFrame) -> dict[date, str]:
+    """For each day, a sum over what the table takes from its rows, whatever their order."""
+    row_hash = F.xxhash64(F.to_json(F.struct(*POSTING, *_LATEST_VALUES))).cast("DECIMAL(20, 0)")
+    return dict(snapshots.groupBy(DAY).agg(F.sum(row_hash).cast("STRING")).collect())

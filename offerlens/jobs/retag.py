@@ -3,21 +3,25 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from offerlens.operators.curation import with_skills
+from offerlens.functions.skills import skill_set, tag_skills
 from offerlens.operators.history import tag_changes
-from offerlens.sources.curated import curated_days, scan_history, write_curated
+from offerlens.schemas import JOB, JOB_FIELDS
+from offerlens.sources.curated import curated_days
 from offerlens.vocabulary import SKILL_TERMS
 
 
 def retag_history(jobs: DataFrame, new_folder: str, terms: Iterable[str] = SKILL_TERMS) -> DataFrame:
     """Write a copy of the history with fresh tags, and return the rows whose tags changed.
 
-    Descriptions are tagged on their way from scan to write; the report compares the tag columns alone.
+    Descriptions are tagged on their way from scan to write. The files also keep each row's ``previous_skills``,
+    which readers of the table do not see, so the report needs neither a join nor the descriptions.
     The copy goes to an empty folder, so the table in use stays whole until the copy is registered.
     """
-    spark = jobs.sparkSession
-    if curated_days(spark, new_folder).days():
+    copy = curated_days(jobs.sparkSession, new_folder)
+    if copy.days():
         raise ValueError(f"{new_folder} already holds curated days")
-    write_curated(with_skills(jobs, terms), new_folder)
-    return tag_changes(jobs, scan_history(spark, new_folder))
+    tags = {"previous_skills": skill_set(), "skills_nlp": tag_skills(F.col("description_full"), terms)}
+    copy.replace(jobs.select(*JOB_FIELDS).withColumns(tags), "parquet")
+    return tag_changes(copy.read("parquet", f"{JOB}, previous_skills ARRAY<STRING>"))

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from offerlens.feeds import FT, Feed
 from offerlens.functions.literals import string_list
-from offerlens.functions.responses import in_country, page_offers, parse_offer
+from offerlens.functions.responses import announced_last_page, in_country, parse_offer
 from offerlens.functions.text import dedup_key, is_filled
 from offerlens.operators.curation import vacancy_fields
 from offerlens.operators.groups import stack, with_group_totals
-from offerlens.operators.ingestion import ARRIVAL, DAILY_OFFER, SEARCH, Pages, check_pages
+from offerlens.operators.ingestion import ARRIVAL, DAILY_OFFER, SEARCH, Pages, check_pages, each_offer
 from offerlens.sources.workspace import materialize
 
 ALL_REGIONS = "all"
@@ -26,9 +26,8 @@ def _summarize(pages: Pages, **summaries: Callable[[Feed, Column], Column]) -> D
     """Each stored page with its fault (``reason``) and, in place of its body, summaries of its offer texts."""
 
     def summarized(feed: Feed, rows: DataFrame) -> DataFrame:
-        checked = check_pages(rows, feed)
-        offers = F.when(F.col("reason").isNull(), page_offers(feed)).otherwise(F.array())
-        return checked.withColumns({name: summary(feed, offers) for name, summary in summaries.items()}).drop("body")
+        added = {name: summary(feed, F.col("offers")) for name, summary in summaries.items()}
+        return check_pages(rows, feed).withColumns(added).drop("body", *{"offers"}.difference(added))
 
     return stack(summarized(feed, rows) for feed, rows in pages.items())
 
@@ -38,25 +37,17 @@ def page_outcomes(pages: Pages) -> DataFrame:
     return _summarize(pages, n_offers=lambda _, offers: F.size(offers))
 
 
-def _each_offer(summaries: DataFrame) -> DataFrame:
-    """One row per element of ``offers``, as ``pos`` and ``offer``.
-
-    A plain explode would make Spark push a test for empty lists down to the scan, and parse bodies twice.
-    """
-    offers = summaries.select("*", F.posexplode_outer("offers").alias("pos", "offer"))
-    return offers.where(F.col("pos").isNotNull())
-
-
 def _arrivals(pages: Pages, keyed: bool = False) -> DataFrame:
     """Each offer on a sound page with its ``rejection``, null if it may be landed, and if asked its key."""
 
     def essentials(feed: Feed, offers: Column) -> Column:
-        def pick(offer: Column) -> Column:
+        def pick(offer: Column, text: Column) -> Column:
             key = [dedup_key(*vacancy_fields(feed, offer.getField)).alias("dedup_key")] if keyed else []
-            return F.struct(offer[feed.id_field].alias("job_id"), in_country(offer, feed).alias("in_country"), *key)
+            is_wanted = in_country(offer, text, feed)
+            return F.struct(offer[feed.id_field].alias("job_id"), is_wanted.alias("in_country"), *key)
 
         fields = [feed.title_field, feed.company_field, feed.place_field] if keyed else []
-        return F.transform(F.transform(offers, lambda text: parse_offer(text, feed, *fields)), pick)
+        return F.zip_with(F.transform(offers, lambda text: parse_offer(text, feed, *fields)), offers, pick)
 
     distinct_pages = materialize(_summarize(pages, offers=essentials).distinct(), "page-summaries")
     searches = with_group_totals(distinct_pages, SEARCH, {"n_bad": F.count("reason")}, spread_by=["page_no"])
@@ -65,7 +56,36 @@ def _arrivals(pages: Pages, keyed: bool = False) -> DataFrame:
         .when(~F.col("offer.in_country"), "foreign")
         .when(~is_filled(F.col("offer.job_id")), "no_id")
     )
-    return _each_offer(searches).select(*_RUN, *ARRIVAL, "role", "offer.*", rejection.alias("rejection"))
+    return each_offer(searches).select(*_RUN, *ARRIVAL, "role", "offer.*", rejection.alias("rejection"))
+
+
+def incomplete_searches(pages: Pages) -> DataFrame:
+    """Each search without a bad page that lacks a page before its highest, or one that its highest announces.
+
+    Every page also asks for its successor and for page 0, so the first gap is a minimum and no search's pages
+    have to be listed in one place.
+    """
+    summaries = _summarize(
+        pages,
+        n_offers=lambda _, offers: F.size(offers),
+        last_page=lambda feed, offers: announced_last_page(feed, F.size(offers)),
+    )
+    number, page, page_no = F.col("number"), F.col("page"), F.col("page_no")
+    stored = F.when(number == page_no, F.struct("page_no", "run_date", "role", "region_code", "reason", "n_offers", "last_page"))
+    asked = summaries.withColumn("number", F.explode(F.array(page_no, page_no + 1, F.lit(0))))
+    searches = asked.groupBy(*SEARCH, number).agg(F.max(stored).alias("page")).groupBy(*SEARCH).agg(
+        F.min(page).alias("lowest"),
+        F.max(page)["last_page"].alias("last_page"),
+        F.count(page).alias("n_pages"),
+        F.sum(page["n_offers"]).alias("n_offers"),
+        (F.max(page)["last_page"] + 1 - F.count_if(page["page_no"] >= 0)).alias("n_missing"),
+        F.min(F.when(page.isNull() & (number >= 0), number)).alias("first_missing"),
+        F.count(page["reason"]).alias("n_bad"),
+    )
+    return searches.where("n_bad = 0 AND n_missing > 0").select(
+        *SEARCH, "lowest.run_date", "lowest.role", "lowest.region_code",
+        "last_page", "n_pages", "n_offers", "n_missing", "first_missing",
+    )
 
 
 def failed_searches(pages: Pages) -> DataFrame:
@@ -178,7 +198,7 @@ def feed_field_drift(pages: Pages) -> DataFrame:
         return F.transform(F.transform(offers, lambda text: F.from_json(text, "MAP<STRING, STRING>")), shape)
 
     distinct_pages = _summarize(pages, offers=shapes).select(*SEARCH, "page_no", "run_date", "offers").distinct()
-    offers = _each_offer(distinct_pages).groupBy(*_RUN, "offer.fields", "offer.null_fields").count()
+    offers = each_offer(distinct_pages).groupBy(*_RUN, "offer.fields", "offer.null_fields").count()
     days = offers.groupBy(*_RUN).agg(F.sum("count").alias("n_offers"))
     counts = offers.withColumn("field", F.explode_outer("fields")).groupBy(*_RUN, "field").agg(
         F.sum("count").alias("n_present"),

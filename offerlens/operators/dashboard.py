@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from offerlens.feeds import Hosts
 from offerlens.functions.filters import Filters
 from offerlens.operators import metrics
-from offerlens.operators.groups import stack
 from offerlens.operators.listing import LISTED_COLUMNS, listing_view
 from offerlens.operators.postings import snapshot
 from offerlens.operators.salaries import salary_by_experience
@@ -44,15 +43,7 @@ class Dashboard:
 
     def overview(self) -> DataFrame:
         """Headline figures, four breakdowns, top employers and top skills, as (panel, label, value)."""
-        shown = ["total", "salary_pct", "median_salary", "full_remote_pct", "new_postings"]
-        kpis = metrics.headline_kpis(self.rows, as_of=self.as_of).unpivot([], shown, "label", "value")
-        panels = [
-            kpis.select(F.lit("kpi"), "label", "value"),
-            metrics.posting_breakdowns(self.rows),
-            metrics.top_companies(self.rows).select(F.lit("company"), "entreprise", "n"),
-            metrics.top_skills(self.rows).select(F.lit("skill"), "skill", "n"),
-        ]
-        return stack(panel.toDF("panel", "label", "value") for panel in panels)
+        return metrics.overview_panels(self.rows, self.as_of)
 
     def listing(self, page: int = 1, page_size: int = 25, hosts: Hosts = Hosts()) -> DataFrame:
         """One page of offers, newest first. Only the rows of that page are formatted."""

@@ -142,10 +142,10 @@ def reposted_offers(jobs: DataFrame) -> DataFrame:
     )
 
 
-def tag_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The rows whose set of tags differs between two copies of the history, with what was added and removed."""
+def tag_changes(retagged: DataFrame) -> DataFrame:
+    """The rows whose set of tags differs from their ``previous_skills``, with what was added and removed."""
     row = [DAY, *POSTING]
-    both = before.select(*row, skill_set().alias("old")).join(after.select(*row, skill_set().alias("new")), row)
+    both = retagged.select(*row, F.col("previous_skills").alias("old"), skill_set().alias("new"))
     return both.where(F.col("old") != F.col("new")).select(
         *row,
         F.array_join(F.array_except("new", "old"), ",").alias("added"),

@@ -20,8 +20,9 @@ DAILY_OFFER = ("job_id", "source", "run_date")
 
 
 def check_pages(pages: DataFrame, feed: Feed) -> DataFrame:
-    """Add each page's ``source`` and the ``reason`` why it is bad, null for a sound page."""
-    return pages.withColumns({"source": F.lit(feed.source), "reason": page_fault(feed)})
+    """Add each page's ``source``, the ``reason`` why it is bad (null for a sound page) and its ``offers``, if sound."""
+    checked = pages.withColumns({"source": F.lit(feed.source), "reason": page_fault(feed)})
+    return checked.withColumn("offers", F.when(F.col("reason").isNull(), page_offers(feed)).otherwise(F.array()))
 
 
 def search_failures(checked_pages: DataFrame) -> DataFrame:
@@ -36,13 +37,22 @@ def drop_failed_searches(rows: DataFrame, failures: DataFrame) -> DataFrame:
     return rows.join(failures.select(*SEARCH), list(SEARCH), "left_anti")
 
 
+def each_offer(pages: DataFrame) -> DataFrame:
+    """One row per element of ``offers``, as ``pos`` and ``offer``.
+
+    A plain explode would make Spark push a test for empty lists down to the scan, and parse bodies twice.
+    """
+    offers = pages.select("*", F.posexplode_outer("offers").alias("pos", "offer"))
+    return offers.where(F.col("pos").isNotNull())
+
+
 def flatten_pages(pages: DataFrame, feed: Feed, *fields: str) -> DataFrame:
-    """One row per offer on the pages, in whatever state. Repeats stay.
+    """One row per offer on the checked pages, in whatever state. Repeats stay.
 
     A row has the ``source``, ``run_date`` and place of arrival, the offer's ``job_id`` and ``title``, the
     whole ``offer`` as JSON text, and a ``parsed`` struct that also holds the given fields.
     """
-    offers = pages.select("run_date", "search_no", "page_no", F.posexplode(page_offers(feed)).alias("pos", "offer"))
+    offers = each_offer(pages).select("run_date", *ARRIVAL, "offer")
     # Filters are not pushed below a generator, so each offer is parsed once however its fields are used.
     parsed = F.explode(F.array(parse_offer(F.col("offer"), feed, feed.title_field, *fields)))
     return offers.withColumn("parsed", parsed).withColumns({
@@ -54,7 +64,7 @@ def flatten_pages(pages: DataFrame, feed: Feed, *fields: str) -> DataFrame:
 
 def filter_country(offers: DataFrame, feed: Feed) -> DataFrame:
     """The flattened offers that lie in their feed's country."""
-    return offers.where(in_country(F.col("parsed"), feed))
+    return offers.where(in_country(F.col("parsed"), F.col("offer"), feed))
 
 
 def wanted_arrivals(pages: DataFrame, feed: Feed, hosts: Hosts = Hosts()) -> DataFrame:

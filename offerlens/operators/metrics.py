@@ -28,9 +28,11 @@ def whole_percent(part: Column, whole: Column) -> Column:
     return F.rint(F.try_divide(part, whole) * 100).cast("INT")
 
 
-def tally(jobs: DataFrame, by: Sequence[str], as_of: date | None = None) -> DataFrame:
-    """Row counts per group and plausible ``salary``, from which ``figures`` are summed."""
-    return jobs.groupBy(*by, labels.plausible_salary().alias("salary")).agg(
+def tally(jobs: DataFrame, by: Sequence[str], as_of: date | None = None, per_salary: bool = True) -> DataFrame:
+    """Row counts per group and plausible ``salary``, from which ``figures`` are summed. Only medians need the latter."""
+    salary = labels.plausible_salary()
+    return jobs.groupBy(*by, *[salary.alias("salary")] * per_salary).agg(
+        F.count(salary).alias("n_plausible"),
         F.count("*").alias("n"),
         F.count("salaire_min").alias("n_with_salary"),
         F.count_if(F.col("remote") == "fulltime").alias("n_full_remote"),
@@ -44,7 +46,7 @@ def figures(*names: str) -> list[Column]:
     def total(count: Column | str) -> Column:
         return F.coalesce(F.sum(count), F.lit(0))
 
-    n_plausible = total(F.when(F.col("salary").isNotNull(), F.col("n")))
+    n_plausible = total("n_plausible")
     known = {
         "total": total("n"),
         "n_with_salary": total("n_with_salary"),
@@ -83,7 +85,7 @@ def salary_panels(jobs: DataFrame, rules: Iterable[RoleRule] = ROLE_RULES) -> Da
         .withColumns(panels)
         .unpivot(["salary"], list(panels), "panel", "label")
         .groupBy("panel", "label", "salary")
-        .agg(F.count("*").alias("n"))
+        .agg(F.count("*").alias("n"), F.count(salary).alias("n_plausible"))
     )
     groups = counts.groupBy("panel", "label").agg(
         *figures("n_plausible", "plausible_pct"),
@@ -103,13 +105,17 @@ def salary_panels(jobs: DataFrame, rules: Iterable[RoleRule] = ROLE_RULES) -> Da
     )
 
 
-def _with_labels(jobs: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    known = {
+def _dimension_labels() -> dict[str, Column]:
+    return {
         "source": F.col("source"),
         "contract": labels.contract_group(),
         "remote": labels.remote_label(),
         "experience": labels.experience_band(),
     }
+
+
+def _with_labels(jobs: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    known = _dimension_labels()
     return jobs.withColumns({name: known[name] for name in dimensions})
 
 
@@ -120,6 +126,32 @@ def posting_breakdowns(jobs: DataFrame, by: Sequence[str] = (), dimensions: Sequ
     return labelled.groupBy(*by, "dimension", "label").agg(F.sum("count").alias("n"))
 
 
+def overview_panels(jobs: DataFrame, as_of: date | None = None, n_companies: int = 10, n_skills: int = 15) -> DataFrame:
+    """Headline figures, breakdowns, top employers and top skills as (panel, label, value), from one pass."""
+    panel, is_kpi = F.col("panel"), F.col("panel") == "kpi"
+
+    def cell(name: str, label: Column) -> Column:
+        return F.struct(F.lit(name).alias("panel"), label.alias("label"))
+
+    singles = {"kpi": F.lit(ALL), "company": F.col("entreprise"), **_dimension_labels()}
+    skills = F.transform(skill_set(), lambda skill: cell("skill", skill))
+    cells = F.concat(F.array(*(cell(name, label) for name, label in singles.items())), F.coalesce(skills, F.array()))
+    rows = jobs.select("*", F.inline(cells)).where(F.col("label").isNotNull())
+    counts = tally(rows.withColumn("salaire_min", F.when(is_kpi, F.col("salaire_min"))), ["panel", "label"], as_of)
+    # An empty cell makes the headline figures appear even when no row passes the filters.
+    counts = counts.unionByName(jobs.sparkSession.tvf.inline(F.array(cell("kpi", F.lit(ALL)))), True)
+
+    shown = "total", "salary_pct", "median_salary", "full_remote_pct", "new_postings"
+    groups = counts.groupBy("panel", "label").agg(*figures(*shown))
+    # A label of a breakdown is a ranking of its own, so none is cut.
+    groups = groups.withColumn("ranking", F.when(~panel.isin("company", "skill"), F.col("label")))
+    ranked = top_per_group(groups, ["panel", "ranking"], [-F.col("total"), "label"], max(n_companies, n_skills))
+    kept = ranked.where(F.col("position") <= F.when(panel == "company", n_companies).otherwise(n_skills))
+    kpis = F.map_from_arrays(F.lit(list(shown)), F.array(*shown))
+    values = F.when(is_kpi, kpis).otherwise(F.create_map("label", "total"))
+    return kept.select("panel", F.explode(values).alias("label", "value"))
+
+
 def filter_cube(jobs: DataFrame) -> DataFrame:
     """Each day's headline counts for every choice of source, contract and experience, 'all' included."""
     names = ("source", "contract", "experience")

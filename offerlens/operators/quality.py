@@ -1,6 +1,6 @@
 """Data-quality checks on offers in the shared columns."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,12 +8,20 @@ from pyspark.sql import functions as F
 from offerlens.feeds import FT, WTTJ
 from offerlens.functions.labels import CONTRACT_LABELS, has_plausible_salary
 from offerlens.functions.text import bare_city, is_blank, is_filled, normalize_text
-from offerlens.operators.curation import Offers, feed_rank, map_offers
+from offerlens.operators.curation import Offers, feed_rank, map_offers, with_skills
 from offerlens.operators.groups import stack
 from offerlens.schemas import DAY, JOB_FIELDS, POSTING
+from offerlens.vocabulary import SKILL_TERMS
 
-# The columns that one feed often fills and the other does not.
-MERGEABLE_FIELDS = ("remote", "experience_annees", "salaire_min", "secteur", "niveau_etudes", "url_publique")
+# All columns but those that name a row.
+DESCRIPTIVE_FIELDS = tuple(name for name in JOB_FIELDS if name not in (DAY, *POSTING, "dedup_key"))
+
+
+def is_stated(name: str, field: Callable[[str], Column] = F.col) -> Column:
+    """True unless a curated column is null, a blank text or an empty list."""
+    value = field(name)
+    blank = {"STRING": is_blank(value), "ARRAY<STRING>": F.size(value) == 0}
+    return value.isNotNull() & ~blank.get(JOB_FIELDS[name], F.lit(False))
 
 
 def validate_raw_offers(offers: Offers) -> DataFrame:
@@ -23,9 +31,9 @@ def validate_raw_offers(offers: Offers) -> DataFrame:
         WTTJ: {"states_salary": F.col("salary_minimum").isNotNull(), "currency": F.col("salary_currency")},
     }
     rules = {
-        "no_title": _is_missing("titre"),
-        "no_company": _is_missing("entreprise"),
-        "no_city": _is_missing("ville"),
+        "no_title": ~is_stated("titre"),
+        "no_company": ~is_stated("entreprise"),
+        "no_city": ~is_stated("ville"),
         "no_date": F.col("date_publication").isNull(),
         "unread_salary": F.col("states_salary") & F.col("salaire_min").isNull(),
         "inverted_salary": F.col("salaire_max") < F.col("salaire_min"),
@@ -42,10 +50,6 @@ def validate_raw_offers(offers: Offers) -> DataFrame:
     )
 
 
-def _is_missing(name: str) -> Column:
-    return F.col(name).isNull() | is_blank(F.col(name))
-
-
 def feed_overlap(jobs: DataFrame) -> DataFrame:
     """Per day, the vacancies that one feed or both carry, before duplicates are removed.
 
@@ -54,7 +58,7 @@ def feed_overlap(jobs: DataFrame) -> DataFrame:
     """
     parts = ("titre", "entreprise", "ville")
     for name in parts:
-        jobs = jobs.where(~_is_missing(name))
+        jobs = jobs.where(is_stated(name))
     normalized = jobs.select(DAY, "source", *(normalize_text(F.col(name)).alias(name) for name in parts))
     cities = F.create_map(F.lit("strict"), F.col("ville"), F.lit("loose"), bare_city(F.col("ville")))
     vacancies = (
@@ -73,33 +77,32 @@ def feed_overlap(jobs: DataFrame) -> DataFrame:
 
 def field_completeness(jobs: DataFrame) -> DataFrame:
     """Per day, feed and descriptive column, how many curated rows leave it null or blank. One pass."""
-    fields = [name for name in JOB_FIELDS if name not in (DAY, *POSTING, "dedup_key")]
 
     def gaps(name: str) -> Column:
-        blank = {"STRING": is_blank(F.col(name)), "ARRAY<STRING>": F.size(name) == 0}
         return F.struct(
             F.lit(name).alias("field"),
             F.count_if(F.col(name).isNull()).alias("n_null"),
-            F.count_if(blank.get(JOB_FIELDS[name], F.lit(False))).alias("n_blank"),
+            F.count_if(F.col(name).isNotNull() & ~is_stated(name)).alias("n_blank"),
         )
 
-    groups = jobs.groupBy(DAY, "source").agg(F.count("*").alias("n_rows"), F.array(*map(gaps, fields)).alias("gaps"))
+    all_gaps = F.array(*map(gaps, DESCRIPTIVE_FIELDS)).alias("gaps")
+    groups = jobs.groupBy(DAY, "source").agg(F.count("*").alias("n_rows"), all_gaps)
     filled_share = (F.col("n_rows") - F.col("n_null") - F.col("n_blank")) / F.col("n_rows")
     return groups.select("*", F.inline("gaps")).select(
         DAY, "source", "field", "n_rows", "n_null", "n_blank", filled_share.alias("filled_share")
     )
 
 
-def dedup_losses(jobs: DataFrame, fields: Sequence[str] = MERGEABLE_FIELDS) -> DataFrame:
-    """Per day and field, the vacancies whose kept offer lacks a value, and those where a dropped one has it.
+def dedup_losses(jobs: DataFrame, terms: Iterable[str] = SKILL_TERMS) -> DataFrame:
+    """Per day and descriptive field, the vacancies whose kept offer lacks a value, and those where a dropped one has it.
 
     Duplicate removal keeps one offer whole. ``n_recoverable`` shows what merging fields would add.
     """
     preference = F.struct(feed_rank(), "job_id")
-    is_stated = F.struct(*(F.col(name).isNotNull().alias(name) for name in fields))
-    vacancies = jobs.groupBy("dedup_key", DAY).agg(
-        F.min_by(is_stated, preference).alias("in_kept"),
-        F.struct(*(F.bool_or(is_stated[name]).alias(name) for name in fields)).alias("in_any"),
+    stated = with_skills(jobs, terms).withColumns({name: is_stated(name) for name in DESCRIPTIVE_FIELDS})
+    vacancies = stated.groupBy("dedup_key", DAY).agg(
+        F.min_by(F.struct(*DESCRIPTIVE_FIELDS), preference).alias("in_kept"),
+        F.struct(*(F.bool_or(name).alias(name) for name in DESCRIPTIVE_FIELDS)).alias("in_any"),
     )
 
     def losses(name: str) -> Column:
@@ -111,7 +114,7 @@ def dedup_losses(jobs: DataFrame, fields: Sequence[str] = MERGEABLE_FIELDS) -> D
             F.count_if(is_missing & F.col("in_any")[name]).alias("n_recoverable"),
         )
 
-    days = vacancies.groupBy(DAY).agg(F.array(*map(losses, fields)).alias("losses"))
+    days = vacancies.groupBy(DAY).agg(F.array(*map(losses, DESCRIPTIVE_FIELDS)).alias("losses"))
     return days.select(F.col(DAY).alias("run_date"), F.inline("losses"))
 
 

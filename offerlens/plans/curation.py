@@ -38,10 +38,11 @@ def build_description(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The skills that each FT description names as whole words."""
-    return _normalized(spark, data_dir, FT).select(
+    data = DataFolder(spark, data_dir)
+    return curation.with_skills(curation.union_sources(data.offers([FT])), data.skill_terms()).select(
         F.col(DAY).alias("run_date"), "job_id",
         F.array_join("skills_nlp", ",").alias("skills"), F.size("skills_nlp").alias("n_skills"),
-    )
+    ).distinct()
 
 
 def parse_salary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,4 +109,5 @@ def feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often duplicate removal drops a salary, link or other value that the kept offer lacks."""
-    return quality.dedup_losses(curation.union_sources(DataFolder(spark, data_dir).offers()))
+    data = DataFolder(spark, data_dir)
+    return quality.dedup_losses(curation.union_sources(data.offers()), data.skill_terms())

@@ -183,17 +183,50 @@ SELECT run_date, matching, count(*) FILTER (NOT in_wttj) AS ft_only, count(*) FI
 FROM vacancies GROUP BY run_date, matching
 """
 
+_PLAIN_FIELDS = (
+    "titre", "entreprise", "ville", "region", "type_contrat", "remote", "experience_annees", "secteur",
+    "taille_entreprise", "niveau_etudes", "description_full", "date_publication", "url_publique",
+)
+
+
+def _is_stated(value: str) -> str:
+    return f"coalesce({collapsed(f'{value}::VARCHAR')} <> '', false)"
+
+
 LOST_VALUES = f"""
 WITH {MAPPED},
 vacancies AS (
-    SELECT date_partition AS run_date, field, first(value ORDER BY source, job_id) AS kept, max(value) AS any_other
-    FROM (SELECT COLUMNS(* EXCLUDE (date_partition))::VARCHAR, date_partition FROM mapped)
-    UNPIVOT INCLUDE NULLS (
-        value FOR field IN (remote, experience_annees, salaire_min, secteur, niveau_etudes, url_publique)
-    )
+    SELECT date_partition AS run_date, field,
+        first({_is_stated("value")} ORDER BY source, job_id) AS in_kept, bool_or({_is_stated("value")}) AS in_any
+    FROM (SELECT COLUMNS(* EXCLUDE (date_partition))::VARCHAR, date_partition FROM ({tagged("mapped")}))
+    UNPIVOT INCLUDE NULLS (value FOR field IN ({", ".join(_PLAIN_FIELDS)}, {_SALARY}, skills_nlp))
     GROUP BY date_partition, field, dedup_key
 )
-SELECT run_date, field, count(*) AS n_vacancies, count(*) - count(kept) AS n_missing,
-    count(any_other) - count(kept) AS n_recoverable
+SELECT run_date, field, count(*) AS n_vacancies, count(*) FILTER (NOT in_kept) AS n_missing,
+    count(*) FILTER (in_any AND NOT in_kept) AS n_recoverable
 FROM vacancies GROUP BY ALL
 """
+
+_DECIDED_BY = {name: name for name in _PLAIN_FIELDS} | dict.fromkeys(_SALARY.split(", "), "salaire_min")
+_FIRST_STATED = ", ".join(
+    f"first({name} ORDER BY NOT {_is_stated(decider)}, source, job_id) AS {name}" for name, decider in _DECIDED_BY.items()
+)
+_MERGED_FIELDS = [*_DECIDED_BY, "skills_nlp"]
+
+MERGED_RECORDS = f"""
+WITH {MAPPED},
+offers AS (
+    SELECT *, row_number() OVER (vacancy ORDER BY source, job_id) AS place, count(*) OVER vacancy AS n_offers
+    FROM (SELECT DISTINCT * FROM ({tagged("mapped")})) WINDOW vacancy AS (PARTITION BY date_partition, dedup_key)
+),
+merged AS (
+    SELECT date_partition, dedup_key, {_FIRST_STATED},
+        ltrim(array_to_string(list_sort(list_distinct(flatten(list(string_split(skills_nlp, ','))))), ','), ',')
+            AS skills_nlp
+    FROM offers WHERE place = 1 OR {_is_stated("titre")} AND {_is_stated("entreprise")} GROUP BY 1, 2
+)
+SELECT kept.* EXCLUDE (place) REPLACE ({", ".join(f"merged.{name} AS {name}" for name in _MERGED_FIELDS)}),
+    {" + ".join(f"(merged.{name} IS DISTINCT FROM kept.{name})::INTEGER" for name in _MERGED_FIELDS)} AS n_filled
+FROM offers kept JOIN merged ON kept.date_partition = merged.date_partition AND kept.dedup_key = merged.dedup_key
+WHERE place = 1
+"""

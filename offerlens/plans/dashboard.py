@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from offerlens.feeds import FT
 from offerlens.functions import labels
 from offerlens.functions.filters import Filters
-from offerlens.operators import listing, metrics, search
+from offerlens.operators import listing, metrics, relevance, search
 from offerlens.operators.dashboard import Dashboard
 from offerlens.operators.saved_searches import SavedSearches
 from offerlens.schemas import DAY, POSTING
@@ -114,3 +114,9 @@ def saved_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures and the newest match of every saved search on each day."""
     data = DataFolder(spark, data_dir)
     return SavedSearches(data.table("saved_searches"), data.regions()).results(data.jobs())
+
+
+def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 25 postings most relevant to the words of each tracked role."""
+    data = DataFolder(spark, data_dir)
+    return relevance.keyword_search(data.jobs(), data.table("search_roles").select("role"))

@@ -171,3 +171,28 @@ FROM (SELECT DISTINCT search_id, date_partition FROM saved_searches, curated_job
 LEFT JOIN passing USING (search_id, date_partition)
 GROUP BY search_id, date_partition
 """
+
+_WORD = r"'[\p{L}\p{N}]+'"
+
+MOST_RELEVANT_POSTINGS = f"""
+WITH {LABELLED_JOBS},
+texts AS (
+    SELECT source, job_id, regexp_extract_all(lower(concat(titre, ' ', description_full)), {_WORD}) AS words
+    FROM postings
+),
+uses AS (
+    SELECT source, job_id, word, length, count(*) AS f, count(*) OVER (PARTITION BY word) AS n
+    FROM (SELECT source, job_id, len(words) AS length, unnest(words) AS word FROM texts) GROUP BY 1, 2, 3, 4
+),
+scored AS (
+    SELECT role, source, job_id, count(*)::INTEGER AS n_matched, sum(
+        ln(1 + (total - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * length / mean_length))
+    ) AS score
+    FROM (SELECT DISTINCT role, unnest(regexp_extract_all(lower(role), {_WORD})) AS word FROM search_roles)
+    JOIN uses USING (word), (SELECT count(*) AS total, avg(len(words)) AS mean_length FROM texts)
+    GROUP BY ALL
+)
+SELECT role, row_number() OVER (PARTITION BY role ORDER BY round(score, 6) DESC, source, job_id)::INTEGER AS position,
+    source, job_id, n_matched, score
+FROM scored QUALIFY position <= 25
+"""

@@ -45,6 +45,11 @@ def failed_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     return collection_audit.failed_searches(DataFolder(spark, data_dir).pages())
 
 
+def incomplete_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The searches to fetch again because pages of theirs never landed."""
+    return collection_audit.incomplete_searches(DataFolder(spark, data_dir).page_logs())
+
+
 def search_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offers and failures of every planned search of each run, including those that never ran."""
     data = DataFolder(spark, data_dir)

@@ -2,8 +2,10 @@
 
 from offerlens.plans.shared_sql import normalized
 
-# ``landed``: each distinct page with its fault and offers. ``arrivals``: each offer with its fate.
-ARRIVALS = """
+
+def _landed(kind: str) -> str:
+    """``landed``: each distinct page of both feeds' tables of this kind, with its fault and offers."""
+    return f"""
 checked AS (
     SELECT *, source = 'france-travail' AND status = 204 AS no_content,
         CASE
@@ -13,7 +15,7 @@ checked AS (
             WHEN body IS NULL OR NOT json_valid(body) THEN 'bad_body'
             WHEN json_type(body) <> 'OBJECT' THEN 'bad_body'
         END AS reason
-    FROM (SELECT 'france-travail' AS source, * FROM ft_pages UNION SELECT 'wttj', * FROM wttj_pages)
+    FROM (SELECT 'france-travail' AS source, * FROM ft_{kind} UNION SELECT 'wttj', * FROM wttj_{kind})
 ),
 landed AS MATERIALIZED (
     SELECT * EXCLUDE (body),
@@ -22,9 +24,14 @@ landed AS MATERIALIZED (
             WHEN reason IS NOT NULL OR no_content THEN []
             WHEN source = 'wttj' THEN json_extract(body, '$.hits[*]')
             ELSE json_extract(body, '$.resultats[*]')
-        END AS offers
+        END AS offers,
+        CASE WHEN reason IS NULL AND source = 'wttj' THEN body -> 'nbPages' END AS page_count
     FROM checked
-),
+)"""
+
+
+# ``arrivals``: each offer with its fate.
+ARRIVALS = f"""{_landed("pages")},
 flattened AS (
     SELECT *, offer ->> if(source = 'wttj', 'objectID', 'id') AS job_id,
         CASE
@@ -142,3 +149,22 @@ SELECT *,
     END AS drift
 FROM counts
 """
+
+INCOMPLETE_SEARCHES = f"""
+WITH {_landed("page_log")},
+searches AS (
+    SELECT source, search_no, first(run_date ORDER BY page_no) AS run_date, first(role ORDER BY page_no) AS role,
+        first(region_code ORDER BY page_no) AS region_code,
+        last(CASE
+            WHEN source <> 'wttj' THEN page_no + (len(offers) >= 150)::INTEGER
+            WHEN json_type(page_count) LIKE '%BIGINT'
+                THEN greatest(page_no, try_cast(page_count::VARCHAR AS INTEGER)::BIGINT - 1)
+            ELSE page_no
+        END ORDER BY page_no) AS last_page,
+        count(*) AS n_pages, sum(len(offers))::BIGINT AS n_offers, list(page_no) AS stored
+    FROM landed WHERE NOT failed GROUP BY source, search_no
+)
+SELECT * EXCLUDE (stored, missing), len(missing) AS n_missing, missing[1] AS first_missing
+FROM (SELECT *, list_filter(range(last_page + 1), lambda n: NOT list_contains(stored, n)) AS missing FROM searches)
+WHERE len(missing) > 0
+"""

@@ -24,7 +24,7 @@ _ARRIVED_OFFER = ("source", "run_date", "job_id", *ingestion.ARRIVAL, "title")
 
 def _flattened(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     checked = ingestion.check_pages(DataFolder(spark, data_dir).pages([feed])[feed], feed)
-    return ingestion.flatten_pages(checked.where(F.col("reason").isNull()), feed)
+    return ingestion.flatten_pages(checked, feed)
 
 
 def flatten_ft_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +156,8 @@ def filter_plausible_salary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _daily_figures(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    return metrics.headline_kpis(DataFolder(spark, data_dir).jobs(), [DAY]).select(DAY, *names)
+    tally = metrics.tally(DataFolder(spark, data_dir).jobs(), [DAY], per_salary="median_salary" in names)
+    return tally.groupBy(DAY).agg(*metrics.figures(*names))
 
 
 def kpi_total(spark: SparkSession, data_dir: str) -> DataFrame:

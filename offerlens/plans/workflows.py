@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.feeds import FEEDS, FT, WTTJ, Feed
-from offerlens.jobs import curate, retag
+from offerlens.jobs import curate, merge, retag
 from offerlens.jobs.convert import convert_arrays_to_lines
 from offerlens.jobs.daily import run_days
 from offerlens.jobs.postings_table import PostingsTable
@@ -17,7 +17,7 @@ from offerlens.plans.curation import with_skills_as_text
 from offerlens.schemas import DAY
 from offerlens.session import side_by_side
 from offerlens.sources import catalog, curated, raw
-from offerlens.sources.days import distinct_days, latest_day
+from offerlens.sources.days import latest_day
 from offerlens.sources.tables import DataFolder
 from offerlens.sources.workspace import materialize, new_folder
 
@@ -73,9 +73,8 @@ def curate_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take every run day from landed pages to a named table, and show that table."""
     data, table = DataFolder(spark, data_dir), _new_table_name()
-    pages = data.pages()
-    days = distinct_days(stack(pages.values()), "run_date")
-    run_days(spark, pages, days, new_folder(spark, "raw"), new_folder(spark, "curated"), table, data.skill_terms())
+    folders = new_folder(spark, "raw"), new_folder(spark, "curated")
+    run_days(spark, data.pages(), None, *folders, table, data.skill_terms())
     return with_skills_as_text(catalog.read_table(spark, table))
 
 
@@ -90,6 +89,12 @@ def backfill_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     return control_totals(curated.scan_history(spark, curated_folder))
 
 
+def merge_duplicate_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one record per vacancy and day, completed from its duplicates, and show the stored records."""
+    data = DataFolder(spark, data_dir)
+    return with_skills_as_text(merge.store_merged(data.offers(), new_folder(spark, "merged"), data.skill_terms()))
+
+
 def write_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history as a table partitioned by day, and show the control totals of what was stored."""
     folder = new_folder(spark, "curated")
@@ -100,14 +105,15 @@ def write_curated(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the history without its latest day, add that day, and show what queries saw each time."""
     jobs, folder, table = DataFolder(spark, data_dir).jobs(), new_folder(spark, "curated"), _new_table_name()
-    is_latest, group = F.col(DAY) == F.lit(latest_day(jobs, DAY)), [DAY, "source"]
+    new_day = latest_day(jobs, DAY)
+    is_latest, group = F.col(DAY) == F.lit(new_day), [DAY, "source"]
 
     curated.write_curated(jobs.where(~is_latest), folder)
     catalog.register_table(spark, table, folder)
     before = materialize(spark.table(table).groupBy(*group).agg(F.count("*").alias("rows_before")), "row-counts")
 
     curated.write_curated(jobs.where(is_latest), folder)
-    catalog.register_table(spark, table, folder)
+    catalog.register_table(spark, table, folder, new_days=[new_day] if new_day else [])
     after = spark.table(table).groupBy(*group).agg(
         F.count("*").alias("rows_after"),
         F.sum(F.length("description_full")).alias("description_chars"),
@@ -137,4 +143,4 @@ def upsert_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 def retag_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history tagged with today's vocabulary, and show the rows whose tags changed."""
     data = DataFolder(spark, data_dir)
-    return retag.retag_history(data.spread("curated_jobs"), new_folder(spark, "retagged"), data.skill_terms())
+    return retag.retag_history(data.jobs(), new_folder(spark, "retagged"), data.skill_terms())

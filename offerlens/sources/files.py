@@ -1,7 +1,13 @@
 """Small folder lookups through Hadoop's file system API, so that paths may name any shared store."""
 
+import codecs
+from urllib.parse import quote, unquote
+
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
+_LEADING_BYTES = codecs.BOM_UTF8 + b" \t\r\n"
+
 
 def join(folder: str, *names: str) -> str:
     """A path or URI below the folder."""
@@ -54,3 +60,24 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
     finally:
         stream.close()
+
+
+def first_character(spark: SparkSession, uri: str) -> bytes:
+    """A file's first byte after any byte order mark and white space, if there is one. Compressed files are unpacked."""
+    system, location = locate(spark, unquote(uri))
+    stream = system.open(location)
+    try:
+        if codec := spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf()).getCodec(location):
+            stream = codec.createInputStream(stream)
+        while (chunk := bytes(stream.readNBytes(256))) and not chunk.lstrip(_LEADING_BYTES):
+            pass
+        return chunk.lstrip(_LEADING_BYTES)[:1]
+    finally:
+        stream.close()
+
+
+def arrow_file_system(path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a path or Hadoop URI, for Python processes that have no session."""
+    if ":/" not in path:
+        return LocalFileSystem(), path
+    return FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))

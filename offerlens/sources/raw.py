@@ -2,17 +2,23 @@
 
 from collections.abc import Iterable
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.feeds import FEEDS, Feed
+from offerlens.functions.responses import is_json_object, json_elements
+from offerlens.session import side_by_side
 from offerlens.sources import files
-from offerlens.sources.days import DayFolders
+from offerlens.sources.days import DayFolders, no_rows
 
 # An array file is built in memory, and a task builds many at a time.
 OFFERS_PER_ARRAY_FILE = 1_000
 
+_TEXT_FILE = "value STRING, date DATE"
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def snapshots(spark: SparkSession, root: str, feed: Feed) -> DayFolders:
     """The day folders of one feed."""
@@ -24,31 +30,37 @@ def landed_days(spark: SparkSession, root: str) -> list[date]:
     return sorted({day for feed in FEEDS for day in snapshots(spark, root, feed).days()})
 
 
-def scan_raw(
-    spark: SparkSession, root: str, feed: Feed, days: Iterable[date] | None = None, arrays: bool = False
-) -> DataFrame:
-    """A feed's offers with their ``run_date``, from files of one offer per line or of one JSON array each.
+def scan_items(spark: SparkSession, root: str, feed: Feed, days: Iterable[date] | None = None) -> DataFrame:
+    """Every item of a feed's snapshots: ``run_date``, ``file``, its ``text``, the typed ``offer``, and ``damaged``.
 
-    In a line, a field of an unexpected type reads as null, and a damaged line as a row of nulls. An array
-    file with any such fault fails the read, as it could otherwise lose all of its offers unnoticed.
+    A file that starts with a bracket is one JSON array and any other has an offer per line, whatever its name; both
+    may lie side by side. An item is a line, an element, or a whole array file that does not parse. It is damaged
+    unless it is one complete object with an id. A field of an unexpected type reads as null.
     """
-    options = {"multiLine": "true", "encoding": "UTF-8", "mode": "FAILFAST"} if arrays else {}
-    offers = snapshots(spark, root, feed).read("json", f"{feed.schema()}, date DATE", days, **options)
-    return offers.withColumnRenamed("date", "run_date")
-
-
-def drop_damaged(offers: DataFrame, feed: Feed) -> DataFrame:
-    """The rows that were read from intact lines. Every landed offer has an id, so one without is damaged."""
-    return offers.where(F.col(feed.id_field).isNotNull())
-
-
-def scan_whole_offers(
-    spark: SparkSession, root: str, feed: Feed, days: Iterable[date] | None = None
-) -> DataFrame:
-    """The elements of JSON array files as ``run_date`` and ``offer`` text, undeclared fields included."""
-    documents = snapshots(spark, root, feed).read("text", "value STRING, date DATE", days, wholetext="true")
-    elements = F.from_json("value", "ARRAY<STRING>", {"mode": "FAILFAST"})
-    return documents.select(F.col("date").alias("run_date"), F.explode(elements).alias("offer"))
+    folders = snapshots(spark, root, feed)
+    paths = folders.read("text", _TEXT_FILE, days).inputFiles()
+    starts = side_by_side(spark, lambda path: files.first_character(spark, path), paths)
+
+    def texts(arrays: bool) -> DataFrame:
+        chosen = [unquote(path) for path, start in zip(paths, starts) if (start == b"[") == arrays]
+        if not chosen:
+            return no_rows(spark, "run_date DATE, file STRING, text STRING")
+        rows = spark.read.schema(_TEXT_FILE).option("basePath", folders.root).text(chosen, wholetext=arrays)
+        text = F.ltrim("value", F.lit(_BYTE_ORDER_MARK))
+        return rows.select("date", "_metadata.file_path", text).toDF("run_date", "file", "text")
+
+    text = F.col("text")
+    lines = texts(arrays=False).where(text.rlike(r"\S")).withColumn("intact", is_json_object(text, strict=False))
+    elements = texts(arrays=True).withColumn("text", F.explode(F.coalesce(json_elements(text), F.array(text))))
+    items = lines.unionByName(elements.withColumn("intact", text.startswith("{")))
+    # Filters are not pushed below a generator, so each item is parsed once however its fields are used.
+    parsed = F.explode(F.array(F.when(F.col("intact"), F.from_json(text, feed.schema()))))
+    return items.withColumn("offer", parsed).withColumn("damaged", F.isnull(f"offer.{feed.id_field}")).drop("intact")
+
+
+def scan_raw(spark: SparkSession, root: str, feed: Feed, days: Iterable[date] | None = None) -> DataFrame:
+    """A feed's readable offers with their ``run_date``, from files of either layout."""
+    return scan_items(spark, root, feed, days).where("NOT damaged").select("offer.*", "run_date")
 
 
 def as_json(offers: DataFrame, indented: bool = False) -> DataFrame:

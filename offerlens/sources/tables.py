@@ -16,6 +16,8 @@ log = logging.getLogger(__name__)
 SCHEMAS = {
     "ft_pages": schemas.PAGE,
     "wttj_pages": schemas.PAGE,
+    "ft_page_log": schemas.PAGE,
+    "wttj_page_log": schemas.PAGE,
     "ft_offers": f"{FT.schema()}, run_date DATE",
     "wttj_offers": f"{WTTJ.schema()}, run_date DATE",
     "curated_jobs": schemas.JOB,
@@ -60,18 +62,13 @@ class DataFolder:
         """Any of the tables in ``SCHEMAS``."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
-    def spread(self, name: str) -> DataFrame:
-        """A table whose rows are costly to process, in a task per core at least.
-
-        Spark sizes tasks by compressed bytes, so a small table would keep one core busy and the others idle.
-        Only such a table, of a few megabytes per core at most, is shuffled.
-        """
-        rows, n_cores = self.table(name), self.spark.sparkContext.defaultParallelism
-        return rows.repartition(n_cores) if rows.rdd.getNumPartitions() < n_cores else rows
-
     def pages(self, feeds: Iterable[Feed] = FEEDS) -> dict[Feed, DataFrame]:
         """Each feed's landed search pages."""
-        return {feed: self.spread(f"{feed.name}_pages") for feed in feeds}
+        return {feed: self.table(f"{feed.name}_pages") for feed in feeds}
+
+    def page_logs(self) -> dict[Feed, DataFrame]:
+        """Each feed's pages of a longer period, kept for the checks on collection."""
+        return {feed: self.table(f"{feed.name}_page_log") for feed in FEEDS}
 
     def offers(self, feeds: Iterable[Feed] = FEEDS) -> dict[Feed, DataFrame]:
         """Each feed's raw offers, with the ``run_date`` of their snapshot."""

@@ -7,44 +7,44 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.feeds import FT, WTTJ, Feed
+from offerlens.functions.skills import tag_skills
 from offerlens.functions.text import is_blank
-from offerlens.operators.curation import Offers, dedup_cross_source, identify_offers, union_sources, with_skills
-from offerlens.operators.groups import join_hot_keys, stack
-from offerlens.schemas import BY_POSTING, DAY, JOB, POSTING
-from offerlens.session import shuffle_partitions
-from offerlens.sources.curated import scan_history, write_curated
+from offerlens.operators.curation import Offers, feed_rank, identify_offers, union_sources
+from offerlens.operators.groups import join_hot_keys, join_in_tiles, stack
+from offerlens.schemas import BY_POSTING, DAY, JOB, JOB_FIELDS, POSTING
 from offerlens.sources.versions import VERSION
+from offerlens.sources.workspace import materialize
+from offerlens.streaming.deltas import DeltaTable
 from offerlens.streaming.journal import BATCH, Journal
 from offerlens.streaming.runner import StreamingJob
 from offerlens.vocabulary import SKILL_TERMS
 
 
 class Curation(StreamingJob):
-    """Upserts offers into a curated table in ``<folder>/jobs``; a better offer replaces the stored one."""
+    """Upserts a stream of offers into ``<folder>/jobs``. Only an offer that beats the stored one is tagged and written."""
 
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str, terms: Sequence[str] = SKILL_TERMS):
         super().__init__(spark, folder)
-        self._terms = terms
-        self._candidates = Journal(spark, self.path("candidates"), DAY, JOB)
+        self._tags = tag_skills(F.col("description_full"), terms)
+        self._jobs = DeltaTable(spark, self.path("jobs"), DAY, JOB, ["dedup_key", DAY], [feed_rank(), "job_id"])
 
     def transform(self, source: Offers) -> DataFrame:
-        return with_skills(union_sources(source), self._terms)
+        return union_sources(source)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        if days := self._candidates.record(batch, batch_no):
-            write_curated(dedup_cross_source(self._candidates.read(days)), self.path("jobs"))
+        self._jobs.upsert(batch, batch_no, finish=lambda winners: winners.withColumn("skills_nlp", self._tags))
 
     def read(self) -> DataFrame:
-        return scan_history(self.spark, self.path("jobs"))
+        return self._jobs.read().select(*JOB_FIELDS)
 
 
 class CrossFeedMatches(StreamingJob):
     """Finds each pair of an FT and a WTTJ offer with equal keys on the same or neighbouring days.
 
-    A batch reads only the journalled days next to its own, and logs the pairs that these days did not yield
-    before. Two offers that meet again after a pause are logged again, and merged on reading.
+    A batch reads only the journalled days next to its own, and pairs only its own offers with theirs. It logs
+    the pairs that are new; two offers that meet again after a pause are logged again, and merged on reading.
 
     The pairs of a key are the result itself, so a key with very many offers cannot be reduced; its offers
     are cut into tiles that are paired in parallel.
@@ -82,35 +82,23 @@ class CrossFeedMatches(StreamingJob):
         return self._matches.log().drop(VERSION).distinct()
 
     def _pair_up(self, sightings: DataFrame, batch_no: int) -> DataFrame:
-        """The FT and WTTJ offers that share a key of the batch, with the days of each under its feed's name."""
-        tiling = {
-            f"{feed.name}_tiles": F.ceil(F.count_if(F.col("source") == feed.source) / self._offers_per_tile)
-            for feed in (FT, WTTJ)
-        }
-        keys = sightings.groupBy("dedup_key").agg(
-            F.max(BATCH).alias("last_batch"), *(n_tiles.alias(name) for name, n_tiles in tiling.items())
-        )
-        shared_keys = keys.where((F.col("last_batch") == batch_no) & (F.least(*tiling) > 0))
-
+        """The FT and WTTJ offers of one key of which the batch has either, with their days under their feed's name."""
+        keys = sightings.groupBy("dedup_key").agg(F.count("*").alias("count"), F.max(BATCH).alias(BATCH))
+        touched = keys.where(F.col(BATCH) == batch_no).select("dedup_key")
         days_before = F.collect_set(F.when(F.col(BATCH) < batch_no, F.col(DAY)))
-        offers = join_hot_keys(sightings, shared_keys, ["dedup_key"]).groupBy(*BY_POSTING, "dedup_key", *tiling).agg(
-            F.struct(F.collect_set(DAY).alias("days"), days_before.alias("days_before")).alias("seen")
+        offers = join_hot_keys(sightings, touched, ["dedup_key"], counts=keys).groupBy(*BY_POSTING, "dedup_key").agg(
+            F.struct(F.collect_set(DAY).alias("days"), days_before.alias("days_before")).alias("seen"),
+            (F.max(BATCH) == batch_no).alias("is_new"),
         )
+        offers, is_new, meeting = materialize(offers, "touched-offers"), F.col("is_new"), ["dedup_key", "ft_is_new"]
+
+        def side(feed: Feed, ft_is_new: Column) -> DataFrame:
+            own = offers.where(F.col("source") == feed.source)
+            return own.select("dedup_key", ft_is_new, "job_id", "seen").toDF(*meeting, f"{feed.name}_id", feed.name)
 
-        def side(own: Feed, other: Feed) -> DataFrame:
-            """An offer has one tile among its own feed's, and meets every tile of the other feed."""
-            return offers.where(F.col("source") == own.source).select(
-                "dedup_key",
-                F.col("job_id").alias(f"{own.name}_id"),
-                F.col("seen").alias(own.name),
-                F.pmod(F.xxhash64("job_id"), F.greatest(f"{own.name}_tiles", F.lit(1))).alias(f"{own.name}_tile"),
-                F.explode(F.sequence(F.lit(0), F.col(f"{other.name}_tiles") - 1)).alias(f"{other.name}_tile"),
-            )
-
-        # Few offers can make many pairs, so adaptive execution must not merge these tasks for their small input.
-        tile = ["dedup_key", "ft_tile", "wttj_tile"]
-        ft_tiles = side(FT, WTTJ).repartition(shuffle_partitions(self.spark), *tile)
-        return ft_tiles.join(side(WTTJ, FT).hint("merge"), tile)
+        # A new WTTJ offer meets old and new FT offers, an old one only the new.
+        ft_wanted = F.explode(F.array_distinct(F.array(F.lit(True), ~is_new)))
+        return join_in_tiles(side(FT, is_new), side(WTTJ, ft_wanted), meeting, self._offers_per_tile)
 
     def _are_close(self, days: str) -> Column:
         """True if one of the FT offer's days is near one of the WTTJ offer's."""

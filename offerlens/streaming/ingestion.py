@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.feeds import Hosts
+from offerlens.functions.text import is_filled
 from offerlens.operators import ingestion
 from offerlens.operators.collection_audit import page_outcomes
 from offerlens.operators.groups import stack
-from offerlens.operators.ingestion import SEARCH, Pages
-from offerlens.sources.days import DayFolders
+from offerlens.operators.ingestion import ARRIVAL, DAILY_OFFER, SEARCH, Pages
+from offerlens.sources.workspace import materialize_counted
+from offerlens.streaming.deltas import DeltaTable
 from offerlens.streaming.journal import BATCH, Journal
 from offerlens.streaming.runner import StreamingJob, add_to_totals
 from offerlens.streaming.state import first_sightings
@@ -24,9 +26,9 @@ _ARRIVAL = """
 class PageIngestion(StreamingJob):
     """Keeps each day's distinct offers, whole, as the daily ingestion would land them.
 
-    A bad page may come after its search's offers were published. All arrivals are therefore journalled, and
-    the stream's state remembers each search's days. A failure is journalled under each of them, the days are
-    rebuilt without the search, and an offer that a sound search also found takes that copy.
+    A batch stores only the offers that it adds or improves. But a bad page may come after its search's offers were
+    published, so all arrivals are journalled, and the stream's state remembers each search's days. Only the ids
+    that a failure withdraws are looked up in the journal, where a sound search may have a copy.
     """
 
     def __init__(self, spark: SparkSession, folder: str, hosts: Hosts = Hosts()):
@@ -34,26 +36,32 @@ class PageIngestion(StreamingJob):
         self._hosts = hosts
         self._journal = Journal(spark, self.path("arrivals"), "run_date", f"{_ARRIVAL}, reason STRING")
         self._failures = Journal(spark, self.path("failures"), "run_date", "source STRING, search_no BIGINT")
-        self._offers = DayFolders(spark, self.path("offers"), "run_date")
+        self._offers = DeltaTable(spark, self.path("offers"), "run_date", _ARRIVAL, DAILY_OFFER, ARRIVAL)
 
     def transform(self, source: Pages) -> DataFrame:
         """A row for each arrival of an offer, and one with the ``reason`` for each day of a failed search."""
-        arrivals = stack(ingestion.wanted_arrivals(pages, feed, self._hosts) for feed, pages in source.items())
-        checked = stack(ingestion.check_pages(pages, feed) for feed, pages in source.items())
-        failures = ingestion.search_failures(checked).select(*SEARCH, "run_date", "reason")
+        checked = {feed: ingestion.check_pages(pages, feed) for feed, pages in source.items()}
+        arrivals = stack(ingestion.wanted_arrivals(pages, feed, self._hosts) for feed, pages in checked.items())
+        failures = ingestion.search_failures(stack(checked.values())).select(*SEARCH, "run_date", "reason")
         return arrivals.unionByName(failures, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         days = self._journal.record(batch, batch_no)
+        arrivals = self._journal.read_batch(days, batch_no)
         # With a journal of their own the failures have a known size, and Spark broadcasts them if they are few.
-        failures = self._journal.read_batch(days, batch_no).where(F.col("reason").isNotNull())
-        self._failures.record(failures.select(*SEARCH, "run_date"), batch_no)
+        failed_days = self._failures.record(arrivals.where(F.isnotnull("reason")).select(*SEARCH, "run_date"), batch_no)
 
-        sound = ingestion.drop_failed_searches(self._journal.read(days), self._failures.read(days))
-        self._offers.replace_days(ingestion.dedup_by_id(sound.drop(BATCH, "reason")), "parquet", days)
+        new_failures = self._failures.read_batch(failed_days, batch_no)
+        withdrawn = self._offers.read(failed_days, batch_no).join(new_failures, list(SEARCH), "left_semi")
+        withdrawn, n_withdrawn = materialize_counted(withdrawn.select(*DAILY_OFFER, BATCH), "withdrawn-offers")
+        if n_withdrawn:
+            copies = self._journal.read(failed_days).join(withdrawn, list(DAILY_OFFER), "left_semi")
+            arrivals = arrivals.unionByName(copies.drop(BATCH))
+        named = arrivals.where(is_filled(F.col("job_id"))).drop("reason")
+        self._offers.upsert(ingestion.drop_failed_searches(named, self._failures.read(days)), batch_no, withdrawn)
 
     def read(self) -> DataFrame:
-        return self._offers.read("parquet", _ARRIVAL)
+        return self._offers.read().drop(BATCH)
 
 
 class FeedHealth(StreamingJob):

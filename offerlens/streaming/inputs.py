@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from offerlens.feeds import FEEDS, Feed
 from offerlens.schemas import DAY, JOB_FIELDS, PAGE, ddl
-from offerlens.sources import raw
 from offerlens.sources.tables import SCHEMAS, DataFolder
 from offerlens.sources.workspace import new_folder
 
@@ -30,14 +29,10 @@ def watch_pages(data: DataFolder) -> dict[Feed, DataFrame]:
     return {feed: watch_folder(data.spark, data.path(f"{feed.name}_pages"), PAGE) for feed in FEEDS}
 
 
-def watch_raw_zone(spark: SparkSession, root: str) -> dict[Feed, DataFrame]:
-    """Each feed's offers with their ``run_date``, as ingestion lands snapshots."""
-
-    def offers(feed: Feed) -> DataFrame:
-        folder, schema = raw.snapshots(spark, root, feed).root, f"{feed.schema()}, date DATE"
-        return watch_folder(spark, folder, schema, format="json", **_REPLACEABLE).withColumnRenamed("date", "run_date")
-
-    return {feed: raw.drop_damaged(offers(feed), feed) for feed in FEEDS}
+def watch_offers(data: DataFolder) -> dict[Feed, DataFrame]:
+    """Each feed's offers, as files are added to its table."""
+    names = {feed: f"{feed.name}_offers" for feed in FEEDS}
+    return {feed: watch_folder(data.spark, data.path(name), SCHEMAS[name]) for feed, name in names.items()}
 
 
 def watch_curated(spark: SparkSession, folder: str) -> DataFrame:

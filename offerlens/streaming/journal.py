@@ -1,4 +1,4 @@
-"""A day-partitioned record of what each batch brought, from which a day of a table can be rebuilt."""
+"""A day-partitioned record of what each batch brought."""
 
 from collections.abc import Iterable
 from datetime import date
@@ -14,8 +14,8 @@ BATCH = "batch"
 class Journal:
     """Parquet under ``<folder>/<day column>=<day>/batch=<n>/``.
 
-    Rebuilding a day from its journal, and not from the table being replaced, makes an upsert safe to
-    repeat even after a stop in the middle of swapping the day's files. Untouched days cost nothing.
+    A batch only ever replaces its own folders, so it is safe to repeat after a stop at any point. Untouched
+    days cost nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str, day_column: str, schema: str):
@@ -30,8 +30,8 @@ class Journal:
         writer.partitionBy(day, BATCH).parquet(self._days.root)
         return sorted(touched.get["days"])
 
-    def read(self, days: Iterable[date]) -> DataFrame:
-        """Everything recorded for the days, with the number of its ``batch``."""
+    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        """Everything recorded for the days, by default all, with the number of its ``batch``."""
         return self._days.read("parquet", f"{self._schema}, {BATCH} BIGINT", days)
 
     def read_batch(self, days: Iterable[date], batch_no: int) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from offerlens.session import is_single_machine
 from offerlens.sources import files
 from offerlens.sources.versions import Versions
+from offerlens.sources.workspace import scope
 
 
 class StreamingJob(ABC):
@@ -47,7 +48,11 @@ class StreamingJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.transform(source).writeStream.outputMode(self.output_mode).trigger(**trigger)
         with _state_defaults(self.spark):
-            return writer.foreachBatch(self.store).option("checkpointLocation", self.path("checkpoint")).start()
+            return writer.foreachBatch(self._run_batch).option("checkpointLocation", self.path("checkpoint")).start()
+
+    def _run_batch(self, batch: DataFrame, batch_no: int) -> None:
+        with scope(self.spark):
+            self.store(batch, batch_no)
 
     def catch_up(self, source) -> DataFrame:
         """Process the input so far and return the table."""

@@ -15,6 +15,9 @@ def spark(tmp_path_factory):
         # A failed task gets a second attempt, as on a cluster.
         "spark.master": "local[*,2]",
         "spark.driver.memory": "6g",
+        # Test queries are too short to repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.maxMetadataStringLength": "10000",
         "spark.ui.showConsoleProgress": "false",
@@ -28,16 +31,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def provided(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> str:
     """The provided tables at a size that reaches every branch."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return provided("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_data() -> str:
     """The provided tables at a size at which sketches stop being exact."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return provided("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame
 
 from offerlens.sources.tables import SCHEMAS
 
+# Spark's names for the DuckDB types that it names differently.
+SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP WITH TIME ZONE": "timestamp"}
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each table of a data folder."""
@@ -36,9 +39,9 @@ def bag(rows) -> Counter:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
-    """The result has the statement's columns and exactly its rows. Returns their number."""
+    """The result has the statement's columns and types, and exactly its rows. Returns their number."""
     cursor = connect(data_dir).execute(sql)
-    assert result.columns == [name for name, *_ in cursor.description]
+    assert result.dtypes == [(name, SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in cursor.description]
     actual, expected = bag(result), bag(cursor.fetchall())
     assert (list(actual - expected)[:3], list(expected - actual)[:3]) == ([], [])
     return actual.total()

@@ -107,6 +107,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         {"source": source, "job_id": job_id, "role_class": rng.choice(["DevOps", "Autre"])}
         for source, job_id in postings[::-2]
     ]
+    for feed in (FT, WTTJ):
+        tables[f"{feed.name}_page_log"] = [row for row in tables[f"{feed.name}_pages"] if rng.random() < 0.7]
     return tables
 
 

@@ -245,7 +245,7 @@ def test_conversion_can_keep_undeclared_fields_and_leaves_other_days(spark, zone
     assert convert_arrays_to_lines(spark, array_root, zones[0], FT, [day(0), day(1)], True) == {day(1): 1}
     assert json_lines(raw.snapshots(spark, zones[0], FT).folder(day(1))) == offers
     assert sorted(row.id for row in raw.scan_raw(spark, zones[0], FT).collect()) == ["a", "kept"]
-    assert curate.curate_day(spark, array_root, zones[1], day(1), arrays=True).written == 1
+    assert curate.curate_day(spark, array_root, zones[1], day(1)).written == 1
 
     # A cut-off file made up for the test.
     (folder / "data.json").write_text('[{"id": "a"}, {"id":')
