@@ -1,35 +1,28 @@
 """Runs numpy code inside Spark tasks, on Arrow batches of bounded size."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import offerlens
-from offerlens.sources import files
-from offerlens.sources.workspace import new_folder
+from offerlens.operators.groups import Order
+from offerlens.sources.package import supply_package
 
 BATCH_BYTES = 2 << 20
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 Step = Callable[[pa.RecordBatch], Columns]
 
-_supplied_contexts = WeakSet()
-
 
 def map_batches(rows: DataFrame, step: Step, schema: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Apply ``step`` to batches of about ``batch_bytes``. It returns the columns of ``schema``, in order."""
     return _map(rows, lambda batches: _sliced(batches, batch_bytes), step, schema)
 
 
-def map_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], step: Step, schema: str) -> DataFrame:
+def map_groups(rows: DataFrame, keys: Sequence[str], order: Order, step: Step, schema: str) -> DataFrame:
     """Apply ``step`` to the sorted rows of each value of the integer ``keys``. The caller bounds their number."""
 
     def each_group(batch: pa.RecordBatch) -> Columns:
@@ -40,14 +33,14 @@ def map_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], step:
     return map_whole_groups(rows, keys, order, each_group, schema)
 
 
-def map_whole_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], step: Step, schema: str) -> DataFrame:
+def map_whole_groups(rows: DataFrame, keys: Sequence[str], order: Order, step: Step, schema: str) -> DataFrame:
     """Like ``map_groups`` for a step that takes many whole groups at once, which suits very small ones."""
     grouped = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
     return _map(grouped, lambda batches: _regrouped(batches, keys), step, schema)
 
 
 def _map(rows: DataFrame, rebatch: Callable, step: Step, schema: str) -> DataFrame:
-    _supply_package(rows.sparkSession)
+    supply_package(rows.sparkSession)
     target = to_arrow_schema(StructType.fromDDL(schema))
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,18 +91,3 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     starts = np.ones(len(columns[0]) + 1, bool)
     starts[1:-1] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
     return np.flatnonzero(starts)
-
-
-def _supply_package(spark: SparkSession) -> None:
-    """Send the executors this package once, unless it runs from an archive that ``--py-files`` has sent."""
-    root = Path(offerlens.__file__).parent
-    if spark.sparkContext in _supplied_contexts or not root.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for module in root.rglob("*.py"):
-            archive.write(module, module.relative_to(root.parent))
-    path = files.qualified(spark, new_folder(spark, "package") + ".zip")
-    files.write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _supplied_contexts.add(spark.sparkContext)

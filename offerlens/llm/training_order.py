@@ -16,7 +16,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -145,7 +144,7 @@ def _cut(layout: Layout, stream: pa.RecordBatch) -> Columns:
 
 def _write_shard(folder: str, layout: Layout, shard: pa.RecordBatch) -> Columns:
     """Write under a name of this attempt's own, then rename: a retried task replaces the file with equal bytes."""
-    system, root = _file_system(folder)
+    system, root = files.arrow_file_system(folder)
     unfinished, checksums = f"{root}/.attempt-{uuid.uuid4().hex}", []
     with system.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as output:
         for sequence in map(zstandard.ZstdDecompressor().decompress, shard["ids"].to_pylist()):
@@ -158,7 +157,7 @@ def _write_shard(folder: str, layout: Layout, shard: pa.RecordBatch) -> Columns:
 
 def read_training_order(folder: str, start_slot: int = 0) -> Iterator[np.ndarray]:
     """The sequences from a slot on, by one seek and sequential reads. This is for the trainer and needs no Spark."""
-    system, root = _file_system(folder)
+    system, root = files.arrow_file_system(folder)
     with system.open_input_stream(f"{root}/{MANIFEST}") as manifest:
         layout = Layout(**json.loads(manifest.read()))
     slot = start_slot
@@ -172,11 +171,5 @@ def read_training_order(folder: str, start_slot: int = 0) -> Iterator[np.ndarray
         slot += n_left
 
 
-def _file_system(folder: str) -> tuple[FileSystem, str]:
-    if ":/" not in folder:
-        return LocalFileSystem(), folder
-    return FileSystem.from_uri(folder.replace("s3a://", "s3://", 1).replace(" ", "%20"))
-
-
 def _shard_path(root: str, shard: int) -> str:
     return f"{root}/shard-{shard:08d}.bin"
