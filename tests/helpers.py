@@ -8,6 +8,7 @@ from unittest.mock import patch
 
 import duckdb
 from pyspark.sql import Column, DataFrame
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from offerlens.sources.tables import SCHEMAS
 
@@ -70,6 +71,19 @@ def settings(spark, values: dict[str, str]):
             spark.conf.unset(name)
 
 
+@contextmanager
+def written_frames(inspect=lambda rows: rows):
+    """A context that lists what ``inspect`` makes of each DataFrame just before it is written."""
+    seen, write = [], ClassicDataFrame.write.fget
+
+    def noted(rows: DataFrame):
+        seen.append(inspect(rows))
+        return write(rows)
+
+    with patch.object(ClassicDataFrame, "write", property(noted)):
+        yield seen
+
+
 class Stopped(Exception):
     """Stands for a crash."""
 

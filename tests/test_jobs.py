@@ -87,6 +87,20 @@ def test_a_field_of_the_wrong_type_costs_no_other_field(spark, zones):
     assert bag(scan_history(spark, zones[1]).select("job_id", "entreprise")) == bag([("1", None), ("3", "Fictiva")])
 
 
+def test_only_objects_are_offers_and_one_odd_office_or_old_link_costs_nothing(spark, zones):
+    # Malformed offers made up for the test.
+    offices = [{"country_code": "FR"}]
+    odd_office = {"objectID": "a", "offices": ["Paris", 5, *offices], "name": "{braces}"}
+    linked = {"objectID": "b", "url_publique": "old", "offices": offices, "slug": "j", "organization": {"slug": "o"}}
+    quoted = json.dumps({"objectID": "quoted", "offices": offices})
+    pages = frame(spark, "wttj_pages", [page(WTTJ, 1, 0, [quoted, f" {quoted}", [json.loads(quoted)], odd_office, linked])])
+    [snapshot] = ingest_feed(pages, WTTJ, zones[0])
+    assert sorted(json_lines(snapshot.folder), key=lambda offer: offer["objectID"]) == [
+        odd_office | {"url_publique": None}, linked | {"url_publique": "https://wttj.example/fr/companies/o/jobs/j"},
+    ]
+    assert sum(part.read_text().count("url_publique") for part in data_files(snapshot.folder)) == 2
+
+
 def test_ingesting_a_day_again_replaces_that_day_only(spark, zones):
     pages = [page(FT, 1, 0, [{"id": "a"}], on=0), page(FT, 2, 0, [{"id": "b"}], on=1)]
     other_day = ingest_feed(frame(spark, "ft_pages", pages), FT, zones[0])[1].folder
@@ -270,6 +284,22 @@ def test_days_merge_in_any_order_and_only_once(spark, tmp_path, awkward_data):
     assert_matches_sql(table.read(), MERGED_POSTINGS, awkward_data)
 
 
+def test_a_corrected_latest_day_is_merged_again_and_an_older_one_refused(spark, tmp_path):
+    table = PostingsTable(spark, str(tmp_path))
+
+    def merge(on: int, *ids: str) -> list:
+        return table.merge(frame(spark, "curated_jobs", [job(job_id, on) for job_id in ids]))
+
+    merge(0, "a", "b")
+    merge(1, "a", "b", "mistaken")
+    assert merge(1, "a", "b") == merge(1, "a", "late") == [day(1)]
+    assert bag(table.read().select("job_id", "last_seen", "days_seen", "active")) == bag([
+        ("a", day(1), 2, True), ("b", day(0), 1, False), ("late", day(1), 1, True),
+    ])
+    with pytest.raises(ValueError, match="changed after"):
+        merge(0, "a")
+
+
 def test_retagging_changes_tags_only_and_settles(spark, tmp_path, awkward_data):
     jobs, folder = DataFolder(spark, awkward_data).jobs(), str(tmp_path / "first")
     assert not retag_history(jobs, folder).isEmpty()

@@ -16,7 +16,7 @@ from offerlens.learning.terms import discover_skill_terms
 from offerlens.operators.postings import postings_with_skills
 from offerlens.plans import learning, matching
 from offerlens.sources.tables import DataFolder
-from tests.helpers import bag
+from tests.helpers import bag, settings
 from tests.samples import PLACES, TAGS, TEXTS, TITLES, frame, job
 
 TRAIN_KEY, TEST_KEY = "f" * 32, "0" * 32
@@ -38,6 +38,25 @@ def test_a_role_is_learnt_from_the_very_end_of_a_description(spark, tmp_path):
     assert learnt.n_test > 50 and learnt.accuracy >= 0.95
 
 
+def test_a_role_is_learnt_from_the_rarest_of_very_many_words(spark, tmp_path):
+    common = " ".join(f"mot{number}" for number in range(25_000))
+    rare = {"DevOps": "superviser", "QA Engineer": "recetter"}
+    rows = [job(role, dedup_key=TRAIN_KEY, description_full=f"{common} {word}") for role, word in rare.items()]
+    rows += [job(word, description_full=word) for word in rare.values()]
+    labels = [{"job_id": role, "source": "france-travail", "role_class": role} for role in rare]
+    learnt = learn_role_classifier(frame(spark, "curated_jobs", rows), frame(spark, "role_labels", labels), tmp_path / "m")
+    assert dict(learnt.predictions.where("label IS NULL").select("predicted", "job_id").collect()) == rare
+
+
+def test_pay_estimates_do_not_depend_on_the_partitioning(spark, large_sample_data):
+    jobs = DataFolder(spark, large_sample_data).jobs()
+    first = learn_salary_estimate(jobs)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        second = learn_salary_estimate(jobs.repartition(7))
+    assert bag(first.estimates) == bag(second.estimates)
+    assert first.test_error <= 0.4 * first.train_median_error
+
+
 def test_pay_follows_experience_and_contract_through_noise(spark):
     rng, rows = random.Random(2), []
     for number in range(600):

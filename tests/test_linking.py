@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from offerlens.operators.components import connected_components
+from offerlens.operators.twins import candidate_pairs
 from offerlens.plans import matching, matching_sql
 from tests.helpers import assert_matches_sql, connect
 from tests.samples import day, job, write_data_folder
@@ -61,6 +62,16 @@ def test_twins_are_exact_for_titles_of_any_length(spark, tmp_path):
     assert assert_matches_sql(twins, matching_sql.CROSS_FEED_TWINS, data_dir) > 200
 
 
+def test_thousands_of_long_titles_at_one_employer_give_few_candidates(spark):
+    rng, words = random.Random(8), [f"mot{number}" for number in range(60)]
+    rows = [("x", "paris", sorted(rng.sample(words, 12)), str(number)) for number in range(8000)]
+    ft, wttj = (
+        spark.createDataFrame(half, "company STRING, city STRING, words ARRAY<STRING>, ft_id STRING")
+        for half in (rows[:4000], rows[4000:])
+    )
+    assert candidate_pairs(wttj.drop("ft_id"), ft).count() < 4000**2 / 100
+
+
 @pytest.fixture
 def unrelated_skills_data(spark, tmp_path) -> str:
     """Skills drawn uniformly: the hardest case, as even the best partners share little."""

@@ -7,12 +7,12 @@ import pytest
 from offerlens.functions.filters import Filters
 from offerlens.operators.curation import dedup_cross_source, union_sources, with_skills
 from offerlens.operators.dashboard import Dashboard
-from offerlens.plans import curation, dashboard, demand, history, salaries, upkeep
+from offerlens.plans import curation, dashboard, demand, history, ingestion, learning, salaries, steps, upkeep, workflows
 from offerlens.plans.directory import named_queries
 from offerlens.sources import catalog
 from offerlens.sources.curated import scan_curated, write_curated
 from offerlens.sources.tables import DataFolder
-from tests.helpers import physical_plan
+from tests.helpers import physical_plan, written_frames
 from tests.samples import day
 
 REPORT_MODULES = {module.__name__ for module in (curation, dashboard, demand, history, salaries, upkeep)}
@@ -55,6 +55,28 @@ def test_the_salary_section_is_one_scan_with_the_simple_filters_pushed_into_it(d
     assert "EqualTo(source,wttj)" in pushed and "In(type_contrat" in pushed
 
 
+def test_the_overview_is_one_scan_and_a_total_one_shuffle(spark, data, awkward_data):
+    assert len(scans(Dashboard(data.jobs(), day=day(7)).overview())) == 1
+    assert physical_plan(steps.kpi_total(spark, awkward_data)).count("Exchange") == 1
+
+
+def test_tag_changes_need_no_join_and_no_description(spark, awkward_data):
+    assert not re.search("Join|Exchange|description_full", physical_plan(workflows.retag_history(spark, awkward_data)))
+
+
+def test_ingestion_reads_the_bodies_once(spark, awkward_data):
+    with written_frames() as written:
+        ingestion.ingest_ft(spark, awkward_data)
+    assert sum("body" in scan for rows in written for scan in scans(rows)) == 1
+
+
+def test_a_pass_over_bundles_does_not_repeat_the_earlier_ones(spark, awkward_data):
+    with written_frames() as written:
+        learning.skill_bundles(spark, awkward_data)
+    counting = [rows for rows in written if "n_postings" in rows.columns and "skill" in rows.columns]
+    assert len(counting) >= 3 and all(len(scans(rows)) == 1 for rows in counting)
+
+
 def test_an_early_page_needs_no_full_sort(data):
     plan = physical_plan(Dashboard(data.jobs()).listing(page=2))
     assert "TakeOrderedAndProject(limit=50" in plan and "rangepartitioning" not in plan

@@ -10,14 +10,20 @@ from pyspark.sql import functions as F
 
 from offerlens.feeds import FT
 from offerlens.jobs.ingest import ingest_feed
+from offerlens.learning.families import cluster_skill_profiles
 from offerlens.operators import curation, demand, history, metrics, quality, salaries, spells
+from offerlens.operators.components import connected_components
 from offerlens.operators.groups import join_hot_keys, with_group_totals
 from offerlens.operators.numbering import number_rows, with_offsets
-from offerlens.schemas import DAY
+from offerlens.operators.saved_searches import SavedSearches
+from offerlens.operators.similarity import similar_postings
+from offerlens.schemas import DAY, JOB
 from offerlens.sources import files, raw
 from offerlens.sources.tables import DataFolder
 from offerlens.sources.workspace import keeps_only_result, materialize, scope, shared_folder
-from tests.helpers import bag, physical_plan, settings
+from offerlens.streaming.inputs import watch_folder
+from offerlens.streaming.monitoring import SearchAlerts
+from tests.helpers import bag, settings, written_frames
 from tests.samples import day, frame
 
 N_ROWS = 60_000
@@ -68,22 +74,62 @@ def merged_stints(jobs: DataFrame) -> DataFrame:
 ])
 def test_a_hot_key_overloads_no_task(spark, hot_jobs, operator):
     with settings(spark, NO_BROADCAST):
-        result = operator(hot_jobs)
-        result.toArrow()
-    assert_even(result)
+        assert_even(large_shuffles(operator(hot_jobs)))
 
 
-def assert_even(result: DataFrame) -> None:
-    large = [sizes for sizes in shuffle_sizes(result._jdf.queryExecution().executedPlan()) if sum(sizes) > 5 * N_ROWS]
+def large_shuffles(result: DataFrame) -> list[list[int]]:
+    result.toArrow()
+    return [sizes for sizes in shuffle_sizes(result._jdf.queryExecution().executedPlan()) if sum(sizes) > 5 * N_ROWS]
+
+
+def assert_even(shuffles: list[list[int]]) -> None:
     # An even share is an eighth; the hot key's partition would hold over a third.
-    assert large and all(max(sizes) < sum(sizes) / 5 for sizes in large)
+    assert shuffles and [sizes for sizes in shuffles if max(sizes) >= sum(sizes) / 5] == []
+
+
+def varied_skills(jobs: DataFrame) -> DataFrame:
+    return jobs.withColumn("skills_nlp", F.array(F.lit("sql"), F.left("dedup_key", F.lit(2)), F.right("dedup_key", F.lit(2))))
+
+
+def vacancy_components(jobs: DataFrame) -> DataFrame:
+    return connected_components(jobs.select(F.col("dedup_key").alias("a"), F.upper("job_id").alias("b")))
+
+
+def suggestions(jobs: DataFrame) -> DataFrame:
+    return similar_postings(varied_skills(jobs), orders=2)
+
+
+def families(jobs: DataFrame) -> DataFrame:
+    return cluster_skill_profiles(varied_skills(jobs), k=2).members
+
+
+@pytest.mark.parametrize("operator", [vacancy_components, suggestions, families])
+def test_a_hot_key_overloads_no_task_of_any_step(spark, hot_jobs, operator):
+    with settings(spark, NO_BROADCAST), written_frames(large_shuffles) as steps:
+        materialize(operator(hot_jobs), "result")
+    assert_even([sizes for shuffles in steps for sizes in shuffles])
+
+
+def test_a_hundred_thousand_searches_are_answered_and_alerted_evenly(spark, hot_jobs, tmp_path):
+    phrases = F.when(F.col("id") > 0, F.array(F.left(F.md5(F.col("id").cast("STRING")), F.lit(12))))
+    wanted = spark.range(100_000).select(F.col("id").alias("search_id"), phrases.alias("roles"))
+    titled = {"titre": F.left("dedup_key", F.lit(14)), "date_publication": F.col(DAY)}
+    hot_jobs.withColumns(titled).write.parquet(str(tmp_path / "jobs"))
+    with settings(spark, NO_BROADCAST):
+        searches = SavedSearches(frame(spark, "saved_searches", []).unionByName(wanted, True))
+        with written_frames(large_shuffles) as steps:
+            results = materialize(searches.results(spark.read.parquet(str(tmp_path / "jobs"))), "result")
+        alerts = SearchAlerts(spark, str(tmp_path / "alerts"), searches).catch_up(watch_folder(spark, tmp_path / "jobs", JOB))
+    assert_even([sizes for shuffles in steps for sizes in shuffles])
+    assert dict(results.groupBy("total").count().collect()) == {N_ROWS: 1, 1: 40_000, 0: 59_999}
+    assert dict(alerts.groupBy(F.col("search_id") == 0).count().collect()) == {True: 40_001, False: 40_000}
 
 
 def test_a_hot_key_of_a_join_is_salted(spark, hot_jobs):
     with settings(spark, NO_BROADCAST):
         joined = join_hot_keys(hot_jobs, hot_jobs.groupBy("dedup_key").count(), ["dedup_key"])
         assert joined.toArrow().num_rows == N_ROWS
-    assert_even(joined)
+    assert_even(large_shuffles(joined))
 
 
 def test_group_totals_reach_every_row_even_with_a_null_key(spark):

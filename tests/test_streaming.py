@@ -1,5 +1,6 @@
 """The streaming jobs: late rows, retractions and restarts."""
 
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -30,7 +31,10 @@ class Landing:
 
     def drop(self, table: str, *rows: dict) -> None:
         folder = self.root / table
-        pq.write_table(arrow_table(table, list(rows)), folder / f"{len(list(folder.iterdir()))}.parquet")
+        number = len(list(folder.iterdir()))
+        pq.write_table(arrow_table(table, list(rows)), folder / f"{number}.parquet")
+        # Spark takes files in the order of their times.
+        os.utime(folder / f"{number}.parquet", (1e9 + number,) * 2)
 
     def stream(self, table: str):
         return watch_folder(self.spark, self.root / table, SCHEMAS[table])
@@ -123,6 +127,21 @@ def test_ft_replaces_a_stored_wttj_offer(spark, landing, folder):
     assert ids() == ["z"]
 
 
+@pytest.mark.parametrize("kind, table, stored", [(Curation, "offers", "jobs"), (PageIngestion, "pages", "offers")])
+def test_the_rows_written_follow_the_batch_and_not_the_day(spark, landing, folder, kind, table, stored):
+    for batch_no in range(10):
+        # Five offers are new, one is better than its stored duplicate, and one is worse.
+        ids = [f"own {batch_no} {number}" for number in range(5)]
+        titles = {**dict(zip(ids, ids)), f"better {9 - batch_no}": "better", f"worse {batch_no}": "worse"}
+        landing.drop("ft_offers", *({"id": name, "intitule": titles[name], "run_date": day(0)} for name in titles))
+        found = [{"id": name} for name in (*ids, "worse")]
+        landing.drop("ft_pages", page(FT, 100 + batch_no, 0, found), page(FT, 9 - batch_no, 0, [{"id": "better"}]))
+    source = watch_folder(spark, landing.root / f"ft_{table}", SCHEMAS[f"ft_{table}"], files_per_batch=1)
+    assert kind(spark, folder).catch_up({FT: source}).count() == 52
+    written = spark.read.parquet(f"{folder}/{stored}").groupBy("batch").count()
+    assert [n_rows for _, n_rows in sorted(written.collect())] == [7] + [6] * 9
+
+
 def test_a_late_sighting_joins_two_spells(spark, landing, folder):
     def spells():
         return bag(OnlineSpells(spark, folder).catch_up(landing.stream("curated_jobs")))
