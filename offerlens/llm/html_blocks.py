@@ -1,16 +1,21 @@
 """Cuts a web page into blocks of text and notes what its markup says about each. Any input parses."""
 
 import re
+import sys
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
-BLOCK = "STRUCT<text: STRING, link_density: DOUBLE, heading: INT, container: INT, region: INT, furniture: BOOLEAN>"
+BLOCK = """STRUCT<
+    text: STRING, link_density: DOUBLE, heading: INT, container: INT, region: INT, furniture: BOOLEAN, in_story: BOOLEAN
+>"""
 MAIN, ARTICLE = 1, 2
 
 # Element names of HTML, by their part in the flow of text.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = set(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _HEADINGS = {f"h{level}": level for level in range(1, 7)}
 _FURNITURE = set("aside dialog footer form header menu nav".split())
 _CONTAINERS = _FURNITURE | set("article body center details div fieldset figure html main section td th".split())
@@ -30,16 +35,19 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class _Element:
-    """An open element with what it passes down, and the page's running counts at its start and, once closed, inside it."""
+    """An element with what it passes down. ``span`` covers its own and its descendants' numbers once it is closed."""
 
     tag: str = ""
+    parent: "_Element | None" = None
     unseen: bool = False
     heading: int = 0
     container: int = 0
     region: int = 0
     furniture: "_Element | None" = None
+    span: range = range(0, sys.maxsize)
+    # The page's running counts at its start, and once it is closed, the counts inside it.
     n_chars: int = 0
     n_landmarks: int = 0
 
@@ -62,11 +70,27 @@ class _Segmenter(HTMLParser):
         self._end_block()
         while len(self.stack) > 1:
             self._close(self.stack[-1].tag)
-        return [(*fields, self._is_furniture(furniture)) for *fields, furniture in self.blocks]
+        story = self._story([block for block in self.blocks if not self._in_furniture(block[2])])
+        return [
+            (text, links, at.heading, at.container, at.region, self._in_furniture(at), at.span.start in story)
+            for text, links, at in self.blocks
+        ]
 
-    def _is_furniture(self, element: _Element | None) -> bool:
+    def _in_furniture(self, element: _Element) -> bool:
         """Whatever its name, an element around the headline and most of the text is only a wrapper."""
-        return element is not None and not (element.n_landmarks and 2 * element.n_chars > self.n_chars)
+        box = element.furniture
+        return box is not None and not (box.n_landmarks and 2 * box.n_chars > self.n_chars)
+
+    def _story(self, blocks: list[tuple]) -> range:
+        """The smallest element around both the headline and the container with the most plain text."""
+        weights = Counter()
+        for text, links, at in blocks:
+            weights[at.container] += 0 if at.heading else len(text) * (1 - links)
+        around = next((at for _, _, at in blocks if at.heading == 1), self.stack[0])
+        heaviest = max(weights, key=weights.get, default=0)
+        while heaviest not in around.span:
+            around = around.parent
+        return around.span
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in _BLOCKS or (tag == "br" and self.after_break):
@@ -98,11 +122,13 @@ class _Segmenter(HTMLParser):
         self.n_elements += 1
         element = _Element(
             tag,
+            parent,
             parent.unseen or hidden or tag in _UNSEEN or (bool(names) and tag in ("a", "ins", "small", "span")),
             _HEADINGS.get(tag, 0 if tag in _BLOCKS else parent.heading),
             self.n_elements if tag in _CONTAINERS else parent.container,
             max(region, parent.region),
             parent.furniture,
+            range(self.n_elements, sys.maxsize),
             self.n_chars,
             self.n_landmarks,
         )
@@ -122,7 +148,9 @@ class _Segmenter(HTMLParser):
         while n_before and self.n_open[tag] == n_before:
             element = self.stack.pop()
             self.n_open[element.tag] -= 1
-            element.n_chars, element.n_landmarks = self.n_chars - element.n_chars, self.n_landmarks - element.n_landmarks
+            element.span = range(element.span.start, self.n_elements + 1)
+            element.n_chars = self.n_chars - element.n_chars
+            element.n_landmarks = self.n_landmarks - element.n_landmarks
 
     def handle_data(self, data: str) -> None:
         if self.stack[-1].unseen:
@@ -139,6 +167,5 @@ class _Segmenter(HTMLParser):
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            at = self.owner
-            self.blocks.append((text, self.n_linked / len(text), at.heading, at.container, at.region, at.furniture))
+            self.blocks.append((text, self.n_linked / len(text), self.owner))
         self.parts, self.n_linked = [], 0

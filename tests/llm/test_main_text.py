@@ -23,8 +23,9 @@ CASES = {
         ["Title", ONE, KEYWORDS, "Short."],
     ),
     "no hints at all": (
-        f"<div>Welcome</div><div>{LINKS}</div><div>{KEYWORDS}</div><div><h2>Title</h2></div><div><p>{ONE}</p><p>Short.</p>"
-        f"<pre>{KEYWORDS}</pre><p>{TWO}</p><p>The end.</p></div><div>Top stories</div><div>{LINKS}</div><div>© {OTHER}</div>",
+        f"<div>Welcome</div><div>{LINKS}</div><div>{KEYWORDS}</div><div><h2>Title</h2></div>"
+        f"<div><p>{ONE}</p><p>Short.</p><pre>{KEYWORDS}</pre><p>{TWO}</p><p>The end.</p></div>"
+        f"<div>Top stories</div><div>{LINKS}</div><div>© {OTHER}</div>",
         ["Title", ONE, "Short.", KEYWORDS, TWO, "The end."],
     ),
     "named boxes": (
@@ -32,13 +33,19 @@ CASES = {
         f"<div role=complementary>{OTHER}</div><div id=reader-comments><p>{OTHER}<p>{OTHER}</div>",
         ["Title", ONE],
     ),
+    "unnamed notice and comments": (
+        f"<div class=x1><p>{OTHER}</div><div><div><div><h1>Title</h1></div><div><p>{ONE}<p>Short.<p>{TWO}</div></div>"
+        f"<div class=x2><div><p>{OTHER}</div><div><p>{OTHER}</div></div></div>",
+        ["Title", ONE, "Short.", TWO],
+    ),
     "only medium paragraphs": (
         f"<table><tr><td>{LINKS}<td><p>{MEDIUM}<p>Yes.<p>{MEDIUM}<td>{MEDIUM}</table>", [MEDIUM, "Yes.", MEDIUM],
     ),
     "form around the page": (f"<form><div class=menu>Home</div><h1>Title</h1><p>{ONE}</p></form>", ["Title", ONE]),
     "article is only a teaser": (f"<div><p>{ONE}</p></div>{LINKS}<article>Read this too</article>", [ONE]),
     "references and white space": (
-        "<article><p>  caf&eacute; &amp;amp;\n\t&#x1F600;&nbsp;&lt;b&gt; <b>bo</b>ld<br>on <a href=x>a link</a><br> <br>next",
+        "<article><p>  caf&eacute; &amp;amp;\n\t&#x1F600;&nbsp;&lt;b&gt; <b>bo</b>ld"
+        "<br>on <a href=x>a link</a><br> <br>next",
         ["café &amp; 😀 <b> bold on a link", "next"],
     ),
     "unseen text": (
