@@ -49,7 +49,9 @@ def mix_sources(
     n_ranges = RANGES_PER_PARTITION * shuffle_partitions(docs.sparkSession)
     shuffled = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 24)
     members = join_hot_keys(sized, sources, ["source"], spread_by=["doc_id"], counts=sources)
-    in_line = with_offsets(members, ["position"], F.shiftright(shuffled * n_ranges, 40), [shuffled, "doc_id"], F.col("size"))
+    in_line = with_offsets(
+        members, ["position"], F.shiftright(shuffled * n_ranges, 40), [shuffled, "doc_id"], F.col("size")
+    )
     in_line = materialize(in_line, "shuffled-sources")
 
     placed = _blocks(in_line, block_words, max_epochs).join(_schedule(sources, n_ranges), ["position", "block"])

@@ -201,11 +201,13 @@ def _tiles(postings: DataFrame, probes: DataFrame, queries: DataFrame, tile_size
         return copies.select("list_no", "vec_id", "embedding", other, share.alias(own))
 
     stored = dealt(postings, "part", "block").withColumn("is_query", F.lit(False))
-    return stored.unionByName(dealt(probes.join(queries, "vec_id"), "block", "part").withColumn("is_query", F.lit(True)))
+    asking = dealt(probes.join(queries, "vec_id"), "block", "part").withColumn("is_query", F.lit(True))
+    return stored.unionByName(asking)
 
 
 def _scan_tile(dimension: int, k: int, tile: pa.RecordBatch) -> Columns:
-    ids, matrix, n_stored = tile["vec_id"].to_numpy(), as_matrix(tile["embedding"], dimension), tile["is_query"].false_count
+    ids, matrix = tile["vec_id"].to_numpy(), as_matrix(tile["embedding"], dimension)
+    n_stored = tile["is_query"].false_count
     return _shortlists(ids[n_stored:], matrix[n_stored:], ids[:n_stored], matrix[:n_stored], k)
 
 

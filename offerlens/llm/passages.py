@@ -27,7 +27,8 @@ GAP_COST = 0.125
 _PLACE = ("doc_id", "word", "start", "run_words", "run_chars")
 _SIDE = "STRUCT<doc_id: BIGINT, start: INT, end: INT, anchors: ARRAY<INT>>"
 _PASSAGE = (
-    "doc_id BIGINT, start INT, end INT, source_doc_id BIGINT, source_start INT, source_end INT, n_words INT, n_edits INT"
+    "doc_id BIGINT, start INT, end INT, source_doc_id BIGINT, source_start INT, source_end INT, "
+    "n_words INT, n_edits INT"
 )
 
 
@@ -92,7 +93,9 @@ def _chain_sides(texts: DataFrame, seeding: Seeding) -> DataFrame:
     holders = seeds.groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.count("*").alias("count"))
     holders = materialize(holders.where("count > 1"), "repeated-seeds")
     release_shuffles(texts.sparkSession)
-    repeated = materialize(join_hot_keys(seeds, holders.drop("count"), ["seed"], counts=holders), "repeated-occurrences")
+    repeated = materialize(
+        join_hot_keys(seeds, holders.drop("count"), ["seed"], counts=holders), "repeated-occurrences"
+    )
 
     in_source = F.col("doc_id") == F.col("source_id")
     firsts = repeated.where(in_source).groupBy("seed").agg(F.min(F.struct(*_PLACE)).alias("source"))
@@ -183,5 +186,7 @@ def _align(seeding: Seeding, excerpts: pa.RecordBatch) -> Columns:
     own, x, n_words, y, n_source_words, n_edits = np.array(found, np.int64).reshape(-1, 6).T
     ids = excerpts["doc_id"].to_numpy()
     return (
-        ids[own], starts[x], ends[x + n_words - 1], ids[own + 1], starts[y], ends[y + n_source_words - 1], n_words, n_edits
+        ids[own], starts[x], ends[x + n_words - 1],
+        ids[own + 1], starts[y], ends[y + n_source_words - 1],
+        n_words, n_edits,
     )

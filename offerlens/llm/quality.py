@@ -26,6 +26,8 @@ MAX_DEVIATIONS = 6
 FEATURE_STEPS = 1024
 STATISTICS_BATCH_BYTES = 1 << 20
 
+Curve = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class FourierFeatures:
@@ -49,7 +51,7 @@ class QualityModel:
 
     features: FourierFeatures
     weights: np.ndarray
-    curve: tuple[np.ndarray, np.ndarray]
+    curve: Curve
 
     def score(self, statistics: DataFrame) -> DataFrame:
         """For each row, ``doc_id`` and ``score``: the probability of label 1, from the text's statistics alone."""
@@ -91,7 +93,9 @@ def fit_quality_model(
     known = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.min(label).alias("label"))
     with scope(statistics.sparkSession):
         examples = statistics.join(known, "doc_id").distinct()
-        examples = materialize(examples.withColumn("fold", F.pmod(F.xxhash64("statistics"), F.lit(N_FOLDS))), "examples")
+        examples = materialize(
+            examples.withColumn("fold", F.pmod(F.xxhash64("statistics"), F.lit(N_FOLDS))), "examples"
+        )
         sums = _normal_equations(examples, features)
         ridge = penalty * n_features * FEATURE_STEPS**2 / 2
         fold_weights = np.array([_solve(sums.sum(axis=0) - left_out, ridge) for left_out in sums])
@@ -122,7 +126,9 @@ def _normal_equations(examples: DataFrame, features: FourierFeatures) -> np.ndar
 
     # A batch's sums are as large as a few thousand rows, so tasks should not be smaller than that.
     n_tasks = math.ceil((examples.count() + 1) * N_STATISTICS * 4 / STATISTICS_BATCH_BYTES)
-    partial_sums = map_batches(examples.repartition(n_tasks), products, "fold INT, sums ARRAY<BIGINT>", STATISTICS_BATCH_BYTES)
+    partial_sums = map_batches(
+        examples.repartition(n_tasks), products, "fold INT, sums ARRAY<BIGINT>", STATISTICS_BATCH_BYTES
+    )
     totals = partial_sums.select("fold", F.posexplode("sums")).groupBy("fold", "pos").sum("col").toArrow()
     folds, places, values = (column.to_numpy() for column in totals.columns)
     sums = np.zeros((N_FOLDS, size, size))
@@ -134,7 +140,7 @@ def _solve(sums: np.ndarray, ridge: float) -> np.ndarray:
     return np.linalg.solve(sums[:-1, :-1] + ridge * np.eye(len(sums) - 1), sums[:-1, -1])
 
 
-def _calibrate(examples: DataFrame, features: FourierFeatures, fold_weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _calibrate(examples: DataFrame, features: FourierFeatures, fold_weights: np.ndarray) -> Curve:
     """The isotonic curve of the labels over scores from models that did not see them, counted in bins."""
 
     def binned(batch: pa.RecordBatch) -> Columns:

@@ -76,7 +76,7 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's identifiers by kind, a digest of their places, and all spans to mask, revealing terms included."""
+    """Each document's identifiers by kind, a digest of their places, and all spans, revealing terms included."""
     docs = table(spark, data_dir, "documents")
     kinds = [kind.name for kind in KINDS]
 

@@ -46,7 +46,7 @@ def _digest(text: str = "text") -> Column:
 
 @keeps_only_result
 def find_spans(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """What to replace in each distinct text: ``digest``, ``count`` of copies, ``kind``, ``start``, ``end``, ``replacement``.
+    """The spans (kind, start, end, replacement) of each distinct text, with its ``digest`` and ``count`` of copies.
 
     Texts without an identifier, null and empty ones included, have no spans but count in the statistics. Long texts
     are read whole. Repeated rows count as documents but as one text. Only ``text`` is read; no rows give no spans.
@@ -60,7 +60,8 @@ def find_spans(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     words = locate_matches(texts.join(mentions, "digest", "left_semi"), {"term": TERM})
     words = words.select("digest", "start", "end", F.lower("value").alias("term")).join(risky, ["digest", "term"])
     broader = words.withColumn("term", policy.broader(F.col("term")))
-    terms = broader.join(risky.withColumn("kind", F.lit(REMOVED)), ["digest", "term"], "left").fillna(GENERALIZED, ["kind"])
+    terms = broader.join(risky.withColumn("kind", F.lit(REMOVED)), ["digest", "term"], "left")
+    terms = terms.fillna(GENERALIZED, ["kind"])
 
     is_identifier = F.isnotnull("entity")
     in_order = Window.partitionBy("digest").orderBy("start")
@@ -81,7 +82,9 @@ def _mentions(identifiers: DataFrame, policy: Policy) -> DataFrame:
     """
     named = identifiers.select("entity", "digest", "count").distinct()
     entities = named.groupBy("entity").agg(
-        F.bit_xor(F.xxhash64("digest")).alias("text_set"), F.sum("count").alias("n_entity"), F.count("*").alias("n_texts")
+        F.bit_xor(F.xxhash64("digest")).alias("text_set"),
+        F.sum("count").alias("n_entity"),
+        F.count("*").alias("n_texts"),
     )
     supported = join_hot_keys(named, entities.where(F.col("n_texts") >= policy.min_texts), ["entity"])
     return supported.select(F.col("text_set").alias("entity"), "n_entity", "digest").distinct()
@@ -101,7 +104,9 @@ def _risky_terms(docs: DataFrame, texts: DataFrame, mentions: DataFrame, policy:
     disclosed = information + F.log(n_both / F.col("n_term"))
 
     sightings = _with_terms(texts.join(mentions, "digest"), policy, "digest", "count", "entity", "n_entity")
-    pairs = sightings.groupBy("entity", "n_entity", "term").agg(F.sum("count").alias("n_both"), F.count("*").alias("count"))
+    pairs = sightings.groupBy("entity", "n_entity", "term").agg(
+        F.sum("count").alias("n_both"), F.count("*").alias("count")
+    )
     pairs = materialize(pairs.where(F.col("count") >= policy.min_texts), "co-occurrences")
     frequencies = _with_terms(docs, policy).groupBy("term").agg(F.count("*").alias("n_term"))
     scored = join_hot_keys(pairs, frequencies.where(F.col("n_term") >= policy.min_texts), ["term"])
@@ -125,7 +130,8 @@ def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     ranked = F.sort_array(F.collect_list(F.struct(rank, F.struct("kind", "start", "end").alias("span"))))
     lists = spans.groupBy("digest").agg(ranked.span.alias("spans"))
     rows = materialize(docs.select("doc_id", _digest()), "text-digests")
-    return join_hot_keys(rows, lists, ["digest"], "left").select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
+    listed = join_hot_keys(rows, lists, ["digest"], "left")
+    return listed.select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
 
 def _copies(spans: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ CACHED_PIECES = 1_000_000
 
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x41, 0x7B), *range(0xC0, 0x100)])))
 _PUNCTUATION = '!"#$%&()*,-.:;?'
-_PROBE = f"Plain  words,\tÉté\nGRÜSSE!! it's (x) 12.5% {_LETTERS} Tail{_PUNCTUATION} {' '.join(_LETTERS + _PUNCTUATION)} "
+_PROBE = f"Plain  words,\tÉté\nGRÜSSE!! it's (x) 12.5% {_LETTERS} Tail{_PUNCTUATION} "
+_PROBE += " ".join(_LETTERS + _PUNCTUATION)
 
 # Byte-level vocabularies spell the unprintable bytes, in order, with the characters from U+0100 on.
 _UNPRINTABLE_BYTES = [byte for byte in range(256) if byte <= 0x20 or not chr(byte).isprintable()]

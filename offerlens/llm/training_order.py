@@ -29,6 +29,8 @@ from offerlens.sources.workspace import keeps_only_result, materialize, release_
 MANIFEST = "manifest.json"
 FEISTEL_ROUNDS = 8
 STREAM_TEXT_BYTES = 8 << 20
+# Bounds the list of stream sizes that numbers all sequences. Streams grow only beyond 128 TiB of text.
+MAX_STREAMS = 1 << 24
 
 _SEQUENCE = "n_tokens INT, doc_ids ARRAY<BIGINT>, first_start BIGINT"
 
@@ -103,12 +105,13 @@ def write_training_order(
 @keeps_only_result
 def _write_shards(docs: DataFrame, folder: str, vocabulary: Vocabulary, layout: Layout, stream_bytes: int) -> DataFrame:
     n_bytes = texts_of(docs).agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
-    n_streams = math.ceil(n_bytes / stream_bytes)
+    n_streams = min(math.ceil(n_bytes / stream_bytes), MAX_STREAMS)
     dealt = tokenize(docs, vocabulary).withColumn("stream", F.pmod(F.xxhash64("doc_id"), F.lit(n_streams)))
     schema = f"stream BIGINT, place BIGINT, {_SEQUENCE}, ids BINARY"
-    sequences = materialize(map_groups(dealt, ["stream"], ["doc_id", "ids"], partial(_cut, layout), schema), "sequences")
+    sequences = materialize(
+        map_groups(dealt, ["stream"], ["doc_id", "ids"], partial(_cut, layout), schema), "sequences"
+    )
 
-    # Eight bytes per stream, a millionth of the text, number all sequences.
     counts, sizes = sequences.groupBy("stream").count().toArrow(), np.zeros(n_streams, np.int64)
     sizes[counts["stream"].to_numpy()] = counts["count"].to_numpy()
     first_numbers = docs.sparkSession.sparkContext.broadcast(bounds_of(sizes))

@@ -18,7 +18,9 @@ def brute_force(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
         if own := (text or "").lower().split():
             sets[doc_id] = {hash(tuple(own[start:start + 5])) for start in range(max(len(own) - 4, 1))}
     sized_alike = ((a, b) for a, b in combinations(sets, 2) if 0.8 <= len(sets[a]) / len(sets[b]) <= 1.25)
-    return classes(texts, [(a, b) for a, b in sized_alike if 9 * len(sets[a] & sets[b]) >= 4 * (len(sets[a]) + len(sets[b]))])
+    return classes(
+        texts, [(a, b) for a, b in sized_alike if 9 * len(sets[a] & sets[b]) >= 4 * (len(sets[a]) + len(sets[b]))]
+    )
 
 
 def found(result) -> dict[int, tuple[int, int]]:

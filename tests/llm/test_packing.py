@@ -59,7 +59,9 @@ def test_sequences_are_gapless_and_only_a_shards_last_is_padded(sequences):
 
 
 def test_neighbours_share_a_topic_and_copies_are_kept_apart(sequences):
-    pairs = [(a.doc_id, b.doc_id) for own in sequences.values() for a, b in pairwise(own) if max(a.doc_id, b.doc_id) < 200]
+    pairs = [
+        (a.doc_id, b.doc_id) for own in sequences.values() for a, b in pairwise(own) if max(a.doc_id, b.doc_id) < 200
+    ]
     assert np.mean([a % 4 == b % 4 for a, b in pairs]) > 0.8
     assert np.mean([a == b for a, b in pairs]) < 0.02
 
@@ -81,7 +83,9 @@ def test_another_partitioning_gives_the_same_pieces(spark, vocabulary, pieces):
 
 
 def test_a_large_group_of_equal_texts_is_spread_over_shards(spark, vocabulary):
-    packed = pack_by_retrieval(table(spark, DOCUMENT, [(n, "the same " * 20) for n in range(1000)]), vocabulary, **SMALL)
+    packed = pack_by_retrieval(
+        table(spark, DOCUMENT, [(n, "the same " * 20) for n in range(1000)]), vocabulary, **SMALL
+    )
     sizes = Counter(row.sequence_id >> packing.SEQUENCE_ID_BITS for row in packed.where("start = 0").collect())
     assert sizes.total() == 1000 and max(sizes.values()) < 150
 

@@ -98,7 +98,9 @@ def test_the_repeated_runs_of_the_provided_documents_are_covered(spark, sample_d
     first_holders, n_repeated, n_covered = {}, 0, 0
     for doc_id, text in sorted(queries.table(spark, sample_data, "documents").select("doc_id", "text").collect()):
         spans, own = [word.span() for word in re.finditer(WORD, text)], re.findall(WORD, text.lower())
-        runs = [n for n in range(len(own) - 49) if first_holders.setdefault(hash(tuple(own[n:n + 50])), doc_id) != doc_id]
+        runs = [
+            n for n in range(len(own) - 49) if first_holders.setdefault(hash(tuple(own[n:n + 50])), doc_id) != doc_id
+        ]
         found = [row for row in passages if row.doc_id == doc_id]
         assert found or not runs
         n_repeated += len(runs)

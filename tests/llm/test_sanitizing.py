@@ -7,7 +7,6 @@ import hashlib
 import random
 import re
 
-import pytest
 from pyspark.sql import functions as F
 
 from offerlens.llm import queries, sanitizing
@@ -28,7 +27,8 @@ def is_valid(kind: str, value: str) -> bool:
     if kind == "ip":
         return all(int(part) <= 255 for part in value.split("."))
     if kind == "card":
-        return 16 <= len(digits) <= 19 and (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
+        luhn_sum = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
+        return 16 <= len(digits) <= 19 and luhn_sum % 10 == 0
     return kind == "email" or 8 <= len(digits) <= 15
 
 
@@ -42,7 +42,8 @@ def plain_spans(text: str | None) -> list[str]:
 
 
 def test_identifiers_equal_the_plain_patterns(spark, tmp_path):
-    parts = ["a@b.example", "@", "_", "x.y", ".", "-", " ", "😀é", "\n", "192.0.2.1", "256", "0", "00255", CARD, "+1 (555) 010-9"]
+    parts = ["a@b.example", "@", "_", "x.y", ".", "-", " ", "😀é", "\n", "192.0.2.1"]
+    parts += ["256", "0", "00255", CARD, "+1 (555) 010-9"]
     texts = ["".join(random.Random(n).choices(parts, k=n % 14)) for n in range(1500)]
     texts += [None, "", "a@b" + ".c" * 50_000, "10.0.0.1, " * 3000, "a@b.example_c@d.example"]
     rows = [*enumerate(texts), (3, texts[3]), (None, "a@b.example")]

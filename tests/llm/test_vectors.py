@@ -54,7 +54,10 @@ def test_recall_with_unequal_lengths_many_copies_and_queries_outside_the_trial(s
 
 @pytest.mark.parametrize("rows, expected", [
     ([], []),
-    ([(0, [1.0, 2.0]), (1, [-1.0]), (2, [0.0, 2.0]), (3, [4.0, 0.0])], [(0, 1, 2, 4.0), (0, 2, 3, 4.0), (0, 3, 1, -1.0)]),
+    (
+        [(0, [1.0, 2.0]), (1, [-1.0]), (2, [0.0, 2.0]), (3, [4.0, 0.0])],
+        [(0, 1, 2, 4.0), (0, 2, 3, 4.0), (0, 3, 1, -1.0)],
+    ),
 ])
 def test_fewer_candidates_than_wanted_are_all_returned(spark, rows, expected):
     embeddings = table(spark, EMBEDDING, rows)
@@ -88,13 +91,17 @@ def test_links_equal_brute_force_across_cells_and_tiles(spark):
     ]))
     matrix[:100] = matrix[500]
     labels = [None if n % 50 == 7 else int(n % 10 == 3) for n in range(len(matrix))]
-    rows = [*zip(range(len(matrix)), matrix.tolist(), labels), *((1000 + n, odd, 0) for n, odd in enumerate(UNUSABLE * 2))]
+    rows = [
+        *zip(range(len(matrix)), matrix.tolist(), labels), *((1000 + n, odd, 0) for n, odd in enumerate(UNUSABLE * 2))
+    ]
     cosines = directions(matrix) @ directions(matrix).T
-    pairs = [(a, b) for a, b in np.argwhere(np.triu(cosines >= 0.98, 1)) if labels[a] is not None and labels[a] == labels[b]]
+    pairs = [
+        (a, b) for a, b in np.argwhere(np.triu(cosines >= 0.98, 1)) if labels[a] is not None and labels[a] == labels[b]
+    ]
     expected = classes([row[0] for row in rows], pairs)
 
-    found = link_near_duplicates(table(spark, EMBEDDING, [*rows, rows[0], (None, *rows[0][1:])]), cell_size=40).collect()
-    assert sorted(found) == [(own, *expected[own], expected[own][1] == own) for own in sorted(expected)]
+    found = link_near_duplicates(table(spark, EMBEDDING, [*rows, rows[0], (None, *rows[0][1:])]), cell_size=40)
+    assert sorted(found.collect()) == [(own, *expected[own], expected[own][1] == own) for own in sorted(expected)]
 
 
 def test_no_vectors_give_no_links(spark):
