@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF, VarianceThresholdSelector, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,7 +81,9 @@ def train_pay_model(examples: DataFrame, n_examples: int) -> PipelineModel:
     hashers = [HashingTF(inputCol=kind, outputCol=f"hashed_{kind}", numFeatures=n) for kind, n in N_FEATURES.items()]
     return Pipeline(stages=[
         *hashers,
-        VectorAssembler(inputCols=[hasher.getOutputCol() for hasher in hashers], outputCol="features"),
+        VectorAssembler(inputCols=[hasher.getOutputCol() for hasher in hashers], outputCol="hashed"),
+        # A constant feature says nothing, and would make Spark swap its exact solver for an iterative one.
+        VarianceThresholdSelector(featuresCol="hashed", outputCol="features"),
         LinearRegression(solver="normal", regParam=RIDGE_PENALTY / n_examples, standardization=False),
     ]).fit(examples.select(*N_FEATURES, F.log("actual").alias("label")))
 
