@@ -47,7 +47,9 @@ def frequent_sets(baskets: DataFrame, needed: int) -> DataFrame:
             return stack(by_size)
 
         kept = join_hot_keys(grown, frequent.select("bundle", "skill"), ["bundle", "skill"], counts=frequent)
-        pruned = kept.groupBy("bundle", "later_skills", "count").agg(F.sort_array(F.collect_list("skill")).alias("kept"))
+        pruned = kept.groupBy("bundle", "later_skills", "count").agg(
+            F.sort_array(F.collect_list("skill")).alias("kept")
+        )
         later = F.slice("kept", F.col("place") + 2, F.size("kept")).alias("later_skills")
         children = pruned.select("*", F.posexplode("kept").alias("place", "skill")).where(F.size(later) > 0)
         holders = materialize(children.groupBy(longer, later).agg(F.sum("count").alias("count")), "bundle-holders")

@@ -53,7 +53,9 @@ def train_role_model(examples: DataFrame, model_folder: str) -> None:
     """
     uses = examples.select("label", F.explode("tokens").alias("token")).groupBy("token", "label").count()
     evidence = F.rint(F.log1p(F.col("count") / SMOOTHING) * LOG_UNITS).cast("BIGINT")
-    tokens = uses.groupBy("token").agg(F.map_from_entries(F.collect_list(F.struct("label", evidence))).alias("evidence"))
+    tokens = uses.groupBy("token").agg(
+        F.map_from_entries(F.collect_list(F.struct("label", evidence))).alias("evidence")
+    )
     tokens.write.parquet(files.join(model_folder, "tokens"))
     roles = examples.groupBy("label").agg(F.count("*").alias("n_examples"), F.sum(F.size("tokens")).alias("n_uses"))
     roles.write.parquet(files.join(model_folder, "roles"))

@@ -71,7 +71,9 @@ def incomplete_searches(pages: Pages) -> DataFrame:
         last_page=lambda feed, offers: announced_last_page(feed, F.size(offers)),
     )
     number, page, page_no = F.col("number"), F.col("page"), F.col("page_no")
-    stored = F.when(number == page_no, F.struct("page_no", "run_date", "role", "region_code", "reason", "n_offers", "last_page"))
+    stored = F.when(
+        number == page_no, F.struct("page_no", "run_date", "role", "region_code", "reason", "n_offers", "last_page")
+    )
     asked = summaries.withColumn("number", F.explode(F.array(page_no, page_no + 1, F.lit(0))))
     searches = asked.groupBy(*SEARCH, number).agg(F.max(stored).alias("page")).groupBy(*SEARCH).agg(
         F.min(page).alias("lowest"),

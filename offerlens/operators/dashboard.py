@@ -5,7 +5,6 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from offerlens.feeds import Hosts
 from offerlens.functions.filters import Filters

@@ -15,6 +15,7 @@ from offerlens.sources.workspace import materialize
 Order = Sequence[Column | str]
 
 SALTS_PER_PARTITION = 4
+HOT_SALTS_PER_PARTITION = 16
 MIN_SALT_ROWS = 32
 
 
@@ -82,15 +83,15 @@ def join_hot_keys(
 ) -> DataFrame:
     """Join rows, of which one key may hold very many, to a ``lookup`` with few rows per key. Null matches null.
 
-    A key with more than a quarter of a task's even share of the rows is cut into salts of that size, by the
+    A key with more than a sixteenth of a task's even share of the rows is cut into salts of that size, by the
     ``spread_by`` columns or else by all, and its lookup rows are copied to each salt. There cannot be more such
-    keys than four per task, which bounds both the broadcast list of them and the copies.
+    keys than sixteen per task, which bounds both the broadcast list of them and the copies.
 
     Finding them reads the keys of the rows again, so store costly rows first, or pass the rows per key as
     ``counts`` (the keys and ``count``).
     """
     counts = rows.groupBy(*keys).count() if counts is None else counts
-    n_salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    n_salts = HOT_SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     salt_size = counts.agg(F.greatest(F.sum("count") / n_salts, F.lit(MIN_SALT_ROWS))).scalar()
     hot = counts.select(*keys, F.ceil(F.col("count") / salt_size).alias("_n_salts")).where("_n_salts > 1")
 

@@ -41,7 +41,9 @@ def merge_duplicates(jobs: DataFrame, terms: Iterable[str] = SKILL_TERMS) -> Dat
     kept, salary = F.col("kept"), F.col("salary")
     is_named = is_stated("titre", kept.getField) & is_stated("entreprise", kept.getField)
     merged = {name: F.coalesce(F.when(is_named, F.col(name)), kept[name]) for name in (*plain_fields, "skills_nlp")}
-    merged |= {name: F.when(is_named & salary.isNotNull(), salary[name]).otherwise(kept[name]) for name in SALARY_FIELDS}
+    merged |= {
+        name: F.when(is_named & salary.isNotNull(), salary[name]).otherwise(kept[name]) for name in SALARY_FIELDS
+    }
     n_filled = sum((~value.eqNullSafe(kept[name])).cast("INT") for name, value in merged.items())
     columns = (merged.get(name, kept[name]).alias(name) for name in JOB_FIELDS)
     return vacancies.select(*columns, "n_offers", n_filled.alias("n_filled"))

@@ -29,7 +29,7 @@ def whole_percent(part: Column, whole: Column) -> Column:
 
 
 def tally(jobs: DataFrame, by: Sequence[str], as_of: date | None = None, per_salary: bool = True) -> DataFrame:
-    """Row counts per group and plausible ``salary``, from which ``figures`` are summed. Only medians need the latter."""
+    """Row counts per group and plausible ``salary``, which only medians need. ``figures`` are summed from them."""
     salary = labels.plausible_salary()
     return jobs.groupBy(*by, *[salary.alias("salary")] * per_salary).agg(
         F.count(salary).alias("n_plausible"),

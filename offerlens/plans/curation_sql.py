@@ -209,7 +209,8 @@ FROM vacancies GROUP BY ALL
 
 _DECIDED_BY = {name: name for name in _PLAIN_FIELDS} | dict.fromkeys(_SALARY.split(", "), "salaire_min")
 _FIRST_STATED = ", ".join(
-    f"first({name} ORDER BY NOT {_is_stated(decider)}, source, job_id) AS {name}" for name, decider in _DECIDED_BY.items()
+    f"first({name} ORDER BY NOT {_is_stated(decider)}, source, job_id) AS {name}"
+    for name, decider in _DECIDED_BY.items()
 )
 _MERGED_FIELDS = [*_DECIDED_BY, "skills_nlp"]
 

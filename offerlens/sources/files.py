@@ -65,9 +65,10 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 def first_character(spark: SparkSession, uri: str) -> bytes:
     """A file's first byte after any byte order mark and white space, if there is one. Compressed files are unpacked."""
     system, location = locate(spark, unquote(uri))
+    codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf()).getCodec(location)
     stream = system.open(location)
     try:
-        if codec := spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf()).getCodec(location):
+        if codec:
             stream = codec.createInputStream(stream)
         while (chunk := bytes(stream.readNBytes(256))) and not chunk.lstrip(_LEADING_BYTES):
             pass

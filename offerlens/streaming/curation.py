@@ -21,7 +21,7 @@ from offerlens.vocabulary import SKILL_TERMS
 
 
 class Curation(StreamingJob):
-    """Upserts a stream of offers into ``<folder>/jobs``. Only an offer that beats the stored one is tagged and written."""
+    """Upserts offers into ``<folder>/jobs``. Only an offer that beats the stored one is tagged and written."""
 
     output_mode = "append"
 

@@ -45,7 +45,8 @@ class DeltaTable:
         """
         best = materialize(first_per_key(candidates, self._keys, self._order), "batch-winners")
         held = self.read(distinct_days(best, self._day), batch_no)
-        withdrawn = (held.limit(0) if withdrawn is None else withdrawn).select(*self._keys, F.col(BATCH).alias("retires"))
+        withdrawn = held.limit(0) if withdrawn is None else withdrawn
+        withdrawn = withdrawn.select(*self._keys, F.col(BATCH).alias("retires"))
 
         rank = F.struct(*self._order)
         holders = held.join(withdrawn, self._keys, "left_anti")

@@ -62,7 +62,11 @@ class _LandingReader(DataSourceStreamReader):
                         for file in system.get_file_info(FileSelector(folder.path, allow_not_found=True))
                         if not file.base_name.startswith(("_", "."))
                     ]
-        return {day: hashlib.sha256(repr(sorted(found)).encode()).hexdigest() for day, found in sorted(listings.items()) if found}
+        return {
+            day: hashlib.sha256(repr(sorted(found)).encode()).hexdigest()
+            for day, found in sorted(listings.items())
+            if found
+        }
 
     def partitions(self, start: dict[str, str], end: dict[str, str]) -> list[InputPartition]:
         return [InputPartition([day for day in end if end[day] != start.get(day)])]

@@ -42,7 +42,9 @@ def bag(rows) -> Counter:
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
     """The result has the statement's columns and types, and exactly its rows. Returns their number."""
     cursor = connect(data_dir).execute(sql)
-    assert result.dtypes == [(name, SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in cursor.description]
+    assert result.dtypes == [
+        (name, SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in cursor.description
+    ]
     actual, expected = bag(result), bag(cursor.fetchall())
     assert (list(actual - expected)[:3], list(expected - actual)[:3]) == ([], [])
     return actual.total()

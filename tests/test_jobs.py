@@ -93,7 +93,9 @@ def test_only_objects_are_offers_and_one_odd_office_or_old_link_costs_nothing(sp
     odd_office = {"objectID": "a", "offices": ["Paris", 5, *offices], "name": "{braces}"}
     linked = {"objectID": "b", "url_publique": "old", "offices": offices, "slug": "j", "organization": {"slug": "o"}}
     quoted = json.dumps({"objectID": "quoted", "offices": offices})
-    pages = frame(spark, "wttj_pages", [page(WTTJ, 1, 0, [quoted, f" {quoted}", [json.loads(quoted)], odd_office, linked])])
+    pages = frame(
+        spark, "wttj_pages", [page(WTTJ, 1, 0, [quoted, f" {quoted}", [json.loads(quoted)], odd_office, linked])]
+    )
     [snapshot] = ingest_feed(pages, WTTJ, zones[0])
     assert sorted(json_lines(snapshot.folder), key=lambda offer: offer["objectID"]) == [
         odd_office | {"url_publique": None}, linked | {"url_publique": "https://wttj.example/fr/companies/o/jobs/j"},

@@ -44,7 +44,9 @@ def test_a_role_is_learnt_from_the_rarest_of_very_many_words(spark, tmp_path):
     rows = [job(role, dedup_key=TRAIN_KEY, description_full=f"{common} {word}") for role, word in rare.items()]
     rows += [job(word, description_full=word) for word in rare.values()]
     labels = [{"job_id": role, "source": "france-travail", "role_class": role} for role in rare]
-    learnt = learn_role_classifier(frame(spark, "curated_jobs", rows), frame(spark, "role_labels", labels), tmp_path / "m")
+    learnt = learn_role_classifier(
+        frame(spark, "curated_jobs", rows), frame(spark, "role_labels", labels), tmp_path / "m"
+    )
     assert dict(learnt.predictions.where("label IS NULL").select("predicted", "job_id").collect()) == rare
 
 

@@ -7,7 +7,18 @@ import pytest
 from offerlens.functions.filters import Filters
 from offerlens.operators.curation import dedup_cross_source, union_sources, with_skills
 from offerlens.operators.dashboard import Dashboard
-from offerlens.plans import curation, dashboard, demand, history, ingestion, learning, salaries, steps, upkeep, workflows
+from offerlens.plans import (
+    curation,
+    dashboard,
+    demand,
+    history,
+    ingestion,
+    learning,
+    salaries,
+    steps,
+    upkeep,
+    workflows,
+)
 from offerlens.plans.directory import named_queries
 from offerlens.sources import catalog
 from offerlens.sources.curated import scan_curated, write_curated

@@ -66,7 +66,8 @@ def test_both_layouts_are_read_side_by_side_and_damage_is_set_aside_once(spark,
     assert report.snapshots == [SnapshotCount(day(0), FT.source, 5, 3), SnapshotCount(day(0), WTTJ.source, 0, 0)]
     assert zone.stored() == [(0, name) for name in "abcd"]
     assert [item[2:] for item in zone.quarantined()] == [
-        ("four.json", '[{"id": "z"}] ['), ("two.json", '{"id": "cut", "x": "o'), ("two.json", '{"id": "x"} {"id": "y"}'),
+        ("four.json", '[{"id": "z"}] ['), ("two.json", '{"id": "cut", "x": "o'),
+        ("two.json", '{"id": "x"} {"id": "y"}'),
     ]
 
 

@@ -89,7 +89,10 @@ def test_posting_breakdowns(check):
 
 
 def test_median_salary_by_role(check):
-    rows = jobs(*paid([15_000, 40_000, 40_001, None], titre="DevOps"), *paid([15_001, 65_000, 200_000]), *paid([199_999], titre="QA"))
+    rows = jobs(
+        *paid([15_000, 40_000, 40_001, None], titre="DevOps"), *paid([15_001, 65_000, 200_000]),
+        *paid([199_999], titre="QA"),
+    )
     expected = [(D0, "Autre", 1, 2, 40_000.5), (D0, "DevOps", 2, 2, 40_000.5), (D0, "QA Engineer", 3, 1, 199_999.0)]
     check("median_salary_by_role", "date string int bigint double", expected, curated_jobs=rows)
 
@@ -146,7 +149,9 @@ def test_filter_cube(check):
         {"source": W, "salaire_min": 15_000},
     )
     figures = {"all": (3, 3, 1, 1, 40_000), F: (2, 2, 1, 1, 40_000), W: (1, 1, 0, 0, 0)}
-    labels = [(source, contract, band) for source in figures for contract in ("all", "Autre") for band in ("all", UNKNOWN)]
+    labels = [
+        (source, contract, band) for source in figures for contract in ("all", "Autre") for band in ("all", UNKNOWN)
+    ]
     expected = [(D0, 3 - own.count("all"), *own, *figures[own[0]]) for own in labels]
     check("filter_cube", "date int string string string bigint bigint bigint bigint int", expected, curated_jobs=rows)
 
@@ -159,7 +164,9 @@ def test_skill_pairs(check):
 
 def test_skill_trend(check):
     published = [(5, ["sql"]), (11, []), (12, [None]), (26, ["sql", "sql"])]
-    rows = jobs(*({"date_publication": date(2024, 2, n), "skills_nlp": own} for n, own in published), {"skills_nlp": ["r"]})
+    rows = jobs(
+        *({"date_publication": date(2024, 2, n), "skills_nlp": own} for n, own in published), {"skills_nlp": ["r"]}
+    )
     check("skill_trend", "date string bigint bigint double double", [
         (date(2024, 2, 5), "sql", 2, 1, 0.5, None), (date(2024, 2, 12), "sql", 1, 0, 0.0, 0.5),
         (date(2024, 2, 26), "sql", 1, 1, 1.0, None),
@@ -181,7 +188,9 @@ def test_posting_versions(check):
 
 
 def test_daily_changes(check):
-    rows = [job("a", 0), job("a", 3), job("b", 0), *(job("b", on, ville="", salaire_max=0) for on in (1, 3)), job("c", 3)]
+    rows = [
+        job("a", 0), job("a", 3), job("b", 0), *(job("b", on, ville="", salaire_max=0) for on in (1, 3)), job("c", 3)
+    ]
     check("daily_changes", "date string string date string string", [
         (D1, F, "a", D0, "gone", ""), (D3, F, "a", D1, "back", ""),
         (D1, F, "b", D0, "edited", "ville,salaire_max"), (D3, F, "c", D1, "new", ""),
@@ -272,7 +281,8 @@ def test_incomplete_searches(check):
     wttj += [counted(4, 0, str(2**31)), counted(5, 0, "3.0"), counted(6, 0, '"3"')]
     check("incomplete_searches", "string bigint date string string bigint bigint bigint bigint bigint", [
         (F, 1, D0, "Data Engineer", "11", 1, 1, 150, 1, 1), (F, 3, D0, "Data Engineer", "11", 3, 2, 1, 2, 0),
-        (W, 2, D0, "Data Engineer", None, 2**31 - 2, 1, 1, 2**31 - 2, 1), (W, 3, D0, "Data Engineer", None, 1, 1, 1, 1, 0),
+        (W, 2, D0, "Data Engineer", None, 2**31 - 2, 1, 1, 2**31 - 2, 1),
+        (W, 3, D0, "Data Engineer", None, 1, 1, 1, 1, 0),
     ], ft_page_log=ft, wttj_page_log=wttj)
 
 
@@ -282,7 +292,9 @@ TWINS = {
         {"id": "nameless", "intitule": "Dev"},
     ],
     "wttj_offers": [
-        *[{"objectID": "b", "name": "DEV", "organization": {"name": "x"}, "salary_minimum": 40_000.0, "remote": "no"}] * 2,
+        *[
+            {"objectID": "b", "name": "DEV", "organization": {"name": "x"}, "salary_minimum": 40_000.0, "remote": "no"}
+        ] * 2,
         {"objectID": "a", "name": "dev", "organization": {"name": "x"}, "salary_maximum": 9.0, "remote": "partial",
          "profile": "aws", "sectors": [{"parent_name": "Tech"}]},
         {"objectID": "nameless", "name": "Dev", "remote": "no"},
@@ -328,7 +340,9 @@ def test_collection_lag(check):
 
 def test_salary_trend(check):
     offered = [(5, 40_000), (11, 40_001), (12, 50_000), (12, 15_000), (12, None), (26, 50_000)]
-    rows = jobs(*({"type_contrat": "CDI", "date_publication": date(2024, 2, n), "salaire_min": pay} for n, pay in offered))
+    rows = jobs(
+        *({"type_contrat": "CDI", "date_publication": date(2024, 2, n), "salaire_min": pay} for n, pay in offered)
+    )
     rows.append(job("not permanent", type_contrat="CDD", date_publication=date(2024, 2, 5), salaire_min=90_000))
     check("salary_trend", "date string bigint double double", [
         (date(2024, 2, 5), "Autre", 2, 40_000.5, None), (date(2024, 2, 12), "Autre", 1, 50_000.0, 9_999.5),
@@ -344,7 +358,9 @@ def test_salary_label_patterns(check):
 
 
 def test_role_rule_accuracy(check):
-    labels = [{"source": F, "job_id": str(n), "role_class": role} for n, role in enumerate(["DevOps", "MLOps", "DevOps"])]
+    labels = [
+        {"source": F, "job_id": str(n), "role_class": role} for n, role in enumerate(["DevOps", "MLOps", "DevOps"])
+    ]
     check("role_rule_accuracy", "string bigint bigint bigint double double", [
         ("DevOps", 2, 2, 1, 0.5, 0.5), ("MLOps", 1, 0, 0, None, 0.0), ("Autre", 0, 1, 0, 0.0, None),
     ], curated_jobs=jobs({"titre": "DevOps"}, {"titre": "devops"}, {}, {"titre": "QA"}), role_labels=labels)

@@ -88,7 +88,9 @@ def assert_even(shuffles: list[list[int]]) -> None:
 
 
 def varied_skills(jobs: DataFrame) -> DataFrame:
-    return jobs.withColumn("skills_nlp", F.array(F.lit("sql"), F.left("dedup_key", F.lit(2)), F.right("dedup_key", F.lit(2))))
+    return jobs.withColumn(
+        "skills_nlp", F.array(F.lit("sql"), F.left("dedup_key", F.lit(2)), F.right("dedup_key", F.lit(2)))
+    )
 
 
 def vacancy_components(jobs: DataFrame) -> DataFrame:
@@ -119,7 +121,8 @@ def test_a_hundred_thousand_searches_are_answered_and_alerted_evenly(spark, hot_
         searches = SavedSearches(frame(spark, "saved_searches", []).unionByName(wanted, True))
         with written_frames(large_shuffles) as steps:
             results = materialize(searches.results(spark.read.parquet(str(tmp_path / "jobs"))), "result")
-        alerts = SearchAlerts(spark, str(tmp_path / "alerts"), searches).catch_up(watch_folder(spark, tmp_path / "jobs", JOB))
+        alerting = SearchAlerts(spark, str(tmp_path / "alerts"), searches)
+        alerts = alerting.catch_up(watch_folder(spark, tmp_path / "jobs", JOB))
     assert_even([sizes for shuffles in steps for sizes in shuffles])
     assert dict(results.groupBy("total").count().collect()) == {N_ROWS: 1, 1: 40_000, 0: 59_999}
     assert dict(alerts.groupBy(F.col("search_id") == 0).count().collect()) == {True: 40_001, False: 40_000}
