@@ -3,8 +3,8 @@
 Each stage is a function of (spark, docs, sf_dir). Its result is stored as Parquet and read again as the next one's
 documents, so a lost executor never costs more than one stage's tasks. All but the last return the columns they got.
 
-In every stage a null text counts as empty, a long one is used whole, rows without ``doc_id`` cannot be kept, other
-columns pass through whatever their names, and no rows give no rows.
+In every stage a null text counts as empty, a long one is used whole, other columns pass through whatever their
+names, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,16 +14,17 @@ from offerlens.llm import queries, sanitizing
 from offerlens.llm.chosen_path import chosen_path_join
 from offerlens.llm.mixing import mix_sources, mixed_documents
 from offerlens.llm.packing import pack_by_retrieval
+from offerlens.llm.quality import document_statistics
 from offerlens.llm.tokens import Vocabulary
 from offerlens.llm.words import one_per_id
-from offerlens.sources.workspace import keeps_only_result, release_shuffles
+from offerlens.sources.workspace import keeps_only_result, release_shuffles, scope
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the quality classifier passes. Rows with one id stay only if all of them pass."""
-    scores = queries.score_quality(docs, queries.table(spark, sf_dir, "labels"))
-    worst = scores.groupBy("doc_id").agg(F.min("score").alias("score"))
-    return _only(docs, worst.where(F.col("score") >= queries.MIN_QUALITY))
+    """Keep the rows whose text the quality classifier passes. Each is judged alone, whatever its id."""
+    with scope(spark):
+        model = queries.quality_model(document_statistics(docs), queries.table(spark, sf_dir, "labels"))
+    return docs.where(model.score_of(F.col("text")) >= queries.MIN_QUALITY)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,10 +10,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.llm.tasks import Columns, map_batches
+from offerlens.llm.tasks import Columns, map_batches, map_column
 from offerlens.llm.text_statistics import N_STATISTICS, text_statistics
 from offerlens.llm.vectors import as_matrix
 from offerlens.llm.words import texts_of
@@ -38,9 +38,9 @@ class FourierFeatures:
     frequencies: np.ndarray
     phases: np.ndarray
 
-    def of(self, batch: pa.RecordBatch) -> np.ndarray:
-        """A row of features for each row of ``statistics``. The first wave is flat and serves as the intercept."""
-        standard = (as_matrix(batch["statistics"], N_STATISTICS) - self.means) / self.deviations
+    def of(self, statistics: pa.Array) -> np.ndarray:
+        """A row of features for each list of statistics. The first wave is flat and serves as the intercept."""
+        standard = (as_matrix(statistics, N_STATISTICS) - self.means) / self.deviations
         angles = np.clip(standard, -MAX_DEVIATIONS, MAX_DEVIATIONS) @ self.frequencies + self.phases
         return np.rint(np.cos(angles) * FEATURE_STEPS)
 
@@ -57,10 +57,21 @@ class QualityModel:
         """For each row, ``doc_id`` and ``score``: the probability of label 1, from the text's statistics alone."""
 
         def scored(batch: pa.RecordBatch) -> Columns:
-            return batch["doc_id"], np.interp(self.features.of(batch) @ self.weights, *self.curve).round(9)
+            return batch["doc_id"], self._chances(batch["statistics"])
 
         return map_batches(statistics, scored, "doc_id BIGINT, score DOUBLE", STATISTICS_BATCH_BYTES)
 
+    def score_of(self, text: Column) -> Column:
+        """The same score as a column. Measuring a text again is cheaper than shuffling it to its stored score."""
+        return map_column(F.coalesce(text, F.lit("")), lambda texts: self._chances(_statistics(texts)), "DOUBLE")
+
+    def _chances(self, statistics: pa.Array) -> np.ndarray:
+        return np.interp(self.features.of(statistics) @ self.weights, *self.curve).round(9)
+
+
+def _statistics(texts: pa.Array) -> pa.Array:
+    return pa.FixedSizeListArray.from_arrays(text_statistics(texts).astype(np.float32).ravel(), N_STATISTICS)
+
 
 def document_statistics(docs: DataFrame) -> DataFrame:
     """A stored table of ``doc_id`` and the ``statistics`` of the whole text, for both fitting and scoring.
@@ -70,7 +81,7 @@ def document_statistics(docs: DataFrame) -> DataFrame:
     """
 
     def described(batch: pa.RecordBatch) -> Columns:
-        return batch["doc_id"], pa.FixedSizeListArray.from_arrays(text_statistics(batch["text"]).ravel(), N_STATISTICS)
+        return batch["doc_id"], _statistics(batch["text"])
 
     return materialize(map_batches(texts_of(docs), described, "doc_id BIGINT, statistics ARRAY<FLOAT>"), "statistics")
 
@@ -120,7 +131,7 @@ def _normal_equations(examples: DataFrame, features: FourierFeatures) -> np.ndar
     upper = np.triu_indices(size)
 
     def products(batch: pa.RecordBatch) -> Columns:
-        rows = np.column_stack([features.of(batch), 2 * batch["label"].to_numpy() - 1])
+        rows = np.column_stack([features.of(batch["statistics"]), 2 * batch["label"].to_numpy() - 1])
         folds = [rows[batch["fold"].to_numpy() == fold] for fold in range(N_FOLDS)]
         return list(range(N_FOLDS)), [(fold.T @ fold)[upper].astype(np.int64) for fold in folds]
 
@@ -144,7 +155,7 @@ def _calibrate(examples: DataFrame, features: FourierFeatures, fold_weights: np.
     """The isotonic curve of the labels over scores from models that did not see them, counted in bins."""
 
     def binned(batch: pa.RecordBatch) -> Columns:
-        scores = (features.of(batch) * fold_weights[batch["fold"].to_numpy()]).sum(axis=1)
+        scores = (features.of(batch["statistics"]) * fold_weights[batch["fold"].to_numpy()]).sum(axis=1)
         return np.rint(np.clip(scores, -2, 2) * N_SCORE_BINS / 4).astype(np.int32), batch["label"]
 
     scored = map_batches(examples, binned, "bin INT, label INT", STATISTICS_BATCH_BYTES)

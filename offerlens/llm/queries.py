@@ -36,10 +36,15 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("STRING").cast("BINARY")) % 5 == 0
 
 
+def quality_model(statistics: DataFrame, labels: DataFrame) -> quality.QualityModel:
+    """A model fitted on the labels that are not held out."""
+    return quality.fit_quality_model(statistics, labels.where(~is_held_out()))
+
+
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Every document's ``score``, from a model fitted on the labels that are not held out."""
+    """Every document's ``score`` from that model."""
     statistics = quality.document_statistics(docs)
-    return quality.fit_quality_model(statistics, labels.where(~is_held_out())).score(statistics)
+    return quality_model(statistics, labels).score(statistics)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

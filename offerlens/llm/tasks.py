@@ -4,7 +4,8 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -22,6 +23,17 @@ def map_batches(rows: DataFrame, step: Step, schema: str, batch_bytes: int = BAT
     return _map(rows, lambda batches: _sliced(batches, batch_bytes), step, schema)
 
 
+def map_column(values: Column, step: Callable[[pa.Array], np.ndarray], data_type: str) -> Column:
+    """A column that ``step`` computes from batches of another. The rows' other columns stay in the JVM."""
+    supply_package(SparkSession.active())
+
+    def computed(column: pa.Array) -> pa.Array:
+        batches = _sliced([pa.record_batch([column], ["value"])], BATCH_BYTES)
+        return pa.array(np.concatenate([step(batch["value"]) for batch in batches]))
+
+    return F.arrow_udf(computed, data_type)(values)
+
+
 def map_groups(rows: DataFrame, keys: Sequence[str], order: Order, step: Step, schema: str) -> DataFrame:
     """Apply ``step`` to the sorted rows of each value of the integer ``keys``. The caller bounds their number."""
 

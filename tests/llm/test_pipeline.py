@@ -44,11 +44,11 @@ def ids(rows) -> Counter:
 
 def test_junk_goes_and_clean_documents_stay(results):
     kept = ids(results["quality"]).keys()
-    assert kept >= ids(CLEAN + PLANTED).keys() and not kept & {None, *ids(JUNK)}
+    assert kept >= {None, *ids(CLEAN + PLANTED)} and not kept & ids(JUNK).keys()
 
 
 def test_one_row_of_each_group_of_copies_stays(results):
-    assert ids(results["near_duplicates"]) == Counter(ids(results["quality"]).keys() - {300, 301})
+    assert ids(results["near_duplicates"]) == Counter(ids(results["quality"]).keys() - {None, 300, 301})
 
 
 def test_only_personal_data_changes(results):
