@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.llm.words import WORD, one_per_id
-from offerlens.operators.groups import join_hot_keys
+from offerlens.operators.groups import join_hot_keys, join_null_safe
 from offerlens.operators.numbering import number_rows, with_offsets
 from offerlens.session import shuffle_partitions
 from offerlens.sources.workspace import keeps_only_result, materialize
@@ -23,6 +23,7 @@ Weights = Mapping[str | None, float] | Sequence[float]
 
 GOLDEN_RATIO = (1 + math.sqrt(5)) / 2
 RANGES_PER_PARTITION = 16
+MAX_BROADCAST_BYTES = 16 << 20
 
 
 @keeps_only_result
@@ -47,7 +48,7 @@ def mix_sources(
     sources = sources.withColumn("n_slots", F.ceil(F.round("target") / block_words))
 
     n_ranges = RANGES_PER_PARTITION * shuffle_partitions(docs.sparkSession)
-    shuffled = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 24)
+    shuffled = _shuffled(seed)
     members = join_hot_keys(sized, sources, ["source"], spread_by=["doc_id"], counts=sources)
     in_line = with_offsets(
         members, ["position"], F.shiftright(shuffled * n_ranges, 40), [shuffled, "doc_id"], F.col("size")
@@ -65,15 +66,29 @@ def mix_sources(
     )
 
 
-def mixed_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The documents, each as often as the plan takes it. Texts stay whole: a part counts from a half upwards.
+def mixed_documents(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
+    """The documents, each as often as the plan of that seed takes it. Texts stay whole: a part counts from a half up.
+
+    Along a source's shuffled order the number of copies drops once, so one row per source decides all its documents
+    and no text is shuffled, unless the sources are too many to broadcast.
 
     Rows with the same ``doc_id`` count once, as in the plan; rows without one or without words are not in the mix.
     """
-    n_copies = F.round(F.try_divide("taken", "size")).cast("INT")
-    taken = plan.select("doc_id", n_copies.alias("n_copies")).where("n_copies > 0")
-    rows = one_per_id(docs).select("doc_id", F.struct("*").alias("row")).join(taken, "doc_id")
-    return rows.select("row", F.explode(F.sequence(F.lit(1), "n_copies"))).select("row.*")
+    place = F.struct(_shuffled(seed).alias("draw"), "doc_id").alias("place")
+    n_copies = F.round(F.col("taken") / F.col("size")).cast("INT").alias("n_copies")
+    cuts = plan.where("size > 0").groupBy("source").agg(F.max(F.struct(n_copies, place)).alias("cut"))
+    rows = one_per_id(docs).where(F.col("text").rlike(WORD)).select("source", place, F.struct("*").alias("row"))
+    if (cuts.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+        rows = join_null_safe(rows, F.broadcast(cuts), ["source"])
+    else:
+        rows = join_hot_keys(rows, cuts, ["source"], spread_by=["place"])
+    n_copies = F.col("cut.n_copies") - (F.col("place") > F.col("cut.place")).cast("INT")
+    return rows.select("row", F.explode(F.array_repeat(F.lit(0), n_copies))).select("row.*")
+
+
+def _shuffled(seed: int) -> Column:
+    """A document's place in the shuffled order, of 40 bits."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 24)
 
 
 def _word_count() -> Column:

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from offerlens.llm import mixing
 from offerlens.llm.mixing import mix_sources, mixed_documents
 from tests.llm.corpus import DOCUMENT, table
 
@@ -62,7 +63,9 @@ def test_another_partitioning_gives_the_same_plan(spark, plan):
     assert sorted(again.collect()) == sorted(plan.collect())
 
 
-def test_the_mixed_documents_are_whole_rows(docs, plan):
+@pytest.mark.parametrize("broadcast_bytes", [0, mixing.MAX_BROADCAST_BYTES])
+def test_the_mixed_documents_are_whole_rows(docs, plan, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(mixing, "MAX_BROADCAST_BYTES", broadcast_bytes)
     mixed = mixed_documents(docs, plan)
     assert mixed.columns == docs.columns
     expected = Counter({row.doc_id: int(row.taken / row["size"] + 0.5) for row in plan.where("size > 0").collect()})
