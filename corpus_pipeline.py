@@ -15,6 +15,7 @@ from offerlens.llm.chosen_path import chosen_path_join
 from offerlens.llm.mixing import mix_sources, mixed_documents
 from offerlens.llm.packing import pack_by_retrieval
 from offerlens.llm.quality import document_statistics
+from offerlens.llm.spans import keyed_rows
 from offerlens.llm.tokens import Vocabulary
 from offerlens.llm.words import one_per_id
 from offerlens.sources.workspace import keeps_only_result, release_shuffles, scope
@@ -28,10 +29,12 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of lowest id in each group of exact and near copies, and one row for it."""
-    classes = chosen_path_join(docs)
+    """Keep one row for the lowest id in each group of exact and near copies. Rows without an id go."""
+    kept = chosen_path_join(docs).where("kept").select("doc_id")
     release_shuffles(spark)
-    return _only(one_per_id(docs), classes.where("kept"))
+    # The kept ids are nearly as many as the documents, so they are never broadcast, however well they compress.
+    rows = keyed_rows(one_per_id(docs), F.col("doc_id")).join(kept.hint("merge"), "doc_id", "left_semi")
+    return rows.select("row.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,8 +67,3 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = keeps_only_result(stage)(spark, docs, sf_dir)
     return docs
-
-
-def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    ids = chosen.select(F.col("doc_id").alias("chosen_id"))
-    return docs.join(ids, docs["doc_id"] == ids["chosen_id"], "left_semi")
