@@ -115,8 +115,10 @@ def _seeds(seeding: Seeding, batch: pa.RecordBatch) -> Columns:
 
     runs = run_bounds(grams[chosen], text_nos[chosen])
     firsts, lasts = chosen[runs[:-1]], chosen[runs[1:] - 1]
+    # A run that is a passage by itself must meet the first such run, and not an earlier short one.
+    seeds = grams[firsts] + (lasts - firsts + seeding.k >= seeding.min_words)
     return (
-        grams[firsts].view(np.int64), batch["doc_id"].take(text_nos[firsts]), firsts - words.bounds[text_nos[firsts]],
+        seeds.view(np.int64), batch["doc_id"].take(text_nos[firsts]), firsts - words.bounds[text_nos[firsts]],
         starts[runs[:-1]], lasts - firsts, starts[runs[1:] - 1] - starts[runs[:-1]],
     )
 

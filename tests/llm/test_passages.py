@@ -30,7 +30,7 @@ TEXTS = {
         3: [*FIRST, *filler(3, 30), *SECOND, *filler(-3, 9), *SHORT],
         4: [*SECOND, *filler(4, 9), *FIRST],
         5: [*FIRST, *filler(5, 30), *SECOND],
-        6: [*filler(6, 20), *SHORT],
+        6: [*["spam"] * 30, *filler(6, 20), *SHORT],
         7: ["spam"] * 300,
         8: ["SPAM"] * 200,
         9: [],
