@@ -81,4 +81,9 @@ def arrow_file_system(path: str) -> tuple[FileSystem, str]:
     """Arrow's file system and path for a path or Hadoop URI, for Python processes that have no session."""
     if ":/" not in path:
         return LocalFileSystem(), path
-    return FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
+    return FileSystem.from_uri(arrow_uri(path))
+
+
+def arrow_uri(uri: str) -> str:
+    """A Hadoop URI as Arrow spells it."""
+    return quote(uri.replace("s3a://", "s3://", 1), safe=":/@")

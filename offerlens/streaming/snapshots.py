@@ -5,12 +5,14 @@ day's files as its offset, and a batch is the days whose fingerprints moved.
 """
 
 import hashlib
+import sys
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from datetime import date
 from itertools import batched
 
-from pyarrow.fs import FileSelector
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
@@ -19,16 +21,18 @@ from offerlens.jobs.curate import DAYS_PER_COMMIT, curate_days
 from offerlens.sources import files, raw
 from offerlens.sources.curated import scan_history
 from offerlens.sources.days import distinct_days
-from offerlens.sources.package import supply_package
 from offerlens.streaming.runner import StreamingJob
 from offerlens.vocabulary import SKILL_TERMS
 
 
 def watch_raw_zone(spark: SparkSession, root: str) -> DataFrame:
     """A stream with a ``run_date`` each time that a snapshot of that day lands or changes."""
-    supply_package(spark)
+    # Spark runs the source in a process that may be unable to import this package, so its classes travel by value
+    # and use nothing else of it.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(_Landings)
-    return spark.readStream.format(_Landings.name()).load(files.qualified(spark, root))
+    reader = spark.readStream.format(_Landings.name()).option("sources", ",".join(feed.source for feed in FEEDS))
+    return reader.load(files.arrow_uri(files.qualified(spark, root)))
 
 
 class _Landings(DataSource):
@@ -40,22 +44,22 @@ class _Landings(DataSource):
         return "run_date DATE"
 
     def streamReader(self, schema) -> DataSourceStreamReader:
-        return _LandingReader(self.options["path"])
+        return _LandingReader(self.options["path"], self.options["sources"].split(","))
 
 
 class _LandingReader(DataSourceStreamReader):
-    def __init__(self, root: str):
-        self._root = root
+    def __init__(self, root: str, sources: list[str]):
+        self._root, self._sources = root, sources
 
     def initialOffset(self) -> dict[str, str]:
         return {}
 
     def latestOffset(self) -> dict[str, str]:
         """For each day, a hash of the names, sizes and times of its files."""
-        system, root = files.arrow_file_system(self._root)
+        system, root = FileSystem.from_uri(self._root)
         listings = defaultdict(list)
-        for feed in FEEDS:
-            for folder in system.get_file_info(FileSelector(files.join(root, feed.source), allow_not_found=True)):
+        for source in self._sources:
+            for folder in system.get_file_info(FileSelector(f"{root}/{source}", allow_not_found=True)):
                 if folder.base_name.startswith("date="):
                     listings[folder.base_name.removeprefix("date=")] += [
                         (file.path, file.size, file.mtime_ns)
