@@ -3,6 +3,9 @@
 Seeds are the word k-mers of least hash in each window, so equal stretches of text pick equal seeds. Every occurrence
 of a seed is joined to the first one only, which keeps the matches linear however many documents share a passage.
 The matches of two documents are chained in order, and the excerpts around each chain are aligned word by word.
+
+The first holder of a seed may have only a piece of a passage that later documents share whole. So around the seeds
+that no aligned passage explains, every run of a passage's length is compared among all their holders.
 """
 
 from dataclasses import dataclass
@@ -10,11 +13,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens.llm.arrays import owners
 from offerlens.llm.chaining import align, best_chains
+from offerlens.llm.repeats import exact_passages, with_sources
 from offerlens.llm.spans import apply_edits, gather_edits, keyed_rows
 from offerlens.llm.tasks import Columns, map_batches, map_whole_groups, run_bounds
 from offerlens.llm.words import Words, gram_hashes, one_per_id, texts_of
@@ -57,15 +61,32 @@ def find_passages(docs: DataFrame, seeding: Seeding = Seeding()) -> DataFrame:
     """A row for each passage of ``min_words`` or more that a document shares with one of lower id, its source.
 
     It has ``doc_id``, ``start`` and ``end`` (code points, end exclusive), the same for the source, ``n_words`` and the
-    ``n_edits`` of the alignment. Passages of one document may overlap.
+    ``n_edits`` of the alignment. Passages of one document may overlap, and repeats within it are not passages.
 
     Words are parted by white space and compared in lower case. Null and empty texts share nothing, and long ones are
     searched whole. Rows with the same ``doc_id`` count once, and rows without one are left out. Other columns are
     ignored, and no rows give no passages.
     """
     texts = texts_of(one_per_id(docs))
-    wanted = _chain_sides(texts, seeding)
+    schema = "seed BIGINT, doc_id BIGINT, word INT, start INT, run_words INT, run_chars INT"
+    seeds = with_sources(map_batches(texts, partial(_seeds, seeding), schema))
+    aligned = _aligned_passages(seeds, texts, seeding)
     release_shuffles(docs.sparkSession)
+    exact = exact_passages(texts, _doubtful_places(seeds, aligned, seeding), seeding.min_words)
+    return aligned.unionByName(_with_cover(exact, aligned).where("end > covered").drop("covered"))
+
+
+def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
+    """Every row with all its columns, and its passages cut out of the text. Each passage remains in its source."""
+    edits = gather_edits(passages.withColumn("replacement", F.lit("")), "doc_id")
+    return apply_edits(keyed_rows(one_per_id(docs), F.col("doc_id")).join(edits, "doc_id", "left"))
+
+
+@keeps_only_result
+def _aligned_passages(seeds: DataFrame, texts: DataFrame, seeding: Seeding) -> DataFrame:
+    """The passages that documents share with the first holders of their seeds."""
+    wanted = materialize(_chain_sides(seeds, seeding), "chains")
+    release_shuffles(texts.sparkSession)
 
     # An excerpt reaches about a passage beyond its chain, so that only excerpts and never whole texts are copied.
     chars_per_word = (F.col("end") - F.col("start")) / F.element_at("anchors", -1)
@@ -79,32 +100,41 @@ def find_passages(docs: DataFrame, seeding: Seeding = Seeding()) -> DataFrame:
     return map_whole_groups(excerpts, chain, [F.desc("doc_id")], partial(_align, seeding), _PASSAGE).distinct()
 
 
-def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
-    """Every row with all its columns, and its passages cut out of the text. Each passage remains in its source."""
-    edits = gather_edits(passages.withColumn("replacement", F.lit("")), "doc_id")
-    return apply_edits(keyed_rows(one_per_id(docs), F.col("doc_id")).join(edits, "doc_id", "left"))
-
-
-@keeps_only_result
-def _chain_sides(texts: DataFrame, seeding: Seeding) -> DataFrame:
+def _chain_sides(seeds: DataFrame, seeding: Seeding) -> DataFrame:
     """Two rows per chain, for the document and its source: where its first and last seeds start, and its anchors."""
-    schema = "seed BIGINT, doc_id BIGINT, word INT, start INT, run_words INT, run_chars INT"
-    seeds = materialize(map_batches(texts, partial(_seeds, seeding), schema), "seeds")
-    holders = seeds.groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.count("*").alias("count"))
-    holders = materialize(holders.where("count > 1"), "repeated-seeds")
-    release_shuffles(texts.sparkSession)
-    repeated = materialize(
-        join_hot_keys(seeds, holders.drop("count"), ["seed"], counts=holders), "repeated-occurrences"
-    )
-
-    in_source = F.col("doc_id") == F.col("source_id")
-    firsts = repeated.where(in_source).groupBy("seed").agg(F.min(F.struct(*_PLACE)).alias("source"))
-    matches = join_hot_keys(repeated.where(~in_source), firsts, ["seed"], counts=holders).drop("seed")
+    matches = seeds.where(F.isnotnull("source")).select(*_PLACE, "source", F.col("source.doc_id").alias("source_id"))
     schema = f"chain_doc_id BIGINT, chain_word INT, sides ARRAY<{_SIDE}>"
     chains = map_whole_groups(matches, ["doc_id", "source_id"], ["word"], partial(_chains, seeding), schema)
     return chains.select("chain_doc_id", "chain_word", F.inline("sides"))
 
 
+def _doubtful_places(seeds: DataFrame, aligned: DataFrame, seeding: Seeding) -> DataFrame:
+    """The words, ``first`` to ``last``, at which a passage with an unexplained seed could start in any of its holders.
+
+    Every seed of an exact passage repeats, so only unbroken stretches of repeated seeds count.
+    """
+    in_text, stretch = Window.partitionBy("doc_id").orderBy("start"), Window.partitionBy("doc_id", "stretch")
+    word, last_word = F.col("word"), F.col("word") + F.col("run_words")
+    rows = _with_cover(seeds.select("seed", *_PLACE, F.isnotnull("source.doc_id").alias("has_source")), aligned)
+    rows = rows.withColumn("after_gap", word - F.lag(last_word).over(in_text) > seeding.window)
+    rows = rows.withColumn("stretch", F.count_if("after_gap").over(in_text))
+    rows = rows.withColumn("reach", F.max(last_word).over(stretch) - F.min(word).over(stretch))
+    unexplained = F.col("has_source") & (F.col("start") + F.col("run_chars") >= F.col("covered"))
+    places = rows.where(F.col("reach") >= seeding.min_chain).select(
+        "seed", "doc_id", (word + seeding.k - seeding.min_words).alias("first"), last_word.alias("last"),
+        unexplained.alias("unexplained"),
+    )
+    places = materialize(places, "seed-stretches")
+    return join_hot_keys(places, places.where("unexplained").select("seed").distinct(), ["seed"])
+
+
+def _with_cover(rows: DataFrame, passages: DataFrame) -> DataFrame:
+    """Add ``covered``: the furthest end of the document's passages that start no later than the row, or 0."""
+    both = rows.unionByName(passages.select("doc_id", "start", F.col("end").alias("passage_end")), True)
+    furthest = F.max(F.coalesce("passage_end", F.lit(0))).over(Window.partitionBy("doc_id").orderBy("start"))
+    return both.withColumn("covered", furthest).where(F.isnull("passage_end")).drop("passage_end")
+
+
 def _seeds(seeding: Seeding, batch: pa.RecordBatch) -> Columns:
     words = Words.of(batch["text"])
     grams, text_nos = gram_hashes(words.hashes(), words.bounds, seeding.k), owners(words.bounds)

@@ -85,6 +85,28 @@ def test_planted_passages_are_found_to_the_word(passages):
     ])
 
 
+def test_earlier_pieces_do_not_hide_a_passage(spark):
+    """The first holders of its seeds have scraps of it, all but one word of it, or a shorter run of its one word."""
+    scattered, clipped = words(11, 120), words(12, 50)
+    own_words = {
+        **{n: [*filler(n, 20), *scattered[8 * n:8 * n + 20], *filler(-n - 1, 20)] for n in range(14)},
+        20: clipped[:49],
+        21: ["echo"] * 60,
+        **{n: [*filler(n, n % 4), *scattered, *filler(-n, 30)] for n in (30, 31, 32)},
+        **{n: [*filler(n, 70 * (n % 2)), *clipped] for n in (40, 41, 42)},
+        50: ["echo"] * 1000,
+    }
+    docs = table(spark, DOCUMENT, [(doc_id, " ".join(own)) for doc_id, own in own_words.items()])
+    passages = find_passages(docs)
+    found = [(row.doc_id, row.source_doc_id, row.n_words) for row in passages.collect()]
+    assert sorted(row for row in found if row[0] != 50) == [(31, 30, 120), (32, 30, 120), (41, 40, 50), (42, 40, 50)]
+    assert len(found) < 50
+
+    left = {31: filler(31, 3) + filler(-31, 30), 32: filler(-32, 30), 41: filler(41, 70), 42: [], 50: []}
+    cleaned = remove_passages(docs, passages).select("doc_id", "text").collect()
+    assert {doc_id: text.split() for doc_id, text in cleaned} == own_words | left
+
+
 def test_removal_keeps_the_first_occurrence_and_all_other_text(docs, passages):
     cleaned = remove_passages(docs, passages)
     assert cleaned.columns == docs.columns
