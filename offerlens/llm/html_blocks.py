@@ -2,14 +2,17 @@
 
 import re
 import sys
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 BLOCK = """STRUCT<
-    text: STRING, link_density: DOUBLE, heading: INT, container: INT, region: INT, furniture: BOOLEAN, in_story: BOOLEAN
+    text: STRING, link_density: DOUBLE, heading: INT, container: INT, region: INT,
+    furniture: BOOLEAN, in_story: BOOLEAN, leads_body: BOOLEAN
 >"""
 MAIN, ARTICLE = 1, 2
+PARAGRAPH_CHARS = 70
 
 # Element names of HTML, by their part in the flow of text.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -30,6 +33,12 @@ _FURNITURE_NAMES = set("""
     navigation newsletter notice pagination popup promo related replies reply share sharing sidebar social sponsor
     sponsored subscribe toolbar widget
 """.split())
+# Headings that commonly open such a box, in English, French, German and Spanish.
+_FURNITURE_HEADING = re.compile(
+    r"[\d\W]*(?:(?:reader )?comments|leave a (?:comment|reply)|related (?:articles|posts|stories)|advertisement"
+    r"|commentaires|publicité|kommentare|anzeige|comentarios|publicidad)[\d\W]*",
+    re.IGNORECASE,
+)
 _HARMLESS_NAME = re.compile(r"(?<!\S)(?:(?:category|has|no|tag|with)[-_]\S*|(?:article|entry|post|story)[-_]+header)")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -52,6 +61,12 @@ class _Element:
     n_landmarks: int = 0
 
 
+class _Block(NamedTuple):
+    text: str
+    link_density: float
+    owner: _Element
+
+
 def page_blocks(html: str | None) -> list[tuple]:
     """The page's non-empty blocks in order, with the fields of ``BLOCK``."""
     return _Segmenter().segment(html or "")
@@ -62,7 +77,8 @@ class _Segmenter(HTMLParser):
         super().__init__()
         self.stack, self.n_open = [_Element()], Counter()
         self.blocks, self.parts, self.n_linked, self.after_break = [], [], 0, False
-        self.n_chars = self.n_landmarks = self.n_elements = 0
+        self.n_chars = self.n_landmarks = self.n_elements = self.block_start = 0
+        self.title = ""
 
     def segment(self, html: str) -> list[tuple]:
         self.feed(html)
@@ -70,9 +86,12 @@ class _Segmenter(HTMLParser):
         self._end_block()
         while len(self.stack) > 1:
             self._close(self.stack[-1].tag)
-        story = self._story([block for block in self.blocks if not self._in_furniture(block[2])])
+        story, leader = self._story([block for block in self.blocks if not self._in_furniture(block.owner)])
         return [
-            (text, links, at.heading, at.container, at.region, self._in_furniture(at), at.span.start in story)
+            (
+                text, links, at.heading, at.container, at.region,
+                self._in_furniture(at), at.span.start in story, at is leader,
+            )
             for text, links, at in self.blocks
         ]
 
@@ -81,16 +100,42 @@ class _Segmenter(HTMLParser):
         box = element.furniture
         return box is not None and not (box.n_landmarks and 2 * box.n_chars > self.n_chars)
 
-    def _story(self, blocks: list[tuple]) -> range:
-        """The smallest element around both the headline and the container with the most plain text."""
-        weights = Counter()
-        for text, links, at in blocks:
-            weights[at.container] += 0 if at.heading else len(text) * (1 - links)
-        around = next((at for _, _, at in blocks if at.heading == 1), self.stack[0])
-        heaviest = max(weights, key=weights.get, default=0)
-        while heaviest not in around.span:
+    def _story(self, blocks: list[_Block]) -> tuple[range, _Element | None]:
+        """The span of the smallest element around headline and body, and the headline if it lies in the body itself.
+
+        The body is the container with the most plain text below the headline. The headline's own needs only a third
+        as much if it has two paragraphs, so that a long thread of comments does not outweigh it.
+        """
+        place = self._headline(blocks)
+        if place is None:
+            return self.stack[0].span, None
+        headline, lengths = blocks[place].owner, _plain_lengths(blocks[place:])
+        body, own = _heaviest(lengths), lengths[headline.container]
+        if sum(length >= PARAGRAPH_CHARS for length in own) > 1 and 3 * sum(own) >= sum(lengths[body]):
+            body = headline.container
+        around = headline
+        while body not in around.span:
             around = around.parent
-        return around.span
+        return around.span, headline if body == headline.container and sum(own) >= 1 else None
+
+    def _headline(self, blocks: list[_Block]) -> int | None:
+        """The place of the headline, among the top-level headings and those that make up half of the page's title.
+
+        The title's own comes first, then one that is no link, as a site's logo is, and then one inside the container
+        with the most plain text.
+        """
+        title, heaviest = " ".join(self.title.split()), _heaviest(_plain_lengths(blocks))
+
+        def in_title(block: _Block) -> bool:
+            return 2 * len(block.text) >= len(title) and block.text in title
+
+        def merit(place: int) -> tuple[bool, bool, bool]:
+            block = blocks[place]
+            return in_title(block), block.link_density < 0.5, block.owner.container == heaviest
+
+        headings = ((place, block) for place, block in enumerate(blocks) if block.owner.heading)
+        places = [place for place, block in headings if block.owner.heading == 1 or in_title(block)]
+        return max(places, key=merit, default=None)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in _BLOCKS or (tag == "br" and self.after_break):
@@ -154,6 +199,8 @@ class _Segmenter(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if self.stack[-1].unseen:
+            if self.stack[-1].tag == "title":
+                self.title = self.title or data
             return
         self.parts.append(data)
         if n_chars := len(data.strip()):
@@ -167,5 +214,30 @@ class _Segmenter(HTMLParser):
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            self.blocks.append((text, self.n_linked / len(text), self.owner))
-        self.parts, self.n_linked = [], 0
+            self.blocks.append(_Block(text, self.n_linked / len(text), self.owner))
+            if self.owner.heading > 1 and _FURNITURE_HEADING.fullmatch(text):
+                self._mark_box(self.owner)
+        self.parts, self.n_linked, self.block_start = [], 0, self.n_chars
+
+    def _mark_box(self, heading: _Element) -> None:
+        """Make furniture of the heading's container, if the heading is its first text."""
+        path = [heading]
+        while path[-1].span.start != heading.container:
+            path.append(path[-1].parent)
+        box = path[-1]
+        if box.parent and box.n_chars == self.block_start:
+            for element in path:
+                element.furniture = box
+
+
+def _plain_lengths(blocks: list[_Block]) -> dict[int, list[float]]:
+    """For each container, the unlinked characters of each of its blocks but the headings."""
+    lengths = defaultdict(list)
+    for text, link_density, owner in blocks:
+        if not owner.heading:
+            lengths[owner.container].append(len(text) * (1 - link_density))
+    return lengths
+
+
+def _heaviest(lengths: dict[int, list[float]]) -> int:
+    return max(lengths, key=lambda container: sum(lengths[container]), default=0)

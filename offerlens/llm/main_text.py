@@ -34,9 +34,10 @@ class BlockRules:
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
     """For each row: ``page_id``, ``url``, the main ``text`` of its ``html``, a block per line, and ``n_chars``.
 
-    Character references are decoded and white space is collapsed. Elements that markup names as menus, adverts,
-    comments and the like are bad blocks, and so is all that lies outside a credibly marked article or, on a page
-    without one, outside the element that joins the headline to the body of text.
+    Character references are decoded and white space is collapsed. Elements that markup or a heading names as menus,
+    adverts, comments and the like are bad blocks, and so is all that lies outside a credibly marked article or, on a
+    page without one, outside the element that joins the headline to the body of text. A headline within that body
+    is a good block, so an article stays even if it is short or in a language without known stop words.
 
     Null or empty html gives an empty text, and broken or very long html is read to its end. Each row gives one row,
     even if it is repeated or its id or URL is null. Other columns are ignored, and no rows give no rows.
@@ -104,6 +105,7 @@ def _label(block: Column, in_article: Column, rules: BlockRules) -> Column:
     mostly_links = (block.link_density > max_link_density) & ~(in_article & (block.heading == 1))
     return (
         F.when(block.furniture | mostly_links | (~in_article & (~block.in_story | block.text.contains("©"))), BAD)
+        .when(block.leads_body, GOOD)
         .when(F.length(block.text) < rules.short_length, AMBIGUOUS)
         .otherwise(F.aggregate(words, F.array(F.lit(0), F.lit(0)), tally, by_density))
     )

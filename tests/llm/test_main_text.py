@@ -38,6 +38,34 @@ CASES = {
         f"<div class=x2><div><p>{OTHER}</div><div><p>{OTHER}</div></div></div>",
         ["Title", ONE, "Short.", TWO],
     ),
+    "logo as first heading": (
+        f"<div><h1><a href=/>Site</a></h1><p>{OTHER}</div><div><h1>Title</h1><p>{ONE}<p>{TWO}</div><div>{OTHER}</div>",
+        ["Title", ONE, TWO],
+    ),
+    "lower heading in the title": (
+        f"<title>Bridge to close | Site</title><div><h1>Site</h1></div><div>{OTHER}</div>"
+        f"<div><h2>Bridge to close</h2><p>{ONE}<p>{TWO}</div><div><p>{OTHER}</div>",
+        ["Bridge to close", ONE, TWO],
+    ),
+    "notice longer than the article": (
+        f"<div><p>{OTHER}</div><div><h1>Title</h1><p>Short.</div>{LINKS}", ["Title", "Short."],
+    ),
+    "comments longer than the article": (
+        f"<div><h1>Title</h1><p>{ONE}<p>{TWO}</div><div>{f'<p>{OTHER}' * 4}</div>", ["Title", ONE, TWO],
+    ),
+    "summary beside the headline": (
+        f"<div><div><h1>Title</h1><p>{MEDIUM}</div><div>{ONE}</div><div>{TWO}</div></div>",
+        ["Title", MEDIUM, ONE, TWO],
+    ),
+    "boxes named by their headings": (
+        f"<article><h1>Title</h1><p>{ONE}<div><h4>Publicité</h4>{OTHER}</div><h2>Comments</h2><p>{TWO}"
+        f"<section><h2><b>Comments (2)</b></h2><div><p>{OTHER}</div><p>{OTHER}</section></article>",
+        ["Title", ONE, "Comments", TWO],
+    ),
+    "no known stop words": (
+        f"{LINKS}<div><h1>Title</h1><p>{KEYWORDS}<p>{KEYWORDS}</div><div>Imprint</div>", ["Title", KEYWORDS, KEYWORDS],
+    ),
+    "heading over menus": (f"<div><h1>Site</h1>{LINKS}</div>", []),
     "only medium paragraphs": (
         f"<table><tr><td>{LINKS}<td><p>{MEDIUM}<p>Yes.<p>{MEDIUM}<td>{MEDIUM}</table>", [MEDIUM, "Yes.", MEDIUM],
     ),
