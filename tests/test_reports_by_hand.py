@@ -376,3 +376,19 @@ def test_top_employers(check):
     rows = jobs(*({"entreprise": name} for name in ("Zéro", "ZERO SAS", "Nulla", "Nulla", "Nullo", None, "--")))
     expected = [(D0, 1, "Nulla", 2, 1), (D0, 2, "ZERO SAS", 2, 2), (D0, 3, "Nullo", 1, 1)]
     check("top_employers", "date int string bigint bigint", expected, curated_jobs=rows)
+
+
+def test_filter_funnel(check):
+    wanted = {"titre": "DATA ENGINEER", "type_contrat": "CDI", "date_publication": day(-30), "experience_annees": 5}
+    changes = [
+        {}, {"experience_annees": None}, {"source": W}, {"type_contrat": None}, {"date_publication": day(-31)},
+        {"experience_annees": 6}, {"titre": "Chef", "source": W}, {"ville": "Lille"},
+    ]
+    rows = jobs(*(wanted | {"ville": "Paris"} | change for change in changes))
+    regions = [{"region_code": "11", "region_name": "Île-de-France", "keywords": ["paris"]}]
+    expected = [
+        (D0, 1, "source", 8, 6, 6, 3), (D0, 2, "contracts", 8, 7, 5, 3), (D0, 3, "days", 8, 7, 4, 3),
+        (D0, 4, "bands", 8, 7, 3, 3), (D0, 5, "roles", 8, 7, 3, 2), (D0, 6, "regions", 8, 7, 2, 3),
+    ]
+    types = "date int string bigint bigint bigint bigint"
+    check("filter_funnel", types, expected, curated_jobs=rows, search_regions=regions)
