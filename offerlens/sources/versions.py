@@ -11,6 +11,16 @@ VERSION = "version"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
+def write_marked(rows: DataFrame, folder: str) -> None:
+    """Store the rows as Parquet, in place of any earlier attempt, and mark the folder as finished."""
+    rows.write.mode("overwrite").option(_MARK_SUCCESS, "true").parquet(folder)
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether ``write_marked`` ran to its end there."""
+    return files.exists(spark, files.join(folder, "_SUCCESS"))
+
+
 @dataclass(frozen=True)
 class Versions:
     """Parquet under ``<root>/version=<n>/``, used for successive states of a table or for a log of batches.
@@ -29,13 +39,13 @@ class Versions:
 
     def write(self, rows: DataFrame, number: int) -> None:
         """Store a version. Doing so again, as a retried batch does, gives the same result."""
-        rows.write.mode("overwrite").option(_MARK_SUCCESS, "true").parquet(self.folder(number))
+        write_marked(rows, self.folder(number))
 
     def complete(self, before: int | None = None) -> list[int]:
         """The numbers of the finished versions, in order. Only the last folder can be unfinished."""
         numbers = sorted(map(int, files.partition_values(self.spark, self.root, VERSION)))
         numbers = [number for number in numbers if before is None or number < before]
-        if numbers and not files.exists(self.spark, files.join(self.folder(numbers[-1]), "_SUCCESS")):
+        if numbers and not is_finished(self.spark, self.folder(numbers[-1])):
             numbers.pop()
         return numbers
 

@@ -15,7 +15,7 @@ from offerlens.streaming.journal import BATCH, Journal
 class DeltaTable:
     """A day-partitioned journal of winners. A row also names the batch whose row of the same key it ``retires``.
 
-    Nothing stored is ever rewritten, and a batch reads only the key and order columns of its own days. Readers
+    No stored row ever changes, and a batch reads only the key and order columns of its own days. Readers
     leave out the retired rows with an anti-join on the few that name one.
     """
 

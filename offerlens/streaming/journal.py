@@ -2,13 +2,26 @@
 
 from collections.abc import Iterable
 from datetime import date
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from offerlens.sources import files
 from offerlens.sources.days import DayFolders
+from offerlens.sources.versions import is_finished, write_marked
 
 BATCH = "batch"
+SEGMENT = "segment"
+
+
+class _Segment(NamedTuple):
+    """A day's entries from a range of batches: one batch at level 0, else a merge of segments of the level below."""
+
+    first: int
+    last: int
+    level: int
 
 
 class Journal:
@@ -16,11 +29,17 @@ class Journal:
 
     A batch only ever replaces its own folders, so it is safe to repeat after a stop at any point. Untouched
     days cost nothing.
+
+    Whenever a day has ``fan_in`` earlier segments of one level, they are merged into one below ``<folder>/_merged``
+    and never read again. So both the folders that a reader opens and the times that an entry is rewritten grow
+    only with the logarithm of the day's batches. Nothing is deleted.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, day_column: str, schema: str):
+    def __init__(self, spark: SparkSession, folder: str, day_column: str, schema: str, fan_in: int = 16):
+        self._spark, self._fan_in = spark, fan_in
         self._days = DayFolders(spark, folder, day_column)
-        self._schema = schema
+        self._merged = DayFolders(spark, files.join(folder, "_merged"), day_column)
+        self._schema = f"{schema}, {BATCH} BIGINT"
 
     def record(self, rows: DataFrame, batch_no: int) -> list[date]:
         """Store a batch, in place of any earlier attempt at it, and return the days that it touches."""
@@ -28,11 +47,17 @@ class Journal:
         entries = rows.withColumn(BATCH, F.lit(batch_no)).observe(touched, F.collect_set(day).alias("days"))
         writer = entries.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(day, BATCH).parquet(self._days.root)
-        return sorted(touched.get["days"])
+        days = sorted(touched.get["days"])
+        for touched_day in days:
+            self._compact(touched_day, batch_no)
+        return days
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """Everything recorded for the days, by default all, with the number of its ``batch``."""
-        return self._days.read("parquet", f"{self._schema}, {BATCH} BIGINT", days)
+        compacted = set(self._merged.days())
+        wanted = compacted.union(self._days.days()) if days is None else set(days)
+        segments = [(day, segment) for day in sorted(wanted & compacted) for segment in self._segments(day)]
+        return self._read(segments, whole_days=wanted - compacted)
 
     def read_batch(self, days: Iterable[date], batch_no: int) -> DataFrame:
         """What one batch recorded for the days."""
@@ -42,3 +67,39 @@ class Journal:
         """What earlier batches recorded for the day and all later ones."""
         entries = self.read(day for day in self._days.days() if day >= first_day)
         return entries.where(F.col(BATCH) < before_batch).drop(BATCH)
+
+    def _compact(self, day: date, batch_no: int) -> None:
+        """Merge what came before the batch, which alone may still be repeated."""
+        settled = [segment for segment in self._segments(day) if segment.last < batch_no]
+        for level in count():
+            peers = [segment for segment in settled if segment.level == level]
+            if len(peers) < self._fan_in:
+                return
+            merged = _Segment(peers[0].first, peers[-1].last, level + 1)
+            write_marked(self._read([(day, peer) for peer in peers]).drop(self._days.column), self._folder(day, merged))
+            settled[-len(peers):] = [merged]
+
+    def _segments(self, day: date) -> list[_Segment]:
+        """The fewest segments that hold each of the day's batches once, in order. An unfinished merge is ignored."""
+        numbers = map(int, files.partition_values(self._spark, self._days.folder(day), BATCH))
+        names = files.partition_values(self._spark, self._merged.folder(day), SEGMENT)
+        found = [*(_Segment(n, n, 0) for n in numbers), *(_Segment(*map(int, name.split("_"))) for name in names)]
+        chosen = []
+        for segment in sorted(found, key=lambda segment: (segment.first, -segment.level)):
+            is_next = not chosen or segment.first > chosen[-1].last
+            if is_next and (segment.level == 0 or is_finished(self._spark, self._folder(day, segment))):
+                chosen.append(segment)
+        return chosen
+
+    def _folder(self, day: date, segment: _Segment) -> str:
+        if segment.level == 0:
+            return files.join(self._days.folder(day), f"{BATCH}={segment.first}")
+        return files.join(self._merged.folder(day), f"{SEGMENT}={'_'.join(map(str, segment))}")
+
+    def _read(self, segments: list[tuple[date, _Segment]], whole_days: Iterable[date] = ()) -> DataFrame:
+        entries = self._days.read("parquet", self._schema, whole_days)
+        for root, is_merged in ((self._days.root, False), (self._merged.root, True)):
+            if folders := [self._folder(day, segment) for day, segment in segments if (segment.level > 0) == is_merged]:
+                found = self._spark.read.schema(self._schema).option("basePath", str(root)).parquet(*folders)
+                entries = entries.unionByName(found.drop(SEGMENT), allowMissingColumns=True)
+        return entries
