@@ -111,20 +111,21 @@ def _chain_sides(seeds: DataFrame, seeding: Seeding) -> DataFrame:
 def _doubtful_places(seeds: DataFrame, aligned: DataFrame, seeding: Seeding) -> DataFrame:
     """The words, ``first`` to ``last``, at which a passage with an unexplained seed could start in any of its holders.
 
-    Every seed of an exact passage repeats, so only unbroken stretches of repeated seeds count.
+    Every seed of an exact passage repeats, so its first and last windows reach into one stretch of repeated seeds.
     """
     in_text, stretch = Window.partitionBy("doc_id").orderBy("start"), Window.partitionBy("doc_id", "stretch")
     word, last_word = F.col("word"), F.col("word") + F.col("run_words")
     rows = _with_cover(seeds.select("seed", *_PLACE, F.isnotnull("source.doc_id").alias("has_source")), aligned)
     rows = rows.withColumn("after_gap", word - F.lag(last_word).over(in_text) > seeding.window)
     rows = rows.withColumn("stretch", F.count_if("after_gap").over(in_text))
-    rows = rows.withColumn("reach", F.max(last_word).over(stretch) - F.min(word).over(stretch))
-    unexplained = F.col("has_source") & (F.col("start") + F.col("run_chars") >= F.col("covered"))
-    places = rows.where(F.col("reach") >= seeding.min_chain).select(
-        "seed", "doc_id", (word + seeding.k - seeding.min_words).alias("first"), last_word.alias("last"),
-        unexplained.alias("unexplained"),
+    last_seed, slack = seeding.min_words - seeding.k, seeding.window - 1
+    places = rows.select(
+        "seed", "doc_id",
+        F.greatest(word - last_seed, F.min(word).over(stretch) - slack).alias("first"),
+        F.least(last_word, F.max(last_word).over(stretch) - last_seed + slack).alias("last"),
+        (F.col("has_source") & (F.col("start") + F.col("run_chars") >= F.col("covered"))).alias("unexplained"),
     )
-    places = materialize(places, "seed-stretches")
+    places = materialize(places.where("first <= last"), "seed-stretches")
     return join_hot_keys(places, places.where("unexplained").select("seed").distinct(), ["seed"])
 
 

@@ -22,6 +22,7 @@ def with_sources(seeds: DataFrame) -> DataFrame:
     """
     place = seeds.drop("seed").columns
     seeds = materialize(seeds, "seeds")
+    release_shuffles(seeds.sparkSession)
     holders = seeds.groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.count("*").alias("count"))
     holders = materialize(holders.where("count > 1"), "repeated-seeds")
     release_shuffles(seeds.sparkSession)
@@ -42,7 +43,9 @@ def exact_passages(texts: DataFrame, places: DataFrame, min_words: int) -> DataF
     those of ``find_passages``.
     """
     wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("places"))
-    wanted = materialize(wanted, "run-places").join(texts, "doc_id")
+    # The places grow with the corpus, so they are never broadcast, however well they compress.
+    wanted = materialize(wanted, "run-places").hint("merge").join(texts, "doc_id")
+    release_shuffles(texts.sparkSession)
     runs = map_batches(wanted, partial(_runs, min_words), "seed BIGINT, doc_id BIGINT, word INT, start INT, end INT")
     matches = with_sources(runs).where(F.isnotnull("source")).repartition("doc_id")
 
