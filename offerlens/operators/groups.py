@@ -16,6 +16,7 @@ Order = Sequence[Column | str]
 
 SALTS_PER_PARTITION = 4
 HOT_SALTS_PER_PARTITION = 16
+CELLS_PER_SALT = 16
 MIN_SALT_ROWS = 32
 
 
@@ -83,25 +84,41 @@ def join_hot_keys(
 ) -> DataFrame:
     """Join rows, of which one key may hold very many, to a ``lookup`` with few rows per key. Null matches null.
 
-    A key with more than a sixteenth of a task's even share of the rows is cut into salts of that size, by the
-    ``spread_by`` columns or else by all, and its lookup rows are copied to each salt. There cannot be more such
-    keys than sixteen per task, which bounds both the broadcast list of them and the copies.
+    Keys are hashed into a fixed number of cells. A cell with more than a sixteenth of a task's even share of the
+    rows is cut into salts of that size, by the ``spread_by`` columns or else by all, and its lookup rows are copied
+    to each salt. Cells are sixteen times as many as salts, so few quiet keys are copied along with a hot one.
 
-    Finding them reads the keys of the rows again, so store costly rows first, or pass the rows per key as
+    Counting reads the keys of the rows again, so store costly rows first, or pass the rows per key as
     ``counts`` (the keys and ``count``).
     """
-    counts = rows.groupBy(*keys).count() if counts is None else counts
+    counts = rows.select(*keys, F.lit(1).alias("count")) if counts is None else counts
     n_salts = HOT_SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    salt_size = counts.agg(F.greatest(F.sum("count") / n_salts, F.lit(MIN_SALT_ROWS))).scalar()
-    hot = counts.select(*keys, F.ceil(F.col("count") / salt_size).alias("_n_salts")).where("_n_salts > 1")
+    # Equal values of different types hash differently, so every side hashes the widest type.
+    widest = stack(side.select(*keys) for side in (rows, lookup, counts)).schema
+    hashed = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in widest))
+    cell = F.pmod(hashed, F.lit(CELLS_PER_SALT * n_salts)).cast("INT")
+    own_salts = F.coalesce(F.get(_salts_per_cell(counts, cell, n_salts), cell), F.lit(1))
+
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*(spread_by or rows.columns)), own_salts))
+    copies = lookup.withColumn("_salt", own_salts - 1).withColumn("_salt", F.explode(F.sequence(F.lit(0), "_salt")))
+    return join_null_safe(dealt, copies, [*keys, "_salt"], how).drop("_salt")
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return join_null_safe(side, F.broadcast(hot), keys, "left").withColumn("_salt", salt).drop("_n_salts")
 
-    own_salts = F.coalesce("_n_salts", F.lit(1))
-    dealt = salted(rows, F.pmod(F.xxhash64(*(spread_by or rows.columns)), own_salts))
-    copies = salted(lookup, F.explode(F.sequence(F.lit(0), own_salts - 1)))
-    return join_null_safe(dealt, copies, [*keys, "_salt"], how).drop("_salt")
+def _salts_per_cell(counts: DataFrame, cell: Column, n_salts: int) -> Column:
+    """A subquery for the array of each cell's number of salts, up to the last hot cell.
+
+    A task shuffles at most one row per cell, however many keys it read, and at most ``n_salts`` cells are hot.
+    """
+    loads = counts.groupBy(cell.alias("cell")).agg(F.sum("count").alias("load"))
+    salt_size = loads.agg(F.greatest(F.sum("load") / n_salts, F.lit(MIN_SALT_ROWS))).scalar()
+    hot = loads.select("cell", F.ceil(F.col("load") / salt_size).alias("n_salts")).where("n_salts > 1")
+
+    def run_up_to(entry: Column, place: Column) -> Column:
+        previous = F.coalesce(F.get("hot", place - 1).cell, F.lit(-1))
+        return F.concat(F.array_repeat(F.lit(1), entry.cell - previous - 1), F.array(entry.n_salts))
+
+    listed = hot.agg(F.sort_array(F.collect_list(F.struct("cell", "n_salts"))).alias("hot"))
+    return listed.select(F.flatten(F.transform("hot", run_up_to))).scalar()
 
 
 def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_tile: int = 1_000) -> DataFrame:

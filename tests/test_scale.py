@@ -13,7 +13,7 @@ from offerlens.jobs.ingest import ingest_feed
 from offerlens.learning.families import cluster_skill_profiles
 from offerlens.operators import curation, demand, history, metrics, quality, salaries, spells
 from offerlens.operators.components import connected_components
-from offerlens.operators.groups import join_hot_keys, with_group_totals
+from offerlens.operators.groups import join_hot_keys, join_null_safe, with_group_totals
 from offerlens.operators.numbering import number_rows, with_offsets
 from offerlens.operators.saved_searches import SavedSearches
 from offerlens.operators.similarity import similar_postings
@@ -135,6 +135,19 @@ def test_a_hot_key_of_a_join_is_salted(spark, hot_jobs):
     assert_even(large_shuffles(joined))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("n_rows", [0, 20, 9_000])
+def test_a_salted_join_equals_the_plain_one(spark, how, n_rows):
+    """Null and three other keys are hot, the sides differ in type, and keys have no, one or two lookup rows."""
+    number = F.col("id")
+    key = F.when(number % 3 == 0, number % 9).when(number % 3 == 1, number)
+    rows = spark.range(n_rows).withColumn("key", key.cast("INT"))
+    entries = [(None, -1), (0, -2), *((n, n) for n in range(0, 9_000, 2))]
+    lookup = spark.createDataFrame(entries, "key BIGINT, value INT")
+    with settings(spark, NO_BROADCAST):
+        assert bag(join_hot_keys(rows, lookup, ["key"], how)) == bag(join_null_safe(rows, lookup, ["key"], how))
+
+
 def test_group_totals_reach_every_row_even_with_a_null_key(spark):
     rows = spark.createDataFrame([(None, 1), (None, 2), ("a", 3), ("a", 3)], "key STRING, value INT")
     totals = with_group_totals(rows, ["key"], {"total": F.sum("value")}, spread_by=["value"])
