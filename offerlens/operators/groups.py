@@ -101,7 +101,8 @@ def join_hot_keys(
 
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*(spread_by or rows.columns)), own_salts))
     copies = lookup.withColumn("_salt", own_salts - 1).withColumn("_salt", F.explode(F.sequence(F.lit(0), "_salt")))
-    return join_null_safe(dealt, copies, [*keys, "_salt"], how).drop("_salt")
+    # Spark's size estimates see neither the copies nor the compression, so they must not decide on a broadcast.
+    return join_null_safe(dealt, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def _salts_per_cell(counts: DataFrame, cell: Column, n_salts: int) -> Column:
