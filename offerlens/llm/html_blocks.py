@@ -42,6 +42,8 @@ _FURNITURE_HEADING = re.compile(
 _HARMLESS_NAME = re.compile(r"(?<!\S)(?:(?:category|has|no|tag|with)[-_]\S*|(?:article|entry|post|story)[-_]+header)")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Eight digits are already beyond Unicode, and Python refuses to read a number with thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(slots=True, eq=False)
@@ -81,8 +83,10 @@ class _Segmenter(HTMLParser):
         self.title = ""
 
     def segment(self, html: str) -> list[tuple]:
-        self.feed(html)
-        self.close()
+        self.feed(_LONG_REFERENCE.sub(r"&#\1", html))
+        # Closing flushes the unparsed rest as text, which markup that was cut off is not.
+        if not self.rawdata.startswith(("</", "<!", "<?")):
+            self.close()
         self._end_block()
         while len(self.stack) > 1:
             self._close(self.stack[-1].tag)
@@ -183,6 +187,8 @@ class _Segmenter(HTMLParser):
         return element
 
     def handle_endtag(self, tag: str) -> None:
+        if tag == "br":
+            self.parts.append(" ")
         if tag in _BLOCKS:
             self._end_block()
         self._close(tag)
@@ -208,6 +214,18 @@ class _Segmenter(HTMLParser):
             self.n_chars += n_chars
             self.n_linked += n_chars if self.n_open["a"] else 0
 
+    def parse_starttag(self, start: int) -> int:
+        """A tag with an unclosed quote ends at the next ``>``, and one that was cut off at the end of the page."""
+        end = super().parse_starttag(start)
+        return end if end >= 0 else self.rawdata.find(">", start) + 1 or len(self.rawdata)
+
+    def parse_comment(self, start: int, report: bool = True) -> int:
+        """Browsers read ``<!-->`` as an empty comment, and an unclosed one up to the end of the page."""
+        if self.rawdata.startswith(("<!-->", "<!--->"), start):
+            return self.rawdata.index(">", start) + 1
+        end = super().parse_comment(start, report)
+        return end if end >= 0 else len(self.rawdata)
+
     def parse_marked_section(self, start: int, report: bool = True) -> int:
         """Browsers read ``<![...>`` as a comment."""
         return self.parse_bogus_comment(start, report)

@@ -39,8 +39,9 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     page without one, outside the element that joins the headline to the body of text. A headline within that body
     is a good block, so an article stays even if it is short or in a language without known stop words.
 
-    Null or empty html gives an empty text, and broken or very long html is read to its end. Each row gives one row,
-    even if it is repeated or its id or URL is null. Other columns are ignored, and no rows give no rows.
+    Null or empty html gives an empty text, and broken or very long html is read to its end; a tag or comment that
+    is cut off gives no text. Each row gives one row, even if it is repeated or its id or URL is null. Other columns
+    are ignored, and no rows give no rows.
     """
 
     def segmented(batch: pa.RecordBatch) -> Columns:

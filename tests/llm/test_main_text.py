@@ -82,6 +82,14 @@ CASES = {
         ["ab"],
     ),
     "long and deep": ("<article>" + "<div><b>" * 5000 + f"<p>{ONE}<p>Short." * 3000, [ONE, "Short."] * 3000),
+    # Deliberately corrupted pages, made up for the test.
+    "endless references": (f"<article><p>a&#{'9' * 5000};b&#{'0' * 5000}67;", ["a\ufffdbC"]),
+    "cut in a start tag": ("<article><p>Text<div class='adv", ["Text"]),
+    "cut in an end tag": ("<article><p>Text</art", ["Text"]),
+    "cut in a comment": ("<article><p>Te<!-->xt" + "<!-- a > b" * 50_000, ["Text"]),
+    "cut after an ampersand": ("<article><p>1 < 2 in R&D", ["1 < 2 in R&D"]),
+    "unclosed quote": ('<article><p>One <i class="x>two</i><p>Three', ["One two", "Three"]),
+    "line breaks in all spellings": ("<article><p>a</br>b<br/>c<br></br>d", ["a b c d"]),
     "menus only": (LINKS, []),
     "empty": ("", []),
     "null": (None, []),
