@@ -20,12 +20,14 @@ from offerlens.llm.arrays import owners
 from offerlens.llm.chaining import align, best_chains
 from offerlens.llm.repeats import exact_passages, with_sources
 from offerlens.llm.spans import apply_edits, gather_edits, keyed_rows
-from offerlens.llm.tasks import Columns, map_batches, map_whole_groups, run_bounds
+from offerlens.llm.tasks import Columns, map_whole_groups, run_bounds
 from offerlens.llm.words import Words, gram_hashes, one_per_id, texts_of
-from offerlens.operators.groups import join_hot_keys
+from offerlens.operators.groups import first_per_key, join_hot_keys
 from offerlens.sources.workspace import keeps_only_result, materialize, release_shuffles
 
 GAP_COST = 0.125
+ANCHOR_SPACING = 16
+USUAL_WORD_CHARS, LONG_WORD_CHARS = 6, 10
 
 # A seed's first word and character. A seed that recurs at once, in periodic text, also has its run's length in both.
 _PLACE = ("doc_id", "word", "start", "run_words", "run_chars")
@@ -38,21 +40,34 @@ _PASSAGE = (
 
 @dataclass(frozen=True)
 class Seeding:
-    """Sizes in words. Equal stretches of ``k + window - 1`` words always share a seed."""
+    """Sizes in words. Seeds are dense enough for a passage of ``min_words`` with an edit every ``words_per_edit``.
+
+    Evenly spaced edits then leave a shared seed between every two of them. For as many edits at random places, the
+    aim is to chain 99% of the shortest passages.
+    """
 
     min_words: int = 50
-    k: int = 6
-    window: int = 14
+    words_per_edit: int = 10
     max_gap: int = 64
     max_gap_edits: int = 8
 
     def __post_init__(self):
-        if self.min_chain < 1:
-            raise ValueError("A passage must hold two windows of seeds: lower k or window")
+        if self.k < 1 or self.min_chain < 1:
+            raise ValueError("A passage must hold two windows of seeds, and words_per_edit must be 2 or more")
+
+    @property
+    def k(self) -> int:
+        """The words of a seed: two thirds of those per edit, since shorter seeds often meet by chance."""
+        return 2 * self.words_per_edit // 3
+
+    @property
+    def window(self) -> int:
+        """Equal stretches of ``k + window - 1`` words always share a seed, and so many lie between two edits."""
+        return self.words_per_edit - self.k
 
     @property
     def min_chain(self) -> int:
-        """The least distance from the first to the last seed of an exact passage. Shorter chains are not aligned."""
+        """The least span of a chain that is aligned. Closer seeds fit into a single stretch between two edits."""
         return min(self.min_words - self.k - 2 * (self.window - 1), self.window)
 
 
@@ -68,8 +83,9 @@ def find_passages(docs: DataFrame, seeding: Seeding = Seeding()) -> DataFrame:
     ignored, and no rows give no passages.
     """
     texts = texts_of(one_per_id(docs))
-    schema = "seed BIGINT, doc_id BIGINT, word INT, start INT, run_words INT, run_chars INT"
-    seeds = with_sources(map_batches(texts, partial(_seeds, seeding), schema))
+    place = "doc_id BIGINT, word INT, start INT, run_words INT, run_chars INT"
+    n_words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // USUAL_WORD_CHARS
+    seeds = with_sources(texts, partial(_seeds, seeding), place, 2 * n_words // (seeding.window + 1))
     aligned = _aligned_passages(seeds, texts, seeding)
     release_shuffles(docs.sparkSession)
     exact = exact_passages(texts, _doubtful_places(seeds, aligned, seeding), seeding.min_words)
@@ -90,14 +106,20 @@ def _aligned_passages(seeds: DataFrame, texts: DataFrame, seeding: Seeding) -> D
 
     # An excerpt reaches about a passage beyond its chain, so that only excerpts and never whole texts are copied.
     chars_per_word = (F.col("end") - F.col("start")) / F.element_at("anchors", -1)
-    margin = F.ceil(chars_per_word * (seeding.min_words + seeding.k))
+    margin = F.ceil(F.greatest(chars_per_word, F.lit(LONG_WORD_CHARS)) * (seeding.min_words + seeding.k))
     first, last = F.greatest(F.col("start") - margin, F.lit(0)), F.col("end") + margin
     excerpts = join_hot_keys(wanted, texts, ["doc_id"], spread_by=["chain_doc_id", "chain_word"]).select(
         "chain_doc_id", "chain_word", "doc_id", "start", "anchors", first.alias("first"),
         F.substring("text", first + 1, last - first).alias("text"), (last < F.length("text")).alias("is_cut"),
     )
     chain = ["chain_doc_id", "chain_word"]
-    return map_whole_groups(excerpts, chain, [F.desc("doc_id")], partial(_align, seeding), _PASSAGE).distinct()
+    return _one_per_span(map_whole_groups(excerpts, chain, [F.desc("doc_id")], partial(_align, seeding), _PASSAGE))
+
+
+def _one_per_span(passages: DataFrame) -> DataFrame:
+    """Several chains may lead to the same passage. It is reported with its earliest source."""
+    order = ["source_doc_id", "n_edits", "source_start", "source_end"]
+    return first_per_key(passages, ["doc_id", "start", "end"], order)
 
 
 def _chain_sides(seeds: DataFrame, seeding: Seeding) -> DataFrame:
@@ -113,22 +135,36 @@ def _doubtful_places(seeds: DataFrame, aligned: DataFrame, seeding: Seeding) ->
 
     Every seed of an exact passage repeats, so its first and last windows reach into one stretch of repeated seeds.
     """
-    in_text, stretch = Window.partitionBy("doc_id").orderBy("start"), Window.partitionBy("doc_id", "stretch")
-    word, last_word = F.col("word"), F.col("word") + F.col("run_words")
-    rows = _with_cover(seeds.select("seed", *_PLACE, F.isnotnull("source.doc_id").alias("has_source")), aligned)
-    rows = rows.withColumn("after_gap", word - F.lag(last_word).over(in_text) > seeding.window)
-    rows = rows.withColumn("stretch", F.count_if("after_gap").over(in_text))
-    last_seed, slack = seeding.min_words - seeding.k, seeding.window - 1
-    places = rows.select(
-        "seed", "doc_id",
-        F.greatest(word - last_seed, F.min(word).over(stretch) - slack).alias("first"),
-        F.least(last_word, F.max(last_word).over(stretch) - last_seed + slack).alias("last"),
-        (F.col("has_source") & (F.col("start") + F.col("run_chars") >= F.col("covered"))).alias("unexplained"),
-    )
-    places = materialize(places.where("first <= last"), "seed-stretches")
+    places = materialize(_seed_places(seeds, aligned, seeding).where("first <= last"), "seed-stretches")
     return join_hot_keys(places, places.where("unexplained").select("seed").distinct(), ["seed"])
 
 
+def _seed_places(seeds: DataFrame, aligned: DataFrame, seeding: Seeding) -> DataFrame:
+    """Each occurrence with ``first`` and ``last``, and whether it has a source but lies in no passage."""
+    own = seeds.select("seed", *_PLACE, F.coalesce("source.doc_id", "doc_id").alias("holder"))
+    rows = own.unionByName(aligned.select("doc_id", "start", "end"), True).fillna(0)
+    schema = "seed BIGINT, doc_id BIGINT, first INT, last INT, unexplained BOOLEAN"
+    return map_whole_groups(rows, ["doc_id"], [], partial(_places, seeding), schema)
+
+
+def _places(seeding: Seeding, rows: pa.RecordBatch) -> Columns:
+    """The rows are whole documents' seeds and passages, of which only the passages have an ``end``."""
+    origins = owners(run_bounds(rows["doc_id"].to_numpy())).astype(np.int64) << 32
+    ends = rows["end"].to_numpy()
+    order = np.argsort(2 * (origins + rows["start"].to_numpy()) + (ends == 0))
+    is_seed = ends[order] == 0
+    covered = (np.maximum.accumulate(origins + ends[order]) - origins)[is_seed]
+    seeds, holders, *place = (rows[name].to_numpy()[order[is_seed]] for name in ("seed", "holder", *_PLACE))
+    doc_ids, words, starts, run_words, run_chars = place
+
+    last_words = words + run_words
+    stretches = run_bounds(doc_ids, np.cumsum(words - np.roll(last_words, 1) > seeding.window))
+    own, last_seed, slack = owners(stretches), seeding.min_words - seeding.k, seeding.window - 1
+    firsts = np.maximum(words - last_seed, words[stretches[own]] - slack)
+    lasts = np.minimum(last_words, last_words[stretches[own + 1] - 1] - last_seed + slack)
+    return seeds, doc_ids, firsts, lasts, (holders != doc_ids) & (starts + run_chars >= covered)
+
+
 def _with_cover(rows: DataFrame, passages: DataFrame) -> DataFrame:
     """Add ``covered``: the furthest end of the document's passages that start no later than the row, or 0."""
     both = rows.unionByName(passages.select("doc_id", "start", F.col("end").alias("passage_end")), True)
@@ -167,7 +203,8 @@ def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
 def _chains(seeding: Seeding, matches: pa.RecordBatch) -> Columns:
     own = np.column_stack([matches[name].to_numpy() for name in _PLACE])
     source = np.column_stack([matches["source"].field(name).to_numpy() for name in _PLACE])
-    own, source = _with_run_ends(own, source)
+    needed = ~_is_implied(own, source, seeding)
+    own, source = _with_run_ends(own[needed], source[needed])
     words = own[:, 1]
     gaps = np.diff(words, prepend=0) - np.roll(own[:, 3], 1)
     stretches = run_bounds(own[:, 0], source[:, 0], np.cumsum(gaps > seeding.max_gap))
@@ -178,13 +215,23 @@ def _chains(seeding: Seeding, matches: pa.RecordBatch) -> Columns:
         sides = own[start:end].tolist(), source[start:end].tolist()
         points = [(here[1], there[1]) for here, there in zip(*sides)]
         longest_run = max(here[3] for here in sides[0])
-        reward, max_gap = max(seeding.window, longest_run), max(seeding.max_gap, longest_run)
+        reward, max_gap = max(2 * GAP_COST * seeding.max_gap, longest_run), max(seeding.max_gap, longest_run)
         for chain in best_chains(points, reward, GAP_COST, max_gap):
             if points[chain[-1]][0] - points[chain[0]][0] >= seeding.min_chain:
                 chains.append((*sides[0][chain[0]][:2], [_side([side[number] for number in chain]) for side in sides]))
     return list(map(list, zip(*chains)))
 
 
+def _is_implied(own: np.ndarray, source: np.ndarray, seeding: Seeding) -> np.ndarray:
+    """Which matches lie inside an unbroken run of equal words, where an anchor now and then aligns the same."""
+    step, source_step = np.diff(own[:, :2], axis=0), np.diff(source[:, :2], axis=0)
+    touching = (step[:, 0] == 0) & (step == source_step).all(axis=1) & (step[:, 1] <= seeding.k)
+    same_block = np.diff(own[:, 1] // max(min(ANCHOR_SPACING, seeding.max_gap - seeding.k), 1)) == 0
+    implied = np.zeros(len(own), bool)
+    implied[1:-1] = (touching & same_block)[:-1] & touching[1:]
+    return implied & (own[:, 3] == 0)
+
+
 def _with_run_ends(own: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where a seed makes a run in both texts, add a match at the end of the shorter run."""
     both = np.flatnonzero(np.minimum(own[:, 3], source[:, 3]))

@@ -1,39 +1,95 @@
 """Joins hashed runs of words to their first occurrence, which is linear however many documents share a run."""
 
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from offerlens.llm.arrays import owners, ranges
-from offerlens.llm.tasks import Columns, map_batches
+from offerlens.llm.arrays import mix, owners, ranges
+from offerlens.llm.tasks import Columns, Step, map_batches, map_groups, run_bounds
 from offerlens.llm.words import Words, gram_hashes
 from offerlens.operators.groups import join_hot_keys
-from offerlens.sources.workspace import keeps_only_result, materialize, release_shuffles
+from offerlens.session import shuffle_partitions
+from offerlens.sources.workspace import materialize, release_shuffles
 
+BUCKET_ROWS = 500_000
+# Places overlap, so each adds few runs. This only sizes the buckets.
+RUNS_PER_PLACE = 8
 
-@keeps_only_result
-def with_sources(seeds: DataFrame) -> DataFrame:
+# Among the occurrences of a seed in one batch: the only one, the first of several, or a later one.
+_ALONE, _LEADER, _FOLLOWER = range(3)
+
+
+def with_sources(rows: DataFrame, seeds_of: Step, place: str, n_seeds: int) -> DataFrame:
     """The occurrences (seed, doc_id, word, ...) of the seeds that repeat, each with the first one as ``source``.
 
-    The source is null within the first document itself.
+    ``seeds_of`` gives a batch's seeds and their integer ``place`` columns. ``n_seeds`` is an estimate of their
+    number, to size the buckets in which they meet. The source is null within the first document itself.
+
+    Most seeds occur once, so they travel in packed blocks, and only those that repeat become rows.
     """
-    place = seeds.drop("seed").columns
-    seeds = materialize(seeds, "seeds")
-    release_shuffles(seeds.sparkSession)
-    holders = seeds.groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.count("*").alias("count"))
-    holders = materialize(holders.where("count > 1"), "repeated-seeds")
-    release_shuffles(seeds.sparkSession)
-    repeated = materialize(
-        join_hot_keys(seeds, holders.drop("count"), ["seed"], counts=holders), "repeated-occurrences"
-    )
+    spark, names = rows.sparkSession, StructType.fromDDL(place).names
+    n_buckets = shuffle_partitions(spark) + n_seeds // BUCKET_ROWS
+    blocks = map_batches(rows, partial(_blocks, seeds_of, n_buckets), "bucket BIGINT, block BINARY")
+    schema = f"seed BIGINT, {place}, source STRUCT<{place}>, follows BOOLEAN, leads BOOLEAN"
+    found = materialize(map_groups(blocks, ["bucket"], [], partial(_repeated, names), schema), "repeated-seeds")
+    release_shuffles(spark)
+
+    sources = found.where("leads").select("seed", F.struct(*names).alias("source"))
+    followers = join_hot_keys(found.where("follows").select("seed", *names), sources, ["seed"])
+    followers = followers.withColumn("source", F.when(F.col("source.doc_id") != F.col("doc_id"), F.col("source")))
+    return found.where("NOT follows").drop("follows", "leads").unionByName(materialize(followers, "followers"))
+
+
+def _blocks(seeds_of: Step, n_buckets: int, batch: pa.RecordBatch) -> Columns:
+    """A block of occurrences for each bucket, with bytes of equal rank together so that it compresses well.
+
+    Only a batch's first occurrence of a seed goes to the seed's bucket. Its followers are dealt over all buckets and
+    get their source by a salted join, so a hot seed fills no task.
+    """
+    seeds, doc_ids, words, *others = (np.asarray(column, np.int64) for column in seeds_of(batch))
+    if not len(seeds):
+        return []
+    order, heads = _equal_seeds(seeds, doc_ids, words)
+    roles = np.full(len(seeds), _ALONE)
+    roles[order] = np.where(order == heads, _LEADER, _FOLLOWER)
+    keys = np.where(roles == _FOLLOWER, seeds + doc_ids + words, seeds)
+    buckets = (mix(keys) % n_buckets).astype(np.min_scalar_type(n_buckets))
+    dealt = np.argsort(buckets, kind="stable")
+    table = np.column_stack([seeds, doc_ids, words, *others, roles])[dealt].view(np.uint8)
+    bounds = run_bounds(buckets[dealt])
+    return buckets[dealt[bounds[:-1]]], [table[start:end].T.tobytes() for start, end in pairwise(bounds.tolist())]
+
+
+def _repeated(names: list[str], bucket: pa.RecordBatch) -> Columns:
+    """A bucket's occurrences of repeated seeds. The first one ``leads`` if its seed has followers in any batch."""
+    width = 8 * (len(names) + 2)
+    blocks = [np.frombuffer(block, np.uint8).reshape(width, -1).T.copy() for block in bucket["block"].to_pylist()]
+    table = np.concatenate(blocks).view(np.int64)
+    roles, firsts = table[:, -1], np.arange(len(table))
+    own = np.flatnonzero(roles != _FOLLOWER)
+    order, heads = (own[numbers] for numbers in _equal_seeds(*table[own, :3].T))
+    firsts[order] = heads
+    leads, others = np.zeros(len(table), bool), roles != _ALONE
+    leads[firsts[roles == _LEADER]], others[order] = True, False
+    kept = np.concatenate([order, np.flatnonzero(others)])
+    here, there = table[kept, :-1].T.copy(), table[firsts[kept], 1:-1].T.copy()
+    source = pa.StructArray.from_arrays(list(there), names, mask=pa.array(here[1] == there[0]))
+    return *here, source, roles[kept] == _FOLLOWER, leads[kept]
 
-    in_source = F.col("doc_id") == F.col("source_id")
-    first, later = (repeated.where(side).drop("source_id") for side in (in_source, ~in_source))
-    sources = first.groupBy("seed").agg(F.min(F.struct(*place)).alias("source"))
-    return join_hot_keys(later, sources, ["seed"], counts=holders).unionByName(first, allowMissingColumns=True)
+
+def _equal_seeds(seeds: np.ndarray, doc_ids: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the occurrences that share their seed with another, and for each that of the seed's first."""
+    order = np.argsort(seeds)
+    counts = np.diff(run_bounds(seeds[order]))
+    order = np.sort(order[np.repeat(counts > 1, counts)])
+    order = order[np.lexsort((words[order], doc_ids[order], seeds[order]))]
+    bounds = run_bounds(seeds[order])
+    return order, np.repeat(order[bounds[:-1]], np.diff(bounds))
 
 
 def exact_passages(texts: DataFrame, places: DataFrame, min_words: int) -> DataFrame:
@@ -43,11 +99,14 @@ def exact_passages(texts: DataFrame, places: DataFrame, min_words: int) -> DataF
     those of ``find_passages``.
     """
     wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("places"))
-    # The places grow with the corpus, so they are never broadcast, however well they compress.
-    wanted = materialize(wanted, "run-places").hint("merge").join(texts, "doc_id")
+    wanted = materialize(wanted, "run-places")
+    n_places = wanted.agg(F.sum(F.size("places"))).first()[0] or 0
     release_shuffles(texts.sparkSession)
-    runs = map_batches(wanted, partial(_runs, min_words), "seed BIGINT, doc_id BIGINT, word INT, start INT, end INT")
-    matches = with_sources(runs).where(F.isnotnull("source")).repartition("doc_id")
+    # The places grow with the corpus, so they are never broadcast, however well they compress.
+    wanted = wanted.hint("merge").join(texts, "doc_id")
+    place = "doc_id BIGINT, word INT, start INT, end INT"
+    runs = with_sources(wanted, partial(_runs, min_words), place, n_places * RUNS_PER_PLACE)
+    matches = runs.where(F.isnotnull("source")).repartition("doc_id")
 
     word, diagonal = F.col("word"), ["doc_id", "source_doc_id", "shift"]
     matches = matches.withColumns({"source_doc_id": F.col("source.doc_id"), "shift": word - F.col("source.word")})

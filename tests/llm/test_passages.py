@@ -85,6 +85,18 @@ def test_planted_passages_are_found_to_the_word(passages):
     ])
 
 
+def test_short_passages_with_an_edit_in_ten_words_are_found(spark):
+    rows, expected = [], []
+    for n in range(60):
+        original = words(1000 + n, 50 + 10 * (n % 3))
+        copy = ["changed" if place % 10 == 4 + n % 2 else word for place, word in enumerate(original)]
+        for doc_id, own in ((n + 1, original), (n + 101, copy)):
+            rows.append((doc_id, " ".join([*filler(doc_id, 20), *own, *filler(-doc_id, 20)])))
+        expected.append((n + 101, n + 1, len(copy), len(copy) // 10))
+    found = find_passages(table(spark, DOCUMENT, rows)).select("doc_id", "source_doc_id", "n_words", "n_edits")
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_earlier_pieces_do_not_hide_a_passage(spark):
     """The first holders of its seeds have scraps of it, all but one word of it, or a shorter run of its one word."""
     scattered, clipped = words(11, 120), words(12, 50)
