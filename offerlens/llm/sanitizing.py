@@ -4,6 +4,9 @@ After Sánchez and Batet, "C-sanitized" (2016). The protected entities are the i
 that a document has entity ``c`` is worth ``IC = -log p(c)``; a term ``t`` gives away ``PMI = log p(c|t) / p(c)`` of
 it, with probabilities counted over all documents. Where ``c`` is masked, a term that gives away too large a share
 is generalised to a broader form, or removed if that form gives away too much as well.
+
+Every rare word of an entity's only text would give it away in full. So the PMI is weighted by the evidence that the
+two belong together, which grows with the number of different texts, and is whole for a name beside the identifier.
 """
 
 from collections.abc import Callable
@@ -18,6 +21,10 @@ from offerlens.operators.groups import join_hot_keys
 from offerlens.sources.workspace import keeps_only_result, materialize
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
+# Terms written like a name or a number. A capital says less where it opens a sentence.
+_CAPITALIZED = r"(?<![\p{L}\p{M}\p{N}])(?!\p{Ll})" + TERM
+_NAME = r"(?<!^|[.!?]\s)" + _CAPITALIZED
+_CHARS_PER_NEIGHBOUR = 64
 GENERALIZED, REMOVED = "generalized", "removed"
 SPAN_KINDS = (*(kind.name for kind in KINDS), GENERALIZED, REMOVED)
 
@@ -31,12 +38,16 @@ def first_characters(term: Column) -> Column:
 class Policy:
     """A term is risky if it gives away ``max_disclosure`` of an entity's information or more.
 
-    It must also be seen with the entity in ``min_texts`` different texts, for one text proves no association.
+    The share is weighted by the evidence of the different texts that hold both, summed up to 1. A text gives
+    ``far_evidence``, or ``near_evidence`` if the term is within ``reach`` words of the identifier, or 1 if it is also
+    written like a name. A capital that opens a sentence there gives at least the text's part of the entity's texts.
     ``broader`` gives a lower-case term's more general form, which must not look like a term.
     """
 
     max_disclosure: float = 0.8
-    min_texts: int = 3
+    far_evidence: float = 1 / 3
+    near_evidence: float = 1 / 2
+    reach: int = 5
     broader: Callable[[Column], Column] = first_characters
 
 
@@ -54,10 +65,10 @@ def find_spans(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     holders = docs.where(has_identifier(F.col("text"))).select(_digest(), "text").groupBy("digest")
     texts = materialize(holders.agg(F.first("text").alias("text"), F.count("*").alias("count")), "texts-to-mask")
     identifiers = materialize(find_identifiers(texts), "identifiers")
-    mentions = materialize(_mentions(identifiers.join(texts.drop("text"), "digest"), policy), "mentions")
+    mentions = materialize(_mentions(identifiers.join(texts.drop("text"), "digest")), "mentions")
     risky = _risky_terms(docs, texts, mentions, policy)
 
-    words = locate_matches(texts.join(mentions, "digest", "left_semi"), {"term": TERM})
+    words = locate_matches(texts.join(risky, "digest", "left_semi"), {"term": TERM})
     words = words.select("digest", "start", "end", F.lower("value").alias("term")).join(risky, ["digest", "term"])
     broader = words.withColumn("term", policy.broader(F.col("term")))
     terms = broader.join(risky.withColumn("kind", F.lit(REMOVED)), ["digest", "term"], "left")
@@ -74,42 +85,92 @@ def find_spans(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     )
 
 
-def _mentions(identifiers: DataFrame, policy: Policy) -> DataFrame:
-    """Which texts name which ``entity`` of enough texts, with the entity's documents as ``n_entity``.
+def _mentions(identifiers: DataFrame) -> DataFrame:
+    """Which texts name which ``entity`` at which ``places``, with its documents as ``n_entity`` and its ``n_texts``.
 
     Entities named by the very same texts have the same statistics and are treated as one, so that a long list of
     contacts costs no more than a single contact.
     """
-    named = identifiers.select("entity", "digest", "count").distinct()
+    places = F.collect_list(F.struct("start", "end")).alias("places")
+    named = identifiers.groupBy("entity", "digest", "count").agg(places)
     entities = named.groupBy("entity").agg(
         F.bit_xor(F.xxhash64("digest")).alias("text_set"),
         F.sum("count").alias("n_entity"),
         F.count("*").alias("n_texts"),
     )
-    supported = join_hot_keys(named, entities.where(F.col("n_texts") >= policy.min_texts), ["entity"])
-    return supported.select(F.col("text_set").alias("entity"), "n_entity", "digest").distinct()
+    counted = join_hot_keys(named, entities, ["entity"], spread_by=["digest"])
+    merged = counted.groupBy(F.col("text_set").alias("entity"), "n_entity", "n_texts", "digest")
+    return merged.agg(F.flatten(F.collect_list("places")).alias("places"))
+
+
+def _terms(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(TERM), 0)
+
+
+def _forms(terms: str, policy: Policy) -> Column:
+    """A list of distinct terms, followed by their distinct broader forms."""
+    return F.concat(terms, F.array_distinct(F.transform(terms, policy.broader)))
+
+
+def _frequencies(docs: DataFrame, policy: Policy) -> DataFrame:
+    """In how many documents, ``n_term``, each ``term`` and broader form occurs."""
+    terms = docs.select(F.array_distinct(_terms(F.col("text"))).alias("terms"))
+    forms = terms.select(F.explode(_forms("terms", policy)).alias("term"))
+    return forms.groupBy("term").agg(F.count("*").alias("n_term"))
 
 
-def _with_terms(texts: DataFrame, policy: Policy, *carried: str) -> DataFrame:
-    """A row for each distinct ``term`` of a text, and for each distinct broader form."""
-    terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0))
-    forms = F.concat("terms", F.array_distinct(F.transform("terms", policy.broader)))
-    return texts.select(*carried, terms.alias("terms")).select(*carried, F.explode(forms).alias("term"))
+def _sightings(mentions: DataFrame, policy: Policy) -> DataFrame:
+    """For each text and entity, each ``term`` or broader form that could be risky, with that text's ``evidence``."""
+    text, width, n_texts = F.col("text"), F.lit(policy.reach * _CHARS_PER_NEIGHBOUR), F.col("n_texts")
+
+    def context(place: Column) -> Column:
+        before = text.substr(F.greatest(place.start - width, F.lit(0)) + 1, F.least(place.start, width))
+        return F.struct(before.alias("before"), text.substr(place.end + 1, width).alias("after"))
+
+    def neighbours(around: Column) -> Column:
+        sides = F.reverse(_terms(around.before)), _terms(around.after)
+        return F.concat(*(F.slice(side, 1, policy.reach) for side in sides))
+
+    def written_as(pattern: str) -> Callable[[Column], Column]:
+        def matching(around: Column) -> Column:
+            found = F.regexp_extract_all(F.concat_ws(" ", around.before, around.after), F.lit(pattern), 0)
+            return F.array_intersect(neighbours(around), _terms(F.array_join(found, " ")))
+
+        return matching
+
+    picks = {"names": written_as(_NAME), "capitalized": written_as(_CAPITALIZED), "near": neighbours}
+    lists = {name: F.flatten(F.transform("contexts", pick)) for name, pick in picks.items()}
+    # No term gives away more than all, so a far one needs further texts unless its evidence alone is enough.
+    needs_far = (n_texts > 1) | F.lit(policy.far_evidence >= policy.max_disclosure)
+    lists["far"] = F.when(needs_far, _terms(text)).otherwise(F.array())
+    evidence = 1.0, F.greatest(1 / n_texts, F.lit(policy.near_evidence)), policy.near_evidence, policy.far_evidence
+
+    carried = "digest", "count", "entity", "n_entity"
+    rows = mentions.withColumn("contexts", F.transform("places", context))
+    rows = rows.select(*carried, "n_texts", *(F.array_distinct(terms).alias(name) for name, terms in lists.items()))
+    rows = rows.withColumns({name: _forms(name, policy) for name in lists})
+    classes = (
+        F.struct(F.array_except(name, closer).alias("terms"), F.lit(weight).alias("evidence"))
+        for name, closer, weight in zip(lists, [F.array(), *lists], evidence)
+    )
+    rows = rows.select(*carried, F.inline(F.array(*classes)))
+    return rows.select(*carried, "evidence", F.explode("terms").alias("term"))
 
 
 def _risky_terms(docs: DataFrame, texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
     """For each text (digest), every ``term`` or broader form in it that reveals one of its entities."""
     n_docs, n_both = F.lit(float(docs.count())), F.col("n_both")
     information = F.log(n_docs / F.col("n_entity"))
-    disclosed = information + F.log(n_both / F.col("n_term"))
+    disclosed = F.col("weight") * (information + F.log(n_both / F.col("n_term")))
 
-    sightings = _with_terms(texts.join(mentions, "digest"), policy, "digest", "count", "entity", "n_entity")
+    sightings = _sightings(texts.join(mentions, "digest"), policy)
     pairs = sightings.groupBy("entity", "n_entity", "term").agg(
-        F.sum("count").alias("n_both"), F.count("*").alias("count")
+        F.sum("count").alias("n_both"),
+        F.count("*").alias("count"),
+        F.least(F.round(F.sum("evidence"), 9), F.lit(1.0)).alias("weight"),
     )
-    pairs = materialize(pairs.where(F.col("count") >= policy.min_texts), "co-occurrences")
-    frequencies = _with_terms(docs, policy).groupBy("term").agg(F.count("*").alias("n_term"))
-    scored = join_hot_keys(pairs, frequencies.where(F.col("n_term") >= policy.min_texts), ["term"])
+    pairs = materialize(pairs.where(F.col("weight") >= policy.max_disclosure), "co-occurrences")
+    scored = join_hot_keys(pairs, _frequencies(docs, policy), ["term"])
     revealing = scored.where((disclosed > 0) & (disclosed >= policy.max_disclosure * information))
     found = join_hot_keys(sightings, revealing.select("entity", "term"), ["entity", "term"], counts=pairs)
     return materialize(found.select("digest", "term").distinct(), "risky-terms")

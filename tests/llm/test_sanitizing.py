@@ -83,15 +83,35 @@ def test_terms_that_reveal_a_masked_entity_are_generalised_or_removed(spark):
         "Write to [EMAIL], says [REMOVED], near th*",
         "th*: ask [REMOVED] ([EMAIL]) about the unique kiln",
         "Thornwick has a fair",
-        "Only once: Xylander paid with [CARD] from [IP]",
+        "Only once: [REMOVED] paid with [CARD] from [IP]",
         "[PHONE][EMAIL] and [CARD]",
         None,
-        *["Copied notice for Quillfeather: [IP]"] * 40,
+        # "Copied" occurs only beside this address, so it cannot be told from a name.
+        *["[REMOVED] notice for [REMOVED]: [IP]"] * 40,
         *texts[47:],
     ]
     assert all(row.n_chars == (row.text and len(row.text)) for row in rows)
 
 
+def test_names_seen_in_few_texts_are_masked_and_unrelated_rare_words_stay(spark):
+    masked = {
+        f"Xylander paid with {CARD} for a kiln at the fair of Ombrelle": (
+            "[REMOVED] paid with [CARD] for a kiln at the fair of Ombrelle"
+        ),
+        "Write to Vexmoor at 192.0.2.9": "Write to [REMOVED] at [IP]",
+        "Write to 192.0.2.9": "Write to [IP]",
+        "Paid at 192.0.2.9": "Paid at [IP]",
+        "Write to jubwick at j@mail.example": "Write to [REMOVED] at [EMAIL]",
+        "j@mail.example for jubwick": "[EMAIL] for [REMOVED]",
+        "Write to Quillfeather: 198.51.100.3": "Write to [REMOVED]: [IP]",
+    }
+    texts = [*masked, *["Write to Quillfeather: 198.51.100.3"] * 39]
+    texts += [f"write to the fair of {n} for a mail example, paid with at once" for n in range(400)]
+    docs = table(spark, DOCUMENT, enumerate(texts))
+    rows = sorted(sanitizing.sanitize(docs, sanitizing.find_spans(docs)).collect())
+    assert [row.text for row in rows] == [masked.get(text, text) for text in texts]
+
+
 def test_no_documents_give_no_rows(spark):
     docs = table(spark, DOCUMENT, [])
     spans = sanitizing.find_spans(docs)
