@@ -4,8 +4,10 @@ Seeds are the word k-mers of least hash in each window, so equal stretches of te
 of a seed is joined to the first one only, which keeps the matches linear however many documents share a passage.
 The matches of two documents are chained in order, and the excerpts around each chain are aligned word by word.
 
-The first holder of a seed may have only a piece of a passage that later documents share whole. So around the seeds
-that no aligned passage explains, every run of a passage's length is compared among all their holders.
+The first holder of a seed may have only a piece of a passage that later documents share whole. So the seeds that no
+aligned passage explains are searched again in pairs: the first document to hold two of them close together is chained
+and aligned in the same way, and no piece holds a pair that is longer than itself. Around those seeds, every run of a
+passage's length is also compared among all their holders.
 """
 
 from dataclasses import dataclass
@@ -13,10 +15,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlens.llm.arrays import owners
+from offerlens.llm.arrays import mix, owners, ranges
 from offerlens.llm.chaining import align, best_chains
 from offerlens.llm.repeats import exact_passages, with_sources
 from offerlens.llm.spans import apply_edits, gather_edits, keyed_rows
@@ -31,6 +33,7 @@ USUAL_WORD_CHARS, LONG_WORD_CHARS = 6, 10
 
 # A seed's first word and character. A seed that recurs at once, in periodic text, also has its run's length in both.
 _PLACE = ("doc_id", "word", "start", "run_words", "run_chars")
+_PLACE_SCHEMA = "doc_id BIGINT, word INT, start INT, run_words INT, run_chars INT"
 _SIDE = "STRUCT<doc_id: BIGINT, start: INT, end: INT, anchors: ARRAY<INT>>"
 _PASSAGE = (
     "doc_id BIGINT, start INT, end INT, source_doc_id BIGINT, source_start INT, source_end INT, "
@@ -83,13 +86,16 @@ def find_passages(docs: DataFrame, seeding: Seeding = Seeding()) -> DataFrame:
     ignored, and no rows give no passages.
     """
     texts = texts_of(one_per_id(docs))
-    place = "doc_id BIGINT, word INT, start INT, run_words INT, run_chars INT"
     n_words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // USUAL_WORD_CHARS
-    seeds = with_sources(texts, partial(_seeds, seeding), place, 2 * n_words // (seeding.window + 1))
+    seeds = with_sources(texts, partial(_seeds, seeding), _PLACE_SCHEMA, 2 * n_words // (seeding.window + 1))
     aligned = _aligned_passages(seeds, texts, seeding)
     release_shuffles(docs.sparkSession)
-    exact = exact_passages(texts, _doubtful_places(seeds, aligned, seeding), seeding.min_words)
-    return aligned.unionByName(_with_cover(exact, aligned).where("end > covered").drop("covered"))
+    doubtful = _doubtful_places(seeds, aligned, seeding)
+    release_shuffles(docs.sparkSession)
+    hidden = _aligned_passages(_paired_matches(doubtful, seeding), texts, seeding)
+    aligned = aligned.unionByName(_uncovered(hidden, aligned))
+    exact = exact_passages(texts, doubtful.where("in_long_stretch AND first <= last"), seeding.min_words)
+    return aligned.unionByName(_uncovered(exact, aligned))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -100,7 +106,7 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
 @keeps_only_result
 def _aligned_passages(seeds: DataFrame, texts: DataFrame, seeding: Seeding) -> DataFrame:
-    """The passages that documents share with the first holders of their seeds."""
+    """The passages that documents share with the sources of their seeds."""
     wanted = materialize(_chain_sides(seeds, seeding), "chains")
     release_shuffles(texts.sparkSession)
 
@@ -108,11 +114,11 @@ def _aligned_passages(seeds: DataFrame, texts: DataFrame, seeding: Seeding) -> D
     chars_per_word = (F.col("end") - F.col("start")) / F.element_at("anchors", -1)
     margin = F.ceil(F.greatest(chars_per_word, F.lit(LONG_WORD_CHARS)) * (seeding.min_words + seeding.k))
     first, last = F.greatest(F.col("start") - margin, F.lit(0)), F.col("end") + margin
-    excerpts = join_hot_keys(wanted, texts, ["doc_id"], spread_by=["chain_doc_id", "chain_word"]).select(
-        "chain_doc_id", "chain_word", "doc_id", "start", "anchors", first.alias("first"),
+    chain = ["chain_doc_id", "chain_word", "chain_source_id"]
+    excerpts = join_hot_keys(wanted, texts, ["doc_id"], spread_by=chain).select(
+        *chain, "doc_id", "start", "anchors", first.alias("first"),
         F.substring("text", first + 1, last - first).alias("text"), (last < F.length("text")).alias("is_cut"),
     )
-    chain = ["chain_doc_id", "chain_word"]
     return _one_per_span(map_whole_groups(excerpts, chain, [F.desc("doc_id")], partial(_align, seeding), _PASSAGE))
 
 
@@ -125,25 +131,62 @@ def _one_per_span(passages: DataFrame) -> DataFrame:
 def _chain_sides(seeds: DataFrame, seeding: Seeding) -> DataFrame:
     """Two rows per chain, for the document and its source: where its first and last seeds start, and its anchors."""
     matches = seeds.where(F.isnotnull("source")).select(*_PLACE, "source", F.col("source.doc_id").alias("source_id"))
-    schema = f"chain_doc_id BIGINT, chain_word INT, sides ARRAY<{_SIDE}>"
+    schema = f"chain_doc_id BIGINT, chain_word INT, chain_source_id BIGINT, sides ARRAY<{_SIDE}>"
     chains = map_whole_groups(matches, ["doc_id", "source_id"], ["word"], partial(_chains, seeding), schema)
-    return chains.select("chain_doc_id", "chain_word", F.inline("sides"))
+    return chains.select("chain_doc_id", "chain_word", "chain_source_id", F.inline("sides"))
 
 
+@keeps_only_result
 def _doubtful_places(seeds: DataFrame, aligned: DataFrame, seeding: Seeding) -> DataFrame:
-    """The words, ``first`` to ``last``, at which a passage with an unexplained seed could start in any of its holders.
+    """All occurrences of the seeds that are unexplained in any holder.
 
-    Every seed of an exact passage repeats, so its first and last windows reach into one stretch of repeated seeds.
+    An exact passage with the seed could start at the words ``first`` to ``last``: all its seeds repeat, so its first
+    and last windows reach into one stretch of repeated seeds. ``in_long_stretch`` tells whether there are such words
+    in a holder that leaves the seed unexplained.
     """
-    places = materialize(_seed_places(seeds, aligned, seeding).where("first <= last"), "seed-stretches")
-    return join_hot_keys(places, places.where("unexplained").select("seed").distinct(), ["seed"])
+    places = materialize(_seed_places(seeds, aligned, seeding), "seed-stretches")
+    release_shuffles(seeds.sparkSession)
+    in_long_stretch = F.bool_or(F.col("first") <= F.col("last")).alias("in_long_stretch")
+    unexplained = places.where("unexplained").groupBy("seed").agg(in_long_stretch)
+    return join_hot_keys(places, unexplained, ["seed"], spread_by=["doc_id", "word"])
+
+
+def _paired_matches(doubtful: DataFrame, seeding: Seeding) -> DataFrame:
+    """Both seeds of each unexplained pair, with their places in the pair's first holder as ``source``."""
+    second = [f"second_{name}" for name in _PLACE[1:]]
+    place = ", ".join([_PLACE_SCHEMA, *(f"{name} INT" for name in second), "n_unexplained INT"])
+    listed = F.sort_array(F.collect_list(F.struct(*_PLACE, "seed", "holder", F.col("unexplained").cast("INT"))))
+    by_text = doubtful.groupBy("doc_id").agg(listed.alias("seeds"))
+    pairs = with_sources(by_text, partial(_pairs, seeding), place, doubtful.count() * seeding.max_gap // seeding.window)
+
+    def match(*columns: str) -> Column:
+        own, source = ([F.col(side + a).alias(b) for a, b in zip(columns, _PLACE)] for side in ("", "source."))
+        return F.struct(*own, F.struct(*source).alias("source"))
+
+    pairs = pairs.where(F.isnotnull("source") & (F.col("n_unexplained") > 0))
+    matches = pairs.select(F.inline(F.array(match(*_PLACE), match("doc_id", *second))))
+    return matches.groupBy(*_PLACE, F.col("source.doc_id").alias("source_id")).agg(F.min("source").alias("source"))
+
+
+def _pairs(seeding: Seeding, texts: pa.RecordBatch) -> Columns:
+    """Every two seeds of a text that could make a chain, but for those with the same first holder, who was tried."""
+    *place, seeds, holders, unexplained = (column.to_numpy() for column in texts["seeds"].flatten().flatten())
+    words = (np.repeat(np.arange(len(texts)), texts["seeds"].value_lengths()) << 32) + place[1]
+    nearest = np.searchsorted(words, words + seeding.min_chain)
+    counts = np.maximum(np.searchsorted(words, words + seeding.max_gap, "right") - nearest, 0)
+    a, b = np.repeat(np.arange(len(words)), counts), ranges(nearest, counts)
+    a, b = np.compress(holders[a] != holders[b], [a, b], axis=1)
+    return (
+        mix(seeds[a]).view(np.int64) ^ seeds[b], *(column[a] for column in place),
+        *(column[b] for column in place[1:]), unexplained[a] + unexplained[b],
+    )
 
 
 def _seed_places(seeds: DataFrame, aligned: DataFrame, seeding: Seeding) -> DataFrame:
     """Each occurrence with ``first`` and ``last``, and whether it has a source but lies in no passage."""
     own = seeds.select("seed", *_PLACE, F.coalesce("source.doc_id", "doc_id").alias("holder"))
     rows = own.unionByName(aligned.select("doc_id", "start", "end"), True).fillna(0)
-    schema = "seed BIGINT, doc_id BIGINT, first INT, last INT, unexplained BOOLEAN"
+    schema = f"seed BIGINT, {_PLACE_SCHEMA}, holder BIGINT, first INT, last INT, unexplained BOOLEAN"
     return map_whole_groups(rows, ["doc_id"], [], partial(_places, seeding), schema)
 
 
@@ -162,14 +205,14 @@ def _places(seeding: Seeding, rows: pa.RecordBatch) -> Columns:
     own, last_seed, slack = owners(stretches), seeding.min_words - seeding.k, seeding.window - 1
     firsts = np.maximum(words - last_seed, words[stretches[own]] - slack)
     lasts = np.minimum(last_words, last_words[stretches[own + 1] - 1] - last_seed + slack)
-    return seeds, doc_ids, firsts, lasts, (holders != doc_ids) & (starts + run_chars >= covered)
+    return seeds, *place, holders, firsts, lasts, (holders != doc_ids) & (starts + run_chars >= covered)
 
 
-def _with_cover(rows: DataFrame, passages: DataFrame) -> DataFrame:
-    """Add ``covered``: the furthest end of the document's passages that start no later than the row, or 0."""
+def _uncovered(rows: DataFrame, passages: DataFrame) -> DataFrame:
+    """The rows (doc_id, start, end, ...) that lie within none of the passages."""
     both = rows.unionByName(passages.select("doc_id", "start", F.col("end").alias("passage_end")), True)
     furthest = F.max(F.coalesce("passage_end", F.lit(0))).over(Window.partitionBy("doc_id").orderBy("start"))
-    return both.withColumn("covered", furthest).where(F.isnull("passage_end")).drop("passage_end")
+    return both.withColumn("covered", furthest).where("end > covered").drop("passage_end", "covered")
 
 
 def _seeds(seeding: Seeding, batch: pa.RecordBatch) -> Columns:
@@ -218,7 +261,8 @@ def _chains(seeding: Seeding, matches: pa.RecordBatch) -> Columns:
         reward, max_gap = max(2 * GAP_COST * seeding.max_gap, longest_run), max(seeding.max_gap, longest_run)
         for chain in best_chains(points, reward, GAP_COST, max_gap):
             if points[chain[-1]][0] - points[chain[0]][0] >= seeding.min_chain:
-                chains.append((*sides[0][chain[0]][:2], [_side([side[number] for number in chain]) for side in sides]))
+                here, there = (_side([side[number] for number in chain]) for side in sides)
+                chains.append((*sides[0][chain[0]][:2], there[0], [here, there]))
     return list(map(list, zip(*chains)))
 
 

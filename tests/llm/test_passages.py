@@ -119,6 +119,21 @@ def test_earlier_pieces_do_not_hide_a_passage(spark):
     assert {doc_id: text.split() for doc_id, text in cleaned} == own_words | left
 
 
+def test_earlier_pieces_do_not_hide_an_edited_passage(spark):
+    """Overlapping pieces lie before and between the two holders, which have no 50 equal words in a row."""
+    own_words, expected = {}, []
+    for n, (length, piece) in enumerate([(120, 20), (120, 45), (60, 30)]):
+        original, base = words(20 + n, length), 1000 * n + 1
+        for start in range(0, length, 5):
+            own_words |= {base + shift + start: original[start:start + piece] for shift in (0, 200, 500)}
+        own_words[base + 400] = original
+        own_words[base + 900] = ["changed" if place in (40, 80) else word for place, word in enumerate(original)]
+        expected.append((base + 900, base + 400, length, length // 50))
+    rows = [(n, " ".join([*filler(n, 20), *own, *filler(-n, 20)])) for n, own in own_words.items()]
+    found = find_passages(table(spark, DOCUMENT, rows)).select("doc_id", "source_doc_id", "n_words", "n_edits")
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_removal_keeps_the_first_occurrence_and_all_other_text(docs, passages):
     cleaned = remove_passages(docs, passages)
     assert cleaned.columns == docs.columns
