@@ -99,6 +99,14 @@ def edit_distance(a: list, b: list, limit: int) -> int | None:
 
 def _extension(a: list, b: list) -> tuple[int, int, int]:
     """How many words of each list the best alignment of their beginnings takes, and its edits."""
+    n_equal, end = 0, min(len(a), len(b))
+    while n_equal < end and a[n_equal] == b[n_equal]:
+        n_equal += 1
+    # Mostly the texts part for good. An edit can only pay if they share a word within its reach.
+    reach = slice(n_equal, n_equal + EXTENSION_PATIENCE + 1)
+    if set(a[reach]).isdisjoint(b[reach]):
+        return n_equal, n_equal, 0
+
     best, best_score = (0, 0, 0), 0
     for edits, front in enumerate(_wavefronts(a, b)):
         for diagonal, x in front.items():

@@ -15,14 +15,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlens.llm.arrays import mix, owners, ranges
+from offerlens.llm.arrays import bounds_of, list_sums, mix, owners, ranges
 from offerlens.llm.chaining import align, best_chains
-from offerlens.llm.repeats import exact_passages, with_sources
+from offerlens.llm.repeats import PASSAGE, Layout, exact_passages, with_sources
 from offerlens.llm.spans import apply_edits, gather_edits, keyed_rows
-from offerlens.llm.tasks import Columns, map_whole_groups, run_bounds
+from offerlens.llm.tasks import Columns, Step, map_batches, map_whole_groups, run_bounds
 from offerlens.llm.words import Words, gram_hashes, one_per_id, texts_of
 from offerlens.operators.groups import first_per_key, join_hot_keys
 from offerlens.sources.workspace import keeps_only_result, materialize, release_shuffles
@@ -33,11 +33,16 @@ USUAL_WORD_CHARS, LONG_WORD_CHARS = 6, 10
 
 # A seed's first word and character. A seed that recurs at once, in periodic text, also has its run's length in both.
 _PLACE = ("doc_id", "word", "start", "run_words", "run_chars")
-_PLACE_SCHEMA = "doc_id BIGINT, word INT, start INT, run_words INT, run_chars INT"
-_SIDE = "STRUCT<doc_id: BIGINT, start: INT, end: INT, anchors: ARRAY<INT>>"
-_PASSAGE = (
-    "doc_id BIGINT, start INT, end INT, source_doc_id BIGINT, source_start INT, source_end INT, "
-    "n_words INT, n_edits INT"
+_SECOND_PLACE = ("doc_id", *(f"second_{name}" for name in _PLACE[1:]))
+_SEEDS = Layout(_PLACE[2:], source=_PLACE)
+_PAIRS = Layout((*_PLACE[2:], *_SECOND_PLACE[1:], "state"), source=(*_PLACE, *_SECOND_PLACE[1:]))
+_DOUBTS = Layout((*_PLACE[2:], "holder_id", "first", "last", "state"), source=("state",))
+
+# An occurrence is unexplained if an earlier document has its seed but it lies in no passage.
+_UNEXPLAINED_IN_LONG_STRETCH, _UNEXPLAINED, _EXPLAINED = range(3)
+
+_CHAIN_SIDE = (
+    "chain_doc_id BIGINT, chain_word INT, chain_source_id BIGINT, doc_id BIGINT, start INT, end INT, anchors ARRAY<INT>"
 )
 
 
@@ -87,14 +92,15 @@ def find_passages(docs: DataFrame, seeding: Seeding = Seeding()) -> DataFrame:
     """
     texts = texts_of(one_per_id(docs))
     n_words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // USUAL_WORD_CHARS
-    seeds = with_sources(texts, partial(_seeds, seeding), _PLACE_SCHEMA, 2 * n_words // (seeding.window + 1))
-    aligned = _aligned_passages(seeds, texts, seeding)
-    release_shuffles(docs.sparkSession)
+    seeds = with_sources(texts, partial(_seeds, seeding), _SEEDS, 2 * n_words // (seeding.window + 1))
+    aligned = _aligned_passages(seeds, partial(_seed_chains, seeding), texts, seeding)
     doubtful = _doubtful_places(seeds, aligned, seeding)
-    release_shuffles(docs.sparkSession)
-    hidden = _aligned_passages(_paired_matches(doubtful, seeding), texts, seeding)
+    n_pairs = _n_occurrences(doubtful) * seeding.max_gap // seeding.window
+    pairs = with_sources(doubtful, partial(_pairs, seeding), _PAIRS, n_pairs)
+    hidden = _aligned_passages(pairs, partial(_pair_chains, seeding), texts, seeding)
     aligned = aligned.unionByName(_uncovered(hidden, aligned))
-    exact = exact_passages(texts, doubtful.where("in_long_stretch AND first <= last"), seeding.min_words)
+    places = map_batches(doubtful, _run_places, "doc_id BIGINT, places ARRAY<STRUCT<first: INT, last: INT>>")
+    exact = exact_passages(texts, places, seeding.min_words)
     return aligned.unionByName(_uncovered(exact, aligned))
 
 
@@ -105,9 +111,9 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
 
 @keeps_only_result
-def _aligned_passages(seeds: DataFrame, texts: DataFrame, seeding: Seeding) -> DataFrame:
+def _aligned_passages(seeds: DataFrame, chains_of: Step, texts: DataFrame, seeding: Seeding) -> DataFrame:
     """The passages that documents share with the sources of their seeds."""
-    wanted = materialize(_chain_sides(seeds, seeding), "chains")
+    wanted = materialize(map_batches(seeds, chains_of, _CHAIN_SIDE), "chains")
     release_shuffles(texts.sparkSession)
 
     # An excerpt reaches about a passage beyond its chain, so that only excerpts and never whole texts are copied.
@@ -115,11 +121,12 @@ def _aligned_passages(seeds: DataFrame, texts: DataFrame, seeding: Seeding) -> D
     margin = F.ceil(F.greatest(chars_per_word, F.lit(LONG_WORD_CHARS)) * (seeding.min_words + seeding.k))
     first, last = F.greatest(F.col("start") - margin, F.lit(0)), F.col("end") + margin
     chain = ["chain_doc_id", "chain_word", "chain_source_id"]
-    excerpts = join_hot_keys(wanted, texts, ["doc_id"], spread_by=chain).select(
+    measured = texts.withColumn("n_chars", F.length("text"))
+    excerpts = join_hot_keys(wanted, measured, ["doc_id"], spread_by=chain).select(
         *chain, "doc_id", "start", "anchors", first.alias("first"),
-        F.substring("text", first + 1, last - first).alias("text"), (last < F.length("text")).alias("is_cut"),
+        F.substring("text", first + 1, last - first).alias("text"), (last < F.col("n_chars")).alias("is_cut"),
     )
-    return _one_per_span(map_whole_groups(excerpts, chain, [F.desc("doc_id")], partial(_align, seeding), _PASSAGE))
+    return _one_per_span(map_whole_groups(excerpts, chain, [F.desc("doc_id")], partial(_align, seeding), PASSAGE))
 
 
 def _one_per_span(passages: DataFrame) -> DataFrame:
@@ -128,84 +135,66 @@ def _one_per_span(passages: DataFrame) -> DataFrame:
     return first_per_key(passages, ["doc_id", "start", "end"], order)
 
 
-def _chain_sides(seeds: DataFrame, seeding: Seeding) -> DataFrame:
-    """Two rows per chain, for the document and its source: where its first and last seeds start, and its anchors."""
-    matches = seeds.where(F.isnotnull("source")).select(*_PLACE, "source", F.col("source.doc_id").alias("source_id"))
-    schema = f"chain_doc_id BIGINT, chain_word INT, chain_source_id BIGINT, sides ARRAY<{_SIDE}>"
-    chains = map_whole_groups(matches, ["doc_id", "source_id"], ["word"], partial(_chains, seeding), schema)
-    return chains.select("chain_doc_id", "chain_word", "chain_source_id", F.inline("sides"))
+def _n_occurrences(seeds: DataFrame) -> int:
+    return seeds.agg(F.sum("n_occurrences")).first()[0] or 0
 
 
-@keeps_only_result
 def _doubtful_places(seeds: DataFrame, aligned: DataFrame, seeding: Seeding) -> DataFrame:
-    """All occurrences of the seeds that are unexplained in any holder.
+    """All occurrences of the seeds that are unexplained in any holder. Their source is the seed's least ``state``."""
+    spans = aligned.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("passages"))
+    rows = seeds.join(spans.hint("merge"), "doc_id", "left")
+    return with_sources(rows, partial(_places, seeding), _DOUBTS, _n_occurrences(seeds), wanted=_is_unexplained)
 
-    An exact passage with the seed could start at the words ``first`` to ``last``: all its seeds repeat, so its first
-    and last windows reach into one stretch of repeated seeds. ``in_long_stretch`` tells whether there are such words
-    in a holder that leaves the seed unexplained.
-    """
-    places = materialize(_seed_places(seeds, aligned, seeding), "seed-stretches")
-    release_shuffles(seeds.sparkSession)
-    in_long_stretch = F.bool_or(F.col("first") <= F.col("last")).alias("in_long_stretch")
-    unexplained = places.where("unexplained").groupBy("seed").agg(in_long_stretch)
-    return join_hot_keys(places, unexplained, ["seed"], spread_by=["doc_id", "word"])
+
+def _is_unexplained(occurrences: np.ndarray) -> np.ndarray:
+    return occurrences["state"] != _EXPLAINED
 
 
-def _paired_matches(doubtful: DataFrame, seeding: Seeding) -> DataFrame:
-    """Both seeds of each unexplained pair, with their places in the pair's first holder as ``source``."""
-    second = [f"second_{name}" for name in _PLACE[1:]]
-    place = ", ".join([_PLACE_SCHEMA, *(f"{name} INT" for name in second), "n_unexplained INT"])
-    listed = F.sort_array(F.collect_list(F.struct(*_PLACE, "seed", "holder", F.col("unexplained").cast("INT"))))
-    by_text = doubtful.groupBy("doc_id").agg(listed.alias("seeds"))
-    pairs = with_sources(by_text, partial(_pairs, seeding), place, doubtful.count() * seeding.max_gap // seeding.window)
+def _places(seeding: Seeding, batch: pa.RecordBatch) -> np.ndarray:
+    """Each occurrence with its seed's first holder and its own ``state``.
 
-    def match(*columns: str) -> Column:
-        own, source = ([F.col(side + a).alias(b) for a, b in zip(columns, _PLACE)] for side in ("", "source."))
-        return F.struct(*own, F.struct(*source).alias("source"))
+    An exact passage with the seed could start at the words ``first`` to ``last``: all its seeds repeat, so its first
+    and last windows reach into one stretch of repeated seeds. A stretch is long if there are such words.
+    """
+    seeds, rows = _SEEDS.read(batch)
+    doc_ids, words, starts, run_words, run_chars = place = [seeds[name] for name in _PLACE]
+    passage_starts, passage_ends = (column.to_numpy() for column in batch["passages"].flatten().flatten())
+    origins = np.repeat(np.arange(len(batch)), batch["passages"].value_lengths().fill_null(0)) << 32
+    furthest = np.maximum.accumulate(np.append(0, origins + passage_ends))
+    covered = furthest[np.searchsorted(origins + passage_starts, (rows << 32) + starts, "right")] - (rows << 32)
 
-    pairs = pairs.where(F.isnotnull("source") & (F.col("n_unexplained") > 0))
-    matches = pairs.select(F.inline(F.array(match(*_PLACE), match("doc_id", *second))))
-    return matches.groupBy(*_PLACE, F.col("source.doc_id").alias("source_id")).agg(F.min("source").alias("source"))
+    last_words = words + run_words
+    stretches = run_bounds(doc_ids, np.cumsum(words - np.roll(last_words, 1) > seeding.window))
+    own, last_seed, slack = owners(stretches), seeding.min_words - seeding.k, seeding.window - 1
+    firsts = np.maximum(words - last_seed, words[stretches[own]] - slack)
+    lasts = np.minimum(last_words, last_words[stretches[own + 1] - 1] - last_seed + slack)
+    holders = seeds["source"]["doc_id"]
+    states = np.where(firsts <= lasts, _UNEXPLAINED_IN_LONG_STRETCH, _UNEXPLAINED)
+    states[(holders == doc_ids) | (starts + run_chars < covered)] = _EXPLAINED
+    return _DOUBTS.records(seeds["seed"], *place, holders, firsts, lasts, states)
 
 
-def _pairs(seeding: Seeding, texts: pa.RecordBatch) -> Columns:
+def _pairs(seeding: Seeding, batch: pa.RecordBatch) -> np.ndarray:
     """Every two seeds of a text that could make a chain, but for those with the same first holder, who was tried."""
-    *place, seeds, holders, unexplained = (column.to_numpy() for column in texts["seeds"].flatten().flatten())
-    words = (np.repeat(np.arange(len(texts)), texts["seeds"].value_lengths()) << 32) + place[1]
+    places, rows = _DOUBTS.read(batch)
+    seeds, holders, states, words = places["seed"], places["holder_id"], places["state"], (rows << 32) + places["word"]
     nearest = np.searchsorted(words, words + seeding.min_chain)
     counts = np.maximum(np.searchsorted(words, words + seeding.max_gap, "right") - nearest, 0)
     a, b = np.repeat(np.arange(len(words)), counts), ranges(nearest, counts)
     a, b = np.compress(holders[a] != holders[b], [a, b], axis=1)
-    return (
-        mix(seeds[a]).view(np.int64) ^ seeds[b], *(column[a] for column in place),
-        *(column[b] for column in place[1:]), unexplained[a] + unexplained[b],
+    return _PAIRS.records(
+        mix(seeds[a]).view(np.int64) ^ seeds[b], *(places[name][a] for name in _PLACE),
+        *(places[name][b] for name in _PLACE[1:]), np.minimum(states[a], states[b]),
     )
 
 
-def _seed_places(seeds: DataFrame, aligned: DataFrame, seeding: Seeding) -> DataFrame:
-    """Each occurrence with ``first`` and ``last``, and whether it has a source but lies in no passage."""
-    own = seeds.select("seed", *_PLACE, F.coalesce("source.doc_id", "doc_id").alias("holder"))
-    rows = own.unionByName(aligned.select("doc_id", "start", "end"), True).fillna(0)
-    schema = f"seed BIGINT, {_PLACE_SCHEMA}, holder BIGINT, first INT, last INT, unexplained BOOLEAN"
-    return map_whole_groups(rows, ["doc_id"], [], partial(_places, seeding), schema)
-
-
-def _places(seeding: Seeding, rows: pa.RecordBatch) -> Columns:
-    """The rows are whole documents' seeds and passages, of which only the passages have an ``end``."""
-    origins = owners(run_bounds(rows["doc_id"].to_numpy())).astype(np.int64) << 32
-    ends = rows["end"].to_numpy()
-    order = np.argsort(2 * (origins + rows["start"].to_numpy()) + (ends == 0))
-    is_seed = ends[order] == 0
-    covered = (np.maximum.accumulate(origins + ends[order]) - origins)[is_seed]
-    seeds, holders, *place = (rows[name].to_numpy()[order[is_seed]] for name in ("seed", "holder", *_PLACE))
-    doc_ids, words, starts, run_words, run_chars = place
-
-    last_words = words + run_words
-    stretches = run_bounds(doc_ids, np.cumsum(words - np.roll(last_words, 1) > seeding.window))
-    own, last_seed, slack = owners(stretches), seeding.min_words - seeding.k, seeding.window - 1
-    firsts = np.maximum(words - last_seed, words[stretches[own]] - slack)
-    lasts = np.minimum(last_words, last_words[stretches[own + 1] - 1] - last_seed + slack)
-    return seeds, *place, holders, firsts, lasts, (holders != doc_ids) & (starts + run_chars >= covered)
+def _run_places(batch: pa.RecordBatch) -> Columns:
+    """Each document's ranges of words at which an exact passage could start that some holder leaves unexplained."""
+    places, _ = _DOUBTS.read(batch)
+    wanted = (places["source"]["state"] == _UNEXPLAINED_IN_LONG_STRETCH) & (places["first"] <= places["last"])
+    doc_ids, firsts, lasts = (places[name][wanted] for name in ("doc_id", "first", "last"))
+    bounds, listed = run_bounds(doc_ids), pa.StructArray.from_arrays([firsts, lasts], ["first", "last"])
+    return doc_ids[bounds[:-1]], pa.ListArray.from_arrays(bounds, listed)
 
 
 def _uncovered(rows: DataFrame, passages: DataFrame) -> DataFrame:
@@ -215,7 +204,7 @@ def _uncovered(rows: DataFrame, passages: DataFrame) -> DataFrame:
     return both.withColumn("covered", furthest).where("end > covered").drop("passage_end", "covered")
 
 
-def _seeds(seeding: Seeding, batch: pa.RecordBatch) -> Columns:
+def _seeds(seeding: Seeding, batch: pa.RecordBatch) -> np.ndarray:
     words = Words.of(batch["text"])
     grams, text_nos = gram_hashes(words.hashes(), words.bounds, seeding.k), owners(words.bounds)
     fits = np.arange(len(grams)) + seeding.k + seeding.window - 1 <= words.bounds[1:][text_nos]
@@ -227,8 +216,8 @@ def _seeds(seeding: Seeding, batch: pa.RecordBatch) -> Columns:
     firsts, lasts = chosen[runs[:-1]], chosen[runs[1:] - 1]
     # A run that is a passage by itself must meet the first such run, and not an earlier short one.
     seeds = grams[firsts] + (lasts - firsts + seeding.k >= seeding.min_words)
-    return (
-        seeds.view(np.int64), batch["doc_id"].take(text_nos[firsts]), firsts - words.bounds[text_nos[firsts]],
+    return _SEEDS.records(
+        seeds.view(np.int64), batch["doc_id"].to_numpy()[text_nos[firsts]], firsts - words.bounds[text_nos[firsts]],
         starts[runs[:-1]], lasts - firsts, starts[runs[1:] - 1] - starts[runs[:-1]],
     )
 
@@ -243,27 +232,63 @@ def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _chains(seeding: Seeding, matches: pa.RecordBatch) -> Columns:
-    own = np.column_stack([matches[name].to_numpy() for name in _PLACE])
-    source = np.column_stack([matches["source"].field(name).to_numpy() for name in _PLACE])
+def _seed_chains(seeding: Seeding, batch: pa.RecordBatch) -> Columns:
+    return _chains(seeding, *_matches(_SEEDS.read(batch)[0], _PLACE))
+
+
+def _pair_chains(seeding: Seeding, batch: pa.RecordBatch) -> Columns:
+    """The chains that both seeds of each unexplained pair make with the pair's first holder."""
+    pairs, _ = _PAIRS.read(batch)
+    return _chains(seeding, *_matches(pairs.compress(_is_unexplained(pairs)), _PLACE, _SECOND_PLACE))
+
+
+def _matches(occurrences: np.ndarray, *places: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """The places in documents and in their sources, by document, source and word. A word keeps its earliest match."""
+    later = occurrences.compress(occurrences["source"]["doc_id"] != occurrences["doc_id"])
+    own, source = (
+        np.concatenate([np.column_stack([side[name] for name in place]) for place in places])
+        for side in (later, later["source"])
+    )
+    order = np.lexsort((source[:, 1], own[:, 1], source[:, 0], own[:, 0]))
+    order = order[run_bounds(own[order, 0], source[order, 0], own[order, 1])[:-1]]
+    return own.take(order, axis=0), source.take(order, axis=0)
+
+
+def _chains(seeding: Seeding, own: np.ndarray, source: np.ndarray) -> Columns:
+    """Two rows per chain, for the document and its source: where its first and last seeds start, and its anchors."""
     needed = ~_is_implied(own, source, seeding)
     own, source = _with_run_ends(own[needed], source[needed])
+    members, bounds = _chain_members(seeding, own, source)
+    sides, bounds = np.concatenate([own[members], source[members]]), np.append(bounds[:-1], bounds + len(members))
+    firsts, lasts = sides[bounds[:-1]], sides[bounds[1:] - 1]
+    here, there = np.split(firsts, 2)
+    anchors = pa.ListArray.from_arrays(bounds, sides[:, 1] - np.repeat(firsts[:, 1], np.diff(bounds)))
+    return *np.tile([here[:, 0], here[:, 1], there[:, 0]], 2), firsts[:, 0], firsts[:, 2], lasts[:, 2], anchors
+
+
+def _chain_members(seeding: Seeding, own: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the matches in all chains that are long enough, and the chains' bounds."""
     words = own[:, 1]
-    gaps = np.diff(words, prepend=0) - np.roll(own[:, 3], 1)
-    stretches = run_bounds(own[:, 0], source[:, 0], np.cumsum(gaps > seeding.max_gap))
-    long_enough = words[stretches[1:] - 1] - words[stretches[:-1]] >= seeding.min_chain
-
-    chains = []
-    for start, end in zip(stretches[:-1][long_enough], stretches[1:][long_enough]):
-        sides = own[start:end].tolist(), source[start:end].tolist()
-        points = [(here[1], there[1]) for here, there in zip(*sides)]
-        longest_run = max(here[3] for here in sides[0])
+    steps, source_steps = np.diff(words, prepend=0), np.diff(source[:, 1], prepend=0)
+    stretches = run_bounds(own[:, 0], source[:, 0], np.cumsum(steps - np.roll(own[:, 3], 1) > seeding.max_gap))
+    starts, ends = stretches[:-1], stretches[1:]
+    long_enough = words[ends - 1] - words[starts] >= seeding.min_chain
+
+    # A short step forward in both texts earns more than it costs, so a stretch of only those is its own best chain.
+    odd_steps = (source_steps <= 0) | (np.maximum(steps, source_steps) >= seeding.max_gap)
+    odd_steps[starts] = False
+    straight = long_enough & (list_sums(odd_steps, stretches) == 0)
+    members, lengths = [ranges(starts[straight], (ends - starts)[straight])], (ends - starts)[straight].tolist()
+
+    for start, end in zip(starts[long_enough & ~straight], ends[long_enough & ~straight]):
+        points = list(zip(words[start:end].tolist(), source[start:end, 1].tolist()))
+        longest_run = int(own[start:end, 3].max())
         reward, max_gap = max(2 * GAP_COST * seeding.max_gap, longest_run), max(seeding.max_gap, longest_run)
         for chain in best_chains(points, reward, GAP_COST, max_gap):
             if points[chain[-1]][0] - points[chain[0]][0] >= seeding.min_chain:
-                here, there = (_side([side[number] for number in chain]) for side in sides)
-                chains.append((*sides[0][chain[0]][:2], there[0], [here, there]))
-    return list(map(list, zip(*chains)))
+                members.append(start + np.array(chain))
+                lengths.append(len(chain))
+    return np.concatenate(members), bounds_of(np.array(lengths, np.int64))
 
 
 def _is_implied(own: np.ndarray, source: np.ndarray, seeding: Seeding) -> np.ndarray:
@@ -284,16 +309,11 @@ def _with_run_ends(own: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, np.
     return np.insert(own, both + 1, next(ends), axis=0), np.insert(source, both + 1, next(ends), axis=0)
 
 
-def _side(places: list[list[int]]) -> tuple:
-    doc_id, first_word, start = places[0][:3]
-    return doc_id, start, places[-1][2], [place[1] - first_word for place in places]
-
-
 def _align(seeding: Seeding, excerpts: pa.RecordBatch) -> Columns:
     """Rows come in twos, a document's excerpt and then its source's. A word that a cut may have split is not used."""
     words, offsets = Words.of(excerpts["text"]), excerpts["first"].to_numpy()
     hashes, rows = words.hashes(), owners(words.bounds)
-    starts, ends = (words.code_points(places, rows) + offsets[rows] for places in (words.starts, words.ends))
+    starts = words.code_points(words.starts, rows) + offsets[rows]
     origins = np.searchsorted((rows << 32) + starts, (np.arange(len(excerpts)) << 32) + excerpts["start"].to_numpy())
     firsts = np.minimum(words.bounds[:-1] + (offsets > 0), origins).tolist()
     lasts = (words.bounds[1:] - excerpts["is_cut"].to_numpy(zero_copy_only=False)).tolist()
@@ -308,9 +328,6 @@ def _align(seeding: Seeding, excerpts: pa.RecordBatch) -> Columns:
             if end_x - x >= seeding.min_words:
                 found.append((own, x + firsts[own], end_x - x, y + firsts[own + 1], end_y - y, n_edits))
     own, x, n_words, y, n_source_words, n_edits = np.array(found, np.int64).reshape(-1, 6).T
-    ids = excerpts["doc_id"].to_numpy()
-    return (
-        ids[own], starts[x], ends[x + n_words - 1],
-        ids[own + 1], starts[y], ends[y + n_source_words - 1],
-        n_words, n_edits,
-    )
+    ids, last_words = excerpts["doc_id"].to_numpy(), np.array([x + n_words, y + n_source_words]) - 1
+    ends, source_ends = words.code_points(words.ends[last_words], rows[last_words]) + offsets[rows[last_words]]
+    return ids[own], starts[x], ends, ids[own + 1], starts[y], source_ends, n_words, n_edits

@@ -1,5 +1,11 @@
-"""Joins hashed runs of words to their first occurrence, which is linear however many documents share a run."""
+"""Joins hashed runs of words to their first occurrence, which is linear however many documents share a run.
 
+A corpus has several occurrences for every ten words, so they never become rows. They are numpy records, which are
+shuffled in packed blocks and stored in one row per document.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
@@ -7,134 +13,217 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from offerlens.llm.arrays import mix, owners, ranges
-from offerlens.llm.tasks import Columns, Step, map_batches, map_groups, run_bounds
+from offerlens.llm.arrays import bounds_of, from_binary, mix, owners, ranges, to_binary
+from offerlens.llm.tasks import Columns, Records, map_batches, map_gathered, map_groups, run_bounds
 from offerlens.llm.words import Words, gram_hashes
-from offerlens.operators.groups import join_hot_keys
 from offerlens.session import shuffle_partitions
 from offerlens.sources.workspace import materialize, release_shuffles
 
-BUCKET_ROWS = 500_000
+# So many occurrences leave a task together, as a lot, and about as many meet in a bucket.
+LOT_ROWS = BUCKET_ROWS = 500_000
 # Places overlap, so each adds few runs. This only sizes the buckets.
 RUNS_PER_PLACE = 8
 
-# Among the occurrences of a seed in one batch: the only one, the first of several, or a later one.
-_ALONE, _LEADER, _FOLLOWER = range(3)
-
+PASSAGE = (
+    "doc_id BIGINT, start INT, end INT, source_doc_id BIGINT, source_start INT, source_end INT, "
+    "n_words INT, n_edits INT"
+)
 
-def with_sources(rows: DataFrame, seeds_of: Step, place: str, n_seeds: int) -> DataFrame:
-    """The occurrences (seed, doc_id, word, ...) of the seeds that repeat, each with the first one as ``source``.
 
-    ``seeds_of`` gives a batch's seeds and their integer ``place`` columns. ``n_seeds`` is an estimate of their
-    number, to size the buckets in which they meet. The source is null within the first document itself.
+@dataclass(frozen=True)
+class Layout:
+    """The integer ``fields`` that an occurrence has after its ``seed``, ``doc_id`` and ``word``.
 
-    Most seeds occur once, so they travel in packed blocks, and only those that repeat become rows.
+    A seed's first occurrence is the least by the ``source`` fields, and hands those on to all occurrences.
     """
-    spark, names = rows.sparkSession, StructType.fromDDL(place).names
-    n_buckets = shuffle_partitions(spark) + n_seeds // BUCKET_ROWS
-    blocks = map_batches(rows, partial(_blocks, seeds_of, n_buckets), "bucket BIGINT, block BINARY")
-    schema = f"seed BIGINT, {place}, source STRUCT<{place}>, follows BOOLEAN, leads BOOLEAN"
-    found = materialize(map_groups(blocks, ["bucket"], [], partial(_repeated, names), schema), "repeated-seeds")
-    release_shuffles(spark)
 
-    sources = found.where("leads").select("seed", F.struct(*names).alias("source"))
-    followers = join_hot_keys(found.where("follows").select("seed", *names), sources, ["seed"])
-    followers = followers.withColumn("source", F.when(F.col("source.doc_id") != F.col("doc_id"), F.col("source")))
-    return found.where("NOT follows").drop("follows", "leads").unionByName(materialize(followers, "followers"))
+    fields: tuple[str, ...]
+    source: tuple[str, ...]
+
+    @property
+    def plain(self) -> np.dtype:
+        """The type of an occurrence. Its seed and ids have 64 bits, and all else has 32."""
+        names = "doc_id", "word", *self.fields
+        return np.dtype([("seed", "i8"), *((name, "i8" if name.endswith("_id") else "i4") for name in names)])
+
+    @property
+    def sourced(self) -> np.dtype:
+        """The type of an occurrence with its ``source``."""
+        plain = self.plain
+        return np.dtype([*plain.descr, ("source", [(name, plain[name]) for name in self.source])])
+
+    def records(self, *columns: np.ndarray) -> np.ndarray:
+        """Occurrences from their columns, in order."""
+        return np.asarray(np.rec.fromarrays(columns, dtype=self.plain)).view(self.plain)
+
+    def read(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The occurrences in some rows of ``with_sources``, and the number of each one's row."""
+        records, bounds = from_binary(batch["occurrences"], self.sourced)
+        return records, owners(bounds)
+
 
+_RUNS = Layout(("start", "end"), source=("doc_id", "word", "start", "end"))
 
-def _blocks(seeds_of: Step, n_buckets: int, batch: pa.RecordBatch) -> Columns:
-    """A block of occurrences for each bucket, with bytes of equal rank together so that it compresses well.
 
-    Only a batch's first occurrence of a seed goes to the seed's bucket. Its followers are dealt over all buckets and
-    get their source by a salted join, so a hot seed fills no task.
+def with_sources(
+    rows: DataFrame, seeds_of: Records, layout: Layout, n_seeds: int, wanted: Callable | None = None
+) -> DataFrame:
+    """Each document's ``n_occurrences`` and packed ``occurrences`` of the seeds that repeat, in order of their words.
+
+    ``seeds_of`` gives the occurrences in a batch of the rows, which are one per document. ``n_seeds`` is an estimate
+    of their number, to size the buckets in which they meet. ``wanted`` may choose seeds by their first occurrences.
+
+    A lot sends only its own first occurrence of a seed to the seed's bucket. The answer comes back to the lot, where
+    the followers take their source from it, so a hot seed fills no task.
     """
-    seeds, doc_ids, words, *others = (np.asarray(column, np.int64) for column in seeds_of(batch))
-    if not len(seeds):
-        return []
-    order, heads = _equal_seeds(seeds, doc_ids, words)
-    roles = np.full(len(seeds), _ALONE)
-    roles[order] = np.where(order == heads, _LEADER, _FOLLOWER)
-    keys = np.where(roles == _FOLLOWER, seeds + doc_ids + words, seeds)
-    buckets = (mix(keys) % n_buckets).astype(np.min_scalar_type(n_buckets))
-    dealt = np.argsort(buckets, kind="stable")
-    table = np.column_stack([seeds, doc_ids, words, *others, roles])[dealt].view(np.uint8)
-    bounds = run_bounds(buckets[dealt])
-    return buckets[dealt[bounds[:-1]]], [table[start:end].T.tobytes() for start, end in pairwise(bounds.tolist())]
-
-
-def _repeated(names: list[str], bucket: pa.RecordBatch) -> Columns:
-    """A bucket's occurrences of repeated seeds. The first one ``leads`` if its seed has followers in any batch."""
-    width = 8 * (len(names) + 2)
-    blocks = [np.frombuffer(block, np.uint8).reshape(width, -1).T.copy() for block in bucket["block"].to_pylist()]
-    table = np.concatenate(blocks).view(np.int64)
-    roles, firsts = table[:, -1], np.arange(len(table))
-    own = np.flatnonzero(roles != _FOLLOWER)
-    order, heads = (own[numbers] for numbers in _equal_seeds(*table[own, :3].T))
-    firsts[order] = heads
-    leads, others = np.zeros(len(table), bool), roles != _ALONE
-    leads[firsts[roles == _LEADER]], others[order] = True, False
-    kept = np.concatenate([order, np.flatnonzero(others)])
-    here, there = table[kept, :-1].T.copy(), table[firsts[kept], 1:-1].T.copy()
-    source = pa.StructArray.from_arrays(list(there), names, mask=pa.array(here[1] == there[0]))
-    return *here, source, roles[kept] == _FOLLOWER, leads[kept]
-
-
-def _equal_seeds(seeds: np.ndarray, doc_ids: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of the occurrences that share their seed with another, and for each that of the seed's first."""
+    release_shuffles(rows.sparkSession)
+    n_buckets = max(shuffle_partitions(rows.sparkSession), n_seeds // BUCKET_ROWS)
+    block = "bucket BIGINT, lot BIGINT, block BINARY"
+    dealt = map_gathered(rows, seeds_of, LOT_ROWS, partial(_deal, layout, n_buckets), f"{block}, n_leaders INT")
+    answers = map_groups(dealt, ["bucket"], [], partial(_answer, layout, wanted), block)
+    schema = "doc_id BIGINT, n_occurrences INT, occurrences BINARY"
+    found = materialize(map_groups(answers, ["lot"], [], partial(_by_document, layout), schema), "repeated-seeds")
+    release_shuffles(rows.sparkSession)
+    return found
+
+
+def _deal(layout: Layout, n_buckets: int, lot: np.ndarray) -> Columns:
+    """A block for each bucket, which begins with the leaders: the occurrences that have followers in this lot.
+
+    The followers make one more block, of a negative bucket. A lot is named after its first document.
+    """
+    repeated, firsts = _equal_seeds(lot, layout.source)
+    keys = 2 * (mix(lot["seed"]) % n_buckets).astype(np.min_scalar_type(2 * n_buckets + 1)) + 1
+    keys[repeated] = np.where(repeated == firsts, keys[repeated] - 1, 2 * n_buckets + 1)
+    order = np.argsort(keys, kind="stable")
+    buckets, leads = keys[order] // 2, keys[order] % 2 == 0
+    bounds, name = run_bounds(buckets), lot["doc_id"][:1]
+    buckets = buckets[bounds[:-1]].astype(np.int64)
+    buckets[buckets == n_buckets] = -1 - int(mix(name)[0]) % n_buckets
+    n_leaders = np.add.reduceat(leads, bounds[:-1], dtype=np.int32)
+    return buckets, np.repeat(name, len(buckets)), _pack(lot.take(order), bounds), n_leaders
+
+
+def _answer(layout: Layout, wanted: Callable | None, bucket: pa.RecordBatch) -> Columns:
+    """A block for each lot, with its occurrences of repeated seeds and their sources. Followers pass through."""
+    if bucket["bucket"][0].as_py() < 0:
+        return bucket["bucket"], bucket["lot"], bucket["block"].cast(pa.large_binary())
+    records, bounds = _unpack(bucket["block"], layout.plain)
+    repeated, heads = _equal_seeds(records, layout.source)
+    firsts, leaders = np.full(len(records), -1), ranges(bounds[:-1], bucket["n_leaders"].to_numpy())
+    firsts[leaders] = leaders
+    firsts[repeated] = heads
+    kept = np.flatnonzero(firsts >= 0)
+    if wanted:
+        kept = kept[wanted(records)[firsts[kept]]]
+    bounds = np.searchsorted(kept, bounds)
+    answered = np.flatnonzero(np.diff(bounds))
+    blocks = _pack(_sourced(layout, records.take(kept), records.take(firsts[kept])), np.unique(bounds))
+    return bucket["bucket"].take(answered), bucket["lot"].take(answered), blocks
+
+
+def _by_document(layout: Layout, lot: pa.RecordBatch) -> Columns:
+    follows = lot["bucket"].to_numpy() < 0
+    answers, _ = _unpack(lot["block"].filter(~follows), layout.sourced)
+    followers, _ = _unpack(lot["block"].filter(follows), layout.plain)
+    by_seed = np.argsort(answers["seed"])
+    seeds = answers["seed"][by_seed]
+    places = np.searchsorted(seeds, followers["seed"])
+    led = np.flatnonzero(places < len(seeds))
+    led = led[seeds[places[led]] == followers["seed"][led]]
+    followers = _sourced(layout, followers.take(led), answers.take(by_seed[places[led]])["source"])
+
+    records = np.concatenate([answers, followers])
+    doc_ids, doc_nos, counts = np.unique(records["doc_id"], return_inverse=True, return_counts=True)
+    records = records.take(np.argsort((doc_nos << 32) + records["word"]))
+    return doc_ids, counts, to_binary(records, bounds_of(counts))
+
+
+def _equal_seeds(records: np.ndarray, fields: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the occurrences that share their seed with another, and for each that of the least by fields."""
+    seeds = records["seed"].copy()
     order = np.argsort(seeds)
     counts = np.diff(run_bounds(seeds[order]))
-    order = np.sort(order[np.repeat(counts > 1, counts)])
-    order = order[np.lexsort((words[order], doc_ids[order], seeds[order]))]
-    bounds = run_bounds(seeds[order])
-    return order, np.repeat(order[bounds[:-1]], np.diff(bounds))
+    order, counts = order[np.repeat(counts > 1, counts)], counts[counts > 1]
+    least, bounds = order, bounds_of(counts)
+    for name in fields:
+        if len(least) > len(counts):
+            values = records[name][least]
+            ties = np.flatnonzero(values == np.repeat(np.minimum.reduceat(values, bounds[:-1]), np.diff(bounds)))
+            least, bounds = least[ties], np.searchsorted(ties, bounds)
+    return order, np.repeat(least[bounds[:-1]], counts)
+
+
+def _sourced(layout: Layout, records: np.ndarray, sources: np.ndarray) -> np.ndarray:
+    both = np.empty(len(records), [("own", layout.plain), ("source", layout.sourced["source"])])
+    both["own"], both["source"] = records, sources[list(layout.source)]
+    return both.view(layout.sourced)
+
+
+def _pack(records: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A block for each list of records, with bytes of equal rank together so that it compresses well."""
+    width = records.itemsize
+    table, data = records.view(np.uint8).reshape(-1, width), np.empty(records.nbytes, np.uint8)
+    for start, end in pairwise(bounds.tolist()):
+        data[start * width:end * width].reshape(width, -1)[:] = table[start:end].T
+    return to_binary(data, bounds * width)
+
+
+def _unpack(blocks: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The records of the blocks, end to end, and their bounds."""
+    (data, bounds), width = from_binary(blocks), dtype.itemsize
+    table = np.empty((len(data) // width, width), np.uint8)
+    for start, end in pairwise(bounds.tolist()):
+        table[start // width:end // width] = data[start:end].reshape(width, -1).T
+    return table.ravel().view(dtype), bounds // width
 
 
 def exact_passages(texts: DataFrame, places: DataFrame, min_words: int) -> DataFrame:
     """The passages made of equal runs of ``min_words``, among all runs that start in the ``places``.
 
-    A place is a ``doc_id`` and a range of word numbers, from ``first`` to ``last``. The columns of the result are
-    those of ``find_passages``.
+    These are a list for each ``doc_id``, of ranges of word numbers from ``first`` to ``last``. The columns of the
+    result are those of ``find_passages``.
     """
-    wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("places"))
-    wanted = materialize(wanted, "run-places")
+    wanted = materialize(places, "run-places")
     n_places = wanted.agg(F.sum(F.size("places"))).first()[0] or 0
-    release_shuffles(texts.sparkSession)
     # The places grow with the corpus, so they are never broadcast, however well they compress.
     wanted = wanted.hint("merge").join(texts, "doc_id")
-    place = "doc_id BIGINT, word INT, start INT, end INT"
-    runs = with_sources(wanted, partial(_runs, min_words), place, n_places * RUNS_PER_PLACE)
-    matches = runs.where(F.isnotnull("source")).repartition("doc_id")
-
-    word, diagonal = F.col("word"), ["doc_id", "source_doc_id", "shift"]
-    matches = matches.withColumns({"source_doc_id": F.col("source.doc_id"), "shift": word - F.col("source.word")})
-    matches = matches.withColumn("chain", word - F.row_number().over(Window.partitionBy(*diagonal).orderBy(word)))
-    chains = matches.groupBy(*diagonal, "chain").agg(
-        F.min(word).alias("word"), F.min("start").alias("start"), F.max("end").alias("end"),
-        F.min("source.start").alias("source_start"), F.max("source.end").alias("source_end"),
-        (F.max(word) - F.min(word) + min_words).alias("n_words"),
-    )
+    runs = with_sources(wanted, partial(_runs, min_words), _RUNS, n_places * RUNS_PER_PLACE)
+    chains = map_batches(runs, partial(_joined_runs, min_words), f"{PASSAGE}, word INT")
+
     # Periodic text gives a passage at every word. Of those that start close together, two cover all the others.
+    word = F.col("word")
     close = Window.partitionBy("doc_id", F.floor(word / min_words))
     needed = (word == F.min(word).over(close)) | (F.col("end") == F.max("end").over(close))
-    return chains.withColumn("needed", needed).where("needed").select(
-        "doc_id", "start", "end", "source_doc_id", "source_start", "source_end", "n_words", F.lit(0).alias("n_edits")
-    )
+    return chains.withColumn("needed", needed).where("needed").drop("word", "needed")
 
 
-def _runs(n_words: int, batch: pa.RecordBatch) -> Columns:
+def _runs(n_words: int, batch: pa.RecordBatch) -> np.ndarray:
     words, places = Words.of(batch["text"]), batch["places"].flatten()
     rows = np.repeat(np.arange(len(batch)), batch["places"].value_lengths())
     firsts = np.maximum(places.field("first").to_numpy(), 0)
     lasts = np.minimum(places.field("last").to_numpy(), np.diff(words.bounds)[rows] - n_words)
-    chosen = np.unique(ranges(words.bounds[rows] + firsts, np.maximum(lasts - firsts + 1, 0)))
+    chosen = np.flatnonzero(np.bincount(ranges(words.bounds[rows] + firsts, np.maximum(lasts - firsts + 1, 0))))
     text_nos = owners(words.bounds)[chosen]
-    return (
+    return _RUNS.records(
         gram_hashes(words.hashes(), words.bounds, n_words)[chosen].view(np.int64),
-        batch["doc_id"].take(text_nos),
+        batch["doc_id"].to_numpy()[text_nos],
         chosen - words.bounds[text_nos],
         words.code_points(words.starts[chosen], text_nos),
         words.code_points(words.ends[chosen + n_words - 1], text_nos),
     )
+
+
+def _joined_runs(n_words: int, batch: pa.RecordBatch) -> Columns:
+    """A passage and its first word for each series of runs that advance word by word in a text and in its source."""
+    runs, _ = _RUNS.read(batch)
+    runs = runs.compress(runs["source"]["doc_id"] != runs["doc_id"])
+    source, numbers = runs["source"], np.arange(len(runs))
+    bounds = run_bounds(runs["doc_id"], source["doc_id"], runs["word"] - numbers, source["word"] - numbers)
+    first, last = runs.take(bounds[:-1]), runs.take(bounds[1:] - 1)
+    return (
+        first["doc_id"], first["start"], last["end"],
+        first["source"]["doc_id"], first["source"]["start"], last["source"]["end"],
+        last["word"] - first["word"] + n_words, np.zeros(len(first), np.int32), first["word"],
+    )

@@ -13,9 +13,12 @@ from offerlens.operators.groups import Order
 from offerlens.sources.package import supply_package
 
 BATCH_BYTES = 2 << 20
+# Small enough for the arrays made from it to stay in the processor's cache.
+SLICE_BYTES = 512 << 10
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 Step = Callable[[pa.RecordBatch], Columns]
+Records = Callable[[pa.RecordBatch], np.ndarray]
 
 
 def map_batches(rows: DataFrame, step: Step, schema: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -23,6 +26,25 @@ def map_batches(rows: DataFrame, step: Step, schema: str, batch_bytes: int = BAT
     return _map(rows, lambda batches: _sliced(batches, batch_bytes), step, schema)
 
 
+def map_gathered(
+    rows: DataFrame, records_of: Records, n_records: int, step: Callable[[np.ndarray], Columns], schema: str
+) -> DataFrame:
+    """Turn rows into numpy records and apply ``step`` to about ``n_records`` at once, those of whole rows."""
+
+    def gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        held, n_held = [], 0
+        for batch in _sliced(batches, SLICE_BYTES):
+            held.append(records_of(batch))
+            n_held += len(held[-1])
+            if n_held >= n_records:
+                records, held, n_held = np.concatenate(held), [], 0
+                yield records
+        if n_held:
+            yield np.concatenate(held)
+
+    return _map(rows, gathered, step, schema)
+
+
 def map_column(values: Column, step: Callable[[pa.Array], np.ndarray], data_type: str) -> Column:
     """A column that ``step`` computes from batches of another. The rows' other columns stay in the JVM."""
     supply_package(SparkSession.active())

@@ -7,10 +7,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from offerlens.llm import queries
-from offerlens.llm.chaining import chain_scores, edit_distance
+from offerlens.llm import chaining, queries
+from offerlens.llm.chaining import align, chain_scores, edit_distance
 from offerlens.llm.passages import find_passages, remove_passages
 from offerlens.llm.words import WORD
+from offerlens.sources import workspace
 from tests.llm.corpus import DOCUMENT, table, words
 
 SHARED, FUZZY, FIRST, SECOND, SHORT = words(1, 50), words(2, 200), words(3, 70), words(4, 70), words(5, 45)
@@ -71,6 +72,36 @@ def test_edit_distance_equals_the_recursive_definition(a, b):
     assert edit_distance(a, b, limit=5) == (expected if expected <= 5 else None)
 
 
+@pytest.mark.parametrize(("n_changed", "expected"), [(3, ((0, 0), (40, 40), 3)), (4, ((0, 0), (20, 20), 0))])
+def test_an_alignment_is_extended_over_three_edits_in_a_row(n_changed, expected):
+    original = list(range(40))
+    copy = [*original[:20], *[-1] * n_changed, *original[20 + n_changed:]]
+    assert list(align(original, copy, [(5, 5)], max_gap_edits=8)) == [expected]
+
+
+def test_no_edits_are_tried_where_texts_part_for_good(monkeypatch):
+    monkeypatch.setattr(chaining, "_wavefronts", lambda a, b: pytest.fail("Edits were tried"))
+    a, b = ([*filler(n, 30), *SHORT, *filler(-n, 30)] for n in (1, 2))
+    assert list(align(a, b, [(35, 35), (60, 60)], max_gap_edits=8)) == [((30, 30), (75, 75), 0)]
+
+
+def test_stored_rows_grow_with_the_documents_and_not_with_their_seeds(spark, monkeypatch):
+    """One task reads more seeds than fit into a lot, and meets the first holders last."""
+    originals, store, sizes = [" ".join(filler(n, 8000)) for n in range(4)], workspace._store, []
+
+    def counting(rows, folder):
+        stored = store(rows, folder)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(workspace, "_store", counting)
+    docs = table(spark, DOCUMENT, [(n, originals[n % 4]) for n in range(200)], n_partitions=1)
+    found = find_passages(docs.sortWithinPartitions("doc_id", ascending=False))
+    rows = found.select("doc_id", "source_doc_id", "n_words", "n_edits").collect()
+    assert sorted(map(tuple, rows)) == [(n, n % 4, 8000, 0) for n in range(4, 200)]
+    assert max(sizes) <= 2 * 200
+
+
 def test_planted_passages_are_found_to_the_word(passages):
     found = [
         (row.doc_id, TEXTS[row.doc_id][row.start:row.end].split(" "), row.n_edits, row.source_doc_id,
